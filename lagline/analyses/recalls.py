@@ -24,8 +24,8 @@ _TERMINATION = f"{compact_date('termination_date')} AS termination_date"
 
 def roll_up_events(recalls: DataFrame) -> DataFrame:
     """One row per `event_id`. Rows are counted per firm and per number first, in the same pass."""
-    classes = F.lit(list(RECALL_CLASSES))
-    severity = F.nullif(F.array_position(classes, F.col("classification")), F.lit(0)).cast("int")
+    # The names of the classes sort from the most severe to the least.
+    known_class = F.when(F.col("classification").isin(*RECALL_CLASSES), F.col("classification"))
     per_firm, per_number = ("event_id", "recalling_firm"), ("event_id", "recall_number")
     commonest = "min(if(recalling_firm IS NULL, NULL, struct(-n, recalling_firm))).recalling_firm"
     return (
@@ -36,7 +36,7 @@ def roll_up_events(recalls: DataFrame) -> DataFrame:
             F.count("*").alias("n"),
             F.min(_BEGUN).alias("begun"),
             F.max("report_date").alias("reported"),
-            F.min(severity).alias("severity"),
+            F.min(known_class).alias("worst"),
         )
         .groupBy("event_id")
         .agg(
@@ -45,7 +45,7 @@ def roll_up_events(recalls: DataFrame) -> DataFrame:
             F.expr(f"{commonest} AS recalling_firm"),
             F.min("begun").alias("first_initiation_date"),
             F.max("reported").alias("last_report_date"),
-            F.element_at(classes, F.min("severity")).alias("worst_classification"),
+            F.min("worst").alias("worst_classification"),
         )
     )
 
