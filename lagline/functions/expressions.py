@@ -1,0 +1,17 @@
+"""Two ways of keeping an expression small: nested constants, and values that are computed once."""
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """Nested Python data as a single typed literal; Spark parses it once, while planning."""
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -12,19 +12,27 @@ from lagline.operators.grouping import first_rows
 def per_window(events: DataFrame, date: str, horizon_days: int, start: str) -> DataFrame:
     """Each event once for every month start, in `start`, that it follows within the horizon.
 
-    That is at most seven rows for 180 days, and none for an undated event.
+    That is at most six rows for 180 days, and none for an undated event.
     """
     return events.withColumn(start, F.explode(windows_holding(date, horizon_days)))
 
 
-def first_per_window(
+def contenders_per_window(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], horizon_days: int, start: str
 ) -> DataFrame:
-    """For every key and month start, the first event within the horizon; `order[0]` is its date.
+    """`per_window` of just the events that could be a window's first; `order[0]` is their date.
 
     Only a month's first event can be the first after some month start. So the events are cut to
     one per key and month before anything is repeated or shuffled, however many share a day.
     """
     by_month = events.withColumn("_month", F.trunc(order[0], "month"))
-    monthly = first_rows(by_month, ["_month", *keys], order)
-    return first_rows(per_window(monthly, order[0], horizon_days, start), [start, *keys], order)
+    monthly = first_rows(by_month, ["_month", *keys], order).drop("_month")
+    return per_window(monthly, order[0], horizon_days, start)
+
+
+def first_per_window(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], horizon_days: int, start: str
+) -> DataFrame:
+    """For every key and month start, the first event within the horizon; `order[0]` is its date."""
+    contenders = contenders_per_window(events, keys, order, horizon_days, start)
+    return first_rows(contenders, [start, *keys], order)

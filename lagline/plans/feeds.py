@@ -1,14 +1,22 @@
 """The staged feeds and matches of a data folder, computed only as far as a caller needs them."""
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lagline.operators.execution import materialize, together
-from lagline.plans import matching, staging
+from lagline.plans import staging
+from lagline.plans.matching import (
+    HORIZON_DAYS,
+    MATCH_ORDER,
+    PathogenMap,
+    match_to_calendar,
+    recall_calendar,
+)
 from lagline.sources.tables import read_table
 
+_ALWAYS_NEEDED = ("outbreak_date", "pathogen_raw")
+
 
 class Feeds:
     """The starting point of every report that reads a data folder."""
@@ -18,15 +26,16 @@ class Feeds:
         self.data_dir = data_dir
 
     def table(self, name: str) -> DataFrame:
+        """An input table with its declared schema."""
         return read_table(self.spark, self.data_dir, name)
 
     def relation(self, name: str) -> str:
         """How SQL refers to an input table."""
-        return f"parquet.`{self.data_dir}/{name}.parquet`"
+        return f"parquet.`{self.data_dir.replace('`', '``')}/{name}.parquet`"
 
     @cached_property
-    def pathogens(self) -> matching.PathogenMap:
-        return matching.PathogenMap(self.table("pathogen_mapping"))
+    def pathogens(self) -> PathogenMap:
+        return PathogenMap(self.table("pathogen_mapping"))
 
     def recalls(self, *raw_columns: str) -> DataFrame:
         """Staged recalls, plus any raw columns named."""
@@ -36,35 +45,44 @@ class Feeds:
         """Staged outbreaks without ids."""
         return staging.clean_outbreaks(self.table("raw_outbreaks"))
 
+    def cohorts(self, *keys: str) -> DataFrame:
+        """Staged outbreaks counted by month, pathogen text and the staged columns in `keys`."""
+        return staging.outbreak_cohorts(self.table("raw_outbreaks"), *keys)
+
     def numbered_outbreaks(self, *columns: str) -> DataFrame:
-        """`outbreak_id` and the named staged columns, or all of them."""
-        return staging.number_outbreaks(self.table("raw_outbreaks"), columns)
+        """Staged outbreaks with their id, date and pathogen text, and the columns named."""
+        wanted = list(dict.fromkeys([*_ALWAYS_NEEDED, *columns]))
+        return staging.number_outbreaks(self.table("raw_outbreaks"), wanted)
 
-    def calendar(self, *recall_columns: str) -> DataFrame:
+    def calendar(self, *recall_columns: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         """The recall calendar, holding at least the named columns of each recall."""
-        order = matching.order_through(recall_columns)
-        firsts = matching.first_recalls(self.recalls(), self.pathogens, order)
-        return materialize(matching.recall_calendar(firsts))
-
-    def matches(self, *recall_columns: str, **options) -> DataFrame:
-        """Matches without outbreak ids; `options` are those of `match_recalls`."""
-        return matching.match_recalls(
-            self.outbreaks(), self.recalls(), self.pathogens, recall_columns, **options
-        )
+        offers = self.pathogens.offers(self.recalls(), *recall_columns)
+        return recall_calendar(offers, horizon_days=horizon_days)
 
-    def numbered_matches(
-        self,
-        *recall_columns: str,
-        outbreak_columns: Sequence[str] = matching.OUTBREAK_FACTS,
-        keep_unmatched: bool = False,
+    def matched_cohorts(
+        self, *columns: str, horizon_days: int = HORIZON_DAYS, keep_unmatched: bool = False
     ) -> DataFrame:
-        """Matches with outbreak ids. The two feeds are prepared side by side."""
+        """The matches as cohorts, for summaries by the named columns of outbreaks or recalls.
+
+        Both feeds are aggregated as they are scanned, and only the two aggregates are joined.
+        """
+        of_outbreaks, of_recalls = _by_feed(columns)
+        calendar = self.calendar(*of_recalls, horizon_days=horizon_days)
+        cohorts = self.cohorts(*of_outbreaks)
+        return match_to_calendar(cohorts, calendar, self.pathogens, keep_unmatched)
+
+    def matches(self, *columns: str, keep_unmatched: bool = False) -> DataFrame:
+        """The matches one by one, with `outbreak_id` and the named columns of either feed."""
+        of_outbreaks, of_recalls = _by_feed(columns)
         outbreaks, calendar = together(
             self.spark,
-            lambda: self.numbered_outbreaks(*outbreak_columns),
-            lambda: self.calendar(*recall_columns),
-        )
-        listed = self.pathogens.list_for_outbreaks(outbreaks)
-        return matching.unpack_recall(
-            matching.look_up_recall(listed, calendar, keep_unmatched=keep_unmatched)
+            lambda: self.numbered_outbreaks(*of_outbreaks),
+            lambda: materialize(self.calendar(*of_recalls)),
         )
+        return match_to_calendar(outbreaks, calendar, self.pathogens, keep_unmatched)
+
+
+def _by_feed(columns: tuple[str, ...]) -> tuple[list[str], list[str]]:
+    """The columns that come from the outbreak, and those that come from its recall."""
+    of_recalls = [name for name in columns if name in MATCH_ORDER]
+    return [name for name in columns if name not in of_recalls], of_recalls

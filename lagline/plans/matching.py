@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from lagline.operators.execution import materialize
 from lagline.operators.grouping import first_rows, lookup, sort_key
-from lagline.operators.horizon import first_per_window, per_window
+from lagline.operators.horizon import contenders_per_window, first_per_window, per_window
 from lagline.operators.keywords import KeywordTable
 from lagline.plans.lag_measures import count_outbreaks
-from lagline.plans.staging import IS_HIGH_SEVERITY
+from lagline.plans.staging import IS_HIGH_SEVERITY, RECALL_DATE
 from lagline.schemas import HARM_COLUMNS, MAPPING_COLUMNS
 
 HORIZON_DAYS = 180
 
 # Which of an outbreak's candidate recalls wins. Beyond date and number, this only settles ties.
 MATCH_ORDER = (
-    "recall_initiation_date",
+    RECALL_DATE,
     "recall_number",
     "pathogen_category",
     "pathogen_keyword",
@@ -44,83 +44,92 @@ OUTBREAK_FACTS = (
     *HARM_COLUMNS,
 )
 
-DAYS_TO_RECALL = "bigint(datediff(recall_initiation_date, outbreak_date)) AS days_to_recall"
+DAYS_TO_RECALL = f"bigint(datediff({RECALL_DATE}, outbreak_date)) AS days_to_recall"
 
-_BY_PATHOGEN = ("pathogen_keyword",)
+_PATHOGEN = "pathogen_keyword"
 
 
 class PathogenMap(KeywordTable):
     """The keyword map, which knows each pathogen's name in either feed."""
 
     def tag_outbreaks(
-        self, outbreaks: DataFrame, labels: Sequence[str] = _BY_PATHOGEN, keep_untagged=False
+        self, rows: DataFrame, labels: Sequence[str] = (_PATHOGEN,), keep_untagged: bool = False
     ) -> DataFrame:
         """Each outbreak once per distinct `labels` of the map rows whose pathogen it names."""
-        return self.tag(outbreaks, "pathogen_raw", "pathogen_keyword", labels, keep_untagged)
+        return self.tag(rows, "pathogen_raw", _PATHOGEN, labels, keep_untagged)
 
     def tag_recalls(
-        self, recalls: DataFrame, labels: Sequence[str] = _BY_PATHOGEN, keep_untagged=False
+        self, rows: DataFrame, labels: Sequence[str] = (_PATHOGEN,), keep_untagged: bool = False
     ) -> DataFrame:
         """Each recall once per distinct `labels` of the map rows whose keyword its reason names."""
-        return self.tag(recalls, "reason_for_recall", "fda_keyword", labels, keep_untagged)
+        return self.tag(rows, "reason_for_recall", "fda_keyword", labels, keep_untagged)
 
-    def list_for_outbreaks(self, outbreaks: DataFrame) -> DataFrame:
-        """The outbreaks with `pathogens`, the sorted list of the mapped pathogens that they name."""
-        keyword = "pathogen_keyword"
-        return self.with_labels(outbreaks, "pathogen_raw", keyword, keyword, "pathogens")
+    def list_for_outbreaks(self, rows: DataFrame) -> DataFrame:
+        """The outbreaks with `pathogens`, the sorted list of the mapped pathogens they name."""
+        return self.with_labels(rows, "pathogen_raw", _PATHOGEN, _PATHOGEN, "pathogens")
 
-    def list_for_recalls(self, recalls: DataFrame) -> DataFrame:
+    def list_for_recalls(self, rows: DataFrame) -> DataFrame:
         """The recalls with `recalled_for`, the sorted list of the pathogens behind their reason."""
-        text, label = "reason_for_recall", "pathogen_keyword"
-        return self.with_labels(recalls, text, "fda_keyword", label, "recalled_for")
+        return self.with_labels(rows, "reason_for_recall", "fda_keyword", _PATHOGEN, "recalled_for")
 
-    def cohorts(self, outbreaks: DataFrame) -> DataFrame:
-        """Outbreaks counted, with their harm, by month and `pathogens`: a cohort matches as one."""
-        listed = self.list_for_outbreaks(outbreaks)
-        return count_outbreaks(listed, "outbreak_date", "outbreak_year", "pathogens")
+    def offers(self, recalls: DataFrame, *columns: str, keep: Sequence[str] = ()) -> DataFrame:
+        """The recalls tagged with their pathogens, and cut down to what matching needs.
+
+        That is as much of the match order as decides those `columns`; the rest isn't even read.
+        """
+        order = MATCH_ORDER[: 1 + max(map(MATCH_ORDER.index, columns), default=0)]
+        needed = list(dict.fromkeys([*order, _PATHOGEN, *keep]))
+        labels = [name for name in MAPPING_COLUMNS if name in needed]
+        return self.tag_recalls(recalls, labels).selectExpr(*needed)
 
     def monthly_totals(self, outbreaks: DataFrame, *keys: str) -> DataFrame:
         """Dated outbreaks counted, with their harm, by month, pathogen and further keys."""
-        tagged = self.tag_outbreaks(outbreaks.where("outbreak_date IS NOT NULL"))
-        return count_outbreaks(tagged, "outbreak_date", "pathogen_keyword", *keys)
+        tagged = self.tag_outbreaks(outbreaks)
+        return count_outbreaks(tagged, "outbreak_date", _PATHOGEN, *keys).where(
+            "outbreak_date IS NOT NULL"
+        )
 
 
-def order_through(columns: Sequence[str]) -> Sequence[str]:
-    """As much of the match order as decides those columns; the rest need not even be read."""
-    return MATCH_ORDER[: 1 + max(map(MATCH_ORDER.index, columns), default=0)]
+def in_windows(recalls: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Each recall once for every `outbreak_date` in whose window it lies."""
+    return per_window(recalls, RECALL_DATE, horizon_days, "outbreak_date")
 
 
-def first_recalls(
-    recalls: DataFrame,
-    pathogens: PathogenMap,
-    order: Sequence[str] = MATCH_ORDER,
-    keys: Sequence[str] = (),
-    horizon_days: int = HORIZON_DAYS,
-) -> DataFrame:
-    """The `order` columns of the winning recall per `outbreak_date`, pathogen and further keys."""
-    labels = [name for name in MAPPING_COLUMNS if name in (*_BY_PATHOGEN, *order, *keys)]
-    tagged = pathogens.tag_recalls(recalls, labels)
-    return first_per_window(tagged, [*_BY_PATHOGEN, *keys], order, horizon_days, "outbreak_date")
+def first_recalls(offers: DataFrame, *keys: str) -> DataFrame:
+    """The winning offer per `outbreak_date`, pathogen and further keys."""
+    order = _order_of(offers)
+    return first_per_window(offers, [_PATHOGEN, *keys], order, HORIZON_DAYS, "outbreak_date")
 
 
-def recall_calendar(firsts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """`first_recalls` as one row per month, listing its pathogens and their recalls, best first.
+def recall_calendar(
+    offers: DataFrame, scope: Sequence[str] = (), horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """One row per `outbreak_date`, listing the pathogens recalled in its window, best recall first.
 
-    A list has at most one entry per pathogen of the map.
+    `ranked_pathogens` and `ranked_recalls` have at most one entry per pathogen of the map.
     """
-    order = [name for name in MATCH_ORDER if name in firsts.columns]
+    order, month = _order_of(offers), [*scope, "outbreak_date"]
+    contenders = contenders_per_window(
+        offers, [*scope, _PATHOGEN], order, horizon_days, "outbreak_date"
+    )
     entry = F.struct(sort_key(order), F.struct(*order).alias("recall"))
     ranked = F.sort_array(F.collect_list(entry))["recall"]
-    return firsts.groupBy(*scope, "outbreak_date").agg(
-        ranked["pathogen_keyword"].alias("ranked_pathogens"), ranked.alias("ranked_recalls")
+    # One shuffle by month serves both aggregations.
+    return (
+        first_rows(contenders.repartition(*month), [*month, _PATHOGEN], order)
+        .groupBy(*month)
+        .agg(ranked[_PATHOGEN].alias("ranked_pathogens"), ranked.alias("ranked_recalls"))
     )
 
 
-def extend_calendar(calendar: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The calendar after further recalls, given as their `first_recalls`."""
-    both = calendar.select("outbreak_date", F.inline("ranked_recalls")).unionByName(firsts)
-    order = [name for name in MATCH_ORDER if name in firsts.columns]
-    return recall_calendar(first_rows(both, ["outbreak_date", *_BY_PATHOGEN], order))
+def calendar_offers(calendar: DataFrame) -> DataFrame:
+    """The offers that made it into a calendar; with further ones, they give its successor."""
+    return calendar.select(F.inline("ranked_recalls"))
+
+
+def _order_of(offers: DataFrame) -> list[str]:
+    columns = offers.columns
+    return [name for name in MATCH_ORDER if name in columns]
 
 
 def look_up_recall(
@@ -128,40 +137,45 @@ def look_up_recall(
 ) -> DataFrame:
     """Outbreaks that list their `pathogens`, with their winning recall as the struct `output`."""
     keys = [name for name in calendar.columns if name in listed.columns]
-    explode = "explode_outer" if keep_unmatched else "explode"
-    best = "slice(array_intersect(ranked_pathogens, pathogens), 1, 1)"
-    recall = "get(ranked_recalls, int(array_position(ranked_pathogens, best)) - 1)"
-    return (
-        lookup(listed, calendar, keys, "left")
-        .selectExpr("*", f"{explode}({best}) AS best")
-        .selectExpr(*listed.columns, f"{recall} AS {output}")
+    # Most outbreaks name one pathogen, and are spared the intersection.
+    best = """if(size(pathogens) = 1, pathogens[0],
+                 get(array_intersect(ranked_pathogens, pathogens), 0))"""
+    place = f"explode(array(int(array_position(ranked_pathogens, {best})))) AS place"
+    placed = lookup(listed, calendar, keys, "left").selectExpr("*", place)
+    return placed.where("true" if keep_unmatched else "place > 0").selectExpr(
+        *listed.columns, f"get(ranked_recalls, place - 1) AS {output}"
     )
 
 
 def unpack_recall(looked_up: DataFrame) -> DataFrame:
     """Replace the struct `recall` with its columns and `days_to_recall`."""
-    return looked_up.select("*", "recall.*").drop("recall").selectExpr("*", DAYS_TO_RECALL)
+    return looked_up.selectExpr("* EXCEPT (recall)", "recall.*").selectExpr("*", DAYS_TO_RECALL)
+
+
+def match_to_calendar(
+    outbreaks: DataFrame, calendar: DataFrame, pathogens: PathogenMap, keep_unmatched: bool = False
+) -> DataFrame:
+    """Outbreaks or cohorts with `days_to_recall` and what the calendar holds of their recall.
+
+    Those without a recall are left out, unless `keep_unmatched` asks for them with nulls.
+    """
+    listed = pathogens.list_for_outbreaks(outbreaks)
+    return unpack_recall(look_up_recall(listed, calendar, keep_unmatched=keep_unmatched))
 
 
 def match_recalls(
     outbreaks: DataFrame,
     recalls: DataFrame,
     pathogens: PathogenMap,
-    columns: Sequence[str] = MATCH_ORDER,
-    *,
     horizon_days: int = HORIZON_DAYS,
-    scope: Sequence[str] = (),
-    keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Staged outbreaks with `days_to_recall` and at least those `columns` of their first recall.
+    """The silver model: each numbered outbreak that has a recall, with the first one and its lag.
 
-    An outbreak matches only recalls that equal it in the `scope` columns. Outbreaks without a
-    recall are left out, unless `keep_unmatched` asks for them with nulls.
+    The calendar is stored first. Spark then knows its size, and doesn't shuffle the outbreaks.
     """
-    firsts = first_recalls(recalls, pathogens, order_through(columns), scope, horizon_days)
-    calendar = materialize(recall_calendar(firsts, scope))
-    listed = pathogens.list_for_outbreaks(outbreaks)
-    return unpack_recall(look_up_recall(listed, calendar, keep_unmatched=keep_unmatched))
+    offers = pathogens.offers(recalls, *MATCH_ORDER)
+    calendar = materialize(recall_calendar(offers, horizon_days=horizon_days))
+    return silver_columns(match_to_calendar(outbreaks, calendar, pathogens), "outbreak_id")
 
 
 def silver_columns(matches: DataFrame, *leading: str) -> DataFrame:
@@ -170,7 +184,7 @@ def silver_columns(matches: DataFrame, *leading: str) -> DataFrame:
         *leading,
         *OUTBREAK_FACTS,
         "recall_number",
-        "recall_initiation_date",
+        RECALL_DATE,
         "recalling_firm",
         "classification",
         f"{IS_HIGH_SEVERITY} AS is_high_severity",
@@ -181,28 +195,28 @@ def silver_columns(matches: DataFrame, *leading: str) -> DataFrame:
     )
 
 
+def recall_days(recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
+    """Per map row and day, the number of `recalls` and the least of their numbers."""
+    return (
+        pathogens.tag_recalls(recalls, MAPPING_COLUMNS)
+        .groupBy(RECALL_DATE, *MAPPING_COLUMNS)
+        .agg(F.count("*").alias("recalls"), F.min("recall_number").alias("first_recall_number"))
+    )
+
+
 def recall_days_in_window(
-    outbreaks: DataFrame,
-    recalls: DataFrame,
-    pathogens: PathogenMap,
-    horizon_days: int = HORIZON_DAYS,
+    outbreaks: DataFrame, windows: DataFrame, pathogens: PathogenMap
 ) -> DataFrame:
     """Every day with a candidate recall, per numbered outbreak and map row.
 
-    Recalls are counted per day before the join, so an outbreak meets one row per day of its window.
+    `windows` is `in_windows(recall_days(...))`, so an outbreak meets one row per day at most.
     """
-    days = (
-        pathogens.tag_recalls(recalls, MAPPING_COLUMNS)
-        .groupBy("recall_initiation_date", *MAPPING_COLUMNS)
-        .agg(F.count("*").alias("recalls"), F.min("recall_number").alias("first_recall_number"))
-    )
-    windows = materialize(per_window(days, "recall_initiation_date", horizon_days, "outbreak_date"))
     tagged = pathogens.tag_outbreaks(outbreaks, MAPPING_COLUMNS)
     return tagged.join(windows, ["outbreak_date", *MAPPING_COLUMNS]).selectExpr(
         "outbreak_id",
-        "pathogen_keyword",
+        _PATHOGEN,
         "fda_keyword",
-        "recall_initiation_date",
+        RECALL_DATE,
         "pathogen_category",
         DAYS_TO_RECALL,
         "recalls",

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from lagline.functions.parsing import compact_date, first_of_month, whole_number
 from lagline.operators.numbering import number_rows
+from lagline.plans.lag_measures import count_outbreaks
 from lagline.schemas import HARM_COLUMNS, MOST_SEVERE_CLASS, OUTBREAK_COLUMNS
 
 RECALL_FILTER = "product_type = 'Food' AND recall_initiation_date <> ''"
 OUTBREAK_FILTER = "primary_mode = 'Food' AND year IS NOT NULL AND etiology <> ''"
 IS_HIGH_SEVERITY = f"classification <=> '{MOST_SEVERE_CLASS}'"
 
-RECALL_DATES = ("recall_initiation_date", "report_date", "center_classification_date")
+RECALL_DATE = "recall_initiation_date"
+RECALL_DATES = (RECALL_DATE, "report_date", "center_classification_date")
 
 _STAGED_RECALL = (
     "recall_number",
@@ -29,14 +31,13 @@ _STAGED_RECALL = (
     "distribution_pattern",
     "voluntary_mandated",
     *(f"{compact_date(name)} AS {name}" for name in RECALL_DATES),
-    f"bigint(year({compact_date('recall_initiation_date')})) AS recall_year",
-    f"bigint(month({compact_date('recall_initiation_date')})) AS recall_month",
+    f"bigint(year({compact_date(RECALL_DATE)})) AS recall_year",
+    f"bigint(month({compact_date(RECALL_DATE)})) AS recall_month",
     f"{IS_HIGH_SEVERITY} AS is_high_severity",
 )
 
-_STAGED_OUTBREAK = (
-    f"{whole_number('year')} AS outbreak_year",
-    f"{whole_number('month')} AS outbreak_month",
+_ONSET = (f"{whole_number('year')} AS outbreak_year", f"{whole_number('month')} AS outbreak_month")
+_REPORT = (
     "state",
     "primary_mode",
     "etiology AS pathogen_raw",
@@ -74,6 +75,17 @@ def clean_outbreaks(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _typed_outbreaks(raw.where(OUTBREAK_FILTER), keep)
 
 
+def outbreak_cohorts(raw: DataFrame, *keys: str, keep: Sequence[str] = ()) -> DataFrame:
+    """`clean_outbreaks` as cohorts: one row for all that agree in month, pathogen text and `keys`.
+
+    A cohort has the number of its `outbreaks` and the sums of their harm, and it matches as one.
+    Counting comes first, so that months are read and keywords sought once per cohort.
+    """
+    reports = raw.where(OUTBREAK_FILTER).selectExpr(*keep, "year", "month", *_REPORT)
+    cohorts = count_outbreaks(reports, *keep, "year", "month", "pathogen_raw", *keys)
+    return _dated(cohorts.selectExpr(*_ONSET, "* EXCEPT (year, month)"))
+
+
 def number_outbreaks(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """`clean_outbreaks` with a repeatable `outbreak_id`; `columns` narrows what is kept."""
 
@@ -86,5 +98,9 @@ def number_outbreaks(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
 
 
 def _typed_outbreaks(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    date = F.expr(first_of_month("outbreak_year", "outbreak_month"))
-    return rows.selectExpr(*keep, *_STAGED_OUTBREAK).withColumn("outbreak_date", date)
+    return _dated(rows.selectExpr(*keep, *_ONSET, *_REPORT))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    date = first_of_month("outbreak_year", "outbreak_month")
+    return rows.withColumn("outbreak_date", F.expr(date))
