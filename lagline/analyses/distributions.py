@@ -11,7 +11,8 @@ from lagline.operators.grouping import lookup
 from lagline.plans import lag_measures as lag
 from lagline.plans.feeds import Feeds
 from lagline.plans.marts import known_food_category
-from lagline.plans.matching import HORIZON_DAYS, PathogenMap, first_recalls, order_through
+from lagline.plans.matching import HORIZON_DAYS, PathogenMap, first_recalls
+from lagline.schemas import HARM_COLUMNS
 
 _STRATUM = ("pathogen_category", "outbreak_year")
 
@@ -34,7 +35,7 @@ def lag_quantiles(matches: DataFrame, percents: tuple[int, ...] = (50, 90, 99))
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median and tail lags per pathogen category and year."""
-    return lag_quantiles(Feeds(spark, data_dir).matches("pathogen_category"))
+    return lag_quantiles(Feeds(spark, data_dir).matched_cohorts(*_STRATUM))
 
 
 def bootstrap_means(matches: DataFrame, resamples: int = 4000, seed: int = 0) -> DataFrame:
@@ -66,13 +67,13 @@ def bootstrap_means(matches: DataFrame, resamples: int = 4000, seed: int = 0) ->
         "food_category string, matched_outbreaks bigint, avg_days_to_recall double, "
         "ci_low double, ci_high double"
     )
-    counts = lag.lag_counts(matches.select(known_food_category(), "days_to_recall"), "food_category")
+    counts = lag.lag_counts(matches.drop(*HARM_COLUMNS), known_food_category())
     return counts.groupBy("food_category").applyInArrow(interval, schema)
 
 
 def lag_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put a repeatable 95% resampling interval around each food category's mean lag."""
-    return bootstrap_means(Feeds(spark, data_dir).matches())
+    return bootstrap_means(Feeds(spark, data_dir).matched_cohorts("food_category"))
 
 
 def stratified_sample(matches: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
@@ -90,11 +91,9 @@ def stratified_sample(matches: DataFrame, size: int = 20, seed: int = 0) -> Data
 
 def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable random sample of matches per category and year, to be checked by hand."""
-    matches = Feeds(spark, data_dir).numbered_matches(
-        "reason_for_recall", outbreak_columns=["outbreak_date", "outbreak_year", "pathogen_raw"]
-    )
-    shown = ("pathogen_raw", "recall_number", "reason_for_recall", "days_to_recall")
-    return stratified_sample(matches.select("outbreak_id", *_STRATUM, *shown))
+    shown = (*_STRATUM, "pathogen_raw", "recall_number", "reason_for_recall")
+    matches = Feeds(spark, data_dir).matches(*shown)
+    return stratified_sample(matches.select("outbreak_id", *shown, "days_to_recall"))
 
 
 def waiting_times(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
@@ -104,13 +103,12 @@ def waiting_times(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenM
     """
     data_end = recalls.agg(F.max("recall_initiation_date")).scalar()
     labels = ["pathogen_keyword", "pathogen_category"]
-    firsts = first_recalls(recalls, pathogens, order_through([]), ["pathogen_category"])
+    offers = pathogens.tag_recalls(recalls, labels).select("recall_initiation_date", *labels)
+    cohorts = lag.count_outbreaks(outbreaks, "outbreak_date", "pathogen_raw")
     subjects = (
-        pathogens.cohorts(outbreaks)
-        .withColumn("pathogen_keyword", F.explode("pathogens"))
-        .join(pathogens.table.select(*labels), "pathogen_keyword")
-        .join(firsts, ["outbreak_date", *labels], "left")
-        .groupBy("outbreak_date", "pathogens", "outbreaks", "pathogen_category")
+        pathogens.tag_outbreaks(cohorts, labels)
+        .join(first_recalls(offers, "pathogen_category"), ["outbreak_date", *labels], "left")
+        .groupBy("outbreak_date", "pathogen_raw", "outbreaks", "pathogen_category")
         .agg(F.min(F.datediff("recall_initiation_date", "outbreak_date")).alias("lag"))
         .withColumn("watched", F.datediff(data_end, "outbreak_date"))
         .where("watched >= 0")

@@ -1,13 +1,13 @@
 """The headline findings on recall lag. Every mean is over outbreaks, never over other means."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagline.operators.grouping import stack
 from lagline.plans import lag_measures as lag
 from lagline.plans.feeds import Feeds
 from lagline.plans.marts import known_food_category
-from lagline.plans.matching import DAYS_TO_RECALL, PathogenMap, first_recalls, order_through
+from lagline.plans.matching import DAYS_TO_RECALL, PathogenMap, first_recalls
 from lagline.plans.staging import IS_HIGH_SEVERITY
 
 # The year in which food safety law changed, and the year from which lags seemed to grow again.
@@ -17,9 +17,7 @@ RECENT_YEAR = 2018
 
 def mean_lag(matches: DataFrame, *keys) -> DataFrame:
     """The number of matches and their unrounded mean lag, per keys."""
-    return matches.groupBy(*keys).agg(
-        F.count("*").alias("matched_outbreaks"), F.avg("days_to_recall").alias("avg_days_to_recall")
-    )
+    return matches.groupBy(*keys).agg(lag.matched_outbreaks(), lag.mean_days())
 
 
 def compare_categories(matches: DataFrame) -> DataFrame:
@@ -31,12 +29,12 @@ def compare_categories(matches: DataFrame) -> DataFrame:
 
 def lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the mean recall lag of the pathogen categories."""
-    return compare_categories(Feeds(spark, data_dir).matches("pathogen_category"))
+    return compare_categories(Feeds(spark, data_dir).matched_cohorts("pathogen_category"))
 
 
 def class_one_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean lag per pathogen category where the first recall is of the most severe class."""
-    matches = Feeds(spark, data_dir).matches("classification")
+    matches = Feeds(spark, data_dir).matched_cohorts("classification")
     return mean_lag(matches.where(IS_HIGH_SEVERITY), "pathogen_category")
 
 
@@ -44,34 +42,35 @@ def compare_periods(matches: DataFrame, cutoff_year: int) -> DataFrame:
     """Mean and spread of the lag before the cut-off year and from it on."""
     period = F.when(F.col("outbreak_year") < cutoff_year, "before").otherwise("after")
     return matches.groupBy(period.alias("period")).agg(
-        F.count("*").alias("matched_outbreaks"),
-        F.avg("days_to_recall").alias("avg_days_to_recall"),
-        F.stddev_samp("days_to_recall").alias("stddev_days"),
+        lag.matched_outbreaks(), lag.mean_days(), lag.stddev_days()
     )
 
 
 def lag_by_period(spark: SparkSession, data_dir: str, cutoff_year: int = LAW_YEAR) -> DataFrame:
     """Compare recall lag before and after the change in law."""
-    return compare_periods(Feeds(spark, data_dir).matches(), cutoff_year)
+    return compare_periods(Feeds(spark, data_dir).matched_cohorts(), cutoff_year)
 
 
 def compare_recent(matches: DataFrame, since_year: int, from_year: int = LAW_YEAR) -> DataFrame:
     """One row: the mean lag since `since_year` against that from `from_year` until then."""
-    year, days = F.col("outbreak_year"), F.col("days_to_recall")
-    recent = F.when(year >= since_year, days)
-    earlier = F.when(year.between(from_year, since_year - 1), days)
+
+    def summary(within: Column, count_name: str, mean_name: str) -> list[Column]:
+        outbreaks = F.when(within, F.col("outbreaks"))
+        count = F.coalesce(F.sum(outbreaks), F.lit(0))
+        mean = F.try_divide(F.sum(outbreaks * F.col("days_to_recall")), count)
+        return [count.alias(count_name), mean.alias(mean_name)]
+
+    year = F.col("outbreak_year")
     return matches.agg(
         F.lit(since_year).cast("bigint").alias("since_year"),
-        F.count(recent).alias("matched_outbreaks"),
-        F.avg(recent).alias("avg_days_to_recall"),
-        F.count(earlier).alias("earlier_outbreaks"),
-        F.avg(earlier).alias("earlier_avg_days"),
+        *summary(year >= since_year, "matched_outbreaks", "avg_days_to_recall"),
+        *summary(year.between(from_year, since_year - 1), "earlier_outbreaks", "earlier_avg_days"),
     ).withColumn("lag_ratio", F.try_divide("avg_days_to_recall", "earlier_avg_days"))
 
 
 def lag_since_year(spark: SparkSession, data_dir: str, since_year: int = RECENT_YEAR) -> DataFrame:
     """Show whether recall lag has grown again in recent years."""
-    return compare_recent(Feeds(spark, data_dir).matches(), since_year)
+    return compare_recent(Feeds(spark, data_dir).matched_cohorts(), since_year)
 
 
 def slowest_foods(matches: DataFrame, places: int) -> DataFrame:
@@ -84,7 +83,7 @@ def slowest_foods(matches: DataFrame, places: int) -> DataFrame:
 
 def slowest_food_categories(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
     """Rank the food categories whose outbreaks wait longest for a recall."""
-    return slowest_foods(Feeds(spark, data_dir).matches(), places)
+    return slowest_foods(Feeds(spark, data_dir).matched_cohorts("food_category"), places)
 
 
 def lag_per_pathogen(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
@@ -92,7 +91,7 @@ def lag_per_pathogen(outbreaks: DataFrame, recalls: DataFrame, pathogens: Pathog
     keys = ["pathogen_keyword", "outbreak_date"]
     lags = (
         pathogens.monthly_totals(outbreaks)
-        .join(first_recalls(recalls, pathogens, order_through([])), keys, "left")
+        .join(first_recalls(pathogens.offers(recalls)), keys, "left")
         .selectExpr("pathogen_keyword", "outbreaks", DAYS_TO_RECALL)
     )
     every_pathogen = pathogens.table.selectExpr("pathogen_keyword", "0L AS outbreaks")
@@ -136,4 +135,4 @@ def trailing_lag(matches: DataFrame, months: int) -> DataFrame:
 
 def lag_rolling_trend(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
     """Follow recall lag month by month over a trailing year, per pathogen category."""
-    return trailing_lag(Feeds(spark, data_dir).matches("pathogen_category"), months)
+    return trailing_lag(Feeds(spark, data_dir).matched_cohorts("pathogen_category"), months)

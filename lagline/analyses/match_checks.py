@@ -27,14 +27,14 @@ def outcomes_by_year(looked_up: DataFrame) -> DataFrame:
     of_year = F.sum("outbreaks").over(Window.partitionBy("outbreak_year"))
     return (
         looked_up.groupBy("outbreak_year", F.expr(outcome))
-        .agg(F.count("*").alias("outbreaks"), *lag.totals("illnesses"))
+        .agg(F.sum("outbreaks").alias("outbreaks"), *lag.totals("illnesses"))
         .withColumn("share_of_year", F.col("outbreaks") / of_year)
     )
 
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per year how many outbreaks the marts leave out, and why."""
-    return outcomes_by_year(Feeds(spark, data_dir).matches(keep_unmatched=True))
+    return outcomes_by_year(Feeds(spark, data_dir).matched_cohorts(keep_unmatched=True))
 
 
 def window_contents(recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
@@ -95,7 +95,7 @@ def match_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
     outbreaks, contents = together(
         spark,
-        lambda: feeds.numbered_outbreaks("outbreak_date", "pathogen_raw"),
+        feeds.numbered_outbreaks,
         lambda: window_contents(feeds.recalls(), feeds.pathogens),
     )
     return rival_recalls(feeds.pathogens.list_for_outbreaks(outbreaks), contents)
@@ -108,7 +108,7 @@ def match_horizon_sensitivity(
 
     The first recall is the same under any horizon that reaches it, so one match serves them all.
     """
-    matches = Feeds(spark, data_dir).matches("pathogen_category", horizon_days=max(horizons))
+    matches = Feeds(spark, data_dir).matched_cohorts("pathogen_category", horizon_days=max(horizons))
     return (
         lag.lag_counts(matches, "pathogen_category")
         .withColumn("horizon_days", F.explode(F.lit(list(horizons)).cast("array<bigint>")))
@@ -146,7 +146,8 @@ def match_placebo_baseline(
 ) -> DataFrame:
     """Show how much of the lag is chance, by matching outbreaks moved to the wrong year."""
     feeds = Feeds(spark, data_dir)
-    return shifted_matches(feeds.pathogens.cohorts(feeds.outbreaks()), feeds.calendar(), shifts)
+    cohorts = feeds.pathogens.list_for_outbreaks(feeds.cohorts())
+    return shifted_matches(cohorts, feeds.calendar(), shifts)
 
 
 def claims_per_recall(matches: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def claims_per_recall(matches: DataFrame) -> DataFrame:
     return (
         matches.groupBy("recall_number", _RECALL_DATE)
         .agg(
-            F.count("*").alias("outbreaks"),
+            F.sum("outbreaks").alias("outbreaks"),
             F.count_distinct("state").alias("states"),
             *lag.totals("illnesses"),
             *lag.extreme_days(),
@@ -166,7 +167,7 @@ def claims_per_recall(matches: DataFrame) -> DataFrame:
 
 def recall_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many outbreaks lean on each matched recall, to expose overcounting."""
-    return claims_per_recall(Feeds(spark, data_dir).matches("recall_number"))
+    return claims_per_recall(Feeds(spark, data_dir).matched_cohorts("recall_number", "state"))
 
 
 def look_back(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:

@@ -11,14 +11,14 @@ from lagline.operators.keywords import KeywordTable
 from lagline.operators.numbering import number_rows
 from lagline.operators.phrases import anchor_phrases, tag_phrases
 from lagline.plans.feeds import Feeds
-from lagline.plans.matching import DAYS_TO_RECALL, HORIZON_DAYS, order_through
+from lagline.plans.matching import DAYS_TO_RECALL, HORIZON_DAYS, MATCH_ORDER
 
 # The state of an outbreak that spans several, and the word for a product shipped everywhere.
 MULTISTATE = "Multistate"
 NATIONWIDE = "nationwide"
 
 _RECALL_DATE = "recall_initiation_date"
-_ORDER = order_through(["pathogen_category"])
+_ORDER = MATCH_ORDER[: MATCH_ORDER.index("pathogen_category") + 1]
 _LABELS = ("pathogen_keyword", "pathogen_category")
 _MONTH = ["pathogen_keyword", "outbreak_date"]
 

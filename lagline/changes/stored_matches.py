@@ -125,7 +125,7 @@ def refresh_matches(
     stored = StoredMatches(spark, path, feeds.pathogens, ["outbreak_id"])
 
     def calendar_of(raw: DataFrame) -> DataFrame:
-        return matching.recall_calendar(matching.first_recalls(clean_recalls(raw), feeds.pathogens))
+        return matching.recall_calendar(feeds.pathogens.offers(clean_recalls(raw), *matching.MATCH_ORDER))
 
     raw = feeds.table("raw_recalls")
     if not stored.table.exists:

@@ -7,9 +7,9 @@ from lagline.changes.deliveries import VERSION, overlay, winning_deliveries
 from lagline.functions.parsing import compact_date
 from lagline.operators.execution import materialize, together
 from lagline.operators.grouping import stack
-from lagline.operators.horizon import first_per_window
 from lagline.plans import matching
 from lagline.plans.feeds import Feeds
+from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.marts import by_year
 from lagline.plans.staging import RECALL_FILTER
 from lagline.sinks.tables import StoredTable
@@ -43,7 +43,7 @@ class YearMartRefresh:
         loaded = self._essentials(raw_recalls).where("size(recalled_for) > 0")
         together(
             self._warehouse.spark,
-            lambda: self._cohorts.replace(self._pathogens.cohorts(outbreaks)),
+            lambda: self._cohorts.replace(count_outbreaks(self._pathogens.list_for_outbreaks(outbreaks), "outbreak_date", "outbreak_year", "pathogens")),
             lambda: self._loaded.replace(loaded),
         )
         starting = self._starting_mart.replace(self._mart_of(self._loaded.read()))
@@ -85,14 +85,8 @@ class YearMartRefresh:
         )
 
     def _mart_of(self, recalls: DataFrame) -> DataFrame:
-        firsts = first_per_window(
-            recalls.withColumn("pathogen_keyword", F.explode("recalled_for")),
-            keys=["pathogen_keyword"],
-            order=["recall_initiation_date"],
-            horizon_days=matching.HORIZON_DAYS,
-            start="outbreak_date",
-        )
-        calendar = materialize(matching.recall_calendar(firsts))
+        offers = recalls.selectExpr("recall_initiation_date", "explode(recalled_for) AS pathogen_keyword")
+        calendar = matching.recall_calendar(offers)
         return by_year(matching.unpack_recall(matching.look_up_recall(self._cohorts.read(), calendar)))
 
 
@@ -103,6 +97,6 @@ def refresh_year_mart(
     feeds = Feeds(spark, data_dir)
     refresh = YearMartRefresh(Warehouse(spark, warehouse_dir), feeds.pathogens)
     if not refresh.mart.exists:
-        refresh.start(feeds.outbreaks(), feeds.table("raw_recalls"))
+        refresh.start(feeds.cohorts(), feeds.table("raw_recalls"))
     refresh.catch_up(feeds.table("recall_updates"), batches)
     return refresh.restated()

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagline.plans.feeds import Feeds
 from lagline.plans.marts import by_year
-from lagline.plans.matching import PathogenMap, match_recalls
-from lagline.plans.staging import clean_outbreaks, clean_recalls
+from lagline.plans.matching import PathogenMap, match_to_calendar, recall_calendar
+from lagline.plans.staging import clean_recalls, outbreak_cohorts
 from lagline.sinks.dated import DatedFolders
 from lagline.sinks.warehouse import GOLD, Warehouse
 from lagline.sources.outbreak_exports import food_records, split_exports
@@ -23,8 +23,9 @@ def year_mart_per_snapshot(
 ) -> DataFrame:
     """The year mart of every run date in one pass: the date is simply part of every key."""
     recalls = clean_recalls(recall_records(split_files(recall_files)), _SNAPSHOT)
-    outbreaks = clean_outbreaks(food_records(split_exports(outbreak_files)), _SNAPSHOT)
-    return by_year(match_recalls(outbreaks, recalls, pathogens, [], scope=_SNAPSHOT), _SNAPSHOT)
+    calendar = recall_calendar(pathogens.offers(recalls, keep=_SNAPSHOT), _SNAPSHOT)
+    cohorts = outbreak_cohorts(food_records(split_exports(outbreak_files)), keep=_SNAPSHOT)
+    return by_year(match_to_calendar(cohorts, calendar, pathogens), _SNAPSHOT)
 
 
 def backfill_year_mart(

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from lagline.operators.execution import together
 from lagline.operators.grouping import stack
 from lagline.plans.feeds import Feeds
+from lagline.plans.lag_measures import lag_counts
 from lagline.plans.marts import MARTS
-from lagline.plans.matching import PathogenMap, match_recalls, silver_columns
+from lagline.plans.matching import PathogenMap, match_recalls
 from lagline.plans.models import publish_outbreaks, publish_recalls
 from lagline.sinks.warehouse import BRONZE, GOLD, RAW, SILVER, Warehouse
 
@@ -57,10 +58,11 @@ def build_models(
     def matches() -> DataFrame:
         pathogens = PathogenMap(built["pathogen_mapping"])
         rows = match_recalls(built["stage_outbreaks"], built["stage_recalls"], pathogens)
-        return warehouse.write(SILVER, "match_first_recall", silver_columns(rows, "outbreak_id"))
+        return warehouse.write(SILVER, "match_first_recall", rows)
 
     def mart(name: str) -> DataFrame:
-        return warehouse.write(GOLD, name, MARTS[name].build(built["match_first_recall"]))
+        counts = lag_counts(built["match_first_recall"], *MARTS[name].columns)
+        return warehouse.write(GOLD, name, MARTS[name].build(counts))
 
     inputs = {
         "pathogen_mapping": lambda: warehouse.write(RAW, "pathogen_mapping", sources.keyword_map),

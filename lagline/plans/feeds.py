@@ -47,7 +47,8 @@ class Feeds:
 
     def cohorts(self, *keys: str) -> DataFrame:
         """Staged outbreaks counted by month, pathogen text and the staged columns in `keys`."""
-        return staging.outbreak_cohorts(self.table("raw_outbreaks"), *keys)
+        further = [name for name in keys if name not in staging.COHORT_KEYS]
+        return staging.outbreak_cohorts(self.table("raw_outbreaks"), *further)
 
     def numbered_outbreaks(self, *columns: str) -> DataFrame:
         """Staged outbreaks with their id, date and pathogen text, and the columns named."""

@@ -8,7 +8,7 @@ functions are aggregate expressions over its rows. A null lag stands for outbrea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.functions.numbers import rounded_ratio
+from lagline.functions.numbers import rounded_ratio, wide
 from lagline.schemas import HARM_COLUMNS
 
 
@@ -48,6 +48,14 @@ def rounded_mean_days() -> Column:
     return rounded_ratio(total_days(), matched_outbreaks()).alias("avg_days_to_recall")
 
 
+def stddev_days() -> Column:
+    """The sample standard deviation, from sums of whole numbers; null for a single outbreak."""
+    count, days = wide(matched_outbreaks()), wide(total_days())
+    squares = wide(F.expr("sum(days_to_recall * days_to_recall * outbreaks)"))
+    spread = (count * squares - days * days).cast("double")
+    return F.sqrt(F.try_divide(spread, count * (count - 1))).alias("stddev_days")
+
+
 def median_days() -> Column:
     return F.expr("percentile(days_to_recall, 0.5, outbreaks)").alias("median_days_to_recall")
 

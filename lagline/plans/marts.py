@@ -1,4 +1,7 @@
-"""Gold: recall lag and harm by pathogen, year, food and recall class."""
+"""Gold: recall lag and harm by pathogen, year, food and recall class.
+
+Every function takes counted matches: matched cohorts, or the `lag_counts` of single matches.
+"""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -13,6 +16,7 @@ from lagline.plans.staging import IS_HIGH_SEVERITY
 from lagline.schemas import HARM_COLUMNS
 
 UNKNOWN_FOOD = "Unknown"
+DASHBOARD_FILTERS = ("outbreak_year", "pathogen_category", "food_category", "classification")
 
 
 def known_food_category() -> Column:
@@ -27,19 +31,15 @@ def _lag_summary() -> list[Column]:
 def by_pathogen(matches: DataFrame) -> DataFrame:
     """Lag per pathogen category and first-listed pathogen, which need not be the matched one."""
     primary = first_entry("pathogen_raw").alias("primary_pathogen")
-    return (
-        lag.lag_counts(matches, "pathogen_category", primary)
-        .groupBy("pathogen_category", "primary_pathogen")
-        .agg(*_lag_summary(), *lag.extreme_days(), *lag.totals(*HARM_COLUMNS))
+    return matches.groupBy("pathogen_category", primary).agg(
+        *_lag_summary(), *lag.extreme_days(), *lag.totals(*HARM_COLUMNS)
     )
 
 
 def by_year(matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Lag per outbreak year, and how its mean moved since the last year that had matches."""
-    years = (
-        lag.lag_counts(matches, *scope, "outbreak_year")
-        .groupBy(*scope, "outbreak_year")
-        .agg(*_lag_summary(), *lag.totals("illnesses", "hospitalizations"), lag.total_days())
+    years = matches.groupBy(*scope, "outbreak_year").agg(
+        *_lag_summary(), *lag.totals("illnesses", "hospitalizations"), lag.total_days()
     )
     # The window sees one row per year.
     in_order = Window.partitionBy(*scope).orderBy("outbreak_year")
@@ -51,47 +51,41 @@ def by_year(matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def by_food_category(matches: DataFrame) -> DataFrame:
     """Lag per food category and pathogen category."""
-    return (
-        lag.lag_counts(matches, known_food_category(), "pathogen_category")
-        .groupBy("food_category", "pathogen_category")
-        .agg(*_lag_summary(), *lag.totals(*HARM_COLUMNS))
+    return matches.groupBy(known_food_category(), "pathogen_category").agg(
+        *_lag_summary(), *lag.totals(*HARM_COLUMNS)
     )
 
 
 def by_severity(matches: DataFrame) -> DataFrame:
     """Lag per recall class and pathogen category."""
     severe = F.expr(IS_HIGH_SEVERITY).alias("is_high_severity")
-    return (
-        lag.lag_counts(matches, "classification", "pathogen_category")
-        .groupBy("classification", severe, "pathogen_category")
-        .agg(*_lag_summary(), *lag.totals(*HARM_COLUMNS))
+    return matches.groupBy("classification", severe, "pathogen_category").agg(
+        *_lag_summary(), *lag.totals(*HARM_COLUMNS)
     )
 
 
 def lag_cube(matches: DataFrame) -> DataFrame:
     """Lag for every subset of the dashboard's four filters; `rolled_up` marks those left out."""
-    filters = ("outbreak_year", "pathogen_category", "food_category", "classification")
-    cube = (
-        lag.lag_counts(matches.withColumn("food_category", known_food_category()), *filters)
-        .cube(*filters)
+    known = matches.withColumn("food_category", known_food_category())
+    return (
+        lag.lag_counts(known, *DASHBOARD_FILTERS)
+        .cube(*DASHBOARD_FILTERS)
         .agg(F.grouping_id().alias("rolled_up"), *_lag_summary(), *lag.totals("illnesses"))
+        .selectExpr("rolled_up", "* EXCEPT (rolled_up)")
     )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
 
 
 class Mart(NamedTuple):
-    """How a gold table is built, which recall columns that takes, and the order it is read in."""
+    """How a gold table is built, the columns of a match it groups by, and its reading order."""
 
     build: Callable[[DataFrame], DataFrame]
-    recall_columns: Sequence[str]
-    order: str
+    columns: Sequence[str]
+    order: str = "avg_days_to_recall"
 
 
 MARTS = {
-    "mart_lag_by_pathogen": Mart(by_pathogen, ["pathogen_category"], "avg_days_to_recall"),
-    "mart_lag_by_year": Mart(by_year, [], "outbreak_year"),
-    "mart_lag_by_food_category": Mart(
-        by_food_category, ["pathogen_category"], "avg_days_to_recall"
-    ),
-    "mart_recall_severity": Mart(by_severity, ["classification"], "avg_days_to_recall"),
+    "mart_lag_by_pathogen": Mart(by_pathogen, ["pathogen_category", "pathogen_raw"]),
+    "mart_lag_by_year": Mart(by_year, ["outbreak_year"], order="outbreak_year"),
+    "mart_lag_by_food_category": Mart(by_food_category, ["food_category", "pathogen_category"]),
+    "mart_recall_severity": Mart(by_severity, ["classification", "pathogen_category"]),
 }

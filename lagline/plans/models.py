@@ -5,6 +5,7 @@ Functions that take a `warehouse_dir` publish their result there and in the cata
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagline.operators.execution import materialize, together
 from lagline.plans import marts, matching, staging
 from lagline.plans.feeds import Feeds
 from lagline.quality.unreadable import require_readable
@@ -45,7 +46,7 @@ def stage_outbreaks(
 def tag_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each outbreak with every row of the keyword map whose pathogen it names."""
     feeds = Feeds(spark, data_dir)
-    outbreaks = feeds.numbered_outbreaks("outbreak_date", "pathogen_raw")
+    outbreaks = feeds.numbered_outbreaks()
     return feeds.pathogens.tag_outbreaks(outbreaks, MAPPING_COLUMNS)
 
 
@@ -60,15 +61,18 @@ def tag_recalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_matches_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every day in an outbreak's window on which a recall named its pathogen."""
     feeds = Feeds(spark, data_dir)
-    outbreaks = feeds.numbered_outbreaks("outbreak_date", "pathogen_raw")
-    return matching.recall_days_in_window(outbreaks, feeds.recalls(), feeds.pathogens)
+    days = matching.recall_days(feeds.recalls(), feeds.pathogens)
+    outbreaks, windows = together(
+        spark, feeds.numbered_outbreaks, lambda: materialize(matching.in_windows(days))
+    )
+    return matching.recall_days_in_window(outbreaks, windows, feeds.pathogens)
 
 
 def match_first_recall(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Link each outbreak to the first recall for its pathogen within 180 days, with the lag."""
-    matches = Feeds(spark, data_dir).numbered_matches(*matching.MATCH_ORDER)
+    matches = Feeds(spark, data_dir).matches(*matching.OUTBREAK_FACTS, *matching.MATCH_ORDER)
     rows = matching.silver_columns(matches, "outbreak_id")
     return Warehouse(spark, warehouse_dir).write(SILVER, "match_first_recall", rows)
 
@@ -77,7 +81,7 @@ def _publish_mart(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str
 ) -> DataFrame:
     mart = marts.MARTS[name]
-    rows = mart.build(Feeds(spark, data_dir).matches(*mart.recall_columns))
+    rows = mart.build(Feeds(spark, data_dir).matched_cohorts(*mart.columns))
     return Warehouse(spark, warehouse_dir).write(GOLD, name, rows).orderBy(mart.order)
 
 
@@ -113,5 +117,5 @@ def dashboard_lag_cube(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Precompute lag figures for every mix of dashboard filters, as medians can't be added up."""
-    cube = marts.lag_cube(Feeds(spark, data_dir).matches("classification"))
+    cube = marts.lag_cube(Feeds(spark, data_dir).matched_cohorts(*marts.DASHBOARD_FILTERS))
     return Warehouse(spark, warehouse_dir).write(GOLD, "dashboard_lag_cube", cube)

@@ -49,6 +49,8 @@ _REPORT = (
     *(f"{whole_number(name)} AS {name}" for name in HARM_COLUMNS),
 )
 
+COHORT_KEYS = ("outbreak_year", "outbreak_month", "outbreak_date", "pathogen_raw")
+
 # Ids follow the raw text of these columns. All others break ties, which makes ids repeatable.
 _ID_LEAD = ("year", "month", "state", "etiology")
 ID_ORDER = (*_ID_LEAD, *(name for name in OUTBREAK_COLUMNS if name not in _ID_LEAD))

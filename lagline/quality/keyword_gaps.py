@@ -113,14 +113,14 @@ def frequent_unmapped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_map_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per row of the map, the outbreaks and recalls it tags and the matches made by it."""
     feeds = Feeds(spark, data_dir)
-    uses = {
-        "outbreaks": feeds.pathogens.tag_outbreaks(feeds.outbreaks(), MAPPING_COLUMNS),
-        "recalls": feeds.pathogens.tag_recalls(feeds.recalls(), MAPPING_COLUMNS),
-        "matches": feeds.matches("fda_keyword"),
-    }
-    rows = (used.select(*MAPPING_COLUMNS, F.lit(use).alias("use")) for use, used in uses.items())
-    return (
-        stack(feeds.pathogens.table, *rows)
-        .groupBy(*MAPPING_COLUMNS)
-        .agg(*(F.count_if(F.col("use") == use).alias(use) for use in uses))
+    outbreaks = feeds.pathogens.tag_outbreaks(feeds.cohorts(), MAPPING_COLUMNS)
+    recalls = feeds.pathogens.tag_recalls(feeds.recalls(), MAPPING_COLUMNS)
+    matches = feeds.matched_cohorts(*MAPPING_COLUMNS)
+    uses = stack(
+        feeds.pathogens.table,
+        outbreaks.selectExpr(*MAPPING_COLUMNS, "outbreaks"),
+        recalls.selectExpr(*MAPPING_COLUMNS, "1 AS recalls"),
+        matches.selectExpr(*MAPPING_COLUMNS, "outbreaks AS matches"),
     )
+    totals = (F.sum(name).alias(name) for name in ("outbreaks", "recalls", "matches"))
+    return uses.groupBy(*MAPPING_COLUMNS).agg(*totals).fillna(0)

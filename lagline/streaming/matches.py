@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lagline.changes.stored_matches import StoredMatches
 from lagline.operators.execution import cached
 from lagline.operators.grouping import stack
-from lagline.operators.horizon import first_per_window
 from lagline.plans import matching
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.staging import clean_outbreaks, clean_recalls
@@ -52,11 +51,10 @@ def stream_first_recall(
         if stored.table.has_applied(batch_id):
             return
         with cached(batch):
-            firsts = matching.first_recalls(batch.where("NOT is_outbreak"), pathogens)
+            offers = pathogens.offers(batch.where("NOT is_outbreak"), *matching.MATCH_ORDER)
             if stored.table.exists:
-                calendar = matching.extend_calendar(stored.calendar(), firsts)
-            else:
-                calendar = matching.recall_calendar(firsts)
+                offers = stack(matching.calendar_offers(stored.calendar()), offers)
+            calendar = matching.recall_calendar(offers)
             ids = dict(zip(arrival, (F.lit(batch_id), F.monotonically_increasing_id())))
             stored.update(calendar, batch.where("is_outbreak").withColumns(ids), batch_id)
 
@@ -100,15 +98,9 @@ class WatchList:
         known = [self._waiting.read()] if self._waiting.exists else []
         arrived = outbreaks.where("outbreak_date IS NOT NULL").withColumn("outbreaks", F.lit(1))
         counts = count_outbreaks(stack(*known, arrived), *_WATCHED)
-        firsts = first_per_window(
-            self._recall_days.read().dropna(),
-            keys=["pathogen_keyword"],
-            order=[_RECALL_DATE],
-            horizon_days=matching.HORIZON_DAYS,
-            start="outbreak_date",
-        )
+        calendar = matching.recall_calendar(self._recall_days.read().dropna())
         listed = self._pathogens.list_for_outbreaks(counts).where("size(pathogens) > 0")
-        answers = matching.look_up_recall(listed, matching.recall_calendar(firsts), keep_unmatched=True)
+        answers = matching.look_up_recall(listed, calendar, keep_unmatched=True)
         return answers.where("recall IS NULL").select(*counts.columns)
 
 
