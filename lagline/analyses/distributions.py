@@ -12,6 +12,7 @@ from lagline.plans import lag_measures as lag
 from lagline.plans.feeds import Feeds
 from lagline.plans.marts import known_food_category
 from lagline.plans.matching import HORIZON_DAYS, PathogenMap, first_recalls
+from lagline.plans.staging import RECALL_DATE
 from lagline.schemas import HARM_COLUMNS
 
 _STRATUM = ("pathogen_category", "outbreak_year")
@@ -76,24 +77,27 @@ def lag_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_means(Feeds(spark, data_dir).matched_cohorts("food_category"))
 
 
-def stratified_sample(matches: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+def stratified_sample(matches: DataFrame, size: int, seed: int) -> DataFrame:
     """Up to `size` matches per category and year, each with the number of matches it stands for.
 
     The draw is by a hash of the id, so it is repeatable. Spark applies the limit on the rank in
     every task before the shuffle, so a stratum is never gathered whole.
     """
-    draw = Window.partitionBy(*_STRATUM).orderBy(F.xxhash64("outbreak_id", F.lit(seed)), "outbreak_id")
+    lot = F.xxhash64("outbreak_id", F.lit(seed))
+    draw = Window.partitionBy(*_STRATUM).orderBy(lot, "outbreak_id")
     drawn = matches.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= size)
     sizes = matches.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return lookup(drawn, sizes, _STRATUM).drop("draw").withColumn("weight", weight)
 
 
-def match_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_review_sample(
+    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0
+) -> DataFrame:
     """Draw a repeatable random sample of matches per category and year, to be checked by hand."""
     shown = (*_STRATUM, "pathogen_raw", "recall_number", "reason_for_recall")
     matches = Feeds(spark, data_dir).matches(*shown)
-    return stratified_sample(matches.select("outbreak_id", *shown, "days_to_recall"))
+    return stratified_sample(matches.select("outbreak_id", *shown, "days_to_recall"), size, seed)
 
 
 def waiting_times(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
@@ -101,15 +105,15 @@ def waiting_times(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenM
 
     An outbreak without a recall is watched until its window closes or the recall feed ends.
     """
-    data_end = recalls.agg(F.max("recall_initiation_date")).scalar()
+    data_end = recalls.agg(F.max(RECALL_DATE)).scalar()
     labels = ["pathogen_keyword", "pathogen_category"]
-    offers = pathogens.tag_recalls(recalls, labels).select("recall_initiation_date", *labels)
+    offers = pathogens.tag_recalls(recalls, labels).select(RECALL_DATE, *labels)
     cohorts = lag.count_outbreaks(outbreaks, "outbreak_date", "pathogen_raw")
     subjects = (
         pathogens.tag_outbreaks(cohorts, labels)
         .join(first_recalls(offers, "pathogen_category"), ["outbreak_date", *labels], "left")
         .groupBy("outbreak_date", "pathogen_raw", "outbreaks", "pathogen_category")
-        .agg(F.min(F.datediff("recall_initiation_date", "outbreak_date")).alias("lag"))
+        .agg(F.min(F.datediff(RECALL_DATE, "outbreak_date")).alias("lag"))
         .withColumn("watched", F.datediff(data_end, "outbreak_date"))
         .where("watched >= 0")
     )

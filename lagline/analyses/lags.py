@@ -1,4 +1,7 @@
-"""The headline findings on recall lag. Every mean is over outbreaks, never over other means."""
+"""The headline findings on recall lag.
+
+Matches come as cohorts, each weighted by its `outbreaks`, so every mean is over outbreaks.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ LAW_YEAR = 2011
 RECENT_YEAR = 2018
 
 
-def mean_lag(matches: DataFrame, *keys) -> DataFrame:
+def mean_lag(matches: DataFrame, *keys: str | Column) -> DataFrame:
     """The number of matches and their unrounded mean lag, per keys."""
     return matches.groupBy(*keys).agg(lag.matched_outbreaks(), lag.mean_days())
 
@@ -33,7 +36,7 @@ def lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_one_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the mean lag per pathogen category where the first recall is of the most severe class."""
+    """Give the mean lag per pathogen category where the first recall is a Class I recall."""
     matches = Feeds(spark, data_dir).matched_cohorts("classification")
     return mean_lag(matches.where(IS_HIGH_SEVERITY), "pathogen_category")
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.text import LETTERS_AND_DIGITS, folded, is_filled, words
-from lagline.operators.components import with_components
+from lagline.operators.components import Components
 from lagline.operators.execution import materialize
-from lagline.operators.grouping import lookup
+from lagline.operators.grouping import lookup, stack
 from lagline.sources.tables import read_table
 
 # Last words of a firm's name that only give its legal form.
@@ -14,29 +14,34 @@ LEGAL_FORMS = ("inc", "llc", "co", "ltd", "corp")
 LOT_CODE = "LOT-[0-9]+"
 
 
+def _with_group_totals(counts: DataFrame, components: Components) -> DataFrame:
+    """Each `node` with the least node of its group, the group's nodes and the sum of their `n`."""
+    nodes = materialize(components.label(counts.groupBy("node").agg(F.sum("n").alias("n"))))
+    groups = nodes.groupBy("component").agg(
+        F.min("node").alias("least"), F.count("*").alias("nodes"), F.sum("n").alias("total")
+    )
+    return lookup(nodes, groups, ["component"]).select("node", "least", "nodes", "total")
+
+
 def firm_groups(raw_recalls: DataFrame) -> DataFrame:
     """Each spelling of a firm with the group that equal names and shared plants connect it to."""
     spelt = F.array_join(words("recalling_firm", LETTERS_AND_DIGITS), " ")
-    name = F.array(F.regexp_replace(spelt, f" ({'|'.join(LEGAL_FORMS)})$", ""))
-    plant = F.when(is_filled("street") & is_filled("code"), F.array("street", "code"))
+    name = F.regexp_replace(spelt, f" ({'|'.join(LEGAL_FORMS)})$", "")
+    # As JSON, a plant can be mistaken neither for another plant nor for a name.
+    plant = F.when(is_filled("street") & is_filled("code"), F.to_json(F.array("street", "code")))
     links = materialize(
         raw_recalls.groupBy("recalling_firm", "address_1", "postal_code")
         .count()
         .withColumns({"street": folded("address_1"), "code": folded("postal_code"), "name": name})
         .withColumn("plant", plant)
-        .selectExpr("recalling_firm", "name", "stack(2, name, count, plant, 0L) AS (link, n)")
-    ).where("name[0] <> ''")
-    spellings = materialize(
-        with_components(links, "recalling_firm", "link")
-        .groupBy("component", "recalling_firm")
-        .agg(F.sum("n").alias("n"))
-    )
-    groups = spellings.groupBy("component").agg(
-        F.min("recalling_firm").alias("group_firm"),
-        F.count("*").alias("group_spellings"),
-        F.sum("n").alias("group_rows"),
-    )
-    return lookup(spellings, groups, ["component"]).drop("component", "n")
+        .selectExpr(
+            "recalling_firm AS node",
+            "name <> '' AS has_words",
+            "stack(2, name, count, plant, 0L) AS (key, n)",
+        )
+    ).where("has_words")
+    grouped = _with_group_totals(links, Components(links))
+    return grouped.toDF("recalling_firm", "group_firm", "group_spellings", "group_rows")
 
 
 def resolve_firms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,20 +51,15 @@ def resolve_firms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_clusters(raw_recalls: DataFrame) -> DataFrame:
     """Each recall event with the cluster that shared lot codes connect it to."""
-    codes = F.regexp_extract_all("code_info", F.lit(LOT_CODE), 0)
-    lots = materialize(
-        raw_recalls.where(is_filled("event_id"))
-        .select("event_id", F.explode_outer(codes).alias("lot"))
-        .distinct()
-    )
-    linked = with_components(lots, "event_id", "lot")
-    clusters = linked.groupBy("component").agg(
-        F.min("event_id").alias("cluster_id"),
-        F.count_distinct("event_id").alias("cluster_events"),
-        F.count_distinct("lot").alias("cluster_lots"),
+    events = raw_recalls.where(is_filled("event_id")).selectExpr("event_id AS node", "code_info")
+    lots = F.regexp_extract_all("code_info", F.lit(LOT_CODE), 0)
+    clusters = Components(events.select("node", F.explode_outer(lots).alias("key")))
+    # Every lot has one hub, so counting it there counts it once.
+    counts = stack(
+        events.selectExpr("node", "0 AS n"), clusters.hubs.selectExpr("hub AS node", "1 AS n")
     )
-    events = linked.select("event_id", "component").distinct()
-    return lookup(events, clusters, ["component"]).drop("component")
+    grouped = _with_group_totals(counts, clusters)
+    return grouped.toDF("event_id", "cluster_id", "cluster_events", "cluster_lots")
 
 
 def lot_linked_events(spark: SparkSession, data_dir: str) -> DataFrame:

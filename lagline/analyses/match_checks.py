@@ -5,18 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import materialize, together
+from lagline.operators.execution import local_table, materialize, together
 from lagline.operators.grouping import lookup, stack
-from lagline.operators.horizon import per_window
 from lagline.plans import lag_measures as lag
 from lagline.plans.feeds import Feeds
-from lagline.plans.matching import HORIZON_DAYS, PathogenMap, look_up_recall, unpack_recall
+from lagline.plans.matching import PathogenMap, in_windows, look_up_recall, unpack_recall
+from lagline.plans.staging import RECALL_DATE
 
 HORIZONS = (30, 60, 90, 180, 365)
 YEAR_SHIFTS = (-2, -1, 0, 1, 2)
 
-_RECALL_DATE = "recall_initiation_date"
-
 
 def outcomes_by_year(looked_up: DataFrame) -> DataFrame:
     """Per year, why outbreaks did or didn't match; takes matches with the unmatched kept."""
@@ -46,19 +44,19 @@ def window_contents(recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
     daily = materialize(
         pathogens.list_for_recalls(recalls)
         .where("size(recalled_for) > 0")
-        .groupBy(_RECALL_DATE, "recalled_for", "recalling_firm")
+        .groupBy(RECALL_DATE, "recalled_for", "recalling_firm")
         .count()
     )
-    days = daily.groupBy(_RECALL_DATE, "recalled_for").agg(F.sum("count").alias("recalls"))
+    days = daily.groupBy(RECALL_DATE, "recalled_for").agg(F.sum("count").alias("recalls"))
     firms = (
-        per_window(daily.dropna(subset="recalling_firm"), _RECALL_DATE, HORIZON_DAYS, "outbreak_date")
+        in_windows(daily.dropna(subset="recalling_firm"))
         .withColumn("pathogen", F.explode("recalled_for"))
         .groupBy("recalling_firm", "outbreak_date")
         .agg(F.sort_array(F.collect_set("pathogen")).alias("recalled_for"))
         .groupBy("outbreak_date", "recalled_for")
         .agg(F.count("*").alias("firms"))
     )
-    return stack(per_window(days, _RECALL_DATE, HORIZON_DAYS, "outbreak_date"), firms)
+    return stack(in_windows(days), firms)
 
 
 def rival_recalls(listed: DataFrame, contents: DataFrame) -> DataFrame:
@@ -68,13 +66,15 @@ def rival_recalls(listed: DataFrame, contents: DataFrame) -> DataFrame:
     """
     cohort = ["outbreak_date", "pathogens"]
     days = "sort_array(collect_list(if(recalls IS NULL, NULL, struct(day, recalls)))) AS days"
+    by_pathogen = contents.withColumn("pathogen", F.explode("recalled_for"))
     fields = (
         listed.select(*cohort)
         .distinct()
         .withColumn("pathogen", F.explode("pathogens"))
-        .join(contents.withColumn("pathogen", F.explode("recalled_for")), ["outbreak_date", "pathogen"])
+        .join(by_pathogen, ["outbreak_date", "pathogen"])
+        # Where two lists share several pathogens, only the first counts.
         .where("pathogen <= array_min(array_intersect(pathogens, recalled_for))")
-        .groupBy(*cohort, F.datediff(_RECALL_DATE, "outbreak_date").cast("bigint").alias("day"))
+        .groupBy(*cohort, F.datediff(RECALL_DATE, "outbreak_date").cast("bigint").alias("day"))
         .agg(F.sum("recalls").alias("recalls"), F.sum("firms").alias("firms"))
         .groupBy(*cohort)
         .agg(F.sum("recalls").alias("recalls"), F.sum("firms").alias("firms"), F.expr(days))
@@ -108,7 +108,8 @@ def match_horizon_sensitivity(
 
     The first recall is the same under any horizon that reaches it, so one match serves them all.
     """
-    matches = Feeds(spark, data_dir).matched_cohorts("pathogen_category", horizon_days=max(horizons))
+    feeds = Feeds(spark, data_dir)
+    matches = feeds.matched_cohorts("pathogen_category", horizon_days=max(horizons))
     return (
         lag.lag_counts(matches, "pathogen_category")
         .withColumn("horizon_days", F.explode(F.lit(list(horizons)).cast("array<bigint>")))
@@ -127,7 +128,8 @@ def shifted_matches(cohorts: DataFrame, calendar: DataFrame, shifts: Sequence[in
         .withColumn("outbreak_date", F.expr("add_months(outbreak_date, int(12 * shift_years))"))
     )
     matches = unpack_recall(look_up_recall(moved, calendar, keep_unmatched=True))
-    every_shift = cohorts.sparkSession.range(0, 1, 1, 1).select(each_shift, F.lit(0).alias("outbreaks"))
+    zeros = [(shift, 0) for shift in shifts]
+    every_shift = local_table(cohorts.sparkSession, zeros, "shift_years bigint, outbreaks bigint")
     return (
         stack(matches.select("shift_years", "outbreaks", "days_to_recall"), every_shift)
         .groupBy("shift_years")
@@ -154,7 +156,7 @@ def claims_per_recall(matches: DataFrame) -> DataFrame:
     """The outbreaks that chose each recall. At most one recall per pathogen and month is chosen."""
     of_all = F.sum("outbreaks").over(Window.partitionBy())
     return (
-        matches.groupBy("recall_number", _RECALL_DATE)
+        matches.groupBy("recall_number", RECALL_DATE)
         .agg(
             F.sum("outbreaks").alias("outbreaks"),
             F.count_distinct("state").alias("states"),
@@ -171,14 +173,14 @@ def recall_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def look_back(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
-    """Per recall and pathogen, the outbreaks in the horizon before it, taken from monthly totals."""
-    recall = ["recall_number", _RECALL_DATE, "pathogen_keyword"]
+    """Per recall and pathogen, the outbreaks in the horizon before it, from monthly totals."""
+    recall = ["recall_number", RECALL_DATE, "pathogen_keyword"]
     distinct = pathogens.tag_recalls(recalls).select(*recall).distinct()
     months = materialize(pathogens.monthly_totals(outbreaks))
     return (
-        per_window(distinct, _RECALL_DATE, HORIZON_DAYS, "outbreak_date")
+        in_windows(distinct)
         .join(months, ["outbreak_date", "pathogen_keyword"], "left")
-        .withColumn("gap", F.expr(f"if(outbreaks > 0, datediff({_RECALL_DATE}, outbreak_date), NULL)"))
+        .withColumn("gap", F.when(F.col("outbreaks") > 0, F.datediff(RECALL_DATE, "outbreak_date")))
         .groupBy(*recall)
         .agg(
             F.expr("coalesce(sum(outbreaks), 0) AS prior_outbreaks"),

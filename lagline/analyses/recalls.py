@@ -7,6 +7,7 @@ from lagline.functions.dates import month_starts
 from lagline.functions.parsing import compact_date
 from lagline.functions.text import is_filled
 from lagline.plans.feeds import Feeds
+from lagline.plans.staging import RECALL_DATE
 from lagline.schemas import RECALL_CLASSES
 from lagline.sinks.warehouse import GOLD, Warehouse
 
@@ -18,7 +19,6 @@ MILESTONES = {
 # 2^14 registers: at most 16 KB per sketch, with a standard error below 1%.
 SKETCH_BITS = 14
 
-_BEGUN = "recall_initiation_date"
 _TERMINATION = f"{compact_date('termination_date')} AS termination_date"
 
 
@@ -34,7 +34,7 @@ def roll_up_events(recalls: DataFrame) -> DataFrame:
         .agg(
             F.grouping("recall_number").alias("is_per_firm"),
             F.count("*").alias("n"),
-            F.min(_BEGUN).alias("begun"),
+            F.min(RECALL_DATE).alias("begun"),
             F.max("report_date").alias("reported"),
             F.min(known_class).alias("worst"),
         )
@@ -57,19 +57,19 @@ def recall_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def firm_records(recalls: DataFrame) -> DataFrame:
     """Per firm its recalls and the gaps between them; a window holds one row per calendar day."""
-    day_before = F.lag(_BEGUN).over(Window.partitionBy("recalling_firm").orderBy(_BEGUN))
+    day_before = F.lag(RECALL_DATE).over(Window.partitionBy("recalling_firm").orderBy(RECALL_DATE))
     return (
         recalls.where(is_filled("recalling_firm"))
-        .groupBy("recalling_firm", _BEGUN)
+        .groupBy("recalling_firm", RECALL_DATE)
         .agg(F.count("*").alias("n"), F.count_if("is_high_severity").alias("severe"))
-        .withColumn("gap", F.datediff(_BEGUN, day_before))
+        .withColumn("gap", F.datediff(RECALL_DATE, day_before))
         .groupBy("recalling_firm")
         .agg(
             F.sum("n").alias("recalls"),
             F.sum("severe").alias("high_severity_recalls"),
-            F.count(_BEGUN).alias("recall_days"),
-            F.min(_BEGUN).alias("first_date"),
-            F.max(_BEGUN).alias("last_date"),
+            F.count(RECALL_DATE).alias("recall_days"),
+            F.min(RECALL_DATE).alias("first_date"),
+            F.max(RECALL_DATE).alias("last_date"),
             F.count_if(F.col("gap") <= 365).alias("repeats_within_year"),
             F.median("gap").alias("median_gap_days"),
         )
@@ -84,9 +84,10 @@ def firm_recall_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def processing_times(recalls: DataFrame) -> DataFrame:
     """Days from initiation to each milestone, by year and class, from counts per duration."""
     keys = ("recall_year", "classification", "milestone")
-    durations = ", ".join(f"'{name}', datediff({day}, {_BEGUN})" for name, day in MILESTONES.items())
+    durations = [F.datediff(day, RECALL_DATE).alias(name) for name, day in MILESTONES.items()]
     return (
-        recalls.selectExpr("*", f"stack({len(MILESTONES)}, {durations}) AS (milestone, days)")
+        recalls.select("recall_year", "classification", *durations)
+        .unpivot(["recall_year", "classification"], None, "milestone", "days")
         .where("recall_year IS NOT NULL")
         .groupBy(*keys, "days")
         .agg(F.count("*").alias("n"))
@@ -113,10 +114,10 @@ def monthly_backlog(recalls: DataFrame) -> DataFrame:
 
     A recall is two events, however long it stays open. The windows see two rows per month.
     """
-    events = f"stack(2, {_BEGUN}, 1, 0, termination_date, 0, 1) AS (day, opened, closed)"
+    events = f"stack(2, {RECALL_DATE}, 1, 0, termination_date, 0, 1) AS (day, opened, closed)"
     everything = Window.partitionBy()
     months = (
-        recalls.where(f"coalesce(termination_date, {_BEGUN}) >= {_BEGUN}")
+        recalls.where(f"coalesce(termination_date, {RECALL_DATE}) >= {RECALL_DATE}")
         .selectExpr("is_high_severity", events)
         .where("day IS NOT NULL")
         .groupBy("is_high_severity", F.trunc("day", "month").alias("month"))
@@ -124,7 +125,8 @@ def monthly_backlog(recalls: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("is_high_severity").orderBy("month")
     # Each month also stands in for the empty ones before it, and the last for those after it.
-    first = F.coalesce(F.date_add(F.lag("month").over(in_order), 1), F.min("month").over(everything))
+    after_previous = F.date_add(F.lag("month").over(in_order), 1)
+    first = F.coalesce(after_previous, F.min("month").over(everything))
     is_last = F.lead("month").over(in_order).isNull()
     last = F.when(is_last, F.max("month").over(everything)).otherwise(F.col("month"))
     so_far = Window.partitionBy("is_high_severity").orderBy("month_start")

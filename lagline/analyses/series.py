@@ -10,6 +10,7 @@ from lagline.operators.execution import materialize
 from lagline.plans.feeds import Feeds
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.matching import PathogenMap
+from lagline.plans.staging import RECALL_DATE
 
 _CELL = ["pathogen_keyword", "month_start"]
 
@@ -22,7 +23,8 @@ def along_months() -> WindowSpec:
 def outbreak_series(outbreaks: DataFrame, pathogens: PathogenMap) -> DataFrame:
     """Outbreaks and illnesses of every mapped pathogen in every month that the feed spans."""
     months = outbreaks.selectExpr("outbreak_date AS month_start", "pathogen_raw", "illnesses")
-    counts = materialize(count_outbreaks(pathogens.tag_outbreaks(months, keep_untagged=True), *_CELL))
+    tagged = pathogens.tag_outbreaks(months, keep_untagged=True)
+    counts = materialize(count_outbreaks(tagged, *_CELL))
     span = counts.agg(month_starts(F.min("month_start"), F.max("month_start"))).scalar()
     return (
         pathogens.table.select("pathogen_keyword")
@@ -38,7 +40,7 @@ def month_panel(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap
     """`outbreak_series` with the recalls begun in the same months."""
     recall_counts = (
         pathogens.tag_recalls(recalls)
-        .groupBy("pathogen_keyword", F.trunc("recall_initiation_date", "month").alias("month_start"))
+        .groupBy("pathogen_keyword", F.trunc(RECALL_DATE, "month").alias("month_start"))
         .agg(
             F.count("*").alias("recalls"),
             F.count_if("is_high_severity").alias("high_severity_recalls"),
@@ -76,7 +78,7 @@ def lead_correlations(panel: DataFrame, max_lead: int = 6) -> DataFrame:
 
 
 def outbreak_recall_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether months with many outbreaks precede months with many recalls, without matching."""
+    """Test whether months with many outbreaks are followed by months with many recalls."""
     return lead_correlations(pathogen_month_panel(spark, data_dir))
 
 
@@ -99,7 +101,8 @@ def seasonal_spikes(panel: DataFrame, years: int = 5, least_outbreaks: int = 3)
             f"{' + '.join(baseline)} AS total",
             f"{' + '.join(f'{value} * {value}' for value in baseline)} AS squares",
         )
-        .selectExpr("*", f"{n} * outbreaks - total AS excess", f"{n} * squares - total * total AS spread")
+        .withColumn("excess", F.expr(f"{n} * outbreaks - total"))
+        .withColumn("spread", F.expr(f"{n} * squares - total * total"))
         .where(f"excess > 0 AND {n - 1} * excess * excess > {4 * n} * spread")
         .selectExpr(
             *_CELL,
@@ -112,5 +115,5 @@ def seasonal_spikes(panel: DataFrame, years: int = 5, least_outbreaks: int = 3)
 
 
 def outbreak_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag months with unusually many outbreaks of a pathogen, and count the recalls that follow."""
+    """Flag months with unusually many outbreaks of a pathogen, and count the ensuing recalls."""
     return seasonal_spikes(pathogen_month_panel(spark, data_dir))

@@ -1,65 +1,41 @@
-"""Matches that ask for more than a shared pathogen: place, food, or a recall of one's own."""
+"""Matches that ask for more than a shared pathogen: the outbreak's place, or one of its foods.
+
+Either is a *trait* that recalls offer and outbreaks accept. It joins the pathogen and the month in
+the key under which first recalls are filed, so these matches form no pairs either.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.functions.text import is_filled, list_entries
+from lagline.analyses.evidence import (
+    MULTISTATE,
+    each_and_null,
+    foods_named,
+    outbreak_places,
+    places_reached,
+)
+from lagline.functions.text import list_entries
 from lagline.operators.execution import materialize, together
 from lagline.operators.grouping import lookup, sort_key
-from lagline.operators.horizon import first_per_window, per_window
-from lagline.operators.keywords import KeywordTable
-from lagline.operators.numbering import number_rows
-from lagline.operators.phrases import anchor_phrases, tag_phrases
 from lagline.plans.feeds import Feeds
-from lagline.plans.matching import DAYS_TO_RECALL, HORIZON_DAYS, MATCH_ORDER
-
-# The state of an outbreak that spans several, and the word for a product shipped everywhere.
-MULTISTATE = "Multistate"
-NATIONWIDE = "nationwide"
-
-_RECALL_DATE = "recall_initiation_date"
-_ORDER = MATCH_ORDER[: MATCH_ORDER.index("pathogen_category") + 1]
-_LABELS = ("pathogen_keyword", "pathogen_category")
-_MONTH = ["pathogen_keyword", "outbreak_date"]
-
-
-def outbreak_places(outbreaks: DataFrame) -> DataFrame:
-    """The outbreaks with `places`: the words by which a distribution pattern could reach them."""
-    places = F.array(F.lit(NATIONWIDE), F.lower(F.nullif("state", F.lit(""))))
-    return outbreaks.withColumn("places", F.array_distinct(F.array_compact(places)))
-
-
-def places_reached(recalls: DataFrame, outbreaks: DataFrame) -> DataFrame:
-    """The recalls with `reached`: those of the outbreaks' places that their pattern names."""
-    states = outbreak_places(outbreaks.select("state").distinct())
-    places = KeywordTable(states.select(F.explode("places").alias("place")).distinct())
-    return places.with_labels(recalls, "distribution_pattern", "place", "place", "reached")
-
-
-def foods_named(recalls: DataFrame, outbreaks: DataFrame) -> DataFrame:
-    """Each recall once with a null `food`, and once per suspected food that its product names."""
-    lists = outbreaks.select("food_vehicle").distinct()
-    foods = anchor_phrases(lists.select(F.explode(list_entries("food_vehicle")).alias("phrase")))
-    return tag_phrases(recalls, "product_description", foods).withColumnRenamed("phrase", "food")
+from lagline.plans.matching import DAYS_TO_RECALL, first_recalls
+from lagline.plans.staging import RECALL_DATE
 
-
-def _first_offers(offers: DataFrame) -> DataFrame:
-    """The first recall per pathogen, month and `trait`; every recall offers the null trait."""
-    keys = ["pathogen_keyword", "trait"]
-    return materialize(first_per_window(offers, keys, _ORDER, HORIZON_DAYS, "outbreak_date"))
+_RECALL = (RECALL_DATE, "recall_number", "pathogen_category")
 
 
 def _first_accepted(wishes: DataFrame, firsts: DataFrame, *shown: str) -> DataFrame:
     """Per outbreak the first recall over the traits that it `accepts`.
 
-    Every outbreak also looks up the null trait, which gives the plain match for `extra_days`.
+    Every recall offers the null trait and every outbreak looks it up, which gives the plain match
+    for `extra_days`.
     """
     return (
-        lookup(wishes, firsts, [*_MONTH, "trait"])
+        lookup(wishes, firsts, ["outbreak_date", "pathogen_keyword", "trait"])
         .groupBy("outbreak_id", "outbreak_date", *shown)
         .agg(
-            F.min(F.when(F.col("accepts"), sort_key(_ORDER))).alias("recall"),
-            F.min(_RECALL_DATE).alias("plain_date"),
+            F.min(F.when(F.col("accepts"), sort_key(_RECALL))).alias("recall"),
+            F.min(RECALL_DATE).alias("plain_date"),
         )
         .where("recall IS NOT NULL")
         .select("*", "recall.*")
@@ -67,10 +43,10 @@ def _first_accepted(wishes: DataFrame, firsts: DataFrame, *shown: str) -> DataFr
             "outbreak_id",
             *shown,
             "recall_number",
-            _RECALL_DATE,
+            RECALL_DATE,
             "pathogen_category",
             DAYS_TO_RECALL,
-            f"bigint(datediff({_RECALL_DATE}, plain_date)) AS extra_days",
+            f"bigint(datediff({RECALL_DATE}, plain_date)) AS extra_days",
         )
     )
 
@@ -80,19 +56,16 @@ def match_within_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = Feeds(spark, data_dir)
 
     def first_per_place() -> DataFrame:
-        tagged = feeds.pathogens.tag_recalls(feeds.recalls(), _LABELS)
-        offers = places_reached(tagged, feeds.outbreaks())
-        return _first_offers(offers.selectExpr("*", "explode(concat(reached, array(NULL))) AS trait"))
+        offers = feeds.pathogens.offers(feeds.recalls(), *_RECALL, keep=["distribution_pattern"])
+        reaching = places_reached(offers, feeds.outbreaks())
+        by_place = reaching.withColumn("trait", each_and_null("reached"))
+        return materialize(first_recalls(by_place, "trait"))
 
-    outbreaks, firsts = together(
-        spark,
-        lambda: feeds.numbered_outbreaks("outbreak_date", "pathogen_raw", "state"),
-        first_per_place,
-    )
+    outbreaks, firsts = together(spark, lambda: feeds.numbered_outbreaks("state"), first_per_place)
     wishes = (
-        outbreak_places(feeds.pathogens.tag_outbreaks(outbreaks))
-        .selectExpr("*", "explode(concat(places, array(NULL))) AS trait")
-        .selectExpr("*", f"trait IS NOT NULL OR state = '{MULTISTATE}' AS accepts")
+        feeds.pathogens.tag_outbreaks(outbreaks)
+        .withColumn("trait", each_and_null(outbreak_places()))
+        .withColumn("accepts", F.isnotnull("trait") | (F.col("state") == MULTISTATE))
     )
     return _first_accepted(wishes, firsts, "state")
 
@@ -100,88 +73,21 @@ def match_within_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_on_food_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each outbreak to the first recall whose product also names a suspected food."""
     feeds = Feeds(spark, data_dir)
+    suspects = list_entries("food_vehicle")
 
     def first_per_food() -> DataFrame:
-        tagged = feeds.pathogens.tag_recalls(feeds.recalls(), _LABELS)
-        return _first_offers(foods_named(tagged, feeds.outbreaks()).withColumnRenamed("food", "trait"))
+        recalls = feeds.spread_recalls()
+        offers = feeds.pathogens.offers(recalls, *_RECALL, keep=["product_description"])
+        foods = feeds.outbreaks().select("food_vehicle").distinct().select(F.explode(suspects))
+        by_food = foods_named(offers, foods).withColumnRenamed("food", "trait")
+        return materialize(first_recalls(by_food, "trait"))
 
     outbreaks, firsts = together(
-        spark,
-        lambda: feeds.numbered_outbreaks("outbreak_date", "pathogen_raw", "food_vehicle"),
-        first_per_food,
+        spark, lambda: feeds.numbered_outbreaks("food_vehicle"), first_per_food
     )
     wishes = (
-        feeds.pathogens.tag_outbreaks(outbreaks)
-        .withColumn("trait", F.explode(F.concat(list_entries("food_vehicle"), F.array(F.lit(None)))))
+        feeds.pathogens.tag_outbreaks(outbreaks.where("food_vehicle <> ''"))
+        .withColumn("trait", each_and_null(suspects))
         .withColumn("accepts", F.isnotnull("trait"))
     )
     return _first_accepted(wishes, firsts)
-
-
-def pair_in_turn(outbreaks: DataFrame, recalls: DataFrame) -> DataFrame:
-    """Let tagged outbreaks choose in turn, each taking its pathogen's first free recall in reach.
-
-    Both sides are numbered in the order of choosing. A month's outbreaks then take a run of
-    consecutive recalls, so the only sequential step is to find where each month's run starts.
-    That step sees one row per month; the pairs themselves come from a join on numbers.
-    """
-    numbers = (
-        recalls.where(is_filled("recall_number"))
-        .groupBy("pathogen_keyword", "recall_number")
-        .agg(F.min(_RECALL_DATE).alias(_RECALL_DATE))
-        .dropna()
-    )
-    dated = outbreaks.select(*_MONTH, "outbreak_id").dropna()
-    choosers, offered = together(
-        outbreaks.sparkSession,
-        lambda: number_rows(dated, [*_MONTH, "outbreak_id"], "turn"),
-        lambda: number_rows(numbers, ["pathogen_keyword", _RECALL_DATE, "recall_number"], "place"),
-    )
-    # Those left without a recall get distinct places that don't exist, rather than one hot null.
-    place = "if(turn + shift < run_end, turn + shift, -turn) AS place"
-    return (
-        choosers.join(materialize(_runs(choosers, offered)), _MONTH, "left")
-        .selectExpr("*", place)
-        .join(offered.drop("pathogen_keyword"), "place", "left")
-        .selectExpr(
-            "pathogen_keyword",
-            "outbreak_id",
-            "outbreak_date",
-            "recall_number",
-            _RECALL_DATE,
-            DAYS_TO_RECALL,
-        )
-    )
-
-
-def _runs(choosers: DataFrame, offered: DataFrame) -> DataFrame:
-    """Per pathogen and month: the `shift` from turn to place, and the place where its run ends."""
-    demand = choosers.groupBy(*_MONTH).agg(F.min("turn").alias("turn"), F.count("*").alias("wanted"))
-    days = offered.groupBy("pathogen_keyword", _RECALL_DATE).agg(
-        F.min("place").alias("low"), F.max("place").alias("high")
-    )
-    in_reach = (
-        per_window(days, _RECALL_DATE, HORIZON_DAYS, "outbreak_date")
-        .groupBy(*_MONTH)
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    )
-    month = F.struct("outbreak_date", "turn", "wanted", "low", "high")
-    run_ends = """aggregate(months, array(0L), (ends, m) ->
-        array_append(ends, least(greatest(element_at(ends, -1), m.low) + m.wanted, m.high + 1)))"""
-    runs = """transform(months, (m, i) ->
-        struct(m.outbreak_date, greatest(ends[i], m.low) - m.turn AS shift, ends[i + 1] AS run_end))"""
-    return (
-        demand.join(in_reach, _MONTH)
-        .groupBy("pathogen_keyword")
-        .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .withColumn("ends", F.expr(run_ends))
-        .selectExpr("pathogen_keyword", f"inline({runs})")
-    )
-
-
-def match_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair outbreaks with recalls so that, per pathogen, no recall answers for two outbreaks."""
-    feeds = Feeds(spark, data_dir)
-    outbreaks = feeds.numbered_outbreaks("outbreak_date", "pathogen_raw")
-    pathogens = feeds.pathogens
-    return pair_in_turn(pathogens.tag_outbreaks(outbreaks), pathogens.tag_recalls(feeds.recalls()))

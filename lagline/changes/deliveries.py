@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from lagline.operators.execution import materialize, together
 from lagline.operators.grouping import latest_rows, stack
 from lagline.schemas import RECALL_COLUMNS
+from lagline.sinks.tables import KeyedTable
 from lagline.sinks.warehouse import RAW, SILVER, Warehouse
 from lagline.sources.tables import read_table
 
 # The later version of a recall is the one that is greater in these, whenever it arrived.
 VERSION = ("run_date", "delivery_id")
 
-_TARGET, _REJECTED = "merged_recalls", "rejected_deliveries"
 _HAS_NUMBER = "recall_number IS NOT NULL AND recall_number <> ''"
 
 
@@ -24,16 +24,15 @@ def winning_deliveries(deliveries: DataFrame) -> DataFrame:
 def overlay(recalls: DataFrame, winners: DataFrame) -> DataFrame:
     """The recalls with each winner in place of all rows of its number."""
     kept = recalls.join(winners.select("recall_number"), "recall_number", "left_anti")
-    return stack(kept, winners).select(*recalls.columns)
+    return stack(kept, winners).selectExpr(*recalls.columns)
 
 
-def merged(target: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The target after the deliveries that are newer than what it holds.
+def newer_than_held(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners that are newer than what the target holds, with the `change` that they make.
 
     The target remembers the version of each delivered row. So the outcome is the same whether
     deliveries come late, twice or in any split into batches.
     """
-    winners = materialize(winning_deliveries(deliveries.select(*RECALL_COLUMNS, *VERSION)))
     held = (
         target.join(winners.select("recall_number"), "recall_number", "left_semi")
         .groupBy("recall_number")
@@ -42,35 +41,41 @@ def merged(target: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.expr("bool_or(change <> 'inserted') AS was_loaded"),
         )
     )
-    newer = (
+    return (
         winners.join(held, "recall_number", "left")
         .where(F.col("held").isNull() | (F.struct(*VERSION) > F.col("held")))
         .selectExpr(*winners.columns, "if(was_loaded, 'updated', 'inserted') AS change")
     )
-    return overlay(target, materialize(newer))
 
 
 def merge_deliveries(warehouse: Warehouse, raw: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Merge into `raw.merged_recalls`, which starts as a copy of `raw`, and return that table.
+    """Merge into the table `merged_recalls`, which starts as a copy of `raw`, and return it.
 
-    Deliveries without a number go to `raw.rejected_deliveries`.
+    Only the changed rows are written. Deliveries without a number go to `raw.rejected_deliveries`.
     """
+    target = KeyedTable(warehouse.spark, warehouse.folder(RAW, "merged_recalls"), ["recall_number"])
 
-    def merge() -> DataFrame:
-        if not warehouse.table(RAW, _TARGET).exists:
+    def create_if_missing() -> None:
+        if not target.exists:
             unversioned = ("date(NULL) AS run_date", "bigint(NULL) AS delivery_id")
-            start = raw.selectExpr(*RECALL_COLUMNS, *unversioned, "'kept' AS change")
-            warehouse.table(RAW, _TARGET).replace(start)
-        target = warehouse.table(RAW, _TARGET).read()
-        return warehouse.write(RAW, _TARGET, merged(target, deliveries))
-
-    def set_aside() -> None:
-        rejected, earlier = deliveries.where(f"NOT ({_HAS_NUMBER})"), warehouse.table(RAW, _REJECTED)
-        if earlier.exists:
-            rejected = stack(earlier.read(), rejected).distinct()
-        warehouse.write(RAW, _REJECTED, rejected)
-
-    return together(warehouse.spark, merge, set_aside)[0]
+            target.merge(raw.selectExpr(*RECALL_COLUMNS, *unversioned, "'kept' AS change"))
+
+    winners, _, _ = together(
+        warehouse.spark,
+        lambda: materialize(winning_deliveries(deliveries.selectExpr(*RECALL_COLUMNS, *VERSION))),
+        create_if_missing,
+        lambda: _set_aside(warehouse, deliveries.where(f"NOT ({_HAS_NUMBER})")),
+    )
+    target.merge(newer_than_held(target.read(), winners))
+    return target.read()
+
+
+def _set_aside(warehouse: Warehouse, rejected: DataFrame) -> None:
+    name = "rejected_deliveries"
+    earlier = warehouse.table(RAW, name)
+    if earlier.exists:
+        rejected = stack(earlier.read(), rejected).distinct()
+    warehouse.write(RAW, name, rejected)
 
 
 def upsert_recalls(

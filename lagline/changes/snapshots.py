@@ -10,7 +10,7 @@ from lagline.operators.execution import materialize
 from lagline.operators.grouping import lookup, stack
 from lagline.schemas import OUTBREAK_COLUMNS, RECALL_COLUMNS
 from lagline.sources.outbreak_exports import food_records, split_exports
-from lagline.sources.recall_files import recall_records, split_files
+from lagline.sources.recall_files import recall_records, parse_files
 from lagline.sources.tables import read_table, run_dates
 
 _COMPARISON = ("run_date", "previous_run_date")
@@ -44,7 +44,7 @@ def copies_per_snapshot(
 
 
 def outbreak_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the outbreak reports that appear or vanish each week; lacking a key, whole rows count."""
+    """List the outbreak reports that appear or vanish each week, comparing whole rows."""
     files = read_table(spark, data_dir, "outbreak_files")
     records = food_records(split_exports(files))
     copies = copies_per_snapshot(records, OUTBREAK_COLUMNS, run_dates(files))
@@ -60,7 +60,10 @@ def changed_recalls(records: DataFrame, dates: Sequence[date]) -> DataFrame:
     numbered = records.where("recall_number <> ''")
     versions = materialize(copies_per_snapshot(numbered, RECALL_COLUMNS, dates))
     keys = [*_COMPARISON, "recall_number"]
-    sides = [F.expr("max(copies_before) > 0 AS was_there"), F.expr("max(copies_after) > 0 AS is_there")]
+    sides = [
+        F.expr("max(copies_before) > 0 AS was_there"),
+        F.expr("max(copies_after) > 0 AS is_there"),
+    ]
     one_sided = F.expr("min(least(copies_before, copies_after)) = 0 AS differs")
     numbers = materialize(versions.groupBy(*keys).agg(*sides, one_sided).where("differs"))
 
@@ -85,4 +88,4 @@ def changed_recalls(records: DataFrame, dates: Sequence[date]) -> DataFrame:
 def recall_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the recalls added, removed or changed each week, with the columns that changed."""
     files = read_table(spark, data_dir, "recall_files")
-    return changed_recalls(recall_records(split_files(files)), run_dates(files))
+    return changed_recalls(recall_records(parse_files(files)), run_dates(files))

@@ -57,10 +57,11 @@ class StoredMatches:
         return changed
 
     def _revised(self, new: DataFrame, version: int) -> DataFrame:
-        """The earlier outbreaks that the new calendar treats differently; other months aren't read."""
-        old = self.calendar()
+        """The earlier outbreaks that the new calendar treats differently."""
+        old, now = self.calendar(), new.selectExpr("outbreak_date", "ranked_recalls AS now")
+        # Only the span of months whose entries changed is read.
         months = (
-            old.join(new.selectExpr("outbreak_date", "ranked_recalls AS now"), "outbreak_date", "full")
+            old.join(now, "outbreak_date", "full")
             .where("NOT ranked_recalls <=> now")
             .selectExpr("string(min(outbreak_date))", "string(max(outbreak_date))")
             .first()
@@ -123,12 +124,19 @@ def refresh_matches(
     feeds = Feeds(spark, data_dir)
     path = Warehouse(spark, warehouse_dir).folder(SILVER, "refreshed_matches")
     stored = StoredMatches(spark, path, feeds.pathogens, ["outbreak_id"])
+    raw = feeds.table("raw_recalls")
 
-    def calendar_of(raw: DataFrame) -> DataFrame:
-        return matching.recall_calendar(feeds.pathogens.offers(clean_recalls(raw), *matching.MATCH_ORDER))
+    def calendar_of(recalls: DataFrame) -> DataFrame:
+        offers = feeds.pathogens.offers(clean_recalls(recalls), *matching.MATCH_ORDER)
+        return matching.recall_calendar(offers)
 
-    raw = feeds.table("raw_recalls")
-    if not stored.table.exists:
-        stored.update(calendar_of(raw), feeds.numbered_outbreaks(*matching.OUTBREAK_FACTS))
-    winners = materialize(winning_deliveries(feeds.table("recall_updates")))
-    return describe_changes(stored.update(calendar_of(overlay(raw, winners))))
+    def store_if_missing() -> None:
+        if not stored.table.exists:
+            stored.update(calendar_of(raw), feeds.numbered_outbreaks(*matching.OUTBREAK_FACTS))
+
+    def revised_calendar() -> DataFrame:
+        winners = materialize(winning_deliveries(feeds.table("recall_updates")))
+        return materialize(calendar_of(overlay(raw, winners)))
+
+    _, revised = together(spark, store_if_missing, revised_calendar)
+    return describe_changes(stored.update(revised))

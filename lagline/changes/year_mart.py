@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from lagline.changes.deliveries import VERSION, overlay, winning_deliveries
 from lagline.functions.parsing import compact_date
-from lagline.operators.execution import materialize, together
-from lagline.operators.grouping import stack
+from lagline.operators.execution import together
 from lagline.plans import matching
 from lagline.plans.feeds import Feeds
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.marts import by_year
-from lagline.plans.staging import RECALL_FILTER
+from lagline.plans.staging import RECALL_DATE, RECALL_FILTER
 from lagline.sinks.tables import StoredTable
 from lagline.sinks.warehouse import GOLD, Warehouse
 
@@ -36,21 +35,24 @@ class YearMartRefresh:
 
     @property
     def mart(self) -> StoredTable:
+        """The stored mart as it stands now."""
         return self._warehouse.table(GOLD, MART)
 
-    def start(self, outbreaks: DataFrame, raw_recalls: DataFrame) -> None:
-        """Store the mart of the staged outbreaks and the raw recalls, before any delivery."""
+    def start(self, cohorts: DataFrame, raw_recalls: DataFrame) -> None:
+        """Store the mart of the outbreak cohorts and the raw recalls, before any delivery."""
+        listed = self._pathogens.list_for_outbreaks(cohorts)
+        counts = count_outbreaks(listed, "outbreak_date", "outbreak_year", "pathogens")
         loaded = self._essentials(raw_recalls).where("size(recalled_for) > 0")
         together(
             self._warehouse.spark,
-            lambda: self._cohorts.replace(count_outbreaks(self._pathogens.list_for_outbreaks(outbreaks), "outbreak_date", "outbreak_year", "pathogens")),
+            lambda: self._cohorts.replace(counts),
             lambda: self._loaded.replace(loaded),
         )
         starting = self._starting_mart.replace(self._mart_of(self._loaded.read()))
         self._warehouse.write(GOLD, MART, starting)
 
     def catch_up(self, deliveries: DataFrame, batches: int) -> None:
-        """Apply the deliveries that arrived since the last batch, in equal spans of arrival time."""
+        """Apply the deliveries that came after the last batch, in equal spans of arrival time."""
         pending = deliveries.withColumn("arrival", F.unix_micros("ingested_at"))
         if applied := self.mart.last_commit.mark:
             pending = pending.where(f"ingested_at > timestamp_micros({applied})")
@@ -63,8 +65,7 @@ class YearMartRefresh:
 
     def apply(self, batch: DataFrame, mark: int) -> None:
         """Merge one batch of deliveries, none of which arrived after `mark`, and store the mart."""
-        known = [self._delivered.read()] if self._delivered.exists else []
-        winners = winning_deliveries(stack(*known, self._essentials(batch, *VERSION)))
+        winners = winning_deliveries(self._delivered.with_rows(self._essentials(batch, *VERSION)))
         recalls = overlay(self._loaded.read(), self._delivered.replace(winners))
         self._warehouse.write(GOLD, MART, self._mart_of(recalls), mark)
 
@@ -79,15 +80,14 @@ class YearMartRefresh:
 
     def _essentials(self, raw: DataFrame, *keep: str) -> DataFrame:
         """A record that staging would drop stays, undated: it still replaces earlier versions."""
-        date = f"if({RECALL_FILTER}, {compact_date('recall_initiation_date')}, NULL)"
-        return self._pathogens.list_for_recalls(raw).selectExpr(
-            "recall_number", "recalled_for", f"{date} AS recall_initiation_date", *keep
-        )
+        date = f"if({RECALL_FILTER}, {compact_date(RECALL_DATE)}, NULL) AS {RECALL_DATE}"
+        listed = self._pathogens.list_for_recalls(raw)
+        return listed.selectExpr("recall_number", "recalled_for", date, *keep)
 
     def _mart_of(self, recalls: DataFrame) -> DataFrame:
-        offers = recalls.selectExpr("recall_initiation_date", "explode(recalled_for) AS pathogen_keyword")
-        calendar = matching.recall_calendar(offers)
-        return by_year(matching.unpack_recall(matching.look_up_recall(self._cohorts.read(), calendar)))
+        offers = recalls.selectExpr(RECALL_DATE, "explode(recalled_for) AS pathogen_keyword")
+        found = matching.look_up_recall(self._cohorts.read(), matching.recall_calendar(offers))
+        return by_year(matching.unpack_recall(found))
 
 
 def refresh_year_mart(

@@ -10,26 +10,24 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_CELL = _QUOTED + r"[^,\n]*+"
+_CELL = _QUOTED + r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_RECORD_WITHOUT_QUOTES = r'[^"\n]*+(?=\n)'
+_RECORD_WITHOUT_QUOTES = r'[^"\r\n]*+(?=\r?\n)'
 
 
 def csv_records(document: Column) -> Column:
     """The text of each record, header included; blank lines and a byte order mark are skipped."""
-    text = F.when(document.startswith(_BYTE_ORDER_MARK), F.substr(document, F.lit(2)))
-    pattern = rf"(?!\r?\n|\z)(?:{_RECORD_WITHOUT_QUOTES}|{_RECORD})"
-    return F.regexp_extract_all(F.coalesce(text, document), F.lit(pattern), 0)
+    pattern = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\z)(?:{_RECORD_WITHOUT_QUOTES}|{_RECORD})"
+    return F.regexp_extract_all(document, F.lit(pattern), 0)
 
 
 def csv_cells(record: Column) -> Column:
-    """The cells of one record as written, quotes included."""
-    line = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The values of one record's cells: outer quotes removed and doubled quotes made single."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    unquoted = F.transform(as_written, _unquoted)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
-def unquoted(cell: str) -> str:
-    """SQL for the value of a cell: outer quotes removed and doubled quotes made single."""
-    inner = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
-    return f"""if(startswith({cell}, '"') AND endswith({cell}, '"'), {inner}, {cell})"""
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.like('"%"'), inner).otherwise(cell)

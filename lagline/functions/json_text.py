@@ -11,6 +11,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
@@ -29,7 +30,7 @@ def parse_whole(text: Column, data_type: str) -> Column:
         sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
         return F.when(sound, parsed["values"][0])
 
-    return F.transform(F.array(envelope), only_value)[0]
+    return _once(envelope, only_value)
 
 
 def is_json_object(text: Column) -> Column:
@@ -47,3 +48,23 @@ def objects_only(elements: Column, text: Column, parse: Callable[[Column], Colum
     masked = F.regexp_replace(text, r'"(\{|\\u007[bB])', '"_')
     shapes = F.when(may_mislead, parse(masked)).otherwise(elements)
     return F.zip_with(elements, shapes, lambda value, shape: F.when(shape.startswith("{"), value))
+
+
+def array_objects(text: Column) -> Column:
+    """The objects of a JSON array, each as compact JSON text; null unless it is a valid array."""
+
+    def parse(document: Column) -> Column:
+        return parse_whole(document, "array<string>")
+
+    return F.array_compact(_once(parse(text), lambda elements: objects_only(elements, text, parse)))
+
+
+def skeleton(compact_json: Column) -> Column:
+    """The document with its strings emptied and numbers cut, so only names and types are left."""
+    name, string = f'("{_STRING_BODY}":)', f'("){_STRING_BODY}(")'
+    return F.regexp_replace(compact_json, rf"{name}|{string}|(\d)[\d.eE+-]*+", "$1$2$3$4")
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once per row however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -1,6 +1,5 @@
 """Backfill: the year mart as each weekly snapshot would have published it."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from lagline.plans.feeds import Feeds
 from lagline.plans.marts import by_year
 from lagline.plans.matching import PathogenMap, match_to_calendar, recall_calendar
-from lagline.plans.staging import clean_recalls, outbreak_cohorts
+from lagline.plans.staging import dated_recalls, outbreak_cohorts
 from lagline.sinks.dated import DatedFolders
 from lagline.sinks.warehouse import GOLD, Warehouse
 from lagline.sources.outbreak_exports import food_records, split_exports
-from lagline.sources.recall_files import recall_records, split_files
+from lagline.sources.recall_files import recall_records, parse_files
 from lagline.sources.tables import of_dates, run_dates
 
-_SNAPSHOT: Sequence[str] = ("run_date",)
+_SNAPSHOT = ("run_date",)
+# All that the year mart needs of a recall; the parser skips every other member.
+_MEMBERS = ("product_type", "recall_initiation_date", "reason_for_recall")
 
 
 def year_mart_per_snapshot(
     recall_files: DataFrame, outbreak_files: DataFrame, pathogens: PathogenMap
 ) -> DataFrame:
     """The year mart of every run date in one pass: the date is simply part of every key."""
-    recalls = clean_recalls(recall_records(split_files(recall_files)), _SNAPSHOT)
+    recalls = dated_recalls(recall_records(parse_files(recall_files, _MEMBERS)))
     calendar = recall_calendar(pathogens.offers(recalls, keep=_SNAPSHOT), _SNAPSHOT)
     cohorts = outbreak_cohorts(food_records(split_exports(outbreak_files)), keep=_SNAPSHOT)
     return by_year(match_to_calendar(cohorts, calendar, pathogens), _SNAPSHOT)

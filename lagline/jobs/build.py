@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import together
+from lagline.operators.execution import local_table, together
 from lagline.operators.grouping import stack
-from lagline.plans.feeds import Feeds
 from lagline.plans.lag_measures import lag_counts
 from lagline.plans.marts import MARTS
 from lagline.plans.matching import PathogenMap, match_recalls
-from lagline.plans.models import publish_outbreaks, publish_recalls
+from lagline.plans.models import attach_raw, publish_outbreaks, publish_recalls
 from lagline.sinks.warehouse import BRONZE, GOLD, RAW, SILVER, Warehouse
+from lagline.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -92,21 +92,23 @@ def _attempt(name: str, build: Callable[[], DataFrame]) -> DataFrame | Exception
     return relation
 
 
-def count_rows(models: dict[str, DataFrame]) -> DataFrame:
+def count_rows(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
     """Per model its rows, and the matched outbreaks it describes, which must agree everywhere."""
-    described = {SILVER: "1L", GOLD: "matched_outbreaks"}
-    return stack(
-        *(
-            rows.selectExpr(
-                f"'{LAYERS[name]}' AS layer",
-                f"'{name}' AS model",
-                "count(*) AS row_count",
-                f"coalesce(sum({described.get(LAYERS[name], '0L')}), 0) AS matched_outbreaks",
-            )
-            for name, rows in models.items()
+    described = {SILVER: "1", GOLD: "matched_outbreaks"}
+    rows = [
+        model.selectExpr(
+            f"'{LAYERS[name]}' AS layer",
+            f"'{name}' AS model",
+            "1 AS n",
+            f"{described.get(LAYERS[name], 'NULL')} AS matches",
         )
-    ).withColumn(
-        "matched_outbreaks", F.when(F.col("layer").isin(*described), F.col("matched_outbreaks"))
+        for name, model in models.items()
+    ]
+    zeros = [(LAYERS[name], name, 0, 0 if LAYERS[name] in described else None) for name in models]
+    return (
+        stack(local_table(spark, zeros, "layer string, model string, n int, matches bigint"), *rows)
+        .groupBy("layer", "model")
+        .agg(F.sum("n").alias("row_count"), F.sum("matches").alias("matched_outbreaks"))
     )
 
 
@@ -114,10 +116,10 @@ def build_all_models(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the keyword map, staging, matches and marts in order, and count what each holds."""
-    feeds = Feeds(spark, data_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
     sources = Sources(
-        feeds.relation("raw_recalls"),
-        feeds.relation("raw_outbreaks"),
-        feeds.table("pathogen_mapping"),
+        attach_raw(warehouse, data_dir, "recalls"),
+        attach_raw(warehouse, data_dir, "outbreaks"),
+        read_table(spark, data_dir, "pathogen_mapping"),
     )
-    return count_rows(build_models(Warehouse(spark, warehouse_dir), sources, strict))
+    return count_rows(spark, build_models(warehouse, sources, strict))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagline.operators.execution import cached, together
+from lagline.operators.execution import Tally, cached
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import Warehouse
 from lagline.sources.outbreak_exports import food_records, rejected_records, split_exports
@@ -27,10 +27,12 @@ class ExportCounts(NamedTuple):
 
 def land_pages(zone: LandingZone, pages: DataFrame, dates: Sequence[date]) -> dict[date, int]:
     """Land the recall records fetched on those run dates; return how many each has."""
-    zone.land_recalls(fetched_records(of_dates(pages, dates)), dates)
-    counts = zone.count_recalls(dates)
-    for run_date, count in counts.items():
-        log.info("Landed %d recall records for %s", count, run_date)
+    records = fetched_records(of_dates(pages, dates))
+    tally = Tally(records, {day: f"run_date = DATE '{day}'" for day in dates})
+    zone.land_recalls(tally.rows, dates)
+    counts = tally.counts()
+    for day, count in counts.items():
+        log.info("Landed %d recall records for %s", count, day)
     return counts
 
 
@@ -38,17 +40,17 @@ def land_exports(
     zone: LandingZone, files: DataFrame, dates: Sequence[date]
 ) -> dict[date, ExportCounts]:
     """Land the foodborne reports exported on those run dates, and set malformed records aside."""
+    kinds = ("kind <> 'header'", "kind = 'food'", "kind = 'rejected'")
+    conditions = {
+        (day, kind): f"run_date = DATE '{day}' AND {kind}" for day in dates for kind in kinds
+    }
     with cached(split_exports(of_dates(files, dates))) as lines:
-        kinds = {(day, kind): n for day, kind, n in lines.groupBy("run_date", "kind").count().collect()}
-        together(
-            files.sparkSession,
-            lambda: zone.land_outbreaks(food_records(lines), dates),
-            lambda: zone.rejected_outbreaks.write(rejected_records(lines), dates),
-        )
-    counts = {}
+        tally = Tally(lines, conditions)
+        zone.land_outbreaks(food_records(tally.rows), dates)
+        zone.rejected_outbreaks.write(rejected_records(lines), dates)
+    found = tally.counts()
+    counts = {day: ExportCounts(*(found[day, kind] for kind in kinds)) for day in dates}
     for day in dates:
-        kept, rejected, other = (kinds.get((day, k), 0) for k in ("food", "rejected", "other"))
-        counts[day] = ExportCounts(kept + rejected + other, kept, rejected)
         log.info("Outbreak records for %s: read %d, kept %d, rejected %d", day, *counts[day])
     return counts
 
@@ -59,7 +61,7 @@ def ingest_recall_pages(
     warehouse_dir: str | None = None,
     run_date: date | None = None,
 ) -> DataFrame:
-    """Land the records of the recall service's pages, for one run date or all, and read them back."""
+    """Land the records on the recall service's pages, of one run date or all; read them back."""
     zone = LandingZone(Warehouse(spark, warehouse_dir))
     pages = read_table(spark, data_dir, "recall_pages")
     dates = run_dates(pages, only=run_date)
@@ -73,7 +75,7 @@ def ingest_outbreak_exports(
     warehouse_dir: str | None = None,
     run_date: date | None = None,
 ) -> DataFrame:
-    """Land the foodborne reports of the CSV exports, for one run date or all, and read them back."""
+    """Land the foodborne reports in the CSV exports, of one run date or all; read them back."""
     zone = LandingZone(Warehouse(spark, warehouse_dir))
     files = read_table(spark, data_dir, "outbreak_files")
     dates = run_dates(files, only=run_date)

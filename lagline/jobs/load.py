@@ -1,4 +1,4 @@
-"""Loading: one run date's snapshot replaces the all-text tables `raw.recalls` and `raw.outbreaks`."""
+"""Loading: a run date's snapshot replaces the all-text tables `raw.recalls` and `raw.outbreaks`."""
 
 import logging
 from collections.abc import Sequence
@@ -6,21 +6,23 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lagline.jobs.ingest import land_exports
-from lagline.operators.execution import cached, together
-from lagline.operators.grouping import stack
+from lagline.operators.execution import Tally, cached, local_table, together
 from lagline.schemas import OUTBREAK_COLUMNS, RECALL_COLUMNS
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import RAW, Warehouse
-from lagline.sources.recall_files import recall_records, rejected_files, split_files
-from lagline.sources.tables import of_dates, read_table, run_dates
+from lagline.sources.recall_files import recall_records, rejected_files, parse_files
+from lagline.sources.tables import of_dates, read_table, rows_per_run, run_dates
 
 log = logging.getLogger(__name__)
 
 RAW_COLUMNS = {"recalls": RECALL_COLUMNS, "outbreaks": OUTBREAK_COLUMNS}
 
+_REPORT_SCHEMA = (
+    "table_name string, run_date date, files_read bigint, rows_before bigint, rows_after bigint"
+)
+
 
 class Load(NamedTuple):
     """A finished load: the table as it now stands, and its size before and after."""
@@ -36,17 +38,18 @@ def replace_raw(warehouse: Warehouse, name: str, records: DataFrame) -> Load:
     table = warehouse.table(RAW, name)
     rows_before = table.read().count() if table.exists else 0
     stamped = records.selectExpr(*RAW_COLUMNS[name], "current_timestamp() AS ingested_at")
-    rows = warehouse.write(RAW, name, stamped)
-    load = Load(name, rows, rows_before, rows.count())
+    tally = Tally(stamped, {"loaded": "true"})
+    rows = warehouse.write(RAW, name, tally.rows)
+    load = Load(name, rows, rows_before, tally.counts()["loaded"])
     log.info("Loaded %d rows into %s.%s, which had %d", load.rows_after, RAW, name, rows_before)
     return load
 
 
 def load_recall_files(warehouse: Warehouse, files: DataFrame, dates: Sequence[date]) -> Load:
     """Replace `raw.recalls` with the JSON array files of those dates; set broken files aside."""
-    with cached(split_files(of_dates(files, dates))) as split:
-        LandingZone(warehouse).rejected_recall_files.write(rejected_files(split), dates)
-        return replace_raw(warehouse, "recalls", recall_records(split))
+    with cached(parse_files(of_dates(files, dates))) as parsed:
+        LandingZone(warehouse).rejected_recall_files.write(rejected_files(parsed), dates)
+        return replace_raw(warehouse, "recalls", recall_records(parsed))
 
 
 def load_outbreak_files(warehouse: Warehouse, files: DataFrame, dates: Sequence[date]) -> Load:
@@ -94,22 +97,17 @@ def load_raw_tables(
     warehouse = Warehouse(spark, warehouse_dir)
     recall_files = read_table(spark, data_dir, "recall_files")
     outbreak_files = read_table(spark, data_dir, "outbreak_files")
-    latest = run_dates(recall_files, outbreak_files, only=run_date)[-1:]
-    if not latest:
-        return _report(recall_files, latest, Load("recalls", recall_files, 0, 0))
-    recalls, outbreaks = together(
+    files_read = rows_per_run(recall_files, outbreak_files, only=run_date)
+    if not files_read:
+        return local_table(spark, [], _REPORT_SCHEMA)
+    day = max(files_read)
+    loads = together(
         spark,
-        lambda: load_recall_files(warehouse, recall_files, latest),
-        lambda: load_outbreak_files(warehouse, outbreak_files, latest),
-    )
-    return stack(_report(recall_files, latest, recalls), _report(outbreak_files, latest, outbreaks))
-
-
-def _report(files: DataFrame, dates: Sequence[date], load: Load) -> DataFrame:
-    return (
-        of_dates(files, dates)
-        .groupBy(F.lit(load.table_name).alias("table_name"), "run_date")
-        .agg(F.count("*").alias("files_read"))
-        .withColumn("rows_before", F.lit(load.rows_before).cast("bigint"))
-        .withColumn("rows_after", F.lit(load.rows_after).cast("bigint"))
+        lambda: load_recall_files(warehouse, recall_files, [day]),
+        lambda: load_outbreak_files(warehouse, outbreak_files, [day]),
     )
+    report = [
+        (load.table_name, day, files, load.rows_before, load.rows_after)
+        for load, files in zip(loads, files_read[day])
+    ]
+    return local_table(spark, report, _REPORT_SCHEMA)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from lagline.jobs.build import LAYERS, Sources, build_models, count_rows
 from lagline.jobs.ingest import land_exports, land_pages
 from lagline.jobs.load import replace_raw
-from lagline.operators.execution import together
+from lagline.operators.execution import local_table, together
 from lagline.plans.staging import clean_recalls
 from lagline.quality.declared import check_staged
 from lagline.sinks.landing import LandingZone
@@ -54,8 +54,7 @@ class WeeklyRun:
         return self
 
     def _land(self) -> dict[str, int]:
-        zone = LandingZone(self.warehouse)
-        dates = run_dates(self.pages, self.exports, only=self.run_date)
+        zone, dates = LandingZone(self.warehouse), [self.run_date]
         recalls, outbreaks = together(
             self.warehouse.spark,
             lambda: land_pages(zone, self.pages, dates),
@@ -77,7 +76,8 @@ class WeeklyRun:
     def _build(self) -> dict[str, int]:
         raw = [self.warehouse.open(RAW, name) for name in ("recalls", "outbreaks")]
         models = build_models(self.warehouse, Sources(*raw, self.keyword_map), self.strict)
-        counts = {row.model: row.row_count for row in count_rows(models).collect()}
+        report = count_rows(self.warehouse.spark, models).collect()
+        counts = {row.model: row.row_count for row in report}
         return {name: counts[name] for name in LAYERS}
 
     def _check(self) -> dict[str, int]:
@@ -98,18 +98,22 @@ def weekly_refresh(
     data_dir: str,
     warehouse_dir: str | None = None,
     run_date: date | None = None,
+    strict: bool = False,
+    first_stage: str = STAGES[0],
 ) -> DataFrame:
     """Run the whole weekly job and return the year mart that it stored.
 
-    The default run date is the latest that both feeds have; earlier ones are not caught up.
+    The default run date is the latest that both feeds have; earlier ones are not caught up. A run
+    that failed can be resumed by naming the stage it failed in as the `first_stage`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     pages, exports, keyword_map = (
         read_table(spark, data_dir, name)
         for name in ("recall_pages", "outbreak_files", "pathogen_mapping")
     )
-    run_date = run_date or max(run_dates(pages, exports), default=None)
-    if run_date is None:
-        return spark.createDataFrame([], _YEAR_MART_SCHEMA)
-    WeeklyRun(warehouse, run_date, pages, exports, keyword_map).run()
+    dates = run_dates(pages, exports, only=run_date)
+    if not dates:
+        return local_table(spark, [], _YEAR_MART_SCHEMA)
+    weekly = WeeklyRun(warehouse, dates[-1], pages, exports, keyword_map, strict)
+    weekly.run(STAGES[STAGES.index(first_stage) :])
     return warehouse.table(GOLD, "mart_lag_by_year").read().orderBy("outbreak_year")

@@ -1 +1,4 @@
-"""Models learned from the feeds: predictions, forecasts, themes and match probabilities."""
+"""Models learnt from the feeds. Those with a label learn from the past and score recent years."""
+
+# Rows of this year and later are scored, and never influence a model.
+FIRST_SCORED_YEAR = 2022

@@ -1,0 +1,22 @@
+"""Choosing the terms that a model knows, so that its size doesn't depend on the data."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def common_terms(
+    rows: DataFrame, terms: str, size: int, least_share: float, weight: str = "1"
+) -> list[str]:
+    """The up to `size` commonest entries of an array column that `least_share` of the rows hold.
+
+    Every row is also given a null term, whose weight is therefore that of all rows.
+    """
+    entries = f"explode(concat(array_distinct({terms}), array(NULL))) AS term"
+    ranked = (
+        rows.selectExpr(entries, f"{weight} AS weight")
+        .groupBy("term")
+        .agg(F.round(F.sum("weight"), 6).alias("weight"))
+        .orderBy(F.desc("weight"), F.asc_nulls_first("term"))
+        .take(size + 1)
+    )
+    return [term for term, held in ranked[1:] if held >= least_share * ranked[0].weight]

@@ -10,34 +10,42 @@ from pyspark.sql import functions as F
 from lagline.operators.execution import materialize
 from lagline.operators.grouping import lookup
 
-# A graph is contracted until it has no more edges than this: a few dozen megabytes for one task.
-FINISH_EDGES = 500_000
+# A graph is contracted until it has no more edges than this: a few megabytes for one task.
+FINISH_EDGES = 200_000
 
 
-def with_components(
-    memberships: DataFrame, node: str, key: str, finish_edges: int = FINISH_EDGES
-) -> DataFrame:
-    """The rows plus `component`, equal for all nodes that a chain of shared non-null keys joins.
+class Components:
+    """The groups of nodes that chains of shared keys join, from rows of `node` and `key`.
 
-    A key links each of its nodes to just one of them, so its edges are linear in its nodes. The
-    graph is then contracted at random (Bögeholz, Brand and Todor, 2020), which removes a fixed
-    share of the nodes in each pass, however long the chains are.
+    A key links each of its nodes to just one of them, its `hub`, so its edges are linear in its
+    nodes. The graph is then contracted at random (Bögeholz, Brand and Todor, 2020), which removes
+    a fixed share of the nodes in each pass, however long the chains are. A null key links nothing.
     """
-    keyed = memberships.where(F.col(key).isNotNull()).select(key, F.col(node).alias("a"))
-    hubs = keyed.groupBy(key).agg(F.min("a").alias("b"), F.count("*").alias("members"))
-    edges = _simplified(lookup(keyed, hubs.where("members > 1"), [key]))
 
-    merges = []
-    while edges.count() > finish_edges:
-        merges.append(_merge_neighbours(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            edges = _relabelled(edges, end, merges[-1])
-        edges = _simplified(edges)
+    def __init__(self, memberships: DataFrame, finish_edges: int = FINISH_EDGES):
+        keyed = memberships.where("key IS NOT NULL")
+        self.hubs = materialize(
+            keyed.groupBy("key").agg(
+                F.min("node").alias("hub"), F.expr("min(node) <> max(node) AS is_shared")
+            )
+        )
+        linked = keyed.join(self.hubs.where("is_shared"), "key")
+        edges = _simplified(linked.selectExpr("node AS a", "hub AS b"))
 
-    labels = materialize(_label_small_graph(edges))
-    for merge in reversed(merges):
-        labels = materialize(_relabelled(merge, "label", labels))
-    return _relabelled(memberships.withColumn("component", F.col(node)), "component", labels)
+        merges = []
+        while edges.count() > finish_edges:
+            merges.append(_merge_neighbours(edges, seed=len(merges)))
+            for end in ("a", "b"):
+                edges = _relabelled(edges, end, merges[-1])
+            edges = _simplified(edges)
+
+        self._labels = materialize(_label_small_graph(edges))
+        for merge in reversed(merges):
+            self._labels = materialize(_relabelled(merge, "label", self._labels))
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """The rows plus `component`, which is equal for every `node` of one group."""
+        return _relabelled(rows.withColumn("component", F.col("node")), "component", self._labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -48,9 +56,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Per `node` a `label`: whichever of itself and its neighbours has the least hash."""
-    first = f"least(struct(xxhash64({seed}, a), a AS label), struct(xxhash64({seed}, b), b AS label))"
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("label")) for end in "ab")
     return materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
         .groupBy("node")
         .agg(F.min("first")["label"].alias("label"))
     )
@@ -69,13 +77,14 @@ def _label_small_graph(edges: DataFrame) -> DataFrame:
         batches = list(batches)
         if not batches:
             return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
-        a, b = ends.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(ends.dictionary))
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+        nodes = ends.dictionary_encode()
+        a, b = nodes.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(nodes.dictionary))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root != root[root]).any():
                 root = root[root]
-        yield pa.record_batch({"node": ends.dictionary, "label": ends.dictionary.take(root)})
+        yield pa.record_batch({"node": nodes.dictionary, "label": nodes.dictionary.take(root)})
 
     return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "label").schema)

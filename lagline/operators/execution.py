@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lagline.sinks.filesystem import Folder
 
@@ -48,6 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of the application's own as a table that needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several outputs are written from them."""
@@ -58,6 +67,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+class Tally:
+    """Counts that are taken while `rows` is written, and so cost no pass of their own."""
+
+    def __init__(self, rows: DataFrame, conditions: Mapping[Hashable, str]):
+        self._keys = list(conditions)
+        self._observation = Observation()
+        counts = [F.expr(f"count_if({condition})") for condition in conditions.values()]
+        self.rows = rows.observe(self._observation, *counts) if counts else rows
+
+    def counts(self) -> dict[Hashable, int]:
+        """How many rows met each condition. Ask only once they have been written."""
+        return dict(zip(self._keys, self._observation.get.values())) if self._keys else {}
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly per row.
 

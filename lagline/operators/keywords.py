@@ -84,7 +84,7 @@ class KeywordTable:
         )
         lengths = keywords.agg(F.collect_set(F.length("piece"))).first()[0]
         texts = lowered.select("_text").distinct().withColumn("digest", F.sha2("_text", 256))
-        pieces = "transform(sequence(1, length(_text) - n + 1), at -> substr(_text, at, n))"
+        pieces = "regexp_extract_all(_text, '(?s)(?=(.{' || n || '}))')"
         found = (
             texts.withColumn("n", F.explode(F.lit(lengths).cast("array<int>")))
             .where("n <= length(_text)")

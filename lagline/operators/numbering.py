@@ -1,40 +1,85 @@
-"""Gap-free row numbers over a whole table, without sorting it in one task."""
+"""Gap-free row numbers over a whole table, without sorting it in one task.
+
+The table is cut into *blocks* that follow each other in the wanted order. A row's number is its
+place in its block plus the rows of all earlier blocks, so only one count per block is collected.
+"""
 
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import materialize
+from lagline.operators.execution import local_table, materialize
+from lagline.operators.grouping import lookup
+
+# Values of the leading columns serve as blocks only while there are at most this many of them,
+# and none has more rows than one task should sort.
+MAX_BLOCKS = 50_000
+MAX_BLOCK_ROWS = 5_000_000
+# A block of this size delays nothing, whatever its share of the table.
+_SMALL_BLOCK_ROWS = 50_000
 
 # `monotonically_increasing_id` counts a partition's rows in its low 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
+Projection = Callable[[DataFrame], DataFrame]
+
 
 def number_rows(
     rows: DataFrame,
-    order: Sequence[str],
+    leading: Sequence[str],
+    following: Sequence[str],
     name: str,
-    project: Callable[[DataFrame], DataFrame] | None = None,
+    project: Projection = lambda rows: rows,
+    max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
-    """Add `name`, counting from 1 in ascending `order` with nulls last.
+    """Add `name`, counting from 1 by the `leading` and then the `following` columns, nulls last.
+
+    Rows that tie in all of those should be copies of each other, so that it doesn't matter which
+    gets which number. `project` may narrow or convert the numbered rows, one for one.
+    """
+    sizes = rows.groupBy(*leading).count().orderBy(*map(F.asc_nulls_last, leading))
+    blocks = sizes.take(MAX_BLOCKS + 1)
+    counts = [block["count"] for block in blocks]
+    fair_share = sum(counts) / rows.sparkSession.sparkContext.defaultParallelism
+    allowed = min(max(fair_share, _SMALL_BLOCK_ROWS), max_block_rows)
+    if len(blocks) <= MAX_BLOCKS and max(counts, default=0) <= allowed:
+        return project(_number_by_value(rows, leading, following, name, blocks))
+    return _number_by_range(rows, [*leading, *following], name, project)
+
 
-    Rows are sorted in range partitions and written once, so their places can't shift when a task
-    is run again. Only one count per partition is collected, to turn places into numbers. Rows that
-    tie in `order` are told apart by the partition they came from, which splits a flood of copies.
+def _number_by_value(
+    rows: DataFrame, leading: Sequence[str], following: Sequence[str], name: str, blocks: list[Row]
+) -> DataFrame:
+    """One shuffle and nothing stored: these blocks are the same however often they are made."""
+    before = accumulate((block["count"] for block in blocks), initial=0)
+    starts = local_table(
+        rows.sparkSession,
+        [(*block[:-1], count) for block, count in zip(blocks, before)],
+        f"{rows.select(*leading).schema.toDDL()}, _before bigint",
+    )
+    order = ", ".join(f"{column} NULLS LAST" for column in following)
+    number = f"_before + row_number() OVER (PARTITION BY _before ORDER BY {order}) AS {name}"
+    return lookup(rows, F.broadcast(starts), leading).selectExpr(number, *rows.columns)
+
+
+def _number_by_range(
+    rows: DataFrame, order: Sequence[str], name: str, project: Projection
+) -> DataFrame:
+    """Blocks are sampled ranges of the whole order, which split a hot value at any scale.
 
-    `project` may narrow or convert the sorted rows, one for one, before they are written. It must
-    pass the column `name` through.
+    Even a flood of copies is split, by the partition that each came from. The sorted rows are
+    written once, so their places can't shift when a task is run again.
     """
-    keys = [*(F.asc_nulls_last(column) for column in order), F.col("_origin")]
+    keys = [*map(F.asc_nulls_last, order), F.col("_origin")]
     placed = (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .selectExpr(f"monotonically_increasing_id() AS {name}", *rows.columns)
     )
-    placed = materialize(project(placed) if project else placed)
+    placed = materialize(project(placed))
 
     partition = f"cast({name} DIV {_ROWS_PER_PARTITION} AS int)"
     sizes = dict(placed.groupBy(F.expr(partition)).count().collect())

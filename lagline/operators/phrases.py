@@ -26,10 +26,15 @@ def anchor_phrases(phrases: DataFrame) -> DataFrame:
 
 def tag_phrases(rows: DataFrame, text: str, anchored: DataFrame) -> DataFrame:
     """Each row once with a null `phrase`, and once more for every phrase that its text holds."""
-    anchors = F.concat(F.coalesce(distinct_words(text), F.array()), F.array(F.lit(""), F.lit(None)))
+    words = F.coalesce(distinct_words(text), F.array())
+    is_held = (
+        F.when(F.isnull("phrase"), F.isnull("anchor"))
+        .when(F.col("phrase") == F.col("anchor"), True)
+        .otherwise(contains_phrase(F.lower(text), "phrase"))
+    )
     return (
-        rows.withColumn("anchor", F.explode(anchors))
+        rows.withColumn("anchor", F.explode(F.concat(words, F.expr("array('', NULL)"))))
         .join(anchored, "anchor", "left")
-        .where(F.isnull("anchor") | (F.isnotnull("phrase") & contains_phrase(F.lower(text), "phrase")))
+        .where(is_held)
         .drop("anchor")
     )

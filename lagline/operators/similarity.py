@@ -1,135 +1,182 @@
 """For each set of words, one similar set of its group, found exactly but without all pairs.
 
-Words are ordered from rarest to commonest within their group. Two sets can reach the Jaccard
-threshold only if each skips few of its words before their first shared one, their second shared
-one and so on (prefix filtering: Bayardo, Ma and Srikant, 2007). So every set lists the sequences
-of words that it could begin to share, its *signatures*, and only sets with a common signature are
-compared. A signature grows until its words are rare enough, taken together, to leave just a few
-sets in its bucket: one word in a small group, several in a group of millions.
+Sets are compared only within *buckets*, and a task takes at most a *tile* of a bucket at a time.
+A small group is one bucket. A large one is split by prefix filtering (Bayardo, Ma and Srikant,
+2007): with words ordered from rarest to commonest, two sets can reach the Jaccard threshold only
+if each skips few of its words before their first shared one, their second, and so on. So a set
+joins the bucket of every sequence of words that it could begin to share, and a sequence grows
+until few sets are expected to have it.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagline.operators.execution import materialize
-from lagline.operators.grouping import lookup, stack
+from lagline.operators.grouping import stack
 
-# A signature is long enough once about this many sets are expected to have it.
-_BUCKET_TARGET = 2
-# The most words in a signature, by the size of the smaller set; large sets would have too many.
+TILE = 1024
+# Only a group's commonest words are ranked by their counts; all others count as rare.
+_RANKED_WORDS = 512
+# The most words in a sequence, by the size of the smaller set; large sets would have too many.
 _MAX_DEPTH = 5
 _DEPTH_BY_SIZE = f"CASE WHEN {{0}} <= 20 THEN {_MAX_DEPTH} WHEN {{0}} <= 40 THEN 3 ELSE 1 END"
 
+_SET = ("group_id", "set_id", "words")
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows of `set_id`, `partner_id` and `similarity`: at least one per set that has a partner.
 
-    `sets` has a unique `set_id`, a `group_id` and `words`, distinct and none of them empty.
+def similar_sets(sets: DataFrame, threshold: Fraction, tile: int = TILE) -> DataFrame:
+    """`group_id`, `set_id`, `partner_id` and `similarity`, once or more per set that has a partner.
 
-    Buckets that stay crowded are mostly families of near copies. A first pass compares each set
-    with its bucket's first member only, which settles such families in linear time. Whatever is
-    still alone afterwards is compared with all of its buckets, so no partner is missed.
+    In `sets`, both ids are text and unique together, and `words` is a list without repeats.
+
+    A bucket that exceeds a tile is mostly a family of near copies. Its sets first seek a partner
+    in their own tile, which settles such families in linear time. Those that are still alone
+    afterwards visit the bucket's other tiles too, so no partner is missed.
     """
-    signatures = materialize(_signatures(_rarest_first(sets), threshold))
-    buckets = signatures.groupBy("signature").agg(
-        F.count("*").alias("members"), F.min("set_id").alias("leader_id")
+    sizes = sets.groupBy("group_id").agg(F.count("*").alias("group_sets"))
+    large = materialize(sizes.where(F.col("group_sets") > tile))
+    small_groups = sets.join(large, "group_id", "left_anti").selectExpr(
+        *_SET, "xxhash64(group_id) AS tile", "true AS seeks"
     )
-    shared = materialize(lookup(signatures, buckets.where("members > 1"), ["signature"]))
-    followers = shared.where("set_id <> leader_id")
-
-    with_leader = followers.selectExpr("set_id", "leader_id AS partner_id")
-    settled = materialize(
-        _verified(with_leader, sets, threshold).selectExpr(
-            "stack(2, set_id, partner_id, partner_id, set_id) AS (set_id, partner_id)", "similarity"
-        )
+    if large.isEmpty():
+        return _best_in_tiles(small_groups, threshold)
+
+    members = _buckets(_rarest_first(sets.join(large, "group_id")), threshold, tile // 4)
+    tile_counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    crowded = materialize(tile_counts.where("tiles > 1"))
+    tiled = (
+        members.join(crowded, "bucket", "left")
+        .withColumn("home", F.expr("pmod(xxhash64(set_id), coalesce(tiles, 1))"))
+        .selectExpr("*", "xxhash64(bucket, home) AS tile", "true AS seeks")
     )
-
-    others = followers.where("members > 2")
-    alone = others.join(settled, "set_id", "left_anti")
-    partners = others.selectExpr(
-        "signature", "set_id AS partner_id", "size AS partner_size", "reach AS partner_reach"
+    first_pass = _best_in_tiles(stack(small_groups, tiled), threshold)
+    if crowded.isEmpty():
+        return first_pass
+    settled = materialize(first_pass)
+    visits = _visits(tiled.where("tiles > 1"), settled, tile)
+    return stack(settled, _best_in_tiles(visits, threshold))
+
+
+def _visits(crowded: DataFrame, settled: DataFrame, tile: int) -> DataFrame:
+    """New tiles, in which each party of up to a tile of lone sets meets each tile of its bucket."""
+    crowded = materialize(crowded)
+    alone = materialize(crowded.join(settled, ["group_id", "set_id"], "left_anti"))
+    parties = materialize(alone.groupBy("bucket").agg(F.ceil(F.count("*") / tile).alias("parties")))
+    visitors = alone.join(parties, "bucket").selectExpr(
+        *_SET,
+        "bucket",
+        "seeks",
+        "pmod(xxhash64(set_id), parties) AS party",
+        "explode(sequence(0, tiles - 1)) AS home",
     )
-    could_qualify = _qualifies("least(reach, partner_reach)", "size + partner_size", threshold)
-    remaining = alone.join(partners, "signature").where(could_qualify)
-    return stack(settled, _verified(remaining.select("set_id", "partner_id"), sets, threshold))
-
-
-def _qualifies(overlap: str, both_sizes: str, threshold: Fraction) -> str:
-    """SQL for overlap / (both sizes - overlap) >= threshold, in whole numbers."""
-    top, bottom = threshold.numerator, threshold.denominator
-    return f"{overlap} * {top + bottom} >= ({both_sizes}) * {top}"
+    hosts = crowded.join(parties, "bucket").selectExpr(
+        *_SET, "bucket", "false AS seeks", "home", "explode(sequence(0, parties - 1)) AS party"
+    )
+    return stack(visitors, hosts).withColumn("tile", F.xxhash64("bucket", "home", "party"))
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Per set its `size`, its group's number of sets and its `ranked` word hashes with counts."""
-    # Every set also holds the empty word, whose count is therefore the size of the group.
-    entries = sets.selectExpr(
-        "set_id", "group_id", "explode(array_append(words, '')) AS text"
-    ).selectExpr("set_id", "xxhash64(group_id, text) AS word", "text = '' AS is_total")
-    counts = entries.groupBy("word").agg(F.count("*").alias("sets"))
-    return (
-        lookup(entries, counts, ["word"])
-        .groupBy("set_id")
-        .agg(F.expr("sort_array(collect_list(struct(is_total, sets, word))) AS ranked"))
-        .selectExpr("*", "size(ranked) - 1 AS size", "element_at(ranked, -1).sets AS group_sets")
+    """The sets with `ranked`, their words as numbers in an order that holds for the whole group.
+
+    A common word's number is its count times `_RANKED_WORDS` plus its rank. A rare one's is a
+    negative hash.
+    """
+    rank = F.row_number().over(Window.partitionBy("group_id").orderBy(F.desc("count"), "word"))
+    common = materialize(
+        sets.selectExpr("group_id", "explode(words) AS word")
+        .groupBy("group_id", F.xxhash64("word").alias("word"))
+        .count()
+        .withColumn("rank", rank)
+        .where(F.col("rank") < _RANKED_WORDS)
+        .selectExpr("group_id", f"struct(word, count * {_RANKED_WORDS} + rank) AS entry")
+        .groupBy("group_id")
+        .agg(F.map_from_entries(F.collect_list("entry")).alias("common"))
+    )
+    number = "coalesce(common[xxhash64(word)], xxhash64(word) | shiftleft(1L, 63))"
+    return materialize(
+        sets.join(common, "group_id").selectExpr(
+            *_SET, "group_sets", f"sort_array(transform(words, word -> {number})) AS ranked"
+        )
     )
 
 
-def _signatures(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's signatures, with the `reach`: the most words it can share through that one.
+def _buckets(ranked: DataFrame, threshold: Fraction, wanted_size: int) -> DataFrame:
+    """Each set once per `bucket` that it joins.
 
     A row is a sequence under way, with `depth` words, the last at `place`. Each step extends it by
     every word that may come next, and also keeps it as it is if some partner would stop here.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    paths = ranked.selectExpr(
+    paths = ranked.withColumn("size", F.size("words")).selectExpr(
         "*",
         f"int((size * {top} + {bottom - 1}) DIV {bottom}) AS needed",
-        "0L AS signature",
+        "xxhash64(group_id) AS bucket",
         "0 AS depth",
         "-1 AS place",
         "double(group_sets) AS expected",
     )
+    share = f"greatest(ranked[next] DIV {_RANKED_WORDS}, 0) / group_sets"
     for step in range(_MAX_DEPTH):
-        done = f"depth < {step} OR depth >= least(size, {_DEPTH_BY_SIZE.format('needed')})"
-        rare_enough = f"depth > 0 AND expected <= {_BUCKET_TARGET}"
+        done = f"depth < {step} OR depth >= {_DEPTH_BY_SIZE.format('needed')} OR place = size - 1"
         may_stop = f"depth >= least(needed, {_DEPTH_BY_SIZE.format('size')})"
         onward = "sequence(place + 1, least(size - needed + depth, size - 1), 1)"
-        choices = f"""CASE WHEN {done} OR {rare_enough} OR place = size - 1 THEN array(-1)
+        choices = f"""CASE WHEN {done} OR expected <= {wanted_size} THEN array(-1)
                            WHEN {may_stop} THEN concat(array(-1), {onward})
                            ELSE {onward} END"""
-        paths = (
-            paths.selectExpr("*", f"explode({choices}) AS next")
-            .where("next < 0 OR get(ranked, next).sets > 1")
-            .selectExpr(
-                *ranked.columns,
-                "needed",
-                "if(next < 0, signature, xxhash64(signature, ranked[next].word)) AS signature",
-                "if(next < 0, depth, depth + 1) AS depth",
-                "greatest(place, next) AS place",
-                "if(next < 0, expected, expected * ranked[next].sets / group_sets) AS expected",
-            )
-        )
-    return paths.selectExpr("signature", "set_id", "size", "size - (place + 1 - depth) AS reach")
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that qualify by their actual words, so a collision of hashes does no harm."""
-    own = sets.select("set_id", "group_id", "words")
-    partners = own.toDF("partner_id", "partner_group_id", "partner_words")
-    return (
-        pairs.distinct()
-        .join(own, "set_id")
-        .join(partners, "partner_id")
-        .selectExpr(
-            "set_id",
-            "partner_id",
-            "size(words) + size(partner_words) AS sizes",
-            "explode(array(if(group_id = partner_group_id,"
-            " size(array_intersect(words, partner_words)), 0))) AS overlap",
+        paths = paths.selectExpr("*", f"explode({choices}) AS next").selectExpr(
+            "* EXCEPT (bucket, depth, place, expected, next)",
+            "if(next < 0, bucket, xxhash64(bucket, ranked[next])) AS bucket",
+            "if(next < 0, depth, depth + 1) AS depth",
+            "greatest(place, next) AS place",
+            f"if(next < 0, expected, expected * {share}) AS expected",
         )
-        .where(_qualifies("overlap", "sizes", threshold))
-        .selectExpr("set_id", "partner_id", "overlap / (sizes - overlap) AS similarity")
-    )
+    return paths.select(*_SET, "bucket")
+
+
+def _best_in_tiles(tiled: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set that `seeks` one, the most similar other of its `tile`, if that qualifies."""
+    least_similarity = float(threshold)
+
+    def compare(sets: pa.Table) -> list[pa.RecordBatch]:
+        lists, seekers = sets["words"].combine_chunks(), np.flatnonzero(sets["seeks"])
+        owner = pc.list_parent_indices(lists).to_numpy()
+        word = lists.flatten().dictionary_encode().indices.to_numpy()
+        # Only words that several sets hold can be shared; they are counted a slab at a time.
+        repeated = np.bincount(word) > 1
+        slab, column = np.divmod(np.where(repeated, np.cumsum(repeated) - 1, -1)[word], 2048)
+        shared = np.zeros((len(seekers), len(sets)), np.float32)
+        for taken in (slab == n for n in range(slab.max(initial=-1) + 1)):
+            holds = np.zeros((len(sets), column[taken].max() + 1), np.float32)
+            holds[owner[taken], column[taken]] = 1
+            shared += holds[seekers] @ holds.T
+        group, member = (pc.rank(sets[name], tiebreaker="dense").to_numpy() for name in (0, 1))
+        shared *= (group[seekers, None] == group) & (member[seekers, None] != member)
+        size = lists.value_lengths().to_numpy()
+        similarity = shared / (size[seekers, None] + size - shared)
+        found = sets.select([0, 1]).take(seekers)
+        found = found.append_column("partner_id", sets["set_id"].take(similarity.argmax(axis=1)))
+        found = found.append_column("similarity", [similarity.max(axis=1)])
+        return found.filter(pc.greater_equal(found["similarity"], least_similarity)).to_batches()
+
+    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Small tiles are compared several at a time, since every call has a fixed cost."""
+        waiting = []
+        for batch in batches:
+            sets, start = pa.Table.from_batches([*waiting, batch]), 0
+            for end in np.flatnonzero(np.diff(sets["tile"].to_numpy())) + 1:
+                if end - start >= 128:
+                    yield from compare(sets[start:end])
+                    start = end
+            waiting = sets[start:].to_batches()
+        if waiting:
+            yield from compare(pa.Table.from_batches(waiting))
+
+    in_tiles = tiled.select(*_SET, "seeks", "tile").repartition("tile").sortWithinPartitions("tile")
+    schema = "group_id string, set_id string, partner_id string, similarity double"
+    return in_tiles.mapInArrow(compare_tiles, schema)

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagline.operators.execution import materialize, together
+from lagline.operators.execution import materialize, spread, together
 from lagline.plans import staging
 from lagline.plans.matching import (
     HORIZON_DAYS,
@@ -29,18 +29,19 @@ class Feeds:
         """An input table with its declared schema."""
         return read_table(self.spark, self.data_dir, name)
 
-    def relation(self, name: str) -> str:
-        """How SQL refers to an input table."""
-        return f"parquet.`{self.data_dir.replace('`', '``')}/{name}.parquet`"
-
     @cached_property
     def pathogens(self) -> PathogenMap:
+        """The keyword map, read once."""
         return PathogenMap(self.table("pathogen_mapping"))
 
     def recalls(self, *raw_columns: str) -> DataFrame:
         """Staged recalls, plus any raw columns named."""
         return staging.clean_recalls(self.table("raw_recalls"), raw_columns)
 
+    def spread_recalls(self) -> DataFrame:
+        """Staged recalls on all cores, for work that takes their texts apart word by word."""
+        return staging.clean_recalls(spread(self.table("raw_recalls")))
+
     def outbreaks(self) -> DataFrame:
         """Staged outbreaks without ids."""
         return staging.clean_outbreaks(self.table("raw_outbreaks"))

@@ -1,8 +1,8 @@
-"""Exact statistics of the lag, from counts per day of lag.
+"""Exact statistics of the lag, as aggregates over rows that each stand for several `outbreaks`.
 
 A lag is a whole number of days within the horizon, so any group of matches, however large, boils
-down to a few hundred counts. `lag_counts` makes those with a plain hash aggregate; the other
-functions are aggregate expressions over its rows. A null lag stands for outbreaks without a match.
+down to a few hundred counts, and so does the state of its median. A null lag stands for outbreaks
+without a match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,23 +28,28 @@ def lag_counts(matches: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def matched_outbreaks() -> Column:
+    """The number of outbreaks that have a lag."""
     matched = "coalesce(sum(if(days_to_recall IS NULL, 0, outbreaks)), 0)"
     return F.expr(matched).alias("matched_outbreaks")
 
 
 def match_rate() -> Column:
+    """The share of outbreaks that have a lag; null if there are none at all."""
     return F.try_divide(matched_outbreaks(), F.sum("outbreaks")).alias("match_rate")
 
 
 def total_days() -> Column:
+    """The sum of all lags."""
     return F.expr("sum(days_to_recall * outbreaks)").alias("total_days")
 
 
 def mean_days() -> Column:
+    """The mean lag; null without matches."""
     return F.try_divide(total_days(), matched_outbreaks()).alias("avg_days_to_recall")
 
 
 def rounded_mean_days() -> Column:
+    """The mean lag to one decimal, halves away from zero."""
     return rounded_ratio(total_days(), matched_outbreaks()).alias("avg_days_to_recall")
 
 
@@ -57,10 +62,12 @@ def stddev_days() -> Column:
 
 
 def median_days() -> Column:
+    """The middle lag, or the mean of the two middle ones."""
     return F.expr("percentile(days_to_recall, 0.5, outbreaks)").alias("median_days_to_recall")
 
 
 def extreme_days() -> list[Column]:
+    """The shortest and the longest lag."""
     return [
         F.min("days_to_recall").alias("min_days_to_recall"),
         F.max("days_to_recall").alias("max_days_to_recall"),

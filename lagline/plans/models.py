@@ -9,8 +9,16 @@ from lagline.operators.execution import materialize, together
 from lagline.plans import marts, matching, staging
 from lagline.plans.feeds import Feeds
 from lagline.quality.unreadable import require_readable
-from lagline.schemas import MAPPING_COLUMNS
-from lagline.sinks.warehouse import BRONZE, GOLD, SILVER, Warehouse
+from lagline.schemas import INPUT_SCHEMAS, MAPPING_COLUMNS
+from lagline.sinks.warehouse import BRONZE, GOLD, RAW, SILVER, Warehouse
+from lagline.sources.tables import table_path
+
+
+def attach_raw(warehouse: Warehouse, data_dir: str, feed: str) -> str:
+    """Make a data folder's raw table readable as `raw.<feed>`, without copying it."""
+    table = f"raw_{feed}"
+    path = table_path(warehouse.spark, data_dir, table)
+    return warehouse.attach(RAW, feed, INPUT_SCHEMAS[table], path)
 
 
 def publish_recalls(warehouse: Warehouse, source: str, strict: bool = False) -> DataFrame:
@@ -31,8 +39,8 @@ def stage_recalls(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Keep the food recalls, type their dates and flag Class I; `strict` refuses bad dates."""
-    source = Feeds(spark, data_dir).relation("raw_recalls")
-    return publish_recalls(Warehouse(spark, warehouse_dir), source, strict)
+    warehouse = Warehouse(spark, warehouse_dir)
+    return publish_recalls(warehouse, attach_raw(warehouse, data_dir, "recalls"), strict)
 
 
 def stage_outbreaks(

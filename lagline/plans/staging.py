@@ -53,7 +53,7 @@ COHORT_KEYS = ("outbreak_year", "outbreak_month", "outbreak_date", "pathogen_raw
 
 # Ids follow the raw text of these columns. All others break ties, which makes ids repeatable.
 _ID_LEAD = ("year", "month", "state", "etiology")
-ID_ORDER = (*_ID_LEAD, *(name for name in OUTBREAK_COLUMNS if name not in _ID_LEAD))
+_ID_ORDER = (*_ID_LEAD, *(name for name in OUTBREAK_COLUMNS if name not in _ID_LEAD))
 
 
 def clean_recalls(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -64,6 +64,11 @@ def clean_recalls(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.where(RECALL_FILTER).selectExpr(*_STAGED_RECALL, *keep)
 
 
+def dated_recalls(raw: DataFrame) -> DataFrame:
+    """The rows of `clean_recalls` with just their date typed, from any choice of raw columns."""
+    return raw.where(RECALL_FILTER).withColumn(RECALL_DATE, F.expr(compact_date(RECALL_DATE)))
+
+
 def clean_recalls_query(source: str) -> str:
     """`clean_recalls` over a named relation, with its load time, as the text of a view."""
     return f"SELECT {', '.join(_STAGED_RECALL)}, ingested_at FROM {source} WHERE {RECALL_FILTER}"
@@ -95,8 +100,8 @@ def number_outbreaks(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         typed = _typed_outbreaks(placed, ["outbreak_id"])
         return typed.select("outbreak_id", *columns) if columns else typed
 
-    kept = raw.where(OUTBREAK_FILTER).selectExpr(*ID_ORDER)
-    return number_rows(kept, ID_ORDER, "outbreak_id", project)
+    kept = raw.where(OUTBREAK_FILTER).selectExpr(*_ID_ORDER)
+    return number_rows(kept, _ID_ORDER[:2], _ID_ORDER[2:], "outbreak_id", project)
 
 
 def _typed_outbreaks(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

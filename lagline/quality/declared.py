@@ -56,7 +56,7 @@ def all_passed(report: DataFrame) -> bool:
 
 def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     feeds = Feeds(spark, data_dir)
-    return feeds.recalls(), feeds.numbered_outbreaks("outbreak_date", "pathogen_raw")
+    return feeds.recalls(), feeds.numbered_outbreaks()
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

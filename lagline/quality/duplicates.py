@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lagline.functions.text import LETTERS_AND_DIGITS, distinct_words, folded, is_filled
 from lagline.operators.execution import materialize
 from lagline.operators.grouping import lookup
-from lagline.operators.similarity import similar_sets
+from lagline.operators.similarity import TILE, similar_sets
 from lagline.plans.feeds import Feeds
 from lagline.schemas import HARM_COLUMNS
 
@@ -31,49 +31,37 @@ def repeated_reports(outbreaks: DataFrame) -> DataFrame:
     return (
         lookup(reports, groups.where("group_size > 1"), _SAME_REPORT)
         .where("outbreak_id <> kept_outbreak_id")
-        .selectExpr(
-            "outbreak_id", "kept_outbreak_id", "group_size", f"NOT ({same_outcomes}) AS outcomes_differ"
-        )
+        .withColumn("outcomes_differ", ~F.expr(same_outcomes))
+        .select("outbreak_id", "kept_outbreak_id", "group_size", "outcomes_differ")
     )
 
 
 def duplicate_outbreak_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find outbreaks that look reported twice: the feed has no key, and repeats inflate the marts."""
+    """Find outbreaks that look reported twice: the feed has no key, and repeats inflate marts."""
     columns = ("outbreak_date", *_REPORT_TEXT, *HARM_COLUMNS)
     return repeated_reports(Feeds(spark, data_dir).numbered_outbreaks(*columns))
 
 
-def similar_products(recalls: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """Every product of which its firm has another with nearly the same words, and one such other.
-
-    Products with equal word sets pair up among themselves; only distinct sets are searched.
-    """
-    same_words = ["recalling_firm", "words"]
+def similar_products(
+    recalls: DataFrame, threshold: Fraction = Fraction(4, 5), tile: int = TILE
+) -> DataFrame:
+    """Every product of which its firm has another with nearly the same words, and one of those."""
     products = materialize(
         recalls.where(is_filled("recalling_firm") & is_filled("product_description"))
-        .select("recalling_firm", "product_description")
+        .selectExpr("recalling_firm AS group_id", "product_description AS set_id")
         .distinct()
-        .withColumn("words", F.sort_array(distinct_words("product_description", LETTERS_AND_DIGITS)))
-    ).where(F.size("words") > 0)
-    sets = materialize(
-        products.groupBy(*same_words)
-        .agg(F.min("product_description").alias("first"), F.max("product_description").alias("last"))
-        .withColumn("set_id", F.monotonically_increasing_id())
-    )
-    partners = (
-        similar_sets(sets.withColumnRenamed("recalling_firm", "group_id"), threshold)
-        .join(sets.selectExpr("set_id AS partner_id", "first AS description"), "partner_id")
-        .groupBy("set_id")
-        .agg(F.max(F.struct("similarity", "description")).alias("partner"))
+        .withColumn("words", distinct_words("set_id", LETTERS_AND_DIGITS))
     )
-    paired = sets.join(partners, "set_id", "left").where("first <> last OR partner IS NOT NULL")
-    return lookup(products, paired, same_words).selectExpr(
-        "recalling_firm",
-        "product_description",
-        """CASE WHEN first = last THEN partner.description
-                WHEN product_description = first THEN last
-                ELSE first END AS similar_description""",
-        "if(first = last, partner.similarity, 1) AS similarity",
+    return (
+        similar_sets(products.where(F.size("words") > 0), threshold, tile)
+        .groupBy("set_id", "group_id")
+        .agg(F.max(F.struct("similarity", "partner_id")).alias("best"))
+        .selectExpr(
+            "group_id AS recalling_firm",
+            "set_id AS product_description",
+            "best.partner_id AS similar_description",
+            "best.similarity",
+        )
     )
 
 

@@ -54,7 +54,7 @@ def _halves(text: str) -> Column:
 def near_misses(recalls: DataFrame, mapping: DataFrame) -> DataFrame:
     """Words one edit away from a keyword, in reasons that don't hold the keyword itself.
 
-    One edit leaves one half of the keyword intact, so words meet keywords by an equi-join on halves.
+    One edit leaves one half of the keyword intact, so words meet keywords by a join on halves.
     """
     keywords = mapping.select(F.lower("fda_keyword").alias("keyword"))
     keywords = keywords.where(F.col("keyword").rlike(rf"^{LETTERS}\z"))

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lagline.functions.json_text import skeleton
 from lagline.operators.grouping import stack
 from lagline.schemas import OUTBREAK_COLUMNS, RECALL_COLUMNS
-from lagline.sources.recall_files import record_texts, split_files
+from lagline.sources.recall_files import record_texts
 from lagline.sources.tables import read_table
 
 
@@ -51,20 +52,24 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_kinds(records: DataFrame) -> DataFrame:
-    """Per run date and top-level JSON member: how often it is text, null, something else or absent.
+    """Per run date and top-level JSON member: how often it is text, null, other or absent.
 
-    Every record also counts once under a null name. That gives the date's number of records, and
-    a row from which to list the expected members that no record has.
+    Records are counted by their skeleton first, so only a few are ever taken apart. Each also
+    counts once under a null name. That gives the date's number of records, and a row from which
+    to list the expected members that no record has.
     """
-    members = "map_entries(from_json(record, 'map<string, variant>'))"
-    kind = "CASE WHEN is_variant_null(value) THEN 'null' " \
-        "WHEN startswith(to_json(value), '\"') THEN 'string' ELSE 'other' END"
+    members = "map_entries(from_json(shape, 'map<string, variant>'))"
+    kind = """CASE WHEN key IS NULL THEN 'record'
+                   WHEN is_variant_null(value) THEN 'null'
+                   WHEN schema_of_variant(value) = 'STRING' THEN 'string'
+                   ELSE 'other' END AS kind"""
     expected = ", ".join(f"'{name}'" for name in RECALL_COLUMNS)
+    names = f"explode(if(key IS NULL, array({expected}), array(key))) AS member_name"
     counts = (
-        records.selectExpr("run_date", f"inline(concat({members}, array(NULL)))")
-        .groupBy("run_date", "key", F.expr(f"if(key IS NULL, 'record', {kind}) AS kind"))
+        records.groupBy("run_date", skeleton(F.col("record")).alias("shape"))
         .count()
-        .withColumn("member_name", F.expr(f"explode(if(key IS NULL, array({expected}), array(key)))"))
+        .selectExpr("run_date", "count", f"inline(concat({members}, array(NULL)))")
+        .selectExpr("run_date", "count", kind, names)
         .groupBy("run_date", "member_name")
         .pivot("kind", ["record", "string", "null", "other"])
         .sum("count")
@@ -84,4 +89,4 @@ def member_kinds(records: DataFrame) -> DataFrame:
 
 def recall_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which JSON members the fixed raw schema drops, misses or turns into text."""
-    return member_kinds(record_texts(split_files(read_table(spark, data_dir, "recall_files"))))
+    return member_kinds(record_texts(read_table(spark, data_dir, "recall_files")))

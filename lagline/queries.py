@@ -25,6 +25,7 @@ from lagline.analyses.match_checks import (
     recall_claim_counts,
     recall_prior_outbreaks,
 )
+from lagline.analyses.one_to_one import match_one_to_one
 from lagline.analyses.recalls import (
     approx_distinct_firms,
     firm_recall_record,
@@ -37,11 +38,7 @@ from lagline.analyses.series import (
     outbreak_spikes,
     pathogen_month_panel,
 )
-from lagline.analyses.stricter_matches import (
-    match_on_food_vehicle,
-    match_one_to_one,
-    match_within_distribution,
-)
+from lagline.analyses.stricter_matches import match_on_food_vehicle, match_within_distribution
 from lagline.changes.deliveries import recall_version_history, upsert_recalls
 from lagline.changes.snapshots import outbreak_snapshot_diff, recall_snapshot_diff
 from lagline.changes.stored_matches import refresh_matches
@@ -51,6 +48,12 @@ from lagline.jobs.build import build_all_models
 from lagline.jobs.ingest import ingest_outbreak_exports, ingest_recall_pages
 from lagline.jobs.load import load_raw_outbreaks, load_raw_recalls, load_raw_tables
 from lagline.jobs.weekly import weekly_refresh
+from lagline.learning.food_category import impute_food_category
+from lagline.learning.forecast import forecast_monthly_outbreaks
+from lagline.learning.linkage import learned_match_probability, match_agreement_patterns
+from lagline.learning.recall_outlook import predict_recall_follows, predict_recall_lag
+from lagline.learning.severity import predict_high_severity
+from lagline.learning.topics import recall_reason_topics
 from lagline.plans.models import (
     dashboard_lag_cube,
     mart_lag_by_food_category,
@@ -101,7 +104,9 @@ __all__ = [
     "duplicate_outbreak_reports",
     "fetch_completeness",
     "firm_recall_record",
+    "forecast_monthly_outbreaks",
     "frequent_unmapped_terms",
+    "impute_food_category",
     "ingest_outbreak_exports",
     "ingest_recall_pages",
     "keyword_map_usage",
@@ -112,6 +117,7 @@ __all__ = [
     "lag_by_period",
     "lag_rolling_trend",
     "lag_since_year",
+    "learned_match_probability",
     "load_raw_outbreaks",
     "load_raw_recalls",
     "load_raw_tables",
@@ -120,6 +126,7 @@ __all__ = [
     "mart_lag_by_pathogen",
     "mart_lag_by_year",
     "mart_recall_severity",
+    "match_agreement_patterns",
     "match_ambiguity",
     "match_coverage",
     "match_first_recall",
@@ -136,6 +143,9 @@ __all__ = [
     "outbreak_snapshot_diff",
     "outbreak_spikes",
     "pathogen_month_panel",
+    "predict_high_severity",
+    "predict_recall_follows",
+    "predict_recall_lag",
     "quality_duplicate_recall_numbers",
     "quality_failing_values",
     "quality_gate_recalls",
@@ -146,6 +156,7 @@ __all__ = [
     "recall_event_rollup",
     "recall_prior_outbreaks",
     "recall_processing_times",
+    "recall_reason_topics",
     "recall_schema_drift",
     "recall_snapshot_diff",
     "recall_version_history",

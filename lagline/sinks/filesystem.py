@@ -19,7 +19,12 @@ class Folder:
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute_path(self) -> str:
+        """The path in full, with the scheme of its file system."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self) -> bool:
+        """Whether anything lies at the path."""
         return self._files.exists(self._root)
 
     def names(self, pattern: str) -> list[str]:

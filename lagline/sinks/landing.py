@@ -51,11 +51,6 @@ class LandingZone:
         lines = self.recalls.read(schema, run_dates, "json")
         return lines.select("run_date", *_POSITION, "record.*")
 
-    def count_recalls(self, run_dates: Sequence[date]) -> dict[date, int]:
-        """The number of landed records per date, counted as lines without parsing them."""
-        lines = self.recalls.read("value string", run_dates)
-        return dict.fromkeys(run_dates, 0) | dict(lines.groupBy("run_date").count().collect())
-
     def land_outbreaks(self, records: DataFrame, run_dates: Sequence[date]) -> None:
         """Write the outbreak columns under the headers that the exports use."""
         columns = records.select("run_date", *OUTBREAK_COLUMNS)

@@ -42,6 +42,7 @@ class _Table:
 
     @property
     def exists(self) -> bool:
+        """Whether any write has been finished."""
         return self.last_commit.version >= 0
 
     def has_applied(self, mark: object) -> bool:
@@ -78,8 +79,13 @@ class StoredTable(_Table):
         return self._folder_of(self.last_commit.version)
 
     def read(self) -> DataFrame:
+        """The current rows."""
         return self._read(self.last_commit.version)
 
+    def with_rows(self, rows: DataFrame) -> DataFrame:
+        """The current rows, if the table exists yet, followed by the given ones."""
+        return stack(self.read(), rows) if self.exists else rows
+
     def replace(self, rows: DataFrame, mark: object = "") -> DataFrame:
         """Make `rows`, which may derive from this table, its only rows; return them as stored."""
         self._write(rows, mark)
@@ -87,7 +93,7 @@ class StoredTable(_Table):
 
 
 class KeyedTable(_Table):
-    """A table with one row per key, changed by merges that write only the changed rows.
+    """A table that is changed key by key, by merges that write only the changed rows.
 
     Every `rewrite_every`-th merge writes the whole table, so a reader never has to apply more
     changes than that.
@@ -101,6 +107,7 @@ class KeyedTable(_Table):
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
+        """The current rows."""
         last = self.last_commit.version
         base = last - last % self.rewrite_every
         rows = self._read(base)
@@ -109,7 +116,10 @@ class KeyedTable(_Table):
         return rows.drop(DELETED)
 
     def merge(self, changes: DataFrame, mark: object = "") -> None:
-        """Insert or update the rows of `changes`; those with a true `is_deleted` are deleted."""
+        """Put each row in place of all that have its key; with `is_deleted`, just delete those.
+
+        The first merge creates the table. Later ones must not name a key twice.
+        """
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists:

@@ -1,17 +1,15 @@
 """The layered warehouse: stored tables under one root, readable by name through the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lagline.operators.execution import new_folder
+from lagline.sinks.filesystem import Folder
 from lagline.sinks.tables import StoredTable
 
 RAW, BRONZE, SILVER, GOLD = "raw", "bronze", "silver", "gold"
 
 
-def _quoted(path: str) -> str:
-    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """Everything the jobs write: `<root>/<schema>/<table>`, landing folders and job state.
 
@@ -31,23 +29,40 @@ class Warehouse:
         return layer.strip() if layer else self.default_schema
 
     def folder(self, *parts: str) -> str:
+        """A path below the root."""
         return "/".join([self.root, *parts])
 
     def table(self, layer: str | None, name: str) -> StoredTable:
+        """A table of the warehouse, which need not exist yet."""
         return StoredTable(self.spark, self.folder(self.schema_of(layer), name))
 
     def write(self, layer: str | None, name: str, rows: DataFrame, mark: object = "") -> DataFrame:
         """Create the table if it is missing, replace all its rows and return them as stored."""
         table = self.table(layer, name)
         stored = table.replace(rows, mark)
-        self._register(self._catalog_name(layer, name), stored, table.location)
+        self.attach(layer, name, stored.schema.toDDL(), table.location)
         return stored
 
     def open(self, layer: str | None, name: str) -> str:
         """Make a table that another session wrote known to this one; return its catalog name."""
-        table, catalog_name = self.table(layer, name), self._catalog_name(layer, name)
-        self._register(catalog_name, table.read(), table.location)
-        return catalog_name
+        table = self.table(layer, name)
+        return self.attach(layer, name, table.read().schema.toDDL(), table.location)
+
+    def attach(self, layer: str | None, name: str, columns: str, path: str) -> str:
+        """Point a catalog name at Parquet data and return that name.
+
+        Entries are external, so this never touches a file.
+        """
+        spark, name, location = self.spark, self._catalog_name(layer, name), self._location(path)
+        if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} already exists and is not an external table")
+            spark.sql(f"ALTER TABLE {name} SET {location}")
+            if spark.table(name).schema == StructType.fromDDL(columns):
+                return name
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location}")
+        return name
 
     def create_view(self, layer: str | None, name: str, query: str) -> DataFrame:
         """Create or replace a view, which stores no rows, and return it."""
@@ -58,18 +73,11 @@ class Warehouse:
     def _catalog_name(self, layer: str | None, name: str) -> str:
         schema = self.schema_of(layer)
         if not self.spark.catalog.databaseExists(schema):
-            location = _quoted(self.folder(schema))
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {location}")
+            location = self._location(self.folder(schema))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` {location}")
         return f"`{schema}`.`{name}`"
 
-    def _register(self, name: str, rows: DataFrame, location: str) -> None:
-        """Point the catalog at the folder. Entries are external, so this never touches a file."""
-        spark, location = self.spark, _quoted(location)
-        if spark.catalog.tableExists(name):
-            if spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} already exists and is not an external table")
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-            if spark.table(name).dtypes == rows.dtypes:
-                return
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet LOCATION {location}")
+    def _location(self, path: str) -> str:
+        """A LOCATION clause. The catalog would take a relative path to start at its own folder."""
+        absolute = Folder(self.spark, path).absolute_path()
+        return "LOCATION '" + absolute.replace("\\", "\\\\").replace("'", "\\'") + "'"

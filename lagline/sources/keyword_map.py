@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagline.operators.execution import local_table
 from lagline.schemas import INPUT_SCHEMAS
 
 # Common foodborne pathogens: the name in outbreak reports, the name in recall reasons, the kind.
@@ -23,7 +24,7 @@ COMMON_PATHOGENS = (
 
 def common_keyword_map(spark: SparkSession) -> DataFrame:
     """The built-in map, suited to the public recall and outbreak feeds."""
-    return spark.createDataFrame(list(COMMON_PATHOGENS), INPUT_SCHEMAS["pathogen_mapping"])
+    return local_table(spark, COMMON_PATHOGENS, INPUT_SCHEMAS["pathogen_mapping"])
 
 
 def read_keyword_map(spark: SparkSession, path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.functions.csv_text import csv_cells, csv_records, unquoted
+from lagline.functions.csv_text import csv_cells, csv_records
 from lagline.operators.execution import spread, with_costly_column
 from lagline.schemas import OUTBREAK_COLUMNS, OUTBREAK_HEADERS
 from lagline.sources.tables import read_table
@@ -36,32 +36,28 @@ _HEADERS = ", ".join(f"'{header}'" for header in OUTBREAK_HEADERS)
 
 def _cell(column: str) -> str:
     """SQL for the text under a column's header; null if the file or the record lacks it."""
-    return unquoted(f"get(cells, positions[{OUTBREAK_COLUMNS.index(column)}])")
+    return f"get(cells, positions[{OUTBREAK_COLUMNS.index(column)}])"
 
 
 def split_exports(files: DataFrame) -> DataFrame:
-    """One row per line of each file, with its `cells` and the `positions` of the known headers.
+    """One row per record of each file, with its `cells` and the `positions` of the known headers.
 
     `kind` is 'header', 'rejected' (more cells than the header), 'food' or 'other'. Every file has
     exactly one header row, even an empty file.
     """
-    header = F.coalesce(csv_cells(F.get("lines", 0)), F.array())
+    layout = ("file_id", "run_date", "width", "extra_headers", "positions")
     lines = (
         spread(files, "file_id")
         .withColumn("lines", csv_records(F.col("content")))
-        .withColumn("header", header)
-        .withColumn("header", F.expr(f"transform(header, cell -> {unquoted('cell')})"))
+        .withColumn("header", F.coalesce(csv_cells(F.get("lines", 0)), F.array()))
         .selectExpr(
-            "file_id",
-            "run_date",
-            "lines",
+            "*",
             "size(header) AS width",
             f"size(filter(header, name -> name NOT IN ({_HEADERS}))) AS extra_headers",
             f"transform(array({_HEADERS}), name -> int(array_position(header, name)) - 1)"
             " AS positions",
         )
-        .select("*", F.posexplode_outer("lines").alias("record_number", "line"))
-        .drop("lines")
+        .selectExpr(*layout, "posexplode_outer(lines) AS (record_number, line)")
         .withColumn("cells", csv_cells(F.col("line")))
     )
     kind = f"""CASE WHEN coalesce(record_number, 0) = 0 THEN 'header'
@@ -71,15 +67,15 @@ def split_exports(files: DataFrame) -> DataFrame:
     return with_costly_column(lines, "kind", F.expr(kind))
 
 
+def without_null_words(text: str) -> str:
+    """SQL for the text, or for null if it is empty or a null word."""
+    return f"if({text} IN ('', {_NULL_WORDS}), NULL, {text})"
+
+
 def food_records(lines: DataFrame) -> DataFrame:
     """The foodborne reports, as unchanged text except that empty cells and null words are null."""
-    cells = lines.where("kind = 'food'").selectExpr(
-        "run_date", *(f"{_cell(name)} AS {name}" for name in OUTBREAK_COLUMNS)
-    )
-    return cells.selectExpr(
-        "run_date",
-        *(f"if({name} IN ('', {_NULL_WORDS}), NULL, {name}) AS {name}" for name in OUTBREAK_COLUMNS),
-    )
+    values = (f"{without_null_words(_cell(name))} AS {name}" for name in OUTBREAK_COLUMNS)
+    return lines.where("kind = 'food'").selectExpr("run_date", *values)
 
 
 def rejected_records(lines: DataFrame) -> DataFrame:

@@ -1,50 +1,54 @@
 """Recall snapshots: files that each hold one JSON array of records."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagline.functions.json_text import objects_only, parse_whole
+from lagline.functions.json_text import array_objects, parse_whole
 from lagline.operators.execution import spread
 from lagline.schemas import RECALL_COLUMNS, text_schema
 
 
-def _parse_array(content: Column) -> Column:
-    return parse_whole(content, "array<string>")
-
-
-def split_files(files: DataFrame) -> DataFrame:
-    """Per file its `records` as JSON text, or else its `rejected_content`.
+def parse_files(files: DataFrame, columns: Sequence[str] = RECALL_COLUMNS) -> DataFrame:
+    """Per file its `records` with those members as text, or else its `rejected_content`.
 
     A file that is not a valid JSON array is rejected whole: a cut-off file would otherwise pass
-    for a smaller snapshot.
+    for a smaller snapshot. An array of nothing but objects, the usual case, is parsed in one go.
     """
-    content, elements = F.col("content"), F.col("elements")
+    content, record = F.col("content"), text_schema(columns)
+    in_one_go = parse_whole(content, f"array<struct<{record}>>")
+    one_by_one = F.transform(array_objects(content), lambda text: F.from_json(text, record))
     return (
         spread(files, "file_id")
-        .withColumn("elements", _parse_array(content))
-        .select(
+        .withColumn("records", F.coalesce(F.array_compact(in_one_go), one_by_one))
+        .selectExpr(
             "file_id",
             "run_date",
-            F.array_compact(objects_only(elements, content, _parse_array)).alias("records"),
-            F.when(elements.isNull(), content).alias("rejected_content"),
+            "records",
+            "if(records IS NULL, content, NULL) AS rejected_content",
         )
     )
 
 
-def rejected_files(split: DataFrame) -> DataFrame:
-    """The files that `split_files` rejected, as they came."""
-    rejected = split.where("rejected_content IS NOT NULL")
+def rejected_files(parsed: DataFrame) -> DataFrame:
+    """The files that `parse_files` rejected, as they came."""
+    rejected = parsed.where("rejected_content IS NOT NULL")
     return rejected.selectExpr("file_id", "run_date", "rejected_content AS content")
 
 
-def record_texts(split: DataFrame) -> DataFrame:
-    """One row per record of the split files, as JSON text in `record`."""
-    # With a plain explode, Spark adds a filter for empty arrays that parses every file again.
-    records = split.select("file_id", "run_date", F.explode_outer("records").alias("record"))
-    return records.where("record IS NOT NULL")
+def recall_records(parsed: DataFrame) -> DataFrame:
+    """One row per record of the parsed files; absent members are null."""
+    return _one_per_record(parsed).select("file_id", "run_date", "record.*")
 
 
-def recall_records(split: DataFrame) -> DataFrame:
-    """One row per record with the recall columns as text; absent members are null."""
-    members = F.from_json("record", text_schema(RECALL_COLUMNS))
-    return record_texts(split).select("file_id", "run_date", F.inline(F.array(members)))
+def record_texts(files: DataFrame) -> DataFrame:
+    """One row per record of the valid files, with all its members, as JSON text in `record`."""
+    texts = array_objects(F.col("content"))
+    return _one_per_record(spread(files, "file_id").withColumn("records", texts))
+
+
+def _one_per_record(files: DataFrame) -> DataFrame:
+    # With a plain explode, Spark adds a filter for empty arrays that parses every file again.
+    records = files.selectExpr("file_id", "run_date", "explode_outer(records) AS record")
+    return records.where("record IS NOT NULL")

@@ -9,24 +9,41 @@ from pyspark.sql import functions as F
 from lagline.operators.grouping import stack
 from lagline.schemas import INPUT_SCHEMAS
 from lagline.sinks.dated import MissingSnapshotError
+from lagline.sinks.filesystem import Folder
+from lagline.sinks.warehouse import RAW, Warehouse
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies. A warehouse can serve as a data folder, with its raw layer."""
+    plain = f"{data_dir}/{name}.parquet"
+    if Folder(spark, plain).exists():
+        return plain
+    loaded = Warehouse(spark, data_dir).table(RAW, name.removeprefix("raw_"))
+    return loaded.location if loaded.exists else plain
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
-def run_dates(*tables: DataFrame, only: date | None = None) -> list[date]:
-    """The run dates, one per weekly run, that every one of the tables has; earliest first.
+def rows_per_run(*tables: DataFrame, only: date | None = None) -> dict[date, list[int]]:
+    """Each table's row count for every run date, one per week, that all of the tables have.
 
     `only` asks for a single date, and it is an error if a table lacks it.
     """
-    seen = stack(*(rows.select("run_date", F.lit(n).alias("n")) for n, rows in enumerate(tables)))
-    found = set((of_dates(seen, [only]) if only else seen).distinct().collect())
-    shared = {day for day, _ in found if all((day, n) in found for n in range(len(tables)))}
+    seen = stack(*(rows.selectExpr("run_date", f"{n} AS feed") for n, rows in enumerate(tables)))
+    counts = (F.expr(f"count_if(feed = {n})") for n in range(len(tables)))
+    runs = (of_dates(seen, [only]) if only else seen).groupBy("run_date").agg(*counts).collect()
+    shared = {day: sizes for day, *sizes in runs if all(sizes)}
     if only and not shared:
         raise MissingSnapshotError(f"Not every feed has a snapshot of {only}")
-    return sorted(shared)
+    return shared
+
+
+def run_dates(*tables: DataFrame, only: date | None = None) -> list[date]:
+    """The dates of `rows_per_run`, earliest first."""
+    return sorted(rows_per_run(*tables, only=only))
 
 
 def of_dates(rows: DataFrame, dates: Sequence[date]) -> DataFrame:

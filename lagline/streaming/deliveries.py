@@ -13,7 +13,7 @@ from lagline.streaming.job import StreamJob
 
 
 def new_versions(deliveries: DataFrame) -> DataFrame:
-    """Each distinct version of a food recall once, staged; a SHA-256 digest stands for a version."""
+    """Each distinct version of a food recall once, staged; the state holds only its digest."""
     version = F.to_json(F.struct("run_date", *RECALL_COLUMNS))
     distinct = (
         deliveries.where(RECALL_FILTER)
@@ -65,7 +65,7 @@ def stream_current_recalls(
 
 
 def class_one_alerts(deliveries: DataFrame) -> DataFrame:
-    """Per food recall that was ever Class I: since when, and whether it had a lesser class first."""
+    """Per food recall that was ever Class I: since when, and whether that was an upgrade."""
     severe = F.when(F.expr(IS_HIGH_SEVERITY), F.struct(*VERSION, "recalling_firm"))
     lesser = F.when(F.col("classification").isin(*RECALL_CLASSES[1:]), F.col("run_date"))
     return (

@@ -33,6 +33,7 @@ class StreamJob:
         self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def folder(self, name: str) -> str:
+        """Where the job keeps one of its tables."""
         return f"{self._root}/{name}"
 
     def read(self, table: str) -> DataFrame:

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.changes.stored_matches import StoredMatches
-from lagline.operators.execution import cached
 from lagline.operators.grouping import stack
 from lagline.plans import matching
 from lagline.plans.lag_measures import count_outbreaks
-from lagline.plans.staging import clean_outbreaks, clean_recalls
+from lagline.plans.staging import RECALL_DATE, clean_outbreaks, clean_recalls
 from lagline.schemas import MAPPING_COLUMNS
 from lagline.sinks.tables import StoredTable
 from lagline.streaming.job import StreamJob
 
-_RECALL_DATE = "recall_initiation_date"
 _WATCHED = ("outbreak_date", "state", "pathogen_raw")
 
 
@@ -50,13 +48,12 @@ def stream_first_recall(
     def update(batch: DataFrame, batch_id: int) -> None:
         if stored.table.has_applied(batch_id):
             return
-        with cached(batch):
-            offers = pathogens.offers(batch.where("NOT is_outbreak"), *matching.MATCH_ORDER)
-            if stored.table.exists:
-                offers = stack(matching.calendar_offers(stored.calendar()), offers)
-            calendar = matching.recall_calendar(offers)
-            ids = dict(zip(arrival, (F.lit(batch_id), F.monotonically_increasing_id())))
-            stored.update(calendar, batch.where("is_outbreak").withColumns(ids), batch_id)
+        offers = pathogens.offers(batch.where("NOT is_outbreak"), *matching.MATCH_ORDER)
+        if stored.table.exists:
+            offers = stack(matching.calendar_offers(stored.calendar()), offers)
+        ids = dict(zip(arrival, (F.lit(batch_id), F.monotonically_increasing_id())))
+        outbreaks = batch.where("is_outbreak").withColumns(ids)
+        stored.update(matching.recall_calendar(offers), outbreaks, batch_id)
 
     recall_columns = [name for name in matching.MATCH_ORDER if name not in MAPPING_COLUMNS]
     job.for_each_batch(_both_feeds(job, matching.OUTBREAK_FACTS, recall_columns), update)
@@ -72,34 +69,32 @@ class WatchList:
 
     def __init__(self, job: StreamJob):
         self._pathogens = job.feeds.pathogens
-        self._recall_days, self._waiting, self.overdue = (
-            StoredTable(job.spark, job.folder(name)) for name in ("recall_days", "waiting", "overdue")
-        )
+        self._recall_days = StoredTable(job.spark, job.folder("recall_days"))
+        self._waiting = StoredTable(job.spark, job.folder("waiting"))
+        self.overdue = StoredTable(job.spark, job.folder("overdue"))
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch to each table that hasn't had it yet."""
-        with cached(batch):
-            if not self._recall_days.has_applied(batch_id):
-                self._recall_days.replace(self._days_with(batch.where("NOT is_outbreak")), batch_id)
-            if not self._waiting.has_applied(batch_id):
-                self._waiting.replace(self._waiting_with(batch.where("is_outbreak")), batch_id)
-        clock = self._recall_days.read().agg(F.max(_RECALL_DATE)).scalar()
+        if not self._recall_days.has_applied(batch_id):
+            self._recall_days.replace(self._days_with(batch.where("NOT is_outbreak")), batch_id)
+        if not self._waiting.has_applied(batch_id):
+            self._waiting.replace(self._waiting_with(batch.where("is_outbreak")), batch_id)
+        clock = self._recall_days.read().agg(F.max(RECALL_DATE)).scalar()
         closed = F.datediff(clock, "outbreak_date") > matching.HORIZON_DAYS
         overdue = self._waiting.read().where(closed)
         self.overdue.replace(overdue.withColumnRenamed("illnesses", "total_illnesses"), batch_id)
 
     def _days_with(self, recalls: DataFrame) -> DataFrame:
         """Recalls for no mapped pathogen stay, under a null one, as they too move the clock."""
-        known = [self._recall_days.read()] if self._recall_days.exists else []
         tagged = self._pathogens.tag_recalls(recalls, keep_untagged=True)
-        return stack(*known, tagged.select("pathogen_keyword", _RECALL_DATE)).distinct()
+        arrived = tagged.select("pathogen_keyword", RECALL_DATE)
+        return self._recall_days.with_rows(arrived).distinct()
 
     def _waiting_with(self, outbreaks: DataFrame) -> DataFrame:
-        known = [self._waiting.read()] if self._waiting.exists else []
         arrived = outbreaks.where("outbreak_date IS NOT NULL").withColumn("outbreaks", F.lit(1))
-        counts = count_outbreaks(stack(*known, arrived), *_WATCHED)
-        calendar = matching.recall_calendar(self._recall_days.read().dropna())
+        counts = count_outbreaks(self._waiting.with_rows(arrived), *_WATCHED)
         listed = self._pathogens.list_for_outbreaks(counts).where("size(pathogens) > 0")
+        calendar = matching.recall_calendar(self._recall_days.read().dropna())
         answers = matching.look_up_recall(listed, calendar, keep_unmatched=True)
         return answers.where("recall IS NULL").select(*counts.columns)
 
@@ -113,5 +108,6 @@ def stream_overdue_outbreaks(
     """Keep a watch list of outbreaks still without a recall 180 days on, by the latest recall."""
     job = StreamJob("overdue_outbreaks", spark, data_dir, warehouse_dir, files_per_batch)
     watch_list = WatchList(job)
-    job.for_each_batch(_both_feeds(job, [*_WATCHED, "illnesses"], [_RECALL_DATE, "reason_for_recall"]), watch_list.update)
+    arrivals = _both_feeds(job, [*_WATCHED, "illnesses"], [RECALL_DATE, "reason_for_recall"])
+    job.for_each_batch(arrivals, watch_list.update)
     return watch_list.overdue.read()

@@ -7,7 +7,7 @@ from lagline.functions.parsing import compact_date
 from lagline.operators.execution import cached
 from lagline.plans.staging import RECALL_FILTER
 from lagline.schemas import RECALL_COLUMNS, text_schema
-from lagline.sources.recall_files import recall_records, split_files
+from lagline.sources.recall_files import recall_records, parse_files
 from lagline.streaming.job import StreamJob
 
 
@@ -31,9 +31,9 @@ def stream_load_recall_files(
     job = StreamJob("load_recall_files", spark, data_dir, warehouse_dir, files_per_batch)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(split_files(batch)) as split:
-            append_once(recall_records(split), job.folder("records"), "run_date", batch_id)
-            seen = split.drop("records").withColumn("is_rejected", F.isnotnull("rejected_content"))
+        with cached(parse_files(batch)) as parsed:
+            append_once(recall_records(parsed), job.folder("records"), "run_date", batch_id)
+            seen = parsed.drop("records").withColumn("is_rejected", F.isnotnull("rejected_content"))
             append_once(seen, job.folder("files"), "is_rejected", batch_id)
 
     def stored(table: str, columns: str) -> DataFrame:

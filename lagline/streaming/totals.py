@@ -7,7 +7,6 @@ which keeps a replayed batch from being counted twice.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagline.operators.grouping import stack
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.staging import clean_outbreaks, clean_recalls
 from lagline.schemas import HARM_COLUMNS
@@ -31,10 +30,8 @@ def stream_outbreak_month_totals(
         if table.has_applied(batch_id):
             return
         totals = job.feeds.pathogens.monthly_totals(outbreaks, "state")
-        if table.exists:
-            both = stack(table.read(), totals)
-            totals = count_outbreaks(both, "outbreak_date", "pathogen_keyword", "state")
-        table.replace(totals, batch_id)
+        keys = ("outbreak_date", "pathogen_keyword", "state")
+        table.replace(count_outbreaks(table.with_rows(totals), *keys), batch_id)
 
     staged = clean_outbreaks(job.read("raw_outbreaks"))
     job.for_each_batch(staged.select("outbreak_date", "pathogen_raw", "state", *HARM_COLUMNS), add)
@@ -85,9 +82,8 @@ def stream_recall_waves(
     def add(recalls: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
             return
-        known = [table.read()] if table.exists else []
         arrived = one_day_waves(job.feeds.pathogens.tag_recalls(recalls))
-        table.replace(join_waves(stack(*known, arrived)), batch_id)
+        table.replace(join_waves(table.with_rows(arrived)), batch_id)
 
     staged = clean_recalls(job.read("raw_recalls"))
     needed = staged.select("recall_initiation_date", "reason_for_recall", "is_high_severity")
