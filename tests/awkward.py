@@ -65,9 +65,11 @@ _RECALL_VALUES = {
         None,
     ],
 }
-_COUNTS = [None, None, "", "3", "3.0", "2.5", "-2.5", " 7 ", "+4", "1,200", "10+", "1e2", "1234567890"]
+_BAD_COUNTS = ["1,200", "10+", "1e2", "1234567890"]
+_COUNTS = [None, None, "", "3", "3.0", "2.5", "-2.5", " 7 ", "+4", *_BAD_COUNTS]
 _OUTBREAK_VALUES = {
-    "year": ["2010", "2017", "2018", "2018.0", "2019", "2022"] * 5 + ["2003", "unk", "", "999", None],
+    "year": ["2010", "2017", "2018", "2018.0", "2019", "2022"] * 5
+    + ["2003", "unk", "", "999", None],
     "month": [str(n) for n in range(1, 13)] * 2 + ["05", "5.0", "0", "13", "May", None],
     "state": ["Varnia", "West Varnia", " varnia", "ÖLLAND", "Multistate", "multistate", "", None],
     "primary_mode": ["Food"] * 12 + ["food", "Water", None],
@@ -89,8 +91,8 @@ _OUTBREAK_VALUES = {
     "illnesses": _COUNTS + ["5"] * 12,
     "hospitalizations": _COUNTS,
     "deaths": [None] * 8 + ["0", "1.0"],
-    "food_vehicle": ["apple", " Apple ;ice cream;;", 'tuna, "house style"', "7;a a", "JALAPEÑO; apple"]
-    + [";", "", None],
+    "food_vehicle": ["apple", " Apple ;ice cream;;", 'tuna, "house style"', "7;a a"]
+    + ["JALAPEÑO; apple", ";", "", None],
     "ifsac_category": ["Fruit", "fruit", "Dairy", "Fish", "Unknown", "", None],
     "animal_type": [None, "NA", " NA", "#N/A N/A", 'a "b",\r\nc', "\\", "#x", '"'],
 }
@@ -162,7 +164,8 @@ def _files(contents_by_week: list[list[str]]) -> list[dict]:
 
 def _recall_snapshot(rng: random.Random, recalls: list[dict]) -> list[str]:
     good = [json.dumps(_json_records(rng, recalls[:90], 40), indent=2) for _ in range(4)]
-    return [*good[1:], good[0][:-9], good[0] + "]", good[0] * 2, "[]", "", '{"status": "x"}', "[NaN]"]
+    broken = [good[0][:-9], good[0] + "]", good[0] * 2, "", '{"status": "x"}', "[NaN]"]
+    return [*good[1:], json.dumps(rng.choices(recalls, k=20), indent=2), "[]", *broken]
 
 
 def _export(rng: random.Random, outbreaks: list[dict]) -> str:
@@ -187,10 +190,11 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
     recalls = [_recall(rng) for _ in range(300)]
     outbreaks = [_outbreak(rng) for _ in range(500)]
     delivered = [(rng.choice(RUN_DATES), _recall(rng)) for _ in range(160)]
+    loaded = {"ingested_at": LOADED_AT}
     return {
         "pathogen_mapping": KEYWORDS,
-        "raw_recalls": [row | {"ingested_at": LOADED_AT} for row in recalls + recalls[:30]],
-        "raw_outbreaks": [row | {"ingested_at": LOADED_AT} for row in outbreaks + outbreaks[:40] * 2],
+        "raw_recalls": [row | loaded for row in recalls + recalls[:30]],
+        "raw_outbreaks": [row | loaded for row in outbreaks + outbreaks[:40] * 2],
         "recall_updates": [
             row | {"delivery_id": n, "run_date": day, "ingested_at": LOADED_AT + timedelta(n % 29)}
             for n, (day, row) in enumerate(delivered + delivered[:20])

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lagline.session import build_session
+from lagline.sinks.warehouse import Warehouse
 from tests import awkward
 from tests.support import write_tables
 
@@ -11,11 +12,13 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # The tests run the same plans again and again, on little data.
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -45,3 +48,8 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three data folders in turn: realistic, full of edge cases, and without rows."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "the warehouse"))

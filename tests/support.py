@@ -1,14 +1,15 @@
 """Building small input tables, and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lagline import plain_sql
 from lagline.schemas import INPUT_SCHEMAS, MAPPING_COLUMNS
@@ -24,6 +25,14 @@ _ARROW_TYPES = {
 }
 
 
+class Crash(Exception):
+    """A failure that a test causes on purpose."""
+
+
+def crash(*_):
+    raise Crash
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """The rows with the schema of an input table; absent columns are null."""
     fields = (field.split() for field in INPUT_SCHEMAS[name].split(", "))
@@ -31,6 +40,10 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
 
+def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(name, rows))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a data folder; the tables not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -55,23 +68,30 @@ def outbreak(year: str | None, month: str | None, etiology: str | None, **column
     return {"primary_mode": "Food", "ingested_at": LOADED_AT, **given, **columns}
 
 
+def page(run_date: date, records: list) -> dict:
+    """The only page of a run's only fetch."""
+    place = {"fetch_id": run_date.toordinal(), "page_offset": 0, "run_date": run_date}
+    body = json.dumps({"results": records})
+    return place | {"fetched_at": LOADED_AT, "status_code": 200, "body": body}
+
+
 def keyword_rows(*rows: tuple[str, str, str]) -> list[dict]:
     return [dict(zip(MAPPING_COLUMNS, row)) for row in rows]
 
 
-def duck(data_dir: str, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
+def duck(data_dir: str, **replaced: list[dict]) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views; `replaced` gives some of them other rows."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
     for name in INPUT_SCHEMAS:
         if name in replaced:
-            connection.register(name, replaced[name])
+            connection.register(name, arrow_table(name, replaced[name]))
         else:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     return connection
 
 
-def by_plain_sql(name: str, data_dir: str, **replaced: pa.Table) -> pa.Table:
+def by_plain_sql(name: str, data_dir: str, **replaced: list[dict]) -> pa.Table:
     return duck(data_dir, **replaced).sql(plain_sql.statement(name)).to_arrow_table()
 
 
