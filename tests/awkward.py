@@ -93,6 +93,7 @@ _OUTBREAK_VALUES = {
     "deaths": [None] * 8 + ["0", "1.0"],
     "food_vehicle": ["apple", " Apple ;ice cream;;", 'tuna, "house style"', "7;a a"]
     + ["JALAPEÑO; apple", ";", "", None],
+    "food_contaminated_ingredient": [None, None, "", "Cream"],
     "ifsac_category": ["Fruit", "fruit", "Dairy", "Fish", "Unknown", "", None],
     "animal_type": [None, "NA", " NA", "#N/A N/A", 'a "b",\r\nc', "\\", "#x", '"'],
 }

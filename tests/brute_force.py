@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from itertools import groupby
@@ -28,6 +29,11 @@ def list_entries(text: str | None) -> list[str]:
     return list(dict.fromkeys(filter(None, entries)))
 
 
+def holds_phrase(text: str | None, phrase: str) -> bool:
+    letter = r"[^\W\d_]"
+    return bool(re.search(f"(?<!{letter}){re.escape(phrase)}(?!{letter})", (text or "").lower()))
+
+
 def parse_json(text: str | None, kind: type):
     """The document if it is valid JSON of that kind, else None."""
     try:

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -33,6 +34,18 @@ def crash(*_):
     raise Crash
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply settings that the session otherwise leaves at their defaults."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """The rows with the schema of an input table; absent columns are null."""
     fields = (field.split() for field in INPUT_SCHEMAS[name].split(", "))
