@@ -77,16 +77,17 @@ def lag_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_means(Feeds(spark, data_dir).matched_cohorts("food_category"))
 
 
-def stratified_sample(matches: DataFrame, size: int, seed: int) -> DataFrame:
+def stratified_sample(matches: DataFrame, cohorts: DataFrame, size: int, seed: int) -> DataFrame:
     """Up to `size` matches per category and year, each with the number of matches it stands for.
 
     The draw is by a hash of the id, so it is repeatable. Spark applies the limit on the rank in
-    every task before the shuffle, so a stratum is never gathered whole.
+    every task before the shuffle, so a stratum is never gathered whole. Its size comes from the
+    `cohorts` of the same matches.
     """
     lot = F.xxhash64("outbreak_id", F.lit(seed))
     draw = Window.partitionBy(*_STRATUM).orderBy(lot, "outbreak_id")
     drawn = matches.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= size)
-    sizes = matches.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_size"))
+    sizes = cohorts.groupBy(*_STRATUM).agg(F.sum("outbreaks").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(size))
     return lookup(drawn, sizes, _STRATUM).drop("draw").withColumn("weight", weight)
 
@@ -96,8 +97,9 @@ def match_review_sample(
 ) -> DataFrame:
     """Draw a repeatable random sample of matches per category and year, to be checked by hand."""
     shown = (*_STRATUM, "pathogen_raw", "recall_number", "reason_for_recall")
-    matches = Feeds(spark, data_dir).matches(*shown)
-    return stratified_sample(matches.select("outbreak_id", *shown, "days_to_recall"), size, seed)
+    feeds = Feeds(spark, data_dir)
+    matches = feeds.matches(*shown).select("outbreak_id", *shown, "days_to_recall")
+    return stratified_sample(matches, feeds.matched_cohorts(*shown), size, seed)
 
 
 def waiting_times(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:

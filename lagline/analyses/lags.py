@@ -114,7 +114,7 @@ def lag_per_pathogen(outbreaks: DataFrame, recalls: DataFrame, pathogens: Pathog
 def lag_by_each_pathogen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give match rate and lag per pathogen, counting an outbreak under every pathogen it names."""
     feeds = Feeds(spark, data_dir)
-    return lag_per_pathogen(feeds.outbreaks(), feeds.recalls(), feeds.pathogens)
+    return lag_per_pathogen(feeds.cohorts(), feeds.recalls(), feeds.pathogens)
 
 
 def trailing_lag(matches: DataFrame, months: int) -> DataFrame:

@@ -5,16 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import local_table, materialize, together
+from lagline.operators.execution import local_table, materialize
 from lagline.operators.grouping import lookup, stack
 from lagline.plans import lag_measures as lag
 from lagline.plans.feeds import Feeds
-from lagline.plans.matching import PathogenMap, in_windows, look_up_recall, unpack_recall
+from lagline.plans.matching import (
+    DAYS_TO_RECALL,
+    PathogenMap,
+    in_windows,
+    look_up_recall,
+    match_to_calendar,
+    unpack_recall,
+)
 from lagline.plans.staging import RECALL_DATE
 
 HORIZONS = (30, 60, 90, 180, 365)
 YEAR_SHIFTS = (-2, -1, 0, 1, 2)
 
+# Outbreaks that agree in these have the same field of candidates.
+_FIELD = ("outbreak_date", "pathogens")
+
 
 def outcomes_by_year(looked_up: DataFrame) -> DataFrame:
     """Per year, why outbreaks did or didn't match; takes matches with the unmatched kept."""
@@ -36,7 +46,7 @@ def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_contents(recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
-    """What each month's window holds, by set of pathogens: `recalls` per day, and `firms`.
+    """Per window and set of pathogens: its `recalls`, its `firms` and its first two `days`.
 
     A firm counts once per window, under all that it recalled for there. Counts of different sets
     can thus be added up, and an exact distinct count needs no list of firms per outbreak.
@@ -56,49 +66,63 @@ def window_contents(recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
         .groupBy("outbreak_date", "recalled_for")
         .agg(F.count("*").alias("firms"))
     )
-    return stack(in_windows(days), firms)
-
+    return (
+        stack(in_windows(days).selectExpr("*", f"struct({DAYS_TO_RECALL}, recalls) AS day"), firms)
+        .groupBy("outbreak_date", "recalled_for")
+        .agg(
+            F.sum("recalls").alias("recalls"),
+            F.sum("firms").alias("firms"),
+            F.slice(F.sort_array(F.collect_list("day")), 1, 2).alias("days"),
+        )
+    )
 
-def rival_recalls(listed: DataFrame, contents: DataFrame) -> DataFrame:
-    """Per matched outbreak, the size of its field of candidates and how close the contest was.
 
-    The field is worked out once per month and list of pathogens, with at most one row per day.
-    """
-    cohort = ["outbreak_date", "pathogens"]
-    days = "sort_array(collect_list(if(recalls IS NULL, NULL, struct(day, recalls)))) AS days"
+def candidate_fields(listed: DataFrame, contents: DataFrame) -> DataFrame:
+    """Per month and list of `pathogens` with a match, its candidates and how close they were."""
     by_pathogen = contents.withColumn("pathogen", F.explode("recalled_for"))
-    fields = (
-        listed.select(*cohort)
+    # Where two lists share several pathogens, only the first of those counts.
+    overlapping = (
+        listed.select(*_FIELD)
         .distinct()
         .withColumn("pathogen", F.explode("pathogens"))
         .join(by_pathogen, ["outbreak_date", "pathogen"])
-        # Where two lists share several pathogens, only the first counts.
         .where("pathogen <= array_min(array_intersect(pathogens, recalled_for))")
-        .groupBy(*cohort, F.datediff(RECALL_DATE, "outbreak_date").cast("bigint").alias("day"))
-        .agg(F.sum("recalls").alias("recalls"), F.sum("firms").alias("firms"))
-        .groupBy(*cohort)
+    )
+    # One row carries the totals and the others a day each, so a list has an entry per day at most.
+    totals_and_days = overlapping.selectExpr("*", "explode(concat(days, array(NULL))) AS day")
+    days = "sort_array(collect_list(if(lag IS NULL, NULL, struct(lag, tied)))) AS days"
+    return (
+        totals_and_days.groupBy(*_FIELD, F.col("day.days_to_recall").alias("lag"))
+        .agg(
+            F.expr("sum(if(day IS NULL, recalls, 0)) AS recalls"),
+            F.expr("sum(if(day IS NULL, firms, 0)) AS firms"),
+            F.sum("day.recalls").alias("tied"),
+        )
+        .groupBy(*_FIELD)
         .agg(F.sum("recalls").alias("recalls"), F.sum("firms").alias("firms"), F.expr(days))
         .selectExpr(
-            *cohort,
-            "days[0].day AS days_to_recall",
+            *_FIELD,
+            "days[0].lag AS days_to_recall",
             "recalls AS candidate_recalls",
-            "coalesce(firms, 0) AS candidate_firms",
-            "days[0].recalls AS tied_recalls",
-            "get(days, 1).day - days[0].day AS days_to_runner_up",
+            "firms AS candidate_firms",
+            "days[0].tied AS tied_recalls",
+            "get(days, 1).lag - days[0].lag AS days_to_runner_up",
         )
     )
-    return lookup(listed.select("outbreak_id", *cohort), materialize(fields), cohort).drop(*cohort)
 
 
 def match_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how doubtful each match is by the rival recalls in its window."""
     feeds = Feeds(spark, data_dir)
-    outbreaks, contents = together(
-        spark,
-        feeds.numbered_outbreaks,
-        lambda: window_contents(feeds.recalls(), feeds.pathogens),
-    )
-    return rival_recalls(feeds.pathogens.list_for_outbreaks(outbreaks), contents)
+    pathogens = feeds.pathogens
+
+    def fields() -> DataFrame:
+        listed = pathogens.list_for_outbreaks(feeds.cohorts())
+        return materialize(candidate_fields(listed, window_contents(feeds.recalls(), pathogens)))
+
+    outbreaks, stored_fields = feeds.number_while(fields)
+    listed = pathogens.list_for_outbreaks(outbreaks).select("outbreak_id", *_FIELD)
+    return lookup(listed, stored_fields, _FIELD).drop(*_FIELD)
 
 
 def match_horizon_sensitivity(
@@ -109,7 +133,8 @@ def match_horizon_sensitivity(
     The first recall is the same under any horizon that reaches it, so one match serves them all.
     """
     feeds = Feeds(spark, data_dir)
-    matches = feeds.matched_cohorts("pathogen_category", horizon_days=max(horizons))
+    calendar = feeds.calendar("pathogen_category", horizon_days=max(horizons))
+    matches = match_to_calendar(feeds.cohorts(), calendar, feeds.pathogens)
     return (
         lag.lag_counts(matches, "pathogen_category")
         .withColumn("horizon_days", F.explode(F.lit(list(horizons)).cast("array<bigint>")))
@@ -193,4 +218,4 @@ def look_back(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap)
 def recall_prior_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look back from each pathogen recall to the outbreaks before it; some have none."""
     feeds = Feeds(spark, data_dir)
-    return look_back(feeds.outbreaks(), feeds.recalls(), feeds.pathogens)
+    return look_back(feeds.cohorts(), feeds.recalls(), feeds.pathogens)

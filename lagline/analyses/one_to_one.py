@@ -20,8 +20,8 @@ _MONTH = ["pathogen_keyword", "outbreak_date"]
 
 def outbreak_turns(tagged_outbreaks: DataFrame) -> DataFrame:
     """The dated outbreaks with their `turn`, by pathogen, month and id."""
-    dated = tagged_outbreaks.select(*_MONTH, "outbreak_id").where("outbreak_date IS NOT NULL")
-    return materialize(number_rows(dated, _MONTH, ["outbreak_id"], "turn"))
+    dated = materialize(tagged_outbreaks.select(*_MONTH, "outbreak_id")).dropna()
+    return number_rows(dated, _MONTH, ["outbreak_id"], "turn", store=True)
 
 
 def recall_places(tagged_recalls: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def recall_places(tagged_recalls: DataFrame) -> DataFrame:
         .dropna()
     ).withColumn("month", F.trunc(RECALL_DATE, "month"))
     leading, following = ["pathogen_keyword", "month"], [RECALL_DATE, "recall_number"]
-    return materialize(number_rows(numbers, leading, following, "place"))
+    return number_rows(numbers, leading, following, "place", store=True)
 
 
 def _runs(choosers: DataFrame, offered: DataFrame) -> DataFrame:

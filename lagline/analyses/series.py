@@ -6,7 +6,7 @@ from pyspark.sql.window import WindowSpec
 
 from lagline.functions.dates import month_starts
 from lagline.functions.numbers import wide
-from lagline.operators.execution import materialize
+from lagline.operators.execution import materialize, together
 from lagline.plans.feeds import Feeds
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.matching import PathogenMap
@@ -20,10 +20,11 @@ def along_months() -> WindowSpec:
     return Window.partitionBy("pathogen_keyword").orderBy("month_start")
 
 
-def outbreak_series(outbreaks: DataFrame, pathogens: PathogenMap) -> DataFrame:
+def outbreak_series(cohorts: DataFrame, pathogens: PathogenMap) -> DataFrame:
     """Outbreaks and illnesses of every mapped pathogen in every month that the feed spans."""
-    months = outbreaks.selectExpr("outbreak_date AS month_start", "pathogen_raw", "illnesses")
-    tagged = pathogens.tag_outbreaks(months, keep_untagged=True)
+    tagged = pathogens.tag_outbreaks(cohorts, keep_untagged=True).selectExpr(
+        "pathogen_keyword", "outbreak_date AS month_start", "outbreaks", "illnesses"
+    )
     counts = materialize(count_outbreaks(tagged, *_CELL))
     span = counts.agg(month_starts(F.min("month_start"), F.max("month_start"))).scalar()
     return (
@@ -36,7 +37,7 @@ def outbreak_series(outbreaks: DataFrame, pathogens: PathogenMap) -> DataFrame:
     )
 
 
-def month_panel(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
+def month_panel(cohorts: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
     """`outbreak_series` with the recalls begun in the same months."""
     recall_counts = (
         pathogens.tag_recalls(recalls)
@@ -46,13 +47,18 @@ def month_panel(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap
             F.count_if("is_high_severity").alias("high_severity_recalls"),
         )
     )
-    return outbreak_series(outbreaks, pathogens).join(recall_counts, _CELL, "left").fillna(0)
+    series, stored_counts = together(
+        cohorts.sparkSession,
+        lambda: outbreak_series(cohorts, pathogens),
+        lambda: materialize(recall_counts),
+    )
+    return series.join(stored_counts, _CELL, "left").fillna(0)
 
 
 def pathogen_month_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put outbreaks and recalls side by side as a gap-free monthly series per pathogen."""
     feeds = Feeds(spark, data_dir)
-    return month_panel(feeds.outbreaks(), feeds.recalls(), feeds.pathogens)
+    return month_panel(feeds.cohorts(), feeds.recalls(), feeds.pathogens)
 
 
 def lead_correlations(panel: DataFrame, max_lead: int = 6) -> DataFrame:

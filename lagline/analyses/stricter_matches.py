@@ -15,7 +15,7 @@ from lagline.analyses.evidence import (
     places_reached,
 )
 from lagline.functions.text import list_entries
-from lagline.operators.execution import materialize, together
+from lagline.operators.execution import materialize
 from lagline.operators.grouping import lookup, sort_key
 from lagline.plans.feeds import Feeds
 from lagline.plans.matching import DAYS_TO_RECALL, first_recalls
@@ -61,7 +61,7 @@ def match_within_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         by_place = reaching.withColumn("trait", each_and_null("reached"))
         return materialize(first_recalls(by_place, "trait"))
 
-    outbreaks, firsts = together(spark, lambda: feeds.numbered_outbreaks("state"), first_per_place)
+    outbreaks, firsts = feeds.number_while(first_per_place, "state")
     wishes = (
         feeds.pathogens.tag_outbreaks(outbreaks)
         .withColumn("trait", each_and_null(outbreak_places()))
@@ -82,9 +82,7 @@ def match_on_food_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
         by_food = foods_named(offers, foods).withColumnRenamed("food", "trait")
         return materialize(first_recalls(by_food, "trait"))
 
-    outbreaks, firsts = together(
-        spark, lambda: feeds.numbered_outbreaks("food_vehicle"), first_per_food
-    )
+    outbreaks, firsts = feeds.number_while(first_per_food, "food_vehicle")
     wishes = (
         feeds.pathogens.tag_outbreaks(outbreaks.where("food_vehicle <> ''"))
         .withColumn("trait", each_and_null(suspects))

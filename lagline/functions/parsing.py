@@ -14,11 +14,15 @@ def compact_date(text: str) -> str:
 def whole_number(text: str) -> str:
     """A decimal number rounded half away from zero, so both '3.0' and '2.5' give 3.
 
-    Exports write counts like '3.0', which a direct cast to an integer would turn into null.
+    Exports write counts like '3.0', which a direct cast to an integer would turn into null. Only
+    the rare value that is rounded up takes the slow way through a decimal.
     """
+    whole, end = "^ *+[+-]?+[0-9]{1,9}+", r" *+\z"
     return (
-        rf"CASE WHEN {text} RLIKE r'^ *[+-]?[0-9]{{1,9}}(\.[0-9]+)? *\z' "
-        f"THEN cast(cast({text} AS decimal(10, 0)) AS bigint) END"
+        rf"CASE WHEN {text} RLIKE r'{whole}(?:\.[0-4][0-9]*+)?+{end}' "
+        f"THEN bigint(substring_index({text}, '.', 1)) "
+        rf"WHEN {text} RLIKE r'{whole}\.[0-9]++{end}' "
+        f"THEN bigint(cast({text} AS decimal(10, 0))) END"
     )
 
 

@@ -29,7 +29,7 @@ def distinct_words(text: Column | str, pattern: str = LETTERS) -> Column:
 
 def list_entries(text: Column | str) -> Column:
     """The distinct non-empty entries of a `;` list, each folded."""
-    return F.array_distinct(F.array_remove(F.split(folded(text), " *; *"), ""))
+    return distinct_words(text, "[^; ]++(?: ++[^; ]++)*+")
 
 
 def first_entry(text: Column | str) -> Column:

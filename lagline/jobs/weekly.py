@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lagline.jobs.build import LAYERS, Sources, build_models, count_rows
 from lagline.jobs.ingest import land_exports, land_pages
-from lagline.jobs.load import replace_raw
+from lagline.jobs.load import RAW_COLUMNS, replace_raw
 from lagline.operators.execution import local_table, together
 from lagline.plans.staging import clean_recalls
 from lagline.quality.declared import check_staged
+from lagline.schemas import INPUT_SCHEMAS
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import BRONZE, GOLD, RAW, Warehouse
 from lagline.sources.tables import read_table, run_dates
@@ -74,7 +75,7 @@ class WeeklyRun:
         return {load.table_name: load.rows_after for load in loads}
 
     def _build(self) -> dict[str, int]:
-        raw = [self.warehouse.open(RAW, name) for name in ("recalls", "outbreaks")]
+        raw = [self._open_raw(name) for name in RAW_COLUMNS]
         models = build_models(self.warehouse, Sources(*raw, self.keyword_map), self.strict)
         report = count_rows(self.warehouse.spark, models).collect()
         counts = {row.model: row.row_count for row in report}
@@ -82,7 +83,7 @@ class WeeklyRun:
 
     def _check(self) -> dict[str, int]:
         """Failed rules are reported, in the log and in a table; they remove no rows."""
-        recalls = clean_recalls(self.warehouse.table(RAW, "recalls").read())
+        recalls = clean_recalls(self.warehouse.spark.table(self._open_raw("recalls")))
         outbreaks = self.warehouse.table(BRONZE, "stage_outbreaks").read()
         report = self.warehouse.write(BRONZE, "quality_report", check_staged(recalls, outbreaks))
         rules = report.collect()
@@ -92,6 +93,11 @@ class WeeklyRun:
             log.warning("%s fails %s in %d rows", where, rule.rule, rule.failing_rows)
         return {"rules": len(rules), "failed_rules": len(self.failed_rules)}
 
+    def _open_raw(self, name: str) -> str:
+        """The catalog name of a raw table, which another session may have loaded."""
+        location = self.warehouse.table(RAW, name).location
+        return self.warehouse.attach(RAW, name, INPUT_SCHEMAS[f"raw_{name}"], location)
+
 
 def weekly_refresh(
     spark: SparkSession,

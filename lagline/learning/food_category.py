@@ -3,12 +3,12 @@
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.text import distinct_words, is_filled, list_entries
 from lagline.learning import FIRST_SCORED_YEAR
-from lagline.operators.execution import together
+from lagline.operators.execution import materialize
 from lagline.plans.feeds import Feeds
 from lagline.plans.marts import UNKNOWN_FOOD
 
@@ -29,26 +29,29 @@ def _with_terms(outbreaks: DataFrame) -> DataFrame:
         "pathogen": list_entries(pathogens),
         "setting": list_entries(settings),
     }
-
-    def marked(role: str) -> Column:
-        return F.transform(roles[role], lambda term: F.concat(F.lit(f"{role}: "), term))
-
-    return outbreaks.withColumn("terms", F.concat(*map(marked, roles)))
+    # An empty role leaves its bare name, so that a missing value is a term too.
+    marked = (
+        F.concat(F.lit(f"{role}: "), F.array_join(terms, f";{role}: "))
+        for role, terms in roles.items()
+    )
+    return outbreaks.withColumn("terms", F.split(F.concat_ws(";", *marked), ";"))
 
 
 def fit_food_category(labelled: DataFrame) -> PipelineModel | None:
     """A naive Bayes model of `food_category`, made by counting; None if there are no rows."""
-    sizes = labelled.groupBy("food_category").count().orderBy(F.desc("count"), "food_category")
-    categories = [row.food_category for row in sizes.take(MAX_CATEGORIES)]
+    examples = materialize(labelled.groupBy("food_category", *_INPUTS).count())
+    sizes = examples.groupBy("food_category").agg(F.sum("count").alias("n"))
+    commonest = sizes.orderBy(F.desc("n"), "food_category").take(MAX_CATEGORIES)
+    categories = [row.food_category for row in commonest]
     if not categories:
         return None
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15, binary=True),
-        NaiveBayes(smoothing=0.01),
+        NaiveBayes(smoothing=0.01, weightCol="count"),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
     ]
     indexer = StringIndexerModel.from_labels(categories, "food_category", "label", "skip")
-    return Pipeline(stages=stages).fit(_with_terms(indexer.transform(labelled)))
+    return Pipeline(stages=stages).fit(_with_terms(indexer.transform(examples)))
 
 
 def with_predicted_category(outbreaks: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -69,10 +72,9 @@ def impute_food_category(
     has_food = is_filled("food_vehicle")
     is_labelled = ~F.col("food_category").isin("", UNKNOWN_FOOD)
     trains = (is_labelled & (F.col("outbreak_year") < first_scored_year)).eqNullSafe(True)
-    model, outbreaks = together(
-        spark,
-        lambda: fit_food_category(feeds.outbreaks().where(has_food & trains)),
-        lambda: feeds.numbered_outbreaks("outbreak_year", "food_category", *_INPUTS),
+    training = feeds.outbreaks().where(has_food & trains)
+    outbreaks, model = feeds.number_while(
+        lambda: fit_food_category(training), "outbreak_year", "food_category", *_INPUTS
     )
     predicted = with_predicted_category(outbreaks.where(has_food & ~trains), model)
     return predicted.select("outbreak_id", "food_category", "predicted_category")

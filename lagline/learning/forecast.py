@@ -47,4 +47,4 @@ def backtest_last_year(series: DataFrame) -> DataFrame:
 def forecast_monthly_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the latest year's monthly outbreaks per pathogen, beside the true counts."""
     feeds = Feeds(spark, data_dir)
-    return backtest_last_year(outbreak_series(feeds.outbreaks(), feeds.pathogens))
+    return backtest_last_year(outbreak_series(feeds.cohorts(), feeds.pathogens))

@@ -25,6 +25,7 @@ from lagline.functions.text import list_entries
 from lagline.operators.execution import local_table, materialize, together
 from lagline.operators.grouping import first_rows, lookup, sort_key
 from lagline.plans.feeds import Feeds
+from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.matching import DAYS_TO_RECALL, HORIZON_DAYS, PathogenMap
 from lagline.plans.staging import RECALL_DATE
 
@@ -46,6 +47,7 @@ _PATTERN = list(FIRST_GUESS)
 _SHAPE = [len(levels) for levels in FIRST_GUESS.values()]
 # On these axes level 0 is counted as "any", and a higher level is never worse evidence.
 _GRADED_AXES = [_PATTERN.index(name) for name in ("place_level", "same_food")]
+_COMPARED = ("pathogen_raw", "state", "food_vehicle", "food_contaminated_ingredient")
 _TRAITS = ["pathogen_keyword", "place", "food"]
 _OUTBREAK_KEY = ["outbreak_date", "sole_pathogen", *_TRAITS]
 
@@ -91,9 +93,9 @@ def candidate_cells(outbreaks: DataFrame, recalls: DataFrame, pathogens: Pathoge
     """Per outbreak key and later month: the pattern, the number of `pairs` and the first recall."""
     months = len(FIRST_GUESS["months_later"])
     wanted = (
-        _outbreak_keys(outbreaks, pathogens)
+        _outbreak_keys(count_outbreaks(outbreaks, "outbreak_date", *_COMPARED), pathogens)
         .groupBy(*_OUTBREAK_KEY)
-        .count()
+        .agg(F.sum("outbreaks").alias("outbreaks"))
         .selectExpr("*", f"explode(sequence(0, {months - 1})) AS months_later")
         .withColumn("month", F.add_months("outbreak_date", "months_later"))
     )
@@ -106,7 +108,7 @@ def candidate_cells(outbreaks: DataFrame, recalls: DataFrame, pathogens: Pathoge
             "months_later",
             f"{place_level} AS place_level",
             "int(food IS NOT NULL) AS same_food",
-            "double(count) * recalls AS pairs",
+            "double(outbreaks) * recalls AS pairs",
             RECALL_DATE,
             "recall_number",
         )
@@ -209,11 +211,7 @@ def _learn(feeds: Feeds) -> tuple[DataFrame, Linkage]:
 def learned_match_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each outbreak its likeliest recall, by agreement in pathogen, time, place and food."""
     feeds = Feeds(spark, data_dir)
-    (cells, linkage), outbreaks = together(
-        spark,
-        lambda: _learn(feeds),
-        lambda: feeds.numbered_outbreaks("state", "food_vehicle", "food_contaminated_ingredient"),
-    )
+    outbreaks, (cells, linkage) = feeds.number_while(lambda: _learn(feeds), *_COMPARED)
     return likeliest_recalls(outbreaks, cells, linkage, feeds.pathogens)
 
 

@@ -52,7 +52,8 @@ def _fit_encoder(examples: DataFrame, term_lists: Sequence[TermList]) -> Pipelin
     """What turns the term lists into one vector of `features`."""
 
     def vocabulary(terms: TermList) -> list[str]:
-        return common_terms(examples, terms.column, terms.size, terms.least_share, "weight") or [""]
+        common = common_terms(examples, terms.column, terms.size, terms.least_share, "weight")
+        return list(common) or [""]
 
     vocabularies = together(examples.sparkSession, *(partial(vocabulary, t) for t in term_lists))
     counters, values = [], []

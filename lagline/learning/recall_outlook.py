@@ -11,6 +11,7 @@ from lagline.operators.execution import materialize
 from lagline.operators.grouping import lookup
 from lagline.plans import lag_measures as lag
 from lagline.plans.feeds import Feeds
+from lagline.schemas import HARM_COLUMNS
 
 # The recall feed starts in this year; earlier outbreaks are unmatched for want of data.
 FIRST_RECALL_YEAR = 2004
@@ -21,31 +22,33 @@ def _with_terms(outbreaks: DataFrame) -> DataFrame:
     return outbreaks.withColumn("terms", F.concat("pathogens", F.array(month)))
 
 
-def fit_recall_chance(outcomes: DataFrame) -> PipelineModel:
+def _outcomes(looked_up: DataFrame) -> DataFrame:
+    dated = looked_up.where("outbreak_date IS NOT NULL")
+    return dated.withColumn("was_matched", F.isnotnull("days_to_recall"))
+
+
+def fit_recall_chance(cohorts: DataFrame) -> PipelineModel:
     """Learn `was_matched` from an outbreak's mapped `pathogens` and its month.
 
-    Outbreaks that agree in all of those form one weighted example, so fitting sees few rows.
+    Cohorts that agree in all of those form one weighted example, so fitting sees few rows.
     """
-    counts = outcomes.groupBy("pathogens", "outbreak_month", "was_matched").count()
-    examples = _with_terms(counts).withColumnsRenamed({"was_matched": "label", "count": "weight"})
-    return fit_logistic(examples, [TermList("terms")], penalty=1e-4, passes=6)
+    examples = cohorts.groupBy("pathogens", "outbreak_month", F.col("was_matched").alias("label"))
+    weighted = _with_terms(materialize(examples.agg(F.sum("outbreaks").alias("weight"))))
+    return fit_logistic(weighted, [TermList("terms")], penalty=1e-4, passes=6)
 
 
 def predict_recall_follows(
     spark: SparkSession, data_dir: str, first_scored_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
     """Estimate each recent outbreak's chance of a matching recall, beside what really happened."""
-    year = F.col("outbreak_year")
-    outcomes = (
-        Feeds(spark, data_dir)
-        .matches("outbreak_year", "outbreak_month", keep_unmatched=True)
-        .where("outbreak_date IS NOT NULL")
-        .withColumn("was_matched", F.isnotnull("days_to_recall"))
+    feeds, year = Feeds(spark, data_dir), F.col("outbreak_year")
+    outbreaks = _outcomes(feeds.matches("outbreak_year", "outbreak_month", keep_unmatched=True))
+    cohorts = _outcomes(feeds.matched_cohorts(keep_unmatched=True))
+    training = cohorts.where(year.between(FIRST_RECALL_YEAR, first_scored_year - 1))
+    recent = _with_terms(outbreaks.where(year >= first_scored_year))
+    return with_probability(recent, fit_recall_chance(training)).select(
+        "outbreak_id", "outbreak_year", "was_matched", "probability"
     )
-    training = outcomes.where(year.between(FIRST_RECALL_YEAR, first_scored_year - 1))
-    model = fit_recall_chance(training)
-    scored = with_probability(_with_terms(outcomes.where(year >= first_scored_year)), model)
-    return scored.select("outbreak_id", "outbreak_year", "was_matched", "probability")
 
 
 def daily_hazards(history: DataFrame) -> DataFrame:
@@ -86,10 +89,10 @@ def predict_lags(training: DataFrame, scored: DataFrame) -> DataFrame:
     prediction where none of an outbreak's pathogens has a history of its own.
     """
     primary = folded(first_entry("pathogen_raw")).alias("primary_pathogen")
-    history = materialize(lag.lag_counts(training, primary, "pathogens"))
+    history = materialize(lag.lag_counts(training.drop(*HARM_COLUMNS), primary, "pathogens"))
+    cases = materialize(scored.select("outbreak_id", "days_to_recall", primary, "pathogens"))
     overall = history.agg(lag.median_days()).scalar()
     medians = history.groupBy("primary_pathogen").agg(lag.median_days())
-    cases = materialize(scored.select("outbreak_id", "days_to_recall", primary, "pathogens"))
     waits = median_waits(cases, daily_hazards(history))
     return (
         lookup(lookup(cases, medians, ["primary_pathogen"], "left"), waits, ["pathogens"], "left")
@@ -108,6 +111,6 @@ def predict_recall_lag(
     spark: SparkSession, data_dir: str, first_scored_year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
     """Predict how many days each recent matched outbreak waits, beside its true wait."""
-    matches = Feeds(spark, data_dir).matches("outbreak_year")
-    is_past = F.col("outbreak_year") < first_scored_year
-    return predict_lags(matches.where(is_past), matches.where(~is_past))
+    feeds, is_past = Feeds(spark, data_dir), F.col("outbreak_year") < first_scored_year
+    scored = feeds.matches("outbreak_year").where(~is_past)
+    return predict_lags(feeds.matched_cohorts().where(is_past), scored)

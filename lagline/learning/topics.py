@@ -1,17 +1,14 @@
 """Themes among recall reasons, found by spherical k-means on their words."""
 
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.text import distinct_words
 from lagline.learning.vocabulary import common_terms
-from lagline.operators.execution import materialize
+from lagline.operators.execution import materialize, spread
 from lagline.operators.grouping import lookup
 from lagline.plans.feeds import Feeds
 from lagline.plans.staging import RECALL_DATE
@@ -22,77 +19,68 @@ VOCABULARY_SIZE = 2048
 LEAST_WORD_SHARE = 0.002
 # A reason opens with the fault and goes on with stock phrases, so its opening counts extra.
 OPENING_EMPHASIS = 4
+WORDS_PER_NAME = 5
 
 _REASON = "reason_for_recall"
 _WORD = r"\p{L}{3,}"
 
 
-def _with_terms(reasons: DataFrame) -> DataFrame:
-    opening = F.regexp_extract(_REASON, r"(?s)^.*?(?:\p{L}{2}[.;]\s|$)", 0)
-    emphasis = F.flatten(F.array_repeat(distinct_words(opening, _WORD), OPENING_EMPHASIS))
-    return reasons.withColumn("terms", F.concat(distinct_words(_REASON, _WORD), emphasis))
-
-
 def distinct_reasons(recalls: DataFrame) -> DataFrame:
     """Each reason once with its `terms`, so that an event of many products has a single vote."""
-    return materialize(_with_terms(recalls.select(_REASON).dropna().distinct()))
-
-
-@dataclass(frozen=True)
-class Topics:
-    """Learnt themes: the words that count, how they are weighted, and one centre per theme."""
-
-    vocabulary: list[str]
-    weighting: PipelineModel
-    clusters: KMeansModel
-
-    def names(self, words: int = 5) -> list[str]:
-        """Per theme its most telling words, joined by commas."""
-        names = []
-        for centre in self.clusters.clusterCenters():
-            telling = np.argsort(-centre.round(9), kind="stable")[:words]
-            names.append(", ".join(self.vocabulary[n] for n in telling if centre[n] > 0))
-        return names
-
-    def assign(self, reasons: DataFrame) -> DataFrame:
-        """`topic_id` and `topic_words` of those `distinct_reasons` that hold a known word."""
-        vectors = self.weighting.transform(_holding_any(reasons, self.vocabulary))
-        return self.clusters.transform(vectors).select(
-            _REASON,
-            F.col("prediction").cast("bigint").alias("topic_id"),
-            F.get(F.lit(self.names()), "prediction").alias("topic_words"),
-        )
-
-
-def _holding_any(reasons: DataFrame, vocabulary: list[str]) -> DataFrame:
-    return reasons.where(F.arrays_overlap("terms", F.split(F.lit(" ".join(vocabulary)), " ")))
+    opening = F.regexp_extract(_REASON, r"(?s)^.*?(?:\p{L}{2}[.;]\s|$)", 0)
+    emphasis = F.flatten(F.array_repeat(distinct_words(opening, _WORD), OPENING_EMPHASIS))
+    terms = F.concat(distinct_words(_REASON, _WORD), emphasis)
+    return materialize(recalls.select(_REASON).dropna().distinct().withColumn("terms", terms))
 
 
-def fit_topics(reasons: DataFrame, topics: int = TOPICS, seed: int = 0) -> Topics | None:
-    """Learn up to that many themes from `distinct_reasons`; None if they hold no usable word."""
+def word_weights(reasons: DataFrame) -> dict[str, float]:
+    """The common words that aren't stop words, each with its inverse document frequency."""
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    common = common_terms(reasons, "terms", VOCABULARY_SIZE, LEAST_WORD_SHARE)
-    vocabulary = [word for word in common if word not in stop_words]
-    if not vocabulary:
-        return None
-    usable = _holding_any(reasons, vocabulary)
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
-    rarity = IDF(inputCol="counts", outputCol="features")
-    # A blank reason keeps a word that all others have from getting no weight at all.
-    blank = reasons.sparkSession.range(0, 1, 1, 1).selectExpr("''", "array('')")
-    weighting = Pipeline(stages=[counting, rarity]).fit(usable.union(blank))
-    k_means = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=12, tol=1e-3)
-    return Topics(vocabulary, weighting, k_means.fit(weighting.transform(usable)))
-
-
-def recall_reason_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
+    shares = common_terms(reasons, "terms", VOCABULARY_SIZE, LEAST_WORD_SHARE)
+    return {word: np.log1p(1 / share) for word, share in shares.items() if word not in stop_words}
+
+
+def reason_vectors(reasons: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """The reasons that hold any of the weighted words, with those as `features`."""
+    vocabulary = F.split(F.lit(" ".join(weights)), " ")
+    usable = spread(reasons, _REASON).where(F.arrays_overlap("terms", vocabulary))
+    counts = CountVectorizerModel.from_vocabulary(list(weights), "terms", "counts")
+    weighting = ElementwiseProduct(
+        scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
+    )
+    return materialize(weighting.transform(counts.transform(usable)).select(_REASON, "features"))
+
+
+def cluster_reasons(vectors: DataFrame, words: list[str], topics: int, seed: int) -> DataFrame:
+    """Per reason its `topic_id` and that topic's most telling words, in `topic_words`."""
+
+    def name(centre: np.ndarray) -> str:
+        telling = np.argsort(-centre.round(9), kind="stable")[:WORDS_PER_NAME]
+        return ", ".join(words[place] for place in telling if centre[place] > 0)
+
+    # The first centres are drawn partition by partition, so a fixed layout makes them repeatable.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    laid_out = vectors.repartition(cores, _REASON).sortWithinPartitions(_REASON)
+    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-3).fit(laid_out)
+    names = F.lit([name(centre) for centre in model.clusterCenters()])
+    return model.transform(vectors).select(
+        _REASON,
+        F.col("prediction").cast("bigint").alias("topic_id"),
+        F.get(names, "prediction").alias("topic_words"),
+    )
+
+
+def recall_reason_topics(
+    spark: SparkSession, data_dir: str, topics: int = TOPICS, seed: int = 0
+) -> DataFrame:
     """Assign each recall to a theme learnt from the reasons, such as allergens or foreign matter.
 
     The topic is null for a recall whose reason holds none of the common words.
     """
     recalls = Feeds(spark, data_dir).recalls().select("recall_number", RECALL_DATE, _REASON)
     reasons = distinct_reasons(recalls)
-    themes = fit_topics(reasons, topics)
-    if themes is None:
+    weights = word_weights(reasons)
+    if not weights:
         return recalls.selectExpr("*", "bigint(NULL) AS topic_id", "string(NULL) AS topic_words")
-    return lookup(recalls, materialize(themes.assign(reasons)), [_REASON], "left")
+    assigned = cluster_reasons(reason_vectors(reasons, weights), list(weights), topics, seed)
+    return lookup(recalls, materialize(assigned), [_REASON], "left")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 def common_terms(
     rows: DataFrame, terms: str, size: int, least_share: float, weight: str = "1"
-) -> list[str]:
-    """The up to `size` commonest entries of an array column that `least_share` of the rows hold.
+) -> dict[str, float]:
+    """The up to `size` commonest entries of an array column, with the share of rows holding each.
 
     Every row is also given a null term, whose weight is therefore that of all rows.
     """
@@ -19,4 +19,5 @@ def common_terms(
         .orderBy(F.desc("weight"), F.asc_nulls_first("term"))
         .take(size + 1)
     )
-    return [term for term, held in ranked[1:] if held >= least_share * ranked[0].weight]
+    shares = {term: held / ranked[0].weight for term, held in ranked[1:]}
+    return {term: share for term, share in shares.items() if share >= least_share}

@@ -84,10 +84,10 @@ class Tally:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly per row.
 
-    A scan that already has a partition per core is left alone, so large inputs aren't shuffled.
+    A scan that already keeps most cores busy is left alone, so large inputs aren't shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
+    return rows if rows.rdd.getNumPartitions() > cores / 2 else rows.repartition(cores, *keys)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

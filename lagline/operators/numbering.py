@@ -32,12 +32,14 @@ def number_rows(
     following: Sequence[str],
     name: str,
     project: Projection = lambda rows: rows,
+    store: bool = False,
     max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add `name`, counting from 1 by the `leading` and then the `following` columns, nulls last.
 
     Rows that tie in all of those should be copies of each other, so that it doesn't matter which
-    gets which number. `project` may narrow or convert the numbered rows, one for one.
+    gets which number. `project` may narrow or convert the numbered rows, one for one. With `store`
+    they are computed here and now, which suits a result that is read more than once.
     """
     sizes = rows.groupBy(*leading).count().orderBy(*map(F.asc_nulls_last, leading))
     blocks = sizes.take(MAX_BLOCKS + 1)
@@ -45,7 +47,8 @@ def number_rows(
     fair_share = sum(counts) / rows.sparkSession.sparkContext.defaultParallelism
     allowed = min(max(fair_share, _SMALL_BLOCK_ROWS), max_block_rows)
     if len(blocks) <= MAX_BLOCKS and max(counts, default=0) <= allowed:
-        return project(_number_by_value(rows, leading, following, name, blocks))
+        numbered = project(_number_by_value(rows, leading, following, name, blocks))
+        return materialize(numbered) if store else numbered
     return _number_by_range(rows, [*leading, *following], name, project)
 
 

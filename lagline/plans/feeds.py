@@ -1,6 +1,8 @@
 """The staged feeds and matches of a data folder, computed only as far as a caller needs them."""
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,8 @@ from lagline.plans.matching import (
 )
 from lagline.sources.tables import read_table
 
+T = TypeVar("T")
+
 _ALWAYS_NEEDED = ("outbreak_date", "pathogen_raw")
 
 
@@ -24,6 +28,7 @@ class Feeds:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._stored_calendars: dict[tuple[str, ...], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         """An input table with its declared schema."""
@@ -48,43 +53,49 @@ class Feeds:
 
     def cohorts(self, *keys: str) -> DataFrame:
         """Staged outbreaks counted by month, pathogen text and the staged columns in `keys`."""
-        further = [name for name in keys if name not in staging.COHORT_KEYS]
-        return staging.outbreak_cohorts(self.table("raw_outbreaks"), *further)
+        return staging.outbreak_cohorts(self.table("raw_outbreaks"), *keys)
 
-    def numbered_outbreaks(self, *columns: str) -> DataFrame:
+    def numbered_outbreaks(self, *columns: str, store: bool = False) -> DataFrame:
         """Staged outbreaks with their id, date and pathogen text, and the columns named."""
         wanted = list(dict.fromkeys([*_ALWAYS_NEEDED, *columns]))
-        return staging.number_outbreaks(self.table("raw_outbreaks"), wanted)
+        return staging.number_outbreaks(self.table("raw_outbreaks"), wanted, store)
+
+    def number_while(self, prepare: Callable[[], T], *columns: str) -> tuple[DataFrame, T]:
+        """Store the `numbered_outbreaks` while `prepare` makes whatever they will look up."""
+        number = partial(self.numbered_outbreaks, *columns, store=True)
+        return tuple(together(self.spark, number, prepare))
 
     def calendar(self, *recall_columns: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         """The recall calendar, holding at least the named columns of each recall."""
-        offers = self.pathogens.offers(self.recalls(), *recall_columns)
+        recalls = staging.dated_recalls(self.table("raw_recalls"))
+        offers = self.pathogens.offers(recalls, *recall_columns)
         return recall_calendar(offers, horizon_days=horizon_days)
 
-    def matched_cohorts(
-        self, *columns: str, horizon_days: int = HORIZON_DAYS, keep_unmatched: bool = False
-    ) -> DataFrame:
+    def matched_cohorts(self, *columns: str, keep_unmatched: bool = False) -> DataFrame:
         """The matches as cohorts, for summaries by the named columns of outbreaks or recalls.
 
         Both feeds are aggregated as they are scanned, and only the two aggregates are joined.
         """
         of_outbreaks, of_recalls = _by_feed(columns)
-        calendar = self.calendar(*of_recalls, horizon_days=horizon_days)
+        stored = self._stored_calendars
+        calendar = stored[of_recalls] if of_recalls in stored else self.calendar(*of_recalls)
         cohorts = self.cohorts(*of_outbreaks)
         return match_to_calendar(cohorts, calendar, self.pathogens, keep_unmatched)
 
     def matches(self, *columns: str, keep_unmatched: bool = False) -> DataFrame:
-        """The matches one by one, with `outbreak_id` and the named columns of either feed."""
+        """The matches one by one, with `outbreak_id` and the named columns of either feed.
+
+        Their calendar is stored, and also serves `matched_cohorts` from then on.
+        """
         of_outbreaks, of_recalls = _by_feed(columns)
-        outbreaks, calendar = together(
-            self.spark,
-            lambda: self.numbered_outbreaks(*of_outbreaks),
-            lambda: materialize(self.calendar(*of_recalls)),
+        outbreaks, calendar = self.number_while(
+            lambda: materialize(self.calendar(*of_recalls)), *of_outbreaks
         )
+        self._stored_calendars[of_recalls] = calendar
         return match_to_calendar(outbreaks, calendar, self.pathogens, keep_unmatched)
 
 
-def _by_feed(columns: tuple[str, ...]) -> tuple[list[str], list[str]]:
+def _by_feed(columns: tuple[str, ...]) -> tuple[tuple[str, ...], tuple[str, ...]]:
     """The columns that come from the outbreak, and those that come from its recall."""
-    of_recalls = [name for name in columns if name in MATCH_ORDER]
-    return [name for name in columns if name not in of_recalls], of_recalls
+    of_recalls = tuple(name for name in columns if name in MATCH_ORDER)
+    return tuple(name for name in columns if name not in of_recalls), of_recalls

@@ -1,6 +1,6 @@
 """Bronze: the raw feeds filtered to food, renamed and typed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,20 +36,20 @@ _STAGED_RECALL = (
     f"{IS_HIGH_SEVERITY} AS is_high_severity",
 )
 
-_ONSET = (f"{whole_number('year')} AS outbreak_year", f"{whole_number('month')} AS outbreak_month")
-_REPORT = (
-    "state",
-    "primary_mode",
-    "etiology AS pathogen_raw",
-    "etiology_status",
-    "setting",
-    "food_vehicle",
-    "food_contaminated_ingredient",
-    "ifsac_category AS food_category",
-    *(f"{whole_number(name)} AS {name}" for name in HARM_COLUMNS),
-)
-
-COHORT_KEYS = ("outbreak_year", "outbreak_month", "outbreak_date", "pathogen_raw")
+# The staged columns of an outbreak, each with the SQL that derives it from the raw ones.
+_ONSET = {"outbreak_year": whole_number("year"), "outbreak_month": whole_number("month")}
+_REPORT = {
+    "state": "state",
+    "primary_mode": "primary_mode",
+    "pathogen_raw": "etiology",
+    "etiology_status": "etiology_status",
+    "setting": "setting",
+    "food_vehicle": "food_vehicle",
+    "food_contaminated_ingredient": "food_contaminated_ingredient",
+    "food_category": "ifsac_category",
+    **{name: whole_number(name) for name in HARM_COLUMNS},
+}
+_OUTBREAK_DATE = f"{first_of_month('outbreak_year', 'outbreak_month')} AS outbreak_date"
 
 # Ids follow the raw text of these columns. All others break ties, which makes ids repeatable.
 _ID_LEAD = ("year", "month", "state", "etiology")
@@ -74,40 +74,43 @@ def clean_recalls_query(source: str) -> str:
     return f"SELECT {', '.join(_STAGED_RECALL)}, ingested_at FROM {source} WHERE {RECALL_FILTER}"
 
 
-def clean_outbreaks(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_outbreaks(raw: DataFrame) -> DataFrame:
     """Foodborne outbreaks that name a pathogen, typed, and dated on the first of their month.
 
     They get no ids, which take a sort of the whole feed and which most results don't need.
     """
-    return _typed_outbreaks(raw.where(OUTBREAK_FILTER), keep)
+    return _with_onset(raw.where(OUTBREAK_FILTER), [], _derive(_REPORT, _REPORT))
 
 
 def outbreak_cohorts(raw: DataFrame, *keys: str, keep: Sequence[str] = ()) -> DataFrame:
     """`clean_outbreaks` as cohorts: one row for all that agree in month, pathogen text and `keys`.
 
     A cohort has the number of its `outbreaks` and the sums of their harm, and it matches as one.
-    Counting comes first, so that months are read and keywords sought once per cohort.
+    Counting comes first, so that months are read and keywords sought once per cohort. Two spellings
+    of a month give two cohorts. Raw columns in `keep` split the cohorts too.
     """
-    reports = raw.where(OUTBREAK_FILTER).selectExpr(*keep, "year", "month", *_REPORT)
-    cohorts = count_outbreaks(reports, *keep, "year", "month", "pathogen_raw", *keys)
-    return _dated(cohorts.selectExpr(*_ONSET, "* EXCEPT (year, month)"))
+    shared = [name for name in _REPORT if name in ("pathogen_raw", *keys)]
+    derived = _derive(_REPORT, [*shared, *HARM_COLUMNS])
+    reports = raw.where(OUTBREAK_FILTER).selectExpr(*keep, "year", "month", *derived)
+    cohorts = count_outbreaks(reports, *keep, "year", "month", *shared)
+    return _with_onset(cohorts, keep, [*shared, "outbreaks", *HARM_COLUMNS])
 
 
-def number_outbreaks(raw: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def number_outbreaks(raw: DataFrame, columns: Sequence[str] = (), store: bool = False) -> DataFrame:
     """`clean_outbreaks` with a repeatable `outbreak_id`; `columns` narrows what is kept."""
 
-    def project(placed: DataFrame) -> DataFrame:
-        typed = _typed_outbreaks(placed, ["outbreak_id"])
-        return typed.select("outbreak_id", *columns) if columns else typed
+    def project(numbered: DataFrame) -> DataFrame:
+        typed = _with_onset(numbered, ["outbreak_id"], _derive(_REPORT, columns or _REPORT))
+        return typed.selectExpr("outbreak_id", *columns) if columns else typed
 
     kept = raw.where(OUTBREAK_FILTER).selectExpr(*_ID_ORDER)
-    return number_rows(kept, _ID_ORDER[:2], _ID_ORDER[2:], "outbreak_id", project)
+    return number_rows(kept, _ID_ORDER[:2], _ID_ORDER[2:], "outbreak_id", project, store)
 
 
-def _typed_outbreaks(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return _dated(rows.selectExpr(*keep, *_ONSET, *_REPORT))
+def _derive(definitions: Mapping[str, str], wanted: Iterable[str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in definitions.items() if name in wanted]
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    date = first_of_month("outbreak_year", "outbreak_month")
-    return rows.withColumn("outbreak_date", F.expr(date))
+def _with_onset(rows: DataFrame, before: Sequence[str], after: Sequence[str]) -> DataFrame:
+    typed = rows.selectExpr(*before, *_derive(_ONSET, _ONSET), *after)
+    return typed.selectExpr("*", _OUTBREAK_DATE)

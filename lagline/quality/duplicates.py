@@ -18,9 +18,8 @@ _SAME_REPORT = ("outbreak_date", "illnesses", *_REPORT_TEXT)
 
 def repeated_reports(outbreaks: DataFrame) -> DataFrame:
     """The numbered outbreaks that repeat an earlier one's month, size, place, pathogen and food."""
-    reports = outbreaks.dropna(subset=["outbreak_date", "illnesses"]).withColumns(
-        {name: folded(name) for name in _REPORT_TEXT}
-    )
+    comparable = outbreaks.withColumns({name: folded(name) for name in _REPORT_TEXT})
+    reports = comparable.dropna(subset=["outbreak_date", "illnesses"])
     groups = reports.groupBy(*_SAME_REPORT).agg(
         F.min("outbreak_id").alias("kept_outbreak_id"),
         F.count("*").alias("group_size"),
@@ -38,8 +37,8 @@ def repeated_reports(outbreaks: DataFrame) -> DataFrame:
 
 def duplicate_outbreak_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find outbreaks that look reported twice: the feed has no key, and repeats inflate marts."""
-    columns = ("outbreak_date", *_REPORT_TEXT, *HARM_COLUMNS)
-    return repeated_reports(Feeds(spark, data_dir).numbered_outbreaks(*columns))
+    columns = (*_REPORT_TEXT, *HARM_COLUMNS)
+    return repeated_reports(Feeds(spark, data_dir).numbered_outbreaks(*columns, store=True))
 
 
 def similar_products(

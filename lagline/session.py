@@ -13,6 +13,12 @@ SETTINGS = {
     # A row of the page and file tables is a whole document, so default batches get too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.inMemoryColumnarStorage.batchSize": "512",
+    # Text compresses tenfold, so a small file can still be work for several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A weekly run compiles more classes than the default cache holds, many of them twice.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -50,11 +50,11 @@ class _Table:
         return self.exists and self.last_commit.mark == str(mark)
 
     def _folder_of(self, version: int) -> str:
+        if version < 0:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
         return f"{self.path}/slot-{version % self.folders}"
 
     def _read(self, version: int) -> DataFrame:
-        if version < 0:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         rows = reader.parquet(self._folder_of(version))
         self._schema = rows.schema

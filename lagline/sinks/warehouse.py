@@ -43,11 +43,6 @@ class Warehouse:
         self.attach(layer, name, stored.schema.toDDL(), table.location)
         return stored
 
-    def open(self, layer: str | None, name: str) -> str:
-        """Make a table that another session wrote known to this one; return its catalog name."""
-        table = self.table(layer, name)
-        return self.attach(layer, name, table.read().schema.toDDL(), table.location)
-
     def attach(self, layer: str | None, name: str, columns: str, path: str) -> str:
         """Point a catalog name at Parquet data and return that name.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagline.plans.lag_measures import count_outbreaks
-from lagline.plans.staging import clean_outbreaks, clean_recalls
+from lagline.plans.staging import RECALL_DATE, clean_recalls, outbreak_cohorts
 from lagline.schemas import HARM_COLUMNS
 from lagline.sinks.tables import StoredTable
 from lagline.streaming.job import StreamJob
@@ -26,21 +26,21 @@ def stream_outbreak_month_totals(
     job = StreamJob("outbreak_month_totals", spark, data_dir, warehouse_dir, files_per_batch)
     table = StoredTable(spark, job.folder("totals"))
 
-    def add(outbreaks: DataFrame, batch_id: int) -> None:
+    def add(raw: DataFrame, batch_id: int) -> None:
         if table.has_applied(batch_id):
             return
-        totals = job.feeds.pathogens.monthly_totals(outbreaks, "state")
+        totals = job.feeds.pathogens.monthly_totals(outbreak_cohorts(raw, "state"), "state")
         keys = ("outbreak_date", "pathogen_keyword", "state")
         table.replace(count_outbreaks(table.with_rows(totals), *keys), batch_id)
 
-    staged = clean_outbreaks(job.read("raw_outbreaks"))
-    job.for_each_batch(staged.select("outbreak_date", "pathogen_raw", "state", *HARM_COLUMNS), add)
+    needed = ("year", "month", "primary_mode", "etiology", "state", *HARM_COLUMNS)
+    job.for_each_batch(job.read("raw_outbreaks").select(*needed), add)
     return table.read().withColumnsRenamed({name: f"total_{name}" for name in HARM_COLUMNS})
 
 
 def one_day_waves(tagged_recalls: DataFrame) -> DataFrame:
     """Each day on which a pathogen had recalls, as a wave of its own."""
-    day = F.col("recall_initiation_date")
+    day = F.col(RECALL_DATE)
     return (
         tagged_recalls.where(day.isNotNull())
         .groupBy("pathogen_keyword", day.alias("wave_start"), day.alias("wave_end"))
@@ -86,6 +86,6 @@ def stream_recall_waves(
         table.replace(join_waves(table.with_rows(arrived)), batch_id)
 
     staged = clean_recalls(job.read("raw_recalls"))
-    needed = staged.select("recall_initiation_date", "reason_for_recall", "is_high_severity")
+    needed = staged.select(RECALL_DATE, "reason_for_recall", "is_high_severity")
     job.for_each_batch(needed, add)
     return table.read()
