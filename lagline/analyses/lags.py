@@ -54,20 +54,54 @@ def lag_by_period(spark: SparkSession, data_dir: str, cutoff_year: int = LAW_YEA
     return compare_periods(Feeds(spark, data_dir).matched_cohorts(), cutoff_year)
 
 
-def compare_recent(matches: DataFrame, since_year: int, from_year: int = LAW_YEAR) -> DataFrame:
-    """One row: the mean lag since `since_year` against that from `from_year` until then."""
+def _count_and_mean(within: Column, count_name: str, mean_name: str) -> list[Column]:
+    """Aggregates over just the matches that meet a condition."""
+    outbreaks = F.when(within, F.col("outbreaks"))
+    count = F.coalesce(F.sum(outbreaks), F.lit(0))
+    mean = F.try_divide(F.sum(outbreaks * F.col("days_to_recall")), count)
+    return [count.alias(count_name), mean.alias(mean_name)]
+
+
+def split_change(matches: DataFrame, cutoff_year: int) -> DataFrame:
+    """Each pathogen's part in the change of the mean lag at the cut-off year (Kitagawa, 1955).
+
+    `days_from_speed` is due to its own lag changing, and `days_from_mix` to its share of the
+    matches changing. Both, over all pathogens, add up to the whole change.
+    """
+    is_before = F.col("outbreak_year") < cutoff_year
+    periods = matches.groupBy("pathogen_keyword").agg(
+        *_count_and_mean(is_before, "outbreaks_before", "avg_days_before"),
+        *_count_and_mean(~is_before, "outbreaks_after", "avg_days_after"),
+    )
+    # A pathogen that is missing from one period is taken to have had the other's lag there.
+    return periods.selectExpr(
+        "*",
+        "try_divide(outbreaks_before, sum(outbreaks_before) OVER ()) AS share_before",
+        "try_divide(outbreaks_after, sum(outbreaks_after) OVER ()) AS share_after",
+        "coalesce(avg_days_before, avg_days_after) AS days_before",
+        "coalesce(avg_days_after, avg_days_before) AS days_after",
+    ).selectExpr(
+        *periods.columns,
+        "(share_before + share_after) / 2 * (days_after - days_before) AS days_from_speed",
+        "(share_after - share_before) * (days_before + days_after) / 2 AS days_from_mix",
+    )
+
 
-    def summary(within: Column, count_name: str, mean_name: str) -> list[Column]:
-        outbreaks = F.when(within, F.col("outbreaks"))
-        count = F.coalesce(F.sum(outbreaks), F.lit(0))
-        mean = F.try_divide(F.sum(outbreaks * F.col("days_to_recall")), count)
-        return [count.alias(count_name), mean.alias(mean_name)]
+def lag_change_by_pathogen(
+    spark: SparkSession, data_dir: str, cutoff_year: int = LAW_YEAR
+) -> DataFrame:
+    """Tell whether lag moved after the change in law because of speed or of other pathogens."""
+    return split_change(Feeds(spark, data_dir).matched_cohorts("pathogen_keyword"), cutoff_year)
 
+
+def compare_recent(matches: DataFrame, since_year: int, from_year: int = LAW_YEAR) -> DataFrame:
+    """One row: the mean lag since `since_year` against that from `from_year` until then."""
     year = F.col("outbreak_year")
+    is_earlier = year.between(from_year, since_year - 1)
     return matches.agg(
         F.lit(since_year).cast("bigint").alias("since_year"),
-        *summary(year >= since_year, "matched_outbreaks", "avg_days_to_recall"),
-        *summary(year.between(from_year, since_year - 1), "earlier_outbreaks", "earlier_avg_days"),
+        *_count_and_mean(year >= since_year, "matched_outbreaks", "avg_days_to_recall"),
+        *_count_and_mean(is_earlier, "earlier_outbreaks", "earlier_avg_days"),
     ).withColumn("lag_ratio", F.try_divide("avg_days_to_recall", "earlier_avg_days"))
 
 
@@ -98,17 +132,7 @@ def lag_per_pathogen(outbreaks: DataFrame, recalls: DataFrame, pathogens: Pathog
         .selectExpr("pathogen_keyword", "outbreaks", DAYS_TO_RECALL)
     )
     every_pathogen = pathogens.table.selectExpr("pathogen_keyword", "0L AS outbreaks")
-    return (
-        stack(lags, every_pathogen)
-        .groupBy("pathogen_keyword")
-        .agg(
-            F.sum("outbreaks").alias("outbreaks"),
-            lag.matched_outbreaks(),
-            lag.mean_days(),
-            lag.median_days(),
-            lag.match_rate(),
-        )
-    )
+    return stack(lags, every_pathogen).groupBy("pathogen_keyword").agg(*lag.rate_and_lag())
 
 
 def lag_by_each_pathogen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +141,12 @@ def lag_by_each_pathogen(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_per_pathogen(feeds.cohorts(), feeds.recalls(), feeds.pathogens)
 
 
+def lag_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give match rate and lag per state, over all of its outbreaks."""
+    cohorts = Feeds(spark, data_dir).matched_cohorts("state", keep_unmatched=True)
+    return cohorts.groupBy("state").agg(*lag.rate_and_lag())
+
+
 def trailing_lag(matches: DataFrame, months: int) -> DataFrame:
     """Per category and month with a match, the lag over the trailing `months` calendar months.
 

@@ -158,13 +158,7 @@ def shifted_matches(cohorts: DataFrame, calendar: DataFrame, shifts: Sequence[in
     return (
         stack(matches.select("shift_years", "outbreaks", "days_to_recall"), every_shift)
         .groupBy("shift_years")
-        .agg(
-            F.sum("outbreaks").alias("eligible_outbreaks"),
-            lag.matched_outbreaks(),
-            lag.mean_days(),
-            lag.median_days(),
-            lag.match_rate(),
-        )
+        .agg(*lag.rate_and_lag("eligible_outbreaks"))
     )
 
 

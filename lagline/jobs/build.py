@@ -1,18 +1,20 @@
 """Building all models, layer by layer, from the raw tables and the keyword map."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import local_table, together
+from lagline.operators.execution import local_table
 from lagline.operators.grouping import stack
+from lagline.plans import matching
 from lagline.plans.lag_measures import lag_counts
 from lagline.plans.marts import MARTS
-from lagline.plans.matching import PathogenMap, match_recalls
 from lagline.plans.models import attach_raw, publish_outbreaks, publish_recalls
 from lagline.sinks.warehouse import BRONZE, GOLD, RAW, SILVER, Warehouse
 from lagline.sources.tables import read_table
@@ -45,51 +47,60 @@ class BuildError(RuntimeError):
         self.skipped = skipped
 
 
+class _Skipped(Exception):
+    """A model that this one needs was not built."""
+
+
 def build_models(
     warehouse: Warehouse, sources: Sources, strict: bool = False
 ) -> dict[str, DataFrame]:
     """Build and publish every model; return the published relations by name.
 
-    The models of one step are built side by side, and each step needs all of the one before. The
-    matches are written once, so the four marts describe the very same rows.
+    All models start at once, and each waits for those it needs. The matches are written once, so
+    the four marts describe the very same rows.
     """
-    spark, built = warehouse.spark, {}
+    spark, builds = warehouse.spark, {}
+
+    def needs(name: str) -> DataFrame:
+        if builds[name].exception():
+            raise _Skipped(name)
+        return builds[name].result()
 
     def matches() -> DataFrame:
-        pathogens = PathogenMap(built["pathogen_mapping"])
-        rows = match_recalls(built["stage_outbreaks"], built["stage_recalls"], pathogens)
+        pathogens = matching.PathogenMap(needs("pathogen_mapping"))
+        calendar = matching.stored_calendar(needs("stage_recalls"), pathogens)
+        found = matching.match_to_calendar(needs("stage_outbreaks"), calendar, pathogens)
+        rows = matching.silver_columns(found, "outbreak_id")
         return warehouse.write(SILVER, "match_first_recall", rows)
 
     def mart(name: str) -> DataFrame:
-        counts = lag_counts(built["match_first_recall"], *MARTS[name].columns)
+        counts = lag_counts(needs("match_first_recall"), *MARTS[name].columns)
         return warehouse.write(GOLD, name, MARTS[name].build(counts))
 
-    inputs = {
+    models = {
         "pathogen_mapping": lambda: warehouse.write(RAW, "pathogen_mapping", sources.keyword_map),
         "stage_recalls": lambda: publish_recalls(warehouse, sources.recalls, strict),
         "stage_outbreaks": lambda: publish_outbreaks(
             warehouse, spark.table(sources.outbreaks), strict
         ),
+        "match_first_recall": matches,
+        **{name: partial(mart, name) for name in MARTS},
     }
-    marts = {name: partial(mart, name) for name in MARTS}
-    for step in (inputs, {"match_first_recall": matches}, marts):
-        outcomes = dict(zip(step, together(spark, *(partial(_attempt, *m) for m in step.items()))))
-        failed = [name for name, outcome in outcomes.items() if isinstance(outcome, Exception)]
-        if failed:
-            skipped = [name for name in LAYERS if name not in built and name not in step]
-            raise BuildError(failed, skipped) from outcomes[failed[0]]
-        built.update(outcomes)
-    return built
-
-
-def _attempt(name: str, build: Callable[[], DataFrame]) -> DataFrame | Exception:
-    try:
-        relation = build()
-    except Exception as error:
-        log.error("Could not build %s.%s: %s", LAYERS[name], name, error)
-        return error
-    log.info("Built %s.%s", LAYERS[name], name)
-    return relation
+    with ThreadPoolExecutor(len(models)) as pool:
+        for name, build in models.items():
+            builds[name] = pool.submit(inheritable_thread_target(spark)(build))
+    _report_outcomes({name: build.exception() for name, build in builds.items()})
+    return {name: build.result() for name, build in builds.items()}
+
+
+def _report_outcomes(errors: dict[str, BaseException | None]) -> None:
+    skipped = [name for name, error in errors.items() if isinstance(error, _Skipped)]
+    failed = [name for name, error in errors.items() if error and name not in skipped]
+    log.info("Built %s", ", ".join(name for name, error in errors.items() if not error))
+    for name in failed:
+        log.error("Could not build %s.%s: %s", LAYERS[name], name, errors[name])
+    if failed:
+        raise BuildError(failed, skipped) from errors[failed[0]]
 
 
 def count_rows(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:

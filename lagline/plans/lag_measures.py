@@ -74,6 +74,12 @@ def extreme_days() -> list[Column]:
     ]
 
 
+def rate_and_lag(count_name: str = "outbreaks") -> list[Column]:
+    """All outbreaks, those matched, their mean and median lag, and the match rate."""
+    everything = F.sum("outbreaks").alias(count_name)
+    return [everything, matched_outbreaks(), mean_days(), median_days(), match_rate()]
+
+
 def totals(*names: str) -> list[Column]:
     """`total_<name>` for each name: its sum, null if all its values are."""
     return [F.sum(name).alias(f"total_{name}") for name in names]

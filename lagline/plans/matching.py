@@ -163,18 +163,22 @@ def match_to_calendar(
     return unpack_recall(look_up_recall(listed, calendar, keep_unmatched=keep_unmatched))
 
 
+def stored_calendar(
+    recalls: DataFrame, pathogens: PathogenMap, horizon_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The calendar of whole recalls. Stored, it has a known size, so outbreaks aren't shuffled."""
+    offers = pathogens.offers(recalls, *MATCH_ORDER)
+    return materialize(recall_calendar(offers, horizon_days=horizon_days))
+
+
 def match_recalls(
     outbreaks: DataFrame,
     recalls: DataFrame,
     pathogens: PathogenMap,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """The silver model: each numbered outbreak that has a recall, with the first one and its lag.
-
-    The calendar is stored first. Spark then knows its size, and doesn't shuffle the outbreaks.
-    """
-    offers = pathogens.offers(recalls, *MATCH_ORDER)
-    calendar = materialize(recall_calendar(offers, horizon_days=horizon_days))
+    """The silver model: each numbered outbreak that has a recall, with the first and its lag."""
+    calendar = stored_calendar(recalls, pathogens, horizon_days)
     return silver_columns(match_to_calendar(outbreaks, calendar, pathogens), "outbreak_id")
 
 

@@ -12,6 +12,8 @@ from lagline.analyses.lags import (
     lag_by_category,
     lag_by_each_pathogen,
     lag_by_period,
+    lag_by_state,
+    lag_change_by_pathogen,
     lag_rolling_trend,
     lag_since_year,
     slowest_food_categories,
@@ -67,6 +69,7 @@ from lagline.plans.models import (
     tag_outbreaks,
     tag_recalls,
 )
+from lagline.quality.arrivals import delivery_lateness, snapshot_volumes
 from lagline.quality.declared import (
     quality_duplicate_recall_numbers,
     quality_failing_values,
@@ -101,6 +104,7 @@ __all__ = [
     "build_all_models",
     "class_one_lag",
     "dashboard_lag_cube",
+    "delivery_lateness",
     "duplicate_outbreak_reports",
     "fetch_completeness",
     "firm_recall_record",
@@ -115,6 +119,8 @@ __all__ = [
     "lag_by_category",
     "lag_by_each_pathogen",
     "lag_by_period",
+    "lag_by_state",
+    "lag_change_by_pathogen",
     "lag_rolling_trend",
     "lag_since_year",
     "learned_match_probability",
@@ -165,6 +171,7 @@ __all__ = [
     "refresh_year_mart",
     "resolve_firms",
     "slowest_food_categories",
+    "snapshot_volumes",
     "stage_outbreaks",
     "stage_recalls",
     "stream_class_one_alerts",

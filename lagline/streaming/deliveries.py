@@ -1,4 +1,4 @@
-"""Recall deliveries as a stream, with one small entry of Spark's state per version or recall."""
+"""Recall deliveries as a stream: their distinct versions, the latest of each, and alerts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 from lagline.changes.deliveries import VERSION
 from lagline.functions.text import is_filled
 from lagline.operators.grouping import lookup
-from lagline.plans.staging import IS_HIGH_SEVERITY, RECALL_FILTER, clean_recalls
+from lagline.plans.staging import IS_HIGH_SEVERITY, clean_recalls
 from lagline.schemas import RECALL_CLASSES, RECALL_COLUMNS
+from lagline.sinks.batches import BatchTable
 from lagline.sinks.tables import KeyedTable
+from lagline.sources.tables import of_dates, run_dates
 from lagline.streaming.job import StreamJob
 
 
-def new_versions(deliveries: DataFrame) -> DataFrame:
-    """Each distinct version of a food recall once, staged; the state holds only its digest."""
-    version = F.to_json(F.struct("run_date", *RECALL_COLUMNS))
-    distinct = (
-        deliveries.where(RECALL_FILTER)
-        .withColumn("digest", F.unhex(F.sha2(version, 256)))
-        .dropDuplicates(["digest"])
-    )
-    return clean_recalls(distinct, ["run_date"]).selectExpr("run_date", "* EXCEPT (run_date)")
+def distinct_versions(deliveries: DataFrame) -> DataFrame:
+    """Each version of a food recall once, staged, with the SHA-256 `digest` of its raw values."""
+    digest = f"unhex(sha2(to_json(struct({', '.join(RECALL_COLUMNS)})), 256)) AS digest"
+    return clean_recalls(deliveries, ["run_date", digest]).distinct()
 
 
 def stream_stage_recalls(
@@ -29,11 +26,25 @@ def stream_stage_recalls(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stage recall deliveries as they arrive, dropping versions that were delivered before."""
+    """Stage recall deliveries as they arrive, dropping versions that were delivered before.
+
+    The stored versions are the only state, and a batch reads just the run dates it has. Spark's own
+    deduplication would keep every digest for good, and send all copies of one to a single task.
+    """
     job = StreamJob("stage_recalls", spark, data_dir, warehouse_dir, files_per_batch)
-    staged = new_versions(job.read("recall_updates"))
-    job.run(staged.writeStream.format("parquet").option("path", job.folder("versions")))
-    return spark.read.schema(staged.schema).parquet(job.folder("versions"))
+    table = BatchTable(spark, job.folder("versions"), split_by="run_date")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        versions = distinct_versions(batch)
+        if batch_id > 0:
+            known = of_dates(table.read("run_date date, digest binary", batch_id), run_dates(batch))
+            versions = versions.join(known, ["run_date", "digest"], "left_anti")
+        table.append(versions, batch_id)
+
+    deliveries = job.read("recall_updates")
+    job.for_each_batch(deliveries, append_new)
+    staged = clean_recalls(deliveries).schema
+    return table.read(f"run_date date, {staged.toDDL()}").select("run_date", *staged.names)
 
 
 def current_state(deliveries: DataFrame) -> DataFrame:

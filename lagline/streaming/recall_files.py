@@ -7,16 +7,11 @@ from lagline.functions.parsing import compact_date
 from lagline.operators.execution import cached
 from lagline.plans.staging import RECALL_FILTER
 from lagline.schemas import RECALL_COLUMNS, text_schema
+from lagline.sinks.batches import BatchTable
 from lagline.sources.recall_files import recall_records, parse_files
 from lagline.streaming.job import StreamJob
 
 
-def append_once(rows: DataFrame, path: str, split_by: str, batch_id: int) -> None:
-    """Append a batch in folders of its own, so that a replay replaces it instead of doubling it."""
-    writer = rows.withColumn("batch", F.lit(batch_id)).write.partitionBy(split_by, "batch")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-
-
 def stream_load_recall_files(
     spark: SparkSession,
     data_dir: str,
@@ -29,21 +24,19 @@ def stream_load_recall_files(
     its folder `is_rejected=true` holds the rejected ones with their content.
     """
     job = StreamJob("load_recall_files", spark, data_dir, warehouse_dir, files_per_batch)
+    records = BatchTable(spark, job.folder("records"), split_by="run_date")
+    files = BatchTable(spark, job.folder("files"), split_by="is_rejected")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_files(batch)) as parsed:
-            append_once(recall_records(parsed), job.folder("records"), "run_date", batch_id)
+            records.append(recall_records(parsed), batch_id)
             seen = parsed.drop("records").withColumn("is_rejected", F.isnotnull("rejected_content"))
-            append_once(seen, job.folder("files"), "is_rejected", batch_id)
-
-    def stored(table: str, columns: str) -> DataFrame:
-        schema = f"file_id bigint, run_date date, {columns}"
-        return spark.read.schema(schema).parquet(job.folder(table))
+            files.append(seen, batch_id)
 
     job.for_each_batch(job.read("recall_files"), load)
     begun = compact_date("recall_initiation_date")
     counts = (
-        stored("records", text_schema(RECALL_COLUMNS))
+        records.read(f"file_id bigint, {text_schema(RECALL_COLUMNS)}")
         .groupBy("file_id")
         .agg(
             F.count("*").alias("records"),
@@ -51,5 +44,5 @@ def stream_load_recall_files(
             F.expr(f"max(if({RECALL_FILTER}, {begun}, NULL)) AS latest_initiation_date"),
         )
     )
-    files = stored("files", "is_rejected boolean").drop("batch")
-    return files.join(counts, "file_id", "left").fillna(0, ["records", "food_records"])
+    seen = files.read("file_id bigint, run_date date, is_rejected boolean")
+    return seen.join(counts, "file_id", "left").fillna(0, ["records", "food_records"])

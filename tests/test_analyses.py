@@ -33,6 +33,13 @@ def test_schema_drift(spark, data_dir):
     assert sorted(queries.recall_schema_drift(spark, data_dir).collect()) == sorted(expected)
 
 
+def test_the_parts_of_the_change_in_lag_add_up(spark, awkward_dir):
+    means = {r["period"]: r["avg_days_to_recall"] for r in plain("lag_by_period", awkward_dir)}
+    parts = queries.lag_change_by_pathogen(spark, awkward_dir).collect()
+    total = sum(part.days_from_speed + part.days_from_mix for part in parts)
+    assert total == pytest.approx(means["after"] - means["before"])
+
+
 def test_firms_are_linked_by_name_and_plant(spark, data_dir):
     keys_of, rows = defaultdict(set), Counter()
     for row in read_rows(data_dir, "raw_recalls"):

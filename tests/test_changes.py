@@ -65,6 +65,18 @@ def test_outbreak_snapshot_diff(spark, data_dir):
     assert_same_rows(queries.outbreak_snapshot_diff(spark, data_dir), expected)
 
 
+def test_snapshot_volumes(spark, data_dir):
+    feeds = {"outbreaks": brute_force.outbreak_snapshots, "recalls": brute_force.recall_snapshots}
+    expected = []
+    for feed, snapshots in feeds.items():
+        before = None
+        for day, rows in sorted(snapshots(data_dir).items()):
+            expected.append((feed, day, len(rows), before, len(rows) < 0.99 * (before or 0)))
+            before = len(rows)
+    volumes = queries.snapshot_volumes(spark, data_dir).drop("files", "files_without_records")
+    assert sorted(volumes.collect()) == expected
+
+
 def test_deliveries_may_come_late_twice_and_in_any_split(spark, awkward_dir, warehouse):
     raw, updates = (read_table(spark, awkward_dir, n) for n in ("raw_recalls", "recall_updates"))
     for batch in ("run_date >= '2026-01-01'", "delivery_id % 2 = 1", "run_date < '2026-01-01'"):
