@@ -46,6 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+        command.add_argument("--conf", action="append", default=[], help="Spark setting: KEY=VALUE")
         if job is not import_files:
             command.add_argument("--output", help="a new folder for the result; else it is shown")
             command.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
@@ -64,10 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     job = COMMANDS[options.pop("command")]
     output, file_format = options.pop("output", None), options.pop("format", None)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lagline").setLevel(logging.INFO)
 
-    result = job(build_session(), **options)
+    result = job(build_session(settings=settings), **options)
     if job is queries.quality_report:
         report = materialize(result)
         _deliver(report, output, file_format)

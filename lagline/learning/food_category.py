@@ -13,7 +13,7 @@ from lagline.plans.feeds import Feeds
 from lagline.plans.marts import UNKNOWN_FOOD
 
 # The model chooses among the commonest categories, so stray spellings can't make it grow.
-MAX_CATEGORIES = 200
+MAX_CATEGORIES = 100
 
 _INPUTS = ("food_vehicle", "food_contaminated_ingredient", "pathogen_raw", "setting")
 
@@ -46,7 +46,7 @@ def fit_food_category(labelled: DataFrame) -> PipelineModel | None:
     if not categories:
         return None
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 15, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
         NaiveBayes(smoothing=0.01, weightCol="count"),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
     ]

@@ -43,7 +43,7 @@ def split_exports(files: DataFrame) -> DataFrame:
     """One row per record of each file, with its `cells` and the `positions` of the known headers.
 
     `kind` is 'header', 'rejected' (more cells than the header), 'food' or 'other'. Every file has
-    exactly one header row, even an empty file.
+    exactly one header row, even an empty file. Only a rejected record keeps its `line`.
     """
     layout = ("file_id", "run_date", "width", "extra_headers", "positions")
     lines = (
@@ -64,7 +64,8 @@ def split_exports(files: DataFrame) -> DataFrame:
                     WHEN size(cells) > width THEN 'rejected'
                     WHEN {_cell("primary_mode")} = 'Food' THEN 'food'
                     ELSE 'other' END"""
-    return with_costly_column(lines, "kind", F.expr(kind))
+    rejected_line = F.expr("if(kind = 'rejected', line, NULL)")
+    return with_costly_column(lines, "kind", F.expr(kind)).withColumn("line", rejected_line)
 
 
 def without_null_words(text: str) -> str:

@@ -14,6 +14,8 @@ from lagline.sources.tables import read_table
 # The service answers only offsets below this one.
 OFFSET_LIMIT = 26_000
 HTTP_OK = 200
+# A fetch has a few hundred pages; one that has more rows than this is flooded with copies.
+ROWS_PER_FETCH = 1_000
 
 _FETCH = ("run_date", "fetch_id")
 
@@ -51,6 +53,9 @@ def fetched_records(pages: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataF
     Copies and pages past the limit go first, which bounds what the window holds of one fetch.
     """
     in_range = pages.where(F.col("page_offset") < offset_limit)
+    if in_range.groupBy(*_FETCH).count().where(F.col("count") > ROWS_PER_FETCH).isEmpty():
+        # No copies need thinning out before the shuffle, so one shuffle serves both steps.
+        in_range = in_range.repartition(*_FETCH)
     inspected = inspect_pages(in_range.dropDuplicates([*_FETCH, "page_offset"]), offset_limit)
     so_far = Window.partitionBy(*_FETCH).orderBy("page_offset")
     return (

@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[4]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

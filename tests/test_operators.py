@@ -6,6 +6,7 @@ from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from lagline.operators.components import Components
@@ -36,6 +37,21 @@ def test_rows_are_numbered_without_gaps(spark, max_block_rows):
         assert sorted(numbered.collect()) == expected
 
 
+@pytest.mark.parametrize("max_block_rows", [10_000, 1], ids=["by_value", "by_range"])
+def test_numbers_stay_put_when_tasks_are_run_again(spark, max_block_rows):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+
+    def flaky(rows):
+        return rows.mapInArrow(fail_once, rows.schema)
+
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id DIV 100 AS block", "id")
+    numbered = number_rows(rows, ["block"], ["id"], "n", flaky, True, max_block_rows)
+    assert sorted(numbered.select("n", "id").collect()) == [(n + 1, n) for n in range(3000)]
+
+
 def test_numbering_splits_a_flood_of_copies(spark):
     copies = spark.range(0, 200_000, 1, 16).selectExpr("'x' AS a", "'y' AS b")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lagline import queries
 from lagline.operators.grouping import lookup
+from lagline.sources.recall_pages import ROWS_PER_FETCH, fetched_records
 from lagline.sources.tables import of_dates, read_table
 from tests.awkward import RUN_DATES
-from tests.support import assert_same_rows, by_plain_sql, settings
+from tests.support import assert_same_rows, by_plain_sql, page, settings, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -60,6 +61,14 @@ def test_a_run_date_reaches_the_scan(spark, sample_dir, plan):
     assert f"EqualTo(run_date,{RUN_DATES[0]})" in plan(files)
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (ROWS_PER_FETCH + 1, 2)])
+def test_pages_are_shuffled_once_unless_copies_flood_a_fetch(spark, plan, copies, shuffles):
+    pages = table(spark, "recall_pages", [page(RUN_DATES[0], [{"status": "x"}])] * copies)
+    records = fetched_records(pages)
+    assert records.count() == 1
+    assert plan(records).count(") Exchange") == shuffles
+
+
 def test_a_sample_is_cut_before_the_shuffle(spark, sample_dir, plan):
     assert "row_number(), 20, Partial" in plan(queries.match_review_sample(spark, sample_dir))
 

@@ -64,6 +64,13 @@ def test_the_catalog_follows_a_change_of_columns(spark, warehouse):
     assert spark.table("gold.changing").first().asDict() == {"text": "x"}
 
 
+def test_a_name_whose_files_are_gone_can_be_published_again(spark, warehouse):
+    warehouse.attach("gold", "stale", "id bigint", warehouse.folder("nowhere"))
+    warehouse.create_view("gold", "stale_view", "SELECT 1 AS id")
+    warehouse.write("gold", "stale", spark.range(4))
+    assert warehouse.create_view("gold", "stale_view", "SELECT id FROM gold.stale").count() == 4
+
+
 def test_a_warehouse_may_have_a_relative_root(spark, tmp_path):
     root = Path(*[".."] * len(Path.cwd().parents), *tmp_path.parts[1:])
     Warehouse(spark, str(root)).write("gold", "nearby", spark.range(3))
