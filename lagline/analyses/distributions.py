@@ -105,7 +105,8 @@ def match_review_sample(
 def waiting_times(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
     """Per category and `wait_day`, the outbreaks `recalled` then and those `censored` then.
 
-    An outbreak without a recall is watched until its window closes or the recall feed ends.
+    An outbreak without a recall is watched until its window closes or the recall feed ends. One
+    that is undated, or began after that end, is left out.
     """
     data_end = recalls.agg(F.max(RECALL_DATE)).scalar()
     labels = ["pathogen_keyword", "pathogen_category"]
@@ -117,13 +118,14 @@ def waiting_times(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenM
         .groupBy("outbreak_date", "pathogen_raw", "outbreaks", "pathogen_category")
         .agg(F.min(F.datediff(RECALL_DATE, "outbreak_date")).alias("lag"))
         .withColumn("watched", F.datediff(data_end, "outbreak_date"))
-        .where("watched >= 0")
     )
-    wait_day = F.expr(f"bigint(coalesce(lag, least(watched, {HORIZON_DAYS}))) AS wait_day")
-    return subjects.groupBy("pathogen_category", wait_day).agg(
+    last_day = f"if(watched > {HORIZON_DAYS}, {HORIZON_DAYS}, watched)"
+    wait_day = F.expr(f"bigint(coalesce(lag, {last_day})) AS wait_day")
+    times = subjects.groupBy("pathogen_category", wait_day).agg(
         F.expr("sum(if(lag IS NULL, 0, outbreaks)) AS recalled"),
         F.expr("sum(if(lag IS NULL, outbreaks, 0)) AS censored"),
     )
+    return times.where("wait_day >= 0")
 
 
 def kaplan_meier(times: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.functions.text import LETTERS_AND_DIGITS, folded, is_filled, words
+from lagline.functions.text import LETTERS_AND_DIGITS, folded, is_filled
 from lagline.operators.components import Components
 from lagline.operators.execution import materialize
 from lagline.operators.grouping import lookup, stack
@@ -25,7 +25,8 @@ def _with_group_totals(counts: DataFrame, components: Components) -> DataFrame:
 
 def firm_groups(raw_recalls: DataFrame) -> DataFrame:
     """Each spelling of a firm with the group that equal names and shared plants connect it to."""
-    spelt = F.array_join(words("recalling_firm", LETTERS_AND_DIGITS), " ")
+    words = F.regexp_extract_all("recalling_firm", F.lit(LETTERS_AND_DIGITS), 0)
+    spelt = F.lower(F.array_join(words, " "))
     name = F.regexp_replace(spelt, f" ({'|'.join(LEGAL_FORMS)})$", "")
     # As JSON, a plant can be mistaken neither for another plant nor for a name.
     plant = F.when(is_filled("street") & is_filled("code"), F.to_json(F.array("street", "code")))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import local_table, materialize
+from lagline.operators.execution import local_table, lookup_table, materialize
 from lagline.operators.grouping import lookup, stack
 from lagline.plans import lag_measures as lag
 from lagline.plans.feeds import Feeds
@@ -118,7 +118,7 @@ def match_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def fields() -> DataFrame:
         listed = pathogens.list_for_outbreaks(feeds.cohorts())
-        return materialize(candidate_fields(listed, window_contents(feeds.recalls(), pathogens)))
+        return lookup_table(candidate_fields(listed, window_contents(feeds.recalls(), pathogens)))
 
     outbreaks, stored_fields = feeds.number_while(fields)
     listed = pathogens.list_for_outbreaks(outbreaks).select("outbreak_id", *_FIELD)
@@ -195,7 +195,7 @@ def look_back(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap)
     """Per recall and pathogen, the outbreaks in the horizon before it, from monthly totals."""
     recall = ["recall_number", RECALL_DATE, "pathogen_keyword"]
     distinct = pathogens.tag_recalls(recalls).select(*recall).distinct()
-    months = materialize(pathogens.monthly_totals(outbreaks))
+    months = lookup_table(pathogens.monthly_totals(outbreaks))
     return (
         in_windows(distinct)
         .join(months, ["outbreak_date", "pathogen_keyword"], "left")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.text import is_filled
-from lagline.operators.execution import materialize, together
+from lagline.operators.execution import lookup_table, materialize, together
 from lagline.operators.numbering import number_rows
 from lagline.plans.feeds import Feeds
 from lagline.plans.matching import DAYS_TO_RECALL, in_windows
@@ -68,7 +68,7 @@ def pair_in_turn(choosers: DataFrame, offered: DataFrame) -> DataFrame:
     # Those left without a recall get distinct places that don't exist, rather than one hot null.
     place = "if(turn + shift < run_end, turn + shift, -turn) AS place"
     return (
-        choosers.join(materialize(_runs(choosers, offered)), _MONTH, "left")
+        choosers.join(lookup_table(_runs(choosers, offered)), _MONTH, "left")
         .selectExpr("*", place)
         .join(offered.drop("pathogen_keyword"), "place", "left")
         .selectExpr(

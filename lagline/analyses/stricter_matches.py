@@ -15,7 +15,7 @@ from lagline.analyses.evidence import (
     places_reached,
 )
 from lagline.functions.text import list_entries
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import lookup, sort_key
 from lagline.plans.feeds import Feeds
 from lagline.plans.matching import DAYS_TO_RECALL, first_recalls
@@ -59,7 +59,7 @@ def match_within_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         offers = feeds.pathogens.offers(feeds.recalls(), *_RECALL, keep=["distribution_pattern"])
         reaching = places_reached(offers, feeds.outbreaks())
         by_place = reaching.withColumn("trait", each_and_null("reached"))
-        return materialize(first_recalls(by_place, "trait"))
+        return lookup_table(first_recalls(by_place, "trait"))
 
     outbreaks, firsts = feeds.number_while(first_per_place, "state")
     wishes = (
@@ -80,7 +80,7 @@ def match_on_food_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
         offers = feeds.pathogens.offers(recalls, *_RECALL, keep=["product_description"])
         foods = feeds.outbreaks().select("food_vehicle").distinct().select(F.explode(suspects))
         by_food = foods_named(offers, foods).withColumnRenamed("food", "trait")
-        return materialize(first_recalls(by_food, "trait"))
+        return lookup_table(first_recalls(by_food, "trait"))
 
     outbreaks, firsts = feeds.number_while(first_per_food, "food_vehicle")
     wishes = (

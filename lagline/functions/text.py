@@ -17,14 +17,9 @@ def folded(text: Column | str) -> Column:
     return F.lower(F.trim(text))
 
 
-def words(text: Column | str, pattern: str = LETTERS) -> Column:
-    """The words of the lower-cased text in order, a word being a match of `pattern`."""
-    return F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
-
-
 def distinct_words(text: Column | str, pattern: str = LETTERS) -> Column:
-    """Like `words`, with each word once."""
-    return F.array_distinct(words(text, pattern))
+    """The words of the lower-cased text, each once and in order; a word is a match of `pattern`."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0))
 
 
 def list_entries(text: Column | str) -> Column:

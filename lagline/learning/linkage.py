@@ -22,7 +22,7 @@ from lagline.analyses.evidence import (
     places_reached,
 )
 from lagline.functions.text import list_entries
-from lagline.operators.execution import local_table, materialize, together
+from lagline.operators.execution import local_table, lookup_table, materialize, together
 from lagline.operators.grouping import first_rows, lookup, sort_key
 from lagline.plans.feeds import Feeds
 from lagline.plans.lag_measures import count_outbreaks
@@ -99,9 +99,10 @@ def candidate_cells(outbreaks: DataFrame, recalls: DataFrame, pathogens: Pathoge
         .selectExpr("*", f"explode(sequence(0, {months - 1})) AS months_later")
         .withColumn("month", F.add_months("outbreak_date", "months_later"))
     )
+    offered = _recall_counts(recalls, outbreaks, pathogens)
     place_level = f"CASE WHEN place IS NULL THEN 0 WHEN place = '{NATIONWIDE}' THEN 1 ELSE 2 END"
     return materialize(
-        lookup(wanted, _recall_counts(recalls, outbreaks, pathogens), ["month", *_TRAITS])
+        lookup(wanted, offered.hint("merge"), ["month", *_TRAITS])
         .where(F.datediff(RECALL_DATE, "outbreak_date") <= HORIZON_DAYS)
         .selectExpr(
             *_OUTBREAK_KEY,
@@ -177,7 +178,7 @@ def likeliest_recalls(
     )
     order = ["doubt", RECALL_DATE, "recall_number", "vagueness", "pathogen_keyword"]
     order += [*_PATTERN, "match_probability"]
-    best = materialize(first_rows(cells.join(ranks, _PATTERN), _OUTBREAK_KEY, order))
+    best = lookup_table(first_rows(cells.join(ranks, _PATTERN), _OUTBREAK_KEY, order))
     found = lookup(_outbreak_keys(outbreaks, pathogens), best, _OUTBREAK_KEY)
     return first_rows(found, ["outbreak_id", "outbreak_date"], order).select(
         "outbreak_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lagline.functions.text import distinct_words
 from lagline.learning import FIRST_SCORED_YEAR
 from lagline.learning.logistic import TermList, fit_logistic, with_probability
+from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import lookup
 from lagline.plans.feeds import Feeds
 from lagline.plans.staging import RECALL_DATE
@@ -37,7 +38,7 @@ def fit_severity(recalls: DataFrame) -> PipelineModel:
         f"xxhash64({RECALL_DATE}, lower(coalesce(reason_for_recall, ''))) AS notice",
     )
     shares = labelled.groupBy("notice").agg(F.expr("1 / count(*) AS weight"))
-    examples = _with_words(lookup(labelled, shares, ["notice"]))
+    examples = _with_words(lookup(labelled, lookup_table(shares), ["notice"]))
     return fit_logistic(examples, _TERM_LISTS, penalty=5e-3, passes=3)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lagline.functions.text import distinct_words
 from lagline.learning.vocabulary import common_terms
-from lagline.operators.execution import materialize, spread
+from lagline.operators.execution import lookup_table, materialize, spread
 from lagline.operators.grouping import lookup
 from lagline.plans.feeds import Feeds
 from lagline.plans.staging import RECALL_DATE
@@ -83,4 +83,4 @@ def recall_reason_topics(
     if not weights:
         return recalls.selectExpr("*", "bigint(NULL) AS topic_id", "string(NULL) AS topic_words")
     assigned = cluster_reasons(reason_vectors(reasons, weights), list(weights), topics, seed)
-    return lookup(recalls, materialize(assigned), [_REASON], "left")
+    return lookup(recalls, lookup_table(assigned), [_REASON], "left")

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from lagline.sinks.filesystem import Folder
 
+# A table is broadcast only if its rows, uncompressed, were measured to be no larger than this.
+BROADCAST_BYTES = 64 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -40,8 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and read them from there.
 
     The result outlives any executor and lasts until the application ends. Unlike a checkpoint it
-    is columnar and has a measured size, so Spark broadcasts it in a join exactly when it is below
-    `spark.sql.autoBroadcastJoinThreshold` and shuffles it otherwise.
+    is columnar, so each of its readers scans only what it needs.
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "step"))
@@ -50,6 +52,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def lookup_table(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """`materialize` the side of a join that is looked up: broadcast if small, shuffled otherwise.
+
+    The rows are measured while they are written. Spark would go by the size of the files, which
+    can be a hundredth of it. A session that has turned broadcasts off gets none.
+    """
+    measured = Observation()
+    row_bytes = f"octet_length(string(struct(*))) + {8 * len(rows.columns)}"
+    stored = materialize(rows.observe(measured, F.expr(f"sum({row_bytes}) AS bytes")))
+    allowed = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    is_small = (measured.get["bytes"] or 0) <= broadcast_bytes
+    return stored.hint("broadcast" if allowed and is_small else "merge")
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of the application's own as a table that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.functions.text import contains_phrase, distinct_words
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import first_rows, lookup
 
 
@@ -21,7 +21,7 @@ def anchor_phrases(phrases: DataFrame) -> DataFrame:
     )
     uses = words.groupBy("anchor").agg(F.count("*").alias("uses"))
     rarest = first_rows(lookup(words, uses, ["anchor"]), ["phrase"], ["uses", "anchor"])
-    return materialize(rarest.drop("uses"))
+    return lookup_table(rarest.drop("uses"))
 
 
 def tag_phrases(rows: DataFrame, text: str, anchored: DataFrame) -> DataFrame:

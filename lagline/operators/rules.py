@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import lookup, stack
 
 UNIQUE, NOT_NULL, ACCEPTED_VALUES = "unique", "not_null", "accepted_values"
@@ -90,6 +90,6 @@ def with_failed_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             copies = f"_copies_of_{rule.column}"
             counts = rows.where(broken).groupBy(rule.column).agg(F.count("*").alias(copies))
             broken = F.col(copies) > 1
-            flagged = lookup(flagged, materialize(counts.where(broken)), [rule.column], "left")
+            flagged = lookup(flagged, lookup_table(counts.where(broken)), [rule.column], "left")
         names.append(F.when(broken, rule.name))
     return flagged.select(*rows.columns, F.concat_ws(",", *names).alias("failed_rules"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table, materialize
 from lagline.operators.grouping import stack
 
 TILE = 1024
@@ -88,7 +88,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     negative hash.
     """
     rank = F.row_number().over(Window.partitionBy("group_id").orderBy(F.desc("count"), "word"))
-    common = materialize(
+    common = lookup_table(
         sets.selectExpr("group_id", "explode(words) AS word")
         .groupBy("group_id", F.xxhash64("word").alias("word"))
         .count()

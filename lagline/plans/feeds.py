@@ -6,7 +6,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagline.operators.execution import materialize, spread, together
+from lagline.operators.execution import lookup_table, spread, together
 from lagline.plans import staging
 from lagline.plans.matching import (
     HORIZON_DAYS,
@@ -89,7 +89,7 @@ class Feeds:
         """
         of_outbreaks, of_recalls = _by_feed(columns)
         outbreaks, calendar = self.number_while(
-            lambda: materialize(self.calendar(*of_recalls)), *of_outbreaks
+            lambda: lookup_table(self.calendar(*of_recalls)), *of_outbreaks
         )
         self._stored_calendars[of_recalls] = calendar
         return match_to_calendar(outbreaks, calendar, self.pathogens, keep_unmatched)

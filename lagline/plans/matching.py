@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import first_rows, lookup, sort_key
 from lagline.operators.horizon import contenders_per_window, first_per_window, per_window
 from lagline.operators.keywords import KeywordTable
@@ -168,7 +168,7 @@ def stored_calendar(
 ) -> DataFrame:
     """The calendar of whole recalls. Stored, it has a known size, so outbreaks aren't shuffled."""
     offers = pathogens.offers(recalls, *MATCH_ORDER)
-    return materialize(recall_calendar(offers, horizon_days=horizon_days))
+    return lookup_table(recall_calendar(offers, horizon_days=horizon_days))
 
 
 def match_recalls(
@@ -200,29 +200,32 @@ def silver_columns(matches: DataFrame, *leading: str) -> DataFrame:
 
 
 def recall_days(recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
-    """Per map row and day, the number of `recalls` and the least of their numbers."""
-    return (
+    """Per map row and window, its `days` with recalls: how many, and the least of their numbers."""
+    daily = (
         pathogens.tag_recalls(recalls, MAPPING_COLUMNS)
         .groupBy(RECALL_DATE, *MAPPING_COLUMNS)
         .agg(F.count("*").alias("recalls"), F.min("recall_number").alias("first_recall_number"))
     )
+    days = F.collect_list(F.struct(RECALL_DATE, "recalls", "first_recall_number")).alias("days")
+    return in_windows(daily).groupBy("outbreak_date", *MAPPING_COLUMNS).agg(days)
 
 
 def recall_days_in_window(
     outbreaks: DataFrame, windows: DataFrame, pathogens: PathogenMap
 ) -> DataFrame:
-    """Every day with a candidate recall, per numbered outbreak and map row.
-
-    `windows` is `in_windows(recall_days(...))`, so an outbreak meets one row per day at most.
-    """
-    tagged = pathogens.tag_outbreaks(outbreaks, MAPPING_COLUMNS)
-    return tagged.join(windows, ["outbreak_date", *MAPPING_COLUMNS]).selectExpr(
-        "outbreak_id",
-        _PATHOGEN,
-        "fda_keyword",
-        RECALL_DATE,
-        "pathogen_category",
-        DAYS_TO_RECALL,
-        "recalls",
-        "first_recall_number",
+    """Every day with a candidate recall, per numbered outbreak and map row, from `recall_days`."""
+    return (
+        pathogens.tag_outbreaks(outbreaks, MAPPING_COLUMNS)
+        .join(windows, ["outbreak_date", *MAPPING_COLUMNS])
+        .selectExpr("*", "inline(days)")
+        .selectExpr(
+            "outbreak_id",
+            _PATHOGEN,
+            "fda_keyword",
+            RECALL_DATE,
+            "pathogen_category",
+            DAYS_TO_RECALL,
+            "recalls",
+            "first_recall_number",
+        )
     )

@@ -5,7 +5,7 @@ Functions that take a `warehouse_dir` publish their result there and in the cata
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table
 from lagline.plans import marts, matching, staging
 from lagline.plans.feeds import Feeds
 from lagline.quality.unreadable import require_readable
@@ -70,7 +70,7 @@ def range_matches_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every day in an outbreak's window on which a recall named its pathogen."""
     feeds = Feeds(spark, data_dir)
     days = matching.recall_days(feeds.recalls(), feeds.pathogens)
-    outbreaks, windows = feeds.number_while(lambda: materialize(matching.in_windows(days)))
+    outbreaks, windows = feeds.number_while(lambda: lookup_table(days))
     return matching.recall_days_in_window(outbreaks, windows, feeds.pathogens)
 
 

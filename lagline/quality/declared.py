@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import materialize, together
+from lagline.operators.execution import lookup_table, together
 from lagline.operators.grouping import stack
 from lagline.operators.rules import (
     ACCEPTED_VALUES,
@@ -102,7 +102,7 @@ def repeated_numbers(recalls: DataFrame) -> DataFrame:
     The numbers are counted first, so only the few rows that share one are compared in full.
     """
     counts = recalls.where("recall_number IS NOT NULL").groupBy("recall_number").count()
-    repeated = materialize(counts.where("count > 1").select("recall_number"))
+    repeated = lookup_table(counts.where("count > 1").select("recall_number"))
     return (
         recalls.join(repeated, "recall_number", "left_semi")
         .groupBy(*recalls.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.text import LETTERS_AND_DIGITS, distinct_words, folded, is_filled
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table, materialize
 from lagline.operators.grouping import lookup
 from lagline.operators.similarity import TILE, similar_sets
 from lagline.plans.feeds import Feeds
@@ -28,7 +28,7 @@ def repeated_reports(outbreaks: DataFrame) -> DataFrame:
     )
     same_outcomes = "hospitalizations <=> kept_hospitalizations AND deaths <=> kept_deaths"
     return (
-        lookup(reports, groups.where("group_size > 1"), _SAME_REPORT)
+        lookup(reports, lookup_table(groups.where("group_size > 1")), _SAME_REPORT)
         .where("outbreak_id <> kept_outbreak_id")
         .withColumn("outcomes_differ", ~F.expr(same_outcomes))
         .select("outbreak_id", "kept_outbreak_id", "group_size", "outcomes_differ")

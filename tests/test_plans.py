@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagline import queries
+from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import lookup
 from lagline.sources.recall_pages import ROWS_PER_FETCH, fetched_records
 from lagline.sources.tables import of_dates, read_table
@@ -73,6 +74,14 @@ def test_a_sample_is_cut_before_the_shuffle(spark, sample_dir, plan):
     assert "row_number(), 20, Partial" in plan(queries.match_review_sample(spark, sample_dir))
 
 
+def test_a_table_is_broadcast_by_its_true_size_not_that_of_its_files(spark, plan):
+    rows, squeezable = spark.range(10), spark.range(1000).selectExpr("id", "repeat('x', 2000) AS x")
+    assert "BroadcastHashJoin" in plan(rows.join(lookup_table(squeezable, 3_000_000), "id"))
+    assert "Broadcast" not in plan(rows.join(lookup_table(squeezable, 1_000_000), "id"))
+    with settings(spark, NO_BROADCASTS):
+        assert "Broadcast" not in plan(rows.join(lookup_table(squeezable), "id"))
+
+
 def test_a_hot_key_is_split_when_rows_look_up_their_group(spark, plan):
     rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id % 100, -1) AS key")
     small_partitions = {
