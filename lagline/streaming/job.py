@@ -5,16 +5,19 @@ it likes. Started again with the same warehouse, it goes on where it stopped. No
 watermark: reports come years late, and none may be dropped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
+from lagline.operators.execution import is_local
 from lagline.plans.feeds import Feeds
 from lagline.schemas import INPUT_SCHEMAS
 from lagline.sinks.filesystem import escape_glob
 from lagline.sinks.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob:
     """One named streaming job, whose checkpoint and tables lie in `<warehouse>/streams/<name>`."""
@@ -44,17 +47,38 @@ class StreamJob:
         # By default, a file is ignored if it is a week older than the newest one seen.
         return reader.option("maxFileAge", "36500d").parquet(pattern)
 
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run the query until it has caught up with its input."""
-        writer = writer.option("checkpointLocation", self.folder("checkpoint"))
-        query = writer.trigger(availableNow=True).start()
+    def for_each_batch(
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
+        """Hand each batch and its id to `apply`, until the stream has caught up with its input.
+
+        After a restart, `apply` must cope with the last batch coming again.
+        """
+        writer = (
+            stream.writeStream.outputMode(mode)
+            .foreachBatch(apply)
+            .option("checkpointLocation", self.folder("checkpoint"))
+            .trigger(availableNow=True)
+        )
+        with _fitting_partitions(self.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Hand each batch and its id to `apply`, which must cope with the last one coming again."""
-        self.run(stream.writeStream.outputMode(mode).foreachBatch(apply))
+
+@contextmanager
+def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a stream on a single machine one partition per core, unless the session names a number.
+
+    A stream copies that setting as it starts, and each partition writes state files in every batch.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)

@@ -100,6 +100,15 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, arrivals, wareh
     assert_same_rows(result, expected)
 
 
+def test_a_local_stream_keeps_one_state_partition_per_core(spark, awkward_dir, warehouse):
+    session, key = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.unset(key)
+    queries.stream_current_recalls(session, awkward_dir, warehouse.root)
+    state = Path(warehouse.folder("streams", "current_recalls", "checkpoint/state/0"))
+    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get(key, None) is None
+
+
 def test_a_late_but_earlier_recall_replaces_the_match(spark, arrivals, warehouse):
     def lags() -> list[int]:
         matches = queries.stream_first_recall(spark, arrivals.path, warehouse.root)
