@@ -33,13 +33,14 @@ def newer_than_held(target: DataFrame, winners: DataFrame) -> DataFrame:
     The target remembers the version of each delivered row. So the outcome is the same whether
     deliveries come late, twice or in any split into batches.
     """
+    # Spark moves the semi-join ahead of the aggregate if the winners are few enough to broadcast.
     held = (
-        target.join(winners.select("recall_number"), "recall_number", "left_semi")
-        .groupBy("recall_number")
+        target.groupBy("recall_number")
         .agg(
             F.struct(*(F.max(name).alias(name) for name in VERSION)).alias("held"),
             F.expr("bool_or(change <> 'inserted') AS was_loaded"),
         )
+        .join(winners.select("recall_number"), "recall_number", "left_semi")
     )
     return (
         winners.join(held, "recall_number", "left")

@@ -36,8 +36,8 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table on `keys`, with null equal to null, keeping one copy of the keys.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Null-safe
-    keys ensure that, even when `table` is an aggregate by those same keys.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle and no later
+    step relies on it. Null-safe keys ensure both, even next to an aggregate by those same keys.
     """
     aliases = {key: f"_table_{key}" for key in keys}
     same = reduce(operator.and_, (F.expr(f"{key} <=> {alias}") for key, alias in aliases.items()))

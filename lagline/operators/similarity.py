@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lagline.operators.execution import lookup_table, materialize
-from lagline.operators.grouping import stack
+from lagline.operators.grouping import lookup, stack
 
 TILE = 1024
 # Only a group's commonest words are ranked by their counts; all others count as rare.
@@ -47,7 +47,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, tile: int = TILE) -> Data
     if large.isEmpty():
         return _best_in_tiles(small_groups, threshold)
 
-    members = _buckets(_rarest_first(sets.join(large, "group_id")), threshold, tile // 4)
+    members = _buckets(_rarest_first(lookup(sets, large, ["group_id"])), threshold, tile // 4)
     tile_counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile).alias("tiles"))
     crowded = materialize(tile_counts.where("tiles > 1"))
     tiled = (
@@ -100,7 +100,7 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     )
     number = "coalesce(common[xxhash64(word)], xxhash64(word) | shiftleft(1L, 63))"
     return materialize(
-        sets.join(common, "group_id").selectExpr(
+        lookup(sets, common, ["group_id"]).selectExpr(
             *_SET, "group_sets", f"sort_array(transform(words, word -> {number})) AS ranked"
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.operators.execution import lookup_table, together
-from lagline.operators.grouping import stack
+from lagline.operators.grouping import lookup, stack
 from lagline.operators.rules import (
     ACCEPTED_VALUES,
     NOT_NULL,
@@ -104,7 +104,7 @@ def repeated_numbers(recalls: DataFrame) -> DataFrame:
     counts = recalls.where("recall_number IS NOT NULL").groupBy("recall_number").count()
     repeated = lookup_table(counts.where("count > 1").select("recall_number"))
     return (
-        recalls.join(repeated, "recall_number", "left_semi")
+        lookup(recalls, repeated, ["recall_number"], "left_semi")
         .groupBy(*recalls.columns)
         .count()
         .groupBy("recall_number")

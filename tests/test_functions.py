@@ -1,5 +1,9 @@
 """Column expressions on hand-written values. The corrupt ones are made up for the tests."""
 
+import csv
+import io
+import json
+import random
 from datetime import date
 
 import pytest
@@ -79,6 +83,26 @@ def test_csv_documents(check):
     check(F.transform(csv_records(F.col("x")), csv_cells), expected)
 
 
+def test_random_csv_documents_are_split_as_they_were_written(check):
+    rng, expected = random.Random(7), {}
+
+    def cell() -> str:
+        return "".join(rng.choices('a ,"\r\n\\é😀\u2028', k=rng.randrange(5)))
+
+    for _ in range(2000):
+        records = [[cell() for _ in range(rng.randint(1, 3))] for _ in range(rng.randint(1, 3))]
+        text, ending = io.StringIO(), rng.choice(["\n", "\r\n"])
+        quoting = csv.QUOTE_ALL if ending == "\n" else csv.QUOTE_MINIMAL
+        csv.writer(text, lineterminator=ending, quoting=quoting).writerows(records)
+        expected[text.getvalue().removesuffix(rng.choice([ending, ""]))] = records
+    check(F.transform(csv_records(F.col("x")), csv_cells), expected)
+
+
+def test_a_json_array_cut_off_anywhere_is_invalid(check):
+    whole = json.dumps([{"a": 'x"]', "b": [{"c": None}]}, {"a": 12, "closed": True}], indent=1)
+    check(array_objects(F.col("x")), {whole[:end]: None for end in range(len(whole))})
+
+
 def test_only_objects_of_valid_json_arrays_count(check):
     invalid = ['[{"a": 1}', '[{"a": 1}] x', "[{'a': 1}]", "[],[]", "{}", "null", "[NaN]", "", None]
     valid = {'[ {"a": 1}, 2, "{}", "\\u007b}", [{}], null ]': ['{"a":1}'], " [] ": []}

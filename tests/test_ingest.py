@@ -107,6 +107,7 @@ def test_records_with_too_many_cells_are_set_aside(spark, warehouse):
 
 
 def test_landed_cells_read_back_unchanged(spark, warehouse):
+    # Cells made up to trip a CSV writer or reader.
     settings = ['x""' * 50_000, " a\rb\r\nc\n", "\\", '\\"', '""', "\0", "\ufeff", "\t"]
     quoted = ('"' + text.replace('"', '""') + '"' for text in settings)
     content = "Setting,Primary Mode\r\n" + "".join(f"{cell},Food\r\n" for cell in quoted)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagline import queries
-from lagline.operators.execution import lookup_table
+from lagline.changes.deliveries import newer_than_held
+from lagline.operators.execution import lookup_table, materialize
 from lagline.operators.grouping import lookup
+from lagline.quality.declared import repeated_numbers
 from lagline.sources.recall_pages import ROWS_PER_FETCH, fetched_records
 from lagline.sources.tables import of_dates, read_table
 from tests.awkward import RUN_DATES
@@ -82,14 +84,48 @@ def test_a_table_is_broadcast_by_its_true_size_not_that_of_its_files(spark, plan
         assert "Broadcast" not in plan(rows.join(lookup_table(squeezable), "id"))
 
 
-def test_a_hot_key_is_split_when_rows_look_up_their_group(spark, plan):
-    rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "if(id % 10 = 0, id % 100, -1) AS key")
-    small_partitions = {
+@pytest.fixture
+def strained(spark):
+    """A session with Spark's own rules for skew, in which even small tables count as large."""
+    session = spark.newSession()
+    for key, value in {
+        **NO_BROADCASTS,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, NO_BROADCASTS | small_partitions):
-        joined = lookup(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
-        lasts = joined.where("id >= last")
-        assert len(lasts.collect()) == 11
-        assert "skew=true" in plan(lasts)
+    }.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture
+def hot_recalls(strained):
+    """Recalls of which nine in ten share one number."""
+    return strained.range(0, 200_000, 1, 8).selectExpr(
+        "id",
+        "string(if(id % 10 = 0, id % 100, -1)) AS recall_number",
+        "string(id) AS recalling_firm",
+        "date(NULL) AS recall_initiation_date",
+    )
+
+
+def test_a_hot_key_is_split_when_rows_look_up_their_group(hot_recalls, plan):
+    groups = hot_recalls.groupBy("recall_number").agg(F.max("id").alias("last"))
+    lasts = lookup(hot_recalls, groups, ["recall_number"]).where("id >= last")
+    assert len(lasts.collect()) == 11
+    assert "skew=true" in plan(lasts)
+
+
+def test_a_hot_number_is_split_when_its_versions_are_counted(hot_recalls, plan):
+    numbers = repeated_numbers(hot_recalls)
+    assert max(row.versions for row in numbers.collect()) == 180_000
+    assert "skew=true" in plan(numbers)
+
+
+def test_a_merge_counts_a_hot_number_down_before_it_is_shuffled(hot_recalls, capsys):
+    target = hot_recalls.selectExpr(
+        "recall_number", "current_date() AS run_date", "id AS delivery_id", "'kept' AS change"
+    )
+    newer_than_held(target, materialize(target.drop("change").limit(1))).explain()
+    steps = re.findall("Exchange|Aggregate|Range", capsys.readouterr().out)
+    assert steps[steps.index("Range") - 1] == "Aggregate"
