@@ -112,6 +112,8 @@ def weekly_refresh(
     The default run date is the latest that both feeds have; earlier ones are not caught up. A run
     that failed can be resumed by naming the stage it failed in as the `first_stage`.
     """
+    if first_stage not in STAGES:
+        raise ValueError(f"The first stage must be one of {', '.join(STAGES)}")
     warehouse = Warehouse(spark, warehouse_dir)
     pages, exports, keyword_map = (
         read_table(spark, data_dir, name)

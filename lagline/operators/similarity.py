@@ -26,6 +26,9 @@ _RANKED_WORDS = 512
 # The most words in a sequence, by the size of the smaller set; large sets would have too many.
 _MAX_DEPTH = 5
 _DEPTH_BY_SIZE = f"CASE WHEN {{0}} <= 20 THEN {_MAX_DEPTH} WHEN {{0}} <= 40 THEN 3 ELSE 1 END"
+# Within a task: the fewest sets worth a matrix product, and the most words taken into one.
+_SETS_PER_PRODUCT = 128
+_WORDS_PER_PRODUCT = 2048
 
 _SET = ("group_id", "set_id", "words")
 
@@ -143,26 +146,33 @@ def _best_in_tiles(tiled: DataFrame, threshold: Fraction) -> DataFrame:
     """For each set that `seeks` one, the most similar other of its `tile`, if that qualifies."""
     least_similarity = float(threshold)
 
-    def compare(sets: pa.Table) -> list[pa.RecordBatch]:
-        lists, seekers = sets["words"].combine_chunks(), np.flatnonzero(sets["seeks"])
+    def shared_words(lists: pa.ListArray, seekers: np.ndarray) -> np.ndarray:
+        """How many words each seeker shares with each set; a word held once needs no column."""
         owner = pc.list_parent_indices(lists).to_numpy()
         word = lists.flatten().dictionary_encode().indices.to_numpy()
-        # Only words that several sets hold can be shared; they are counted a slab at a time.
         repeated = np.bincount(word) > 1
-        slab, column = np.divmod(np.where(repeated, np.cumsum(repeated) - 1, -1)[word], 2048)
-        shared = np.zeros((len(seekers), len(sets)), np.float32)
+        renumbered = np.where(repeated, np.cumsum(repeated) - 1, -1)[word]
+        slab, column = np.divmod(renumbered, _WORDS_PER_PRODUCT)
+        shared = np.zeros((len(seekers), len(lists)), np.float32)
         for taken in (slab == n for n in range(slab.max(initial=-1) + 1)):
-            holds = np.zeros((len(sets), column[taken].max() + 1), np.float32)
+            holds = np.zeros((len(lists), column[taken].max() + 1), np.float32)
             holds[owner[taken], column[taken]] = 1
             shared += holds[seekers] @ holds.T
-        group, member = (pc.rank(sets[name], tiebreaker="dense").to_numpy() for name in (0, 1))
-        shared *= (group[seekers, None] == group) & (member[seekers, None] != member)
-        size = lists.value_lengths().to_numpy()
+        return shared
+
+    def compare(sets: pa.Table) -> list[pa.RecordBatch]:
+        lists, seekers = sets["words"].combine_chunks(), np.flatnonzero(sets["seeks"])
+        ids = sets.select(["group_id", "set_id"])
+        group, member = (pc.rank(column, tiebreaker="dense").to_numpy() for column in ids.columns)
+        may_pair = (group[seekers, None] == group) & (member[seekers, None] != member)
+        shared, size = shared_words(lists, seekers) * may_pair, lists.value_lengths().to_numpy()
         similarity = shared / (size[seekers, None] + size - shared)
-        found = sets.select([0, 1]).take(seekers)
-        found = found.append_column("partner_id", sets["set_id"].take(similarity.argmax(axis=1)))
-        found = found.append_column("similarity", [similarity.max(axis=1)])
-        return found.filter(pc.greater_equal(found["similarity"], least_similarity)).to_batches()
+        best = (
+            ids.take(seekers)
+            .append_column("partner_id", sets["set_id"].take(similarity.argmax(axis=1)))
+            .append_column("similarity", [similarity.max(axis=1)])
+        )
+        return best.filter(pc.greater_equal(best["similarity"], least_similarity)).to_batches()
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Small tiles are compared several at a time, since every call has a fixed cost."""
@@ -170,7 +180,7 @@ def _best_in_tiles(tiled: DataFrame, threshold: Fraction) -> DataFrame:
         for batch in batches:
             sets, start = pa.Table.from_batches([*waiting, batch]), 0
             for end in np.flatnonzero(np.diff(sets["tile"].to_numpy())) + 1:
-                if end - start >= 128:
+                if end - start >= _SETS_PER_PRODUCT:
                     yield from compare(sets[start:end])
                     start = end
             waiting = sets[start:].to_batches()

@@ -121,6 +121,13 @@ def test_a_weekly_run_stops_at_a_failure_and_resumes(spark, awkward_dir, warehou
     assert_same_rows(queries.lag_by_category(spark, warehouse.root), expected)
 
 
+def test_a_weekly_run_cannot_resume_from_nothing(spark, awkward_dir, warehouse):
+    with pytest.raises(ValueError, match="land, load, build, check"):
+        queries.weekly_refresh(spark, awkward_dir, warehouse.root, first_stage="publish")
+    with pytest.raises(MissingSnapshotError):
+        queries.weekly_refresh(spark, awkward_dir, warehouse.root, first_stage="load")
+
+
 def test_backfill_treats_each_snapshot_on_its_own(spark, data_dir):
     recalls, outbreaks = (snapshots(data_dir) for snapshots in SNAPSHOTS.values())
     expected = []
