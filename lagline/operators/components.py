@@ -14,12 +14,31 @@ from lagline.operators.grouping import lookup
 FINISH_EDGES = 200_000
 
 
+def component_labels(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+    """Per `node` of the edges from `a` to `b` a `label`: one and the same node of its component.
+
+    The graph is contracted at random (Bögeholz, Brand and Todor, 2020), which removes a fixed
+    share of the nodes in each pass, however long the chains are. Loops are ignored.
+    """
+    edges = _simplified(edges)
+    merges = []
+    while edges.count() > finish_edges:
+        merges.append(_merge_neighbours(edges, seed=len(merges)))
+        for end in ("a", "b"):
+            edges = _relabelled(edges, end, merges[-1])
+        edges = _simplified(edges)
+
+    labels = materialize(_label_small_graph(edges))
+    for merge in reversed(merges):
+        labels = materialize(_relabelled(merge, "label", labels))
+    return labels
+
+
 class Components:
     """The groups of nodes that chains of shared keys join, from rows of `node` and `key`.
 
     A key links each of its nodes to just one of them, its `hub`, so its edges are linear in its
-    nodes. The graph is then contracted at random (Bögeholz, Brand and Todor, 2020), which removes
-    a fixed share of the nodes in each pass, however long the chains are. A null key links nothing.
+    nodes. A null key links nothing.
     """
 
     def __init__(self, memberships: DataFrame, finish_edges: int = FINISH_EDGES):
@@ -30,18 +49,7 @@ class Components:
             )
         )
         linked = keyed.join(self.hubs.where("is_shared"), "key")
-        edges = _simplified(linked.selectExpr("node AS a", "hub AS b"))
-
-        merges = []
-        while edges.count() > finish_edges:
-            merges.append(_merge_neighbours(edges, seed=len(merges)))
-            for end in ("a", "b"):
-                edges = _relabelled(edges, end, merges[-1])
-            edges = _simplified(edges)
-
-        self._labels = materialize(_label_small_graph(edges))
-        for merge in reversed(merges):
-            self._labels = materialize(_relabelled(merge, "label", self._labels))
+        self._labels = component_labels(linked.selectExpr("node AS a", "hub AS b"), finish_edges)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """The rows plus `component`, which is equal for every `node` of one group."""

@@ -1,10 +1,13 @@
 """Cutting lineage, sharing intermediate results and running independent steps side by side."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +21,8 @@ from lagline.sinks.filesystem import Folder
 # A table is broadcast only if its rows, uncompressed, were measured to be no larger than this.
 BROADCAST_BYTES = 64 << 20
 
+_applications_with_package: set[str] = set()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process rather than on a cluster."""
@@ -44,6 +49,39 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/lagline-{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make lagline importable in the executors' Python workers, once per application."""
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    # A package that runs from an archive was already distributed with the application.
+    if context.applicationId in _applications_with_package or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    folder = Folder(spark, new_folder(spark, "code"))
+    folder.create_for_this_run()
+    folder.write("lagline-modules.zip", content.getvalue())
+    context.addPyFile(f"{folder.path}/lagline-modules.zip")
+    _applications_with_package.add(context.applicationId)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and read them from there.
 

@@ -18,6 +18,7 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def absolute_path(self) -> str:
         """The path in full, with the scheme of its file system."""
@@ -36,9 +37,28 @@ class Folder:
         """Create an empty file in the folder."""
         self._files.create(self._to_path(self._root, name)).close()
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder."""
+        stream = self._files.create(self._to_path(self._root, name))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def create(self) -> None:
+        """Create the folder, which must be new."""
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._root)
+
+    def create_for_this_run(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        self.create()
         self._files.deleteOnExit(self._root)
+        self._is_own = True
+
+    def discard(self) -> None:
+        """Remove the folder early. Only one that `create_for_this_run` made can be removed."""
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not created by this run")
+        self._files.delete(self._root, True)
