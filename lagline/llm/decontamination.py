@@ -22,7 +22,14 @@ from lagline.llm.arrays import (
     span_lists,
     to_lists,
 )
-from lagline.llm.frames import fold_stored, store, whole_row, with_text_columns, with_totals_before
+from lagline.llm.frames import (
+    SPANS,
+    fold_stored,
+    store,
+    whole_row,
+    with_text_columns,
+    with_totals_before,
+)
 from lagline.llm.texts import NOT_ALPHANUMERIC, split_words, text_bytes
 from lagline.llm.wu_manber import WuManber
 
@@ -31,7 +38,6 @@ WINDOW_WORDS = 10
 # The benchmark text that is broadcast at once. Its search tables are about 15 times as large.
 PORTION_BYTES = 8 << 20
 
-_SPANS = "array<struct<start: long, end: long>>"
 _ITEM_BYTES = 16
 
 
@@ -44,7 +50,7 @@ class BenchmarkIndex:
 
     def __init__(self, items: pa.Table, window_words: int):
         self.item_ids = items["item_id"].combine_chunks()
-        words, offsets = split_words(items["text"].combine_chunks(), NOT_ALPHANUMERIC)
+        words, offsets = split_words(items["text"], NOT_ALPHANUMERIC)
         coded = words.dictionary_encode()
         self._vocabulary, symbols = coded.dictionary, coded.indices.to_numpy()
         sizes = np.diff(offsets)
@@ -129,14 +135,14 @@ def find_benchmark_passages(
         raise ValueError("A window needs at least one word")
     context = documents.sparkSession.sparkContext
     ids = f"array<{benchmark.schema['item_id'].dataType.simpleString()}>"
-    schema = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids {ids}"
+    schema = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids {ids}"
 
     def searched(rows: DataFrame, portion: DataFrame) -> DataFrame:
         index = context.broadcast(BenchmarkIndex(portion.toArrow(), window_words))
         so_far = F.col("hit_spans"), F.col("item_ids")
         return with_text_columns(rows, lambda *args: index.value.add_hits(*args), schema, *so_far)
 
-    nothing = {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast(ids)}
+    nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast(ids)}
     *earlier, last = _portions(benchmark, portion_bytes)
     return searched(fold_stored(documents.withColumns(nothing), searched, earlier), last)
 

@@ -7,18 +7,29 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lagline.llm.arrays import run_heads
 from lagline.llm.texts import flatten, slices, text_bytes
 from lagline.operators.execution import lookup_table, new_folder, session_settings, ship_package
 from lagline.sinks.filesystem import Folder
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
+
+SPANS = "array<struct<start: long, end: long>>"
 
 # Python works on this much text at a time, whatever the size of the batches that Spark sends.
 SLICE_BYTES = 1 << 20
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PLAIN_ROWS = {"compression": "zstd"}
+# Rows of megabytes come compressed. Small row groups keep writers and readers from holding many.
+_LARGE_ROWS = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 _STRETCH_ROWS = 1 << 12
 _VECTOR_PIECE = 1 << 12
 
@@ -30,16 +41,16 @@ def own_folder(spark: SparkSession, purpose: str) -> Folder:
     return folder
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
     """Write a new Parquet table, free the shuffle files that led to it, and read it back."""
     with session_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**(_LARGE_ROWS if large_rows else _PLAIN_ROWS)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Compute the rows once, into a table that outlives executors and ends with the application."""
-    return write_table(rows, f"{own_folder(rows.sparkSession, 'step').path}/rows")
+    return write_table(rows, f"{own_folder(rows.sparkSession, 'step').path}/rows", large_rows)
 
 
 @contextmanager
@@ -47,9 +58,9 @@ def scratch_tables() -> Iterator[Store]:
     """A `store` whose tables are removed at the end of the block."""
     folders: list[Folder] = []
 
-    def store_for_now(rows: DataFrame) -> DataFrame:
+    def store_for_now(rows: DataFrame, large_rows: bool = False) -> DataFrame:
         folders.append(own_folder(rows.sparkSession, "scratch"))
-        return write_table(rows, f"{folders[-1].path}/rows")
+        return write_table(rows, f"{folders[-1].path}/rows", large_rows)
 
     try:
         yield store_for_now
@@ -91,11 +102,12 @@ def with_text_columns(
     compute: Callable[..., Sequence],
     schema: str,
     *inputs: Column,
+    text: Column | None = None,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The documents plus the columns of `schema`, as `compute` makes them from a slice of texts.
 
-    Only the text and the further `inputs` go to Python.
+    Only the bytes of `text`, by default the column of that name, and the `inputs` go to Python.
     """
     ship_package(documents.sparkSession)
 
@@ -107,13 +119,14 @@ def with_text_columns(
             yield pa.concat_arrays([pa.StructArray.from_arrays(made, names) for made in results])
 
     names = computed.returnType.names
+    sent = F.struct(text_bytes() if text is None else text, *inputs)
     # A generator keeps later filters from evaluating the function a second time.
-    results = F.inline(F.array(computed(F.struct(text_bytes(), *inputs))))
+    results = F.inline(F.array(computed(sent)))
     quoted = (name.replace("`", "``") for name in _other_names(documents.columns, names))
     return documents.select(*(f"`{name}`" for name in quoted), results)
 
 
-def map_batches(rows: DataFrame, function: Callable, schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
     """`mapInArrow` for a function that needs this package on the executors."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)

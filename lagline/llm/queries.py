@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from lagline.llm.decontamination import find_benchmark_passages
 from lagline.llm.frames import own_folder
+from lagline.llm.languages import fit_languages, identify_languages
+from lagline.llm.lm_scoring import score_with_attention
 from lagline.llm.mixing import cyclic_weights, mix_sources
+from lagline.llm.near_duplicates import group_near_duplicates
+from lagline.llm.repeated_spans import remove_repeated_spans
 from lagline.llm.sharding import write_shards
 from lagline.llm.texts import text_bytes
 from lagline.llm.token_files import read_token_files, write_token_files
+from lagline.llm.toxicity import fit_toxicity, score_toxicity
 
 # The standard mix: sources weigh 3, 1 and 2 in turn, and share one and a half times the corpus.
 WEIGHT_CYCLE = (3, 1, 2)
@@ -24,6 +29,12 @@ def _texts(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFr
     return read_corpus_table(spark, data_dir).select("doc_id", "text", *columns)
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether the checksum of a document's id leaves that remainder; a null id leaves none."""
+    remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return remainder.eqNullSafe(fold).alias("held_out")
+
+
 def _output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """The folder asked for, or else a new one that lasts until the application ends."""
     return output_dir or f"{own_folder(spark, 'output').path}/{name}"
@@ -50,6 +61,34 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.selectExpr("doc_id", *sizes, "copies", "probability")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the 50-byte passages that an earlier document holds, and sum up what each one loses."""
+    return remove_repeated_spans(_texts(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents, and give every document its expected severity."""
+    documents = _texts(spark, data_dir)
+    model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels"))
+    scored = score_toxicity(documents, model)
+    return scored.selectExpr("doc_id", "severity", "toxic_probability", "grade", "grade > 0 AS toxic")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict those of all."""
+    documents = _texts(spark, data_dir, "lang", _held_out(3, 1))
+    predicted = identify_languages(documents, fit_languages(documents.where("NOT held_out")))
+    return predicted.selectExpr(
+        "doc_id", "held_out", "lang_pred", "score", "size(languages) AS n_languages"
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a benchmark item."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -63,6 +102,17 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    grouped = group_near_duplicates(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train an attention model on six sevenths of the documents, and score all of them."""
+    return score_with_attention(_texts(spark, data_dir, _held_out(7, 2)), ~F.col("held_out"))
+
+
 def balanced_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 8
 ) -> DataFrame:

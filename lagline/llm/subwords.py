@@ -38,6 +38,11 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def vocabulary_size(definition: str) -> int:
+    """One more than the tokenizer's highest id."""
+    return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+
+
 class SubwordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without adding special tokens.
 
@@ -56,7 +61,7 @@ class SubwordEncoder:
         self._memo_bytes = memo_bytes
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
+        self.vocabulary_size = vocabulary_size(definition)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as UTF-8 bytes, and each text's offset among them."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lagline.llm.arrays import offsets_of, span_hashes
+from lagline.llm.arrays import span_hashes
 
 # The bytes between words: ASCII white space, or all of ASCII but its letters and digits.
 WHITESPACE = string.whitespace.encode()
@@ -23,9 +23,11 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
 
 
-def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flatten(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the texts' offsets in it."""
     texts = texts.cast(pa.large_binary())
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
     if not len(texts):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
