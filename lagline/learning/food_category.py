@@ -1,19 +1,18 @@
 """Filling in the food category, which about half of all outbreak reports leave out."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.text import distinct_words, is_filled, list_entries
 from lagline.learning import FIRST_SCORED_YEAR
-from lagline.operators.execution import materialize
+from lagline.operators.execution import lookup_table, materialize
+from lagline.operators.grouping import lookup
 from lagline.plans.feeds import Feeds
 from lagline.plans.marts import UNKNOWN_FOOD
 
-# The model chooses among the commonest categories, so stray spellings can't make it grow.
-MAX_CATEGORIES = 100
+SMOOTHING = 0.01
 
 _INPUTS = ("food_vehicle", "food_contaminated_ingredient", "pathogen_raw", "setting")
 
@@ -37,28 +36,64 @@ def _with_terms(outbreaks: DataFrame) -> DataFrame:
     return outbreaks.withColumn("terms", F.split(F.concat_ws(";", *marked), ";"))
 
 
-def fit_food_category(labelled: DataFrame) -> PipelineModel | None:
+class FoodModel(NamedTuple):
+    """Naive Bayes as two tables, so it can hold any number of terms and categories.
+
+    A category's score is its `prior`, plus `unseen` for each term, plus the `evidence` of each term
+    that it was seen with. A report with no known term gets the `commonest` category.
+    """
+
+    categories: DataFrame
+    evidence: DataFrame
+    commonest: str
+
+
+def _log(value: Column) -> Column:
+    """The logarithm in whole millionths, so that sums don't depend on the order of their parts."""
+    return F.round(F.log(value) * 1e6).cast("long")
+
+
+def fit_food_category(labelled: DataFrame) -> FoodModel | None:
     """A naive Bayes model of `food_category`, made by counting; None if there are no rows."""
-    examples = materialize(labelled.groupBy("food_category", *_INPUTS).count())
-    sizes = examples.groupBy("food_category").agg(F.sum("count").alias("n"))
-    commonest = sizes.orderBy(F.desc("n"), "food_category").take(MAX_CATEGORIES)
-    categories = [row.food_category for row in commonest]
-    if not categories:
+    examples = _with_terms(labelled.groupBy("food_category", *_INPUTS).count())
+    counts = materialize(
+        examples.selectExpr("food_category AS category", "count", "posexplode(terms) AS (at, term)")
+        .groupBy("category", "term")
+        .agg(F.sum("count").alias("uses"), F.expr("sum(if(at = 0, count, 0)) AS reports"))
+    )
+    sizes = counts.groupBy("category").agg(*(F.sum(n).alias(n) for n in ("uses", "reports")))
+    commonest = sizes.orderBy(F.desc("reports"), "category").first()
+    if commonest is None:
         return None
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
-        NaiveBayes(smoothing=0.01, weightCol="count"),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    indexer = StringIndexerModel.from_labels(categories, "food_category", "label", "skip")
-    return Pipeline(stages=stages).fit(_with_terms(indexer.transform(examples)))
+    vocabulary = counts.select(F.count_distinct("term")).scalar()
+    unseen = _log(SMOOTHING / (F.col("uses") + SMOOTHING * vocabulary)).alias("unseen")
+    evidence = _log(1 + F.col("uses") / SMOOTHING).alias("evidence")
+    return FoodModel(
+        lookup_table(sizes.select("category", _log(F.col("reports")).alias("prior"), unseen)),
+        lookup_table(counts.select("term", "category", evidence)),
+        commonest.category,
+    )
 
 
-def with_predicted_category(outbreaks: DataFrame, model: PipelineModel | None) -> DataFrame:
+def with_predicted_category(outbreaks: DataFrame, model: FoodModel | None) -> DataFrame:
     """The outbreaks plus `predicted_category`; without a model, none can be predicted."""
     if model is None:
         return outbreaks.limit(0).selectExpr("*", "string(NULL) AS predicted_category")
-    return model.transform(_with_terms(outbreaks)).select(*outbreaks.columns, "predicted_category")
+    keyed = outbreaks.withColumn("_inputs", F.unhex(F.md5(F.to_json(F.struct(*_INPUTS)))))
+    terms = _with_terms(keyed.select("_inputs", *_INPUTS).distinct()).selectExpr(
+        "_inputs", "size(terms) AS length", "explode(terms) AS term"
+    )
+    best = "min(struct(-(prior + length * unseen + evidence), category)).category"
+    predictions = (
+        lookup(terms, model.evidence, ["term"])
+        .groupBy("_inputs", "length", "category")
+        .agg(F.sum("evidence").alias("evidence"))
+        .join(model.categories, "category")
+        .groupBy("_inputs")
+        .agg(F.expr(best).alias("predicted_category"))
+    )
+    predicted = lookup(keyed, predictions, ["_inputs"], "left").drop("_inputs")
+    return predicted.fillna(model.commonest, "predicted_category")
 
 
 def impute_food_category(

@@ -6,6 +6,7 @@ number of pairs per *pattern* of agreement.
 
 Those numbers are found without forming a pair. Both feeds are counted by pathogen, month, place
 and food, each row also under "any place" and "any food", and the counts of equal keys multiply.
+Pairs that agree in several foods are counted under each, and the surplus is then taken off.
 """
 
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from lagline.analyses.evidence import (
 )
 from lagline.functions.text import list_entries
 from lagline.operators.execution import local_table, lookup_table, materialize, together
-from lagline.operators.grouping import first_rows, lookup, sort_key
+from lagline.operators.grouping import first_rows, lookup, sort_key, stack
 from lagline.plans.feeds import Feeds
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.matching import DAYS_TO_RECALL, HORIZON_DAYS, PathogenMap
@@ -38,10 +39,11 @@ FIRST_GUESS = {
     "place_level": (0.1, 0.3, 0.6),
     "same_food": (0.4, 0.6),
 }
-# The guess keeps this share of the say however many pairs there are: one recall is part of
-# thousands of pairs, so they are far weaker evidence than their number suggests.
-GUESS_SHARE = 0.2
-ITERATIONS = 300
+# The guess weighs as much as this many true pairs, so enough data outweighs it.
+GUESS_PAIRS = 50
+# The fit ends when no pattern's probability moves by more than this share of the highest.
+TOLERANCE = 1e-7
+GIVE_UP_AFTER = 100_000
 
 _PATTERN = list(FIRST_GUESS)
 _SHAPE = [len(levels) for levels in FIRST_GUESS.values()]
@@ -52,16 +54,15 @@ _TRAITS = ["pathogen_keyword", "place", "food"]
 _OUTBREAK_KEY = ["outbreak_date", "sole_pathogen", *_TRAITS]
 
 
-def _leading_food() -> Column:
-    """The ingredient found at fault, or else the first suspected food: a list of one or none."""
-    suspects = F.concat_ws(";", "food_contaminated_ingredient", "food_vehicle")
-    return F.slice(list_entries(suspects), 1, 1)
+def _suspected_foods() -> Column:
+    """The ingredients found at fault and all suspected foods, each once."""
+    return list_entries(F.concat_ws(";", "food_contaminated_ingredient", "food_vehicle"))
 
 
 def _outbreak_keys(outbreaks: DataFrame, pathogens: PathogenMap) -> DataFrame:
     return (
         pathogens.list_for_outbreaks(outbreaks)
-        .withColumns({"foods": _leading_food(), "places": outbreak_places()})
+        .withColumns({"foods": _suspected_foods(), "places": outbreak_places()})
         .withColumn("sole_pathogen", F.expr("int(size(pathogens) = 1)"))
         .withColumn("pathogen_keyword", F.explode("pathogens"))
         .withColumn("food", each_and_null("foods"))
@@ -69,53 +70,85 @@ def _outbreak_keys(outbreaks: DataFrame, pathogens: PathogenMap) -> DataFrame:
     )
 
 
-def _recall_counts(recalls: DataFrame, outbreaks: DataFrame, pathogens: PathogenMap) -> DataFrame:
-    """Per key, the number of recalls and the first of them; all lie in the same windows."""
-    reaching = places_reached(pathogens.tag_recalls(recalls), outbreaks)
+def _recall_keys(recalls: DataFrame, outbreaks: DataFrame, pathogens: PathogenMap) -> DataFrame:
+    """The tagged recalls under each of their keys, with all suspected `foods` that they name."""
+    tagged = materialize(
+        places_reached(pathogens.tag_recalls(recalls), outbreaks).select(
+            RECALL_DATE, "recall_number", "pathogen_keyword", "reached", "product_description"
+        )
+    )
+    products = tagged.select("product_description").distinct()
+    named = foods_named(products, outbreaks.select(F.explode(_suspected_foods())))
+    foods = named.groupBy("product_description").agg(F.collect_set("food").alias("foods"))
     places = f"if(array_contains(reached, '{NATIONWIDE}'), array('{NATIONWIDE}'), reached)"
     return (
-        foods_named(reaching, outbreaks.select(F.explode(_leading_food())))
+        lookup(tagged, foods, ["product_description"])
+        .withColumn("food", each_and_null("foods"))
         .withColumn("place", each_and_null(F.expr(places)))
-        .groupBy(
-            F.trunc(RECALL_DATE, "month").alias("month"),
-            F.last_day(F.date_sub(RECALL_DATE, HORIZON_DAYS + 1)).alias("out_of_reach"),
-            *_TRAITS,
-        )
-        .agg(
-            F.count("*").alias("recalls"),
-            F.min(sort_key([RECALL_DATE, "recall_number"])).alias("first"),
-        )
-        .select("month", *_TRAITS, "recalls", f"first.{RECALL_DATE}", "first.recall_number")
     )
 
 
-def candidate_cells(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
-    """Per outbreak key and later month: the pattern, the number of `pairs` and the first recall."""
-    months = len(FIRST_GUESS["months_later"])
-    wanted = (
-        _outbreak_keys(count_outbreaks(outbreaks, "outbreak_date", *_COMPARED), pathogens)
-        .groupBy(*_OUTBREAK_KEY)
-        .agg(F.sum("outbreaks").alias("outbreaks"))
-        .selectExpr("*", f"explode(sequence(0, {months - 1})) AS months_later")
-        .withColumn("month", F.add_months("outbreak_date", "months_later"))
-    )
-    offered = _recall_counts(recalls, outbreaks, pathogens)
+def _in_reach(wanted: DataFrame, offered: DataFrame, *keys: str) -> DataFrame:
+    """Counted outbreaks with the counted recalls in their window that share their traits and keys."""
+    months = F.explode(F.sequence(F.lit(0), F.lit(len(FIRST_GUESS["months_later"]) - 1)))
+    later = wanted.withColumn("months_later", months)
+    later = later.withColumn("month", F.add_months("outbreak_date", "months_later"))
     place_level = f"CASE WHEN place IS NULL THEN 0 WHEN place = '{NATIONWIDE}' THEN 1 ELSE 2 END"
-    return materialize(
-        lookup(wanted, offered.hint("merge"), ["month", *_TRAITS])
+    return (
+        lookup(later, offered.hint("merge"), ["month", *_TRAITS, *keys])
         .where(F.datediff(RECALL_DATE, "outbreak_date") <= HORIZON_DAYS)
         .selectExpr(
-            *_OUTBREAK_KEY,
-            "months_later",
+            "*",
             f"{place_level} AS place_level",
             "int(food IS NOT NULL) AS same_food",
             "double(outbreaks) * recalls AS pairs",
-            RECALL_DATE,
-            "recall_number",
         )
     )
 
 
+def _counted(outbreaks: DataFrame, recalls: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Both feeds counted by key. Recalls counted together lie in the same windows; one is first."""
+    window = {
+        "month": F.trunc(RECALL_DATE, "month"),
+        "out_of_reach": F.last_day(F.date_sub(RECALL_DATE, HORIZON_DAYS + 1)),
+    }
+    first = F.min(sort_key([RECALL_DATE, "recall_number"])).alias("first")
+    return (
+        outbreaks.groupBy(*_OUTBREAK_KEY, *keys).agg(F.sum("outbreaks").alias("outbreaks")),
+        recalls.withColumns(window)
+        .groupBy(*window, *_TRAITS, *keys)
+        .agg(F.count("*").alias("recalls"), first)
+        .select("month", *_TRAITS, *keys, "recalls", f"first.{RECALL_DATE}", "first.recall_number"),
+    )
+
+
+def _surplus(outbreaks: DataFrame, recalls: DataFrame) -> DataFrame:
+    """As negative `pairs`, each pair once for every food that it shares beyond its first.
+
+    Only lists of foods that have two in common meet here, and only as counts.
+    """
+    later_foods = F.explode(F.expr("filter(foods, other -> other > food)"))
+    twos = (
+        rows.withColumn("foods", F.sort_array("foods")).withColumn("second", later_foods)
+        for rows in (outbreaks, recalls)
+    )
+    wanted, offered = _counted(*twos, "second", "foods")
+    met = _in_reach(wanted, offered.withColumnRenamed("foods", "named"), "second")
+    is_first = "food = array_min(array_intersect(foods, named))"
+    return met.where(is_first).selectExpr(*_PATTERN, "-pairs AS pairs")
+
+
+def candidate_cells(outbreaks: DataFrame, recalls: DataFrame, pathogens: PathogenMap) -> DataFrame:
+    """Per outbreak key and later month: the pattern, the number of `pairs` and the first recall.
+
+    Further rows, without a key, take off the pairs that were counted under several foods.
+    """
+    wanted = _outbreak_keys(count_outbreaks(outbreaks, "outbreak_date", *_COMPARED), pathogens)
+    offered = _recall_keys(recalls, outbreaks, pathogens)
+    cells = _in_reach(*_counted(wanted, offered)).drop("month", "outbreaks", "recalls")
+    return materialize(stack(cells, _surplus(wanted, offered)))
+
+
 def pattern_counts(cells: DataFrame) -> np.ndarray:
     """The number of candidate pairs per pattern, with one axis per field."""
     counts = np.zeros(_SHAPE)
@@ -144,20 +177,23 @@ def fit_linkage(pairs: np.ndarray, most_true_pairs: int) -> Linkage:
     """Split the `pattern_counts` into true and chance pairs, taking fields to be independent."""
     true_shares = [np.array(levels) for levels in FIRST_GUESS.values()]
     true_pairs, by_chance = min(most_true_pairs, pairs.sum()) / 4, pairs
-    for _ in range(ITERATIONS):
+    probability = np.zeros(_SHAPE)
+    for _ in range(GIVE_UP_AFTER):
         odds = np.array((true_pairs + 1) / (pairs.sum() - true_pairs + 1))
         for axis, shares in enumerate(true_shares):
             evidence = shares / _level_shares(by_chance, axis, 1.0)
             graded = np.maximum.accumulate(evidence) if axis in _GRADED_AXES else evidence
             odds = np.multiply.outer(odds, graded)
-        probability = odds / (1 + odds)
+        previous, probability = probability, odds / (1 + odds)
+        if np.abs(probability - previous).max() <= TOLERANCE * probability.max():
+            return Linkage(pairs, probability)
         true, by_chance = pairs * probability, pairs * (1 - probability)
         true_pairs = min(true.sum(), most_true_pairs)
         true_shares = [
-            _level_shares(true, axis, (GUESS_SHARE * true.sum() + 1) * np.array(guess))
+            _level_shares(true, axis, GUESS_PAIRS * np.array(guess))
             for axis, guess in enumerate(FIRST_GUESS.values())
         ]
-    return Linkage(pairs, probability)
+    raise RuntimeError(f"The fit did not converge in {GIVE_UP_AFTER} iterations")
 
 
 def _level_shares(pairs: np.ndarray, axis: int, assumed: np.ndarray | float) -> np.ndarray:

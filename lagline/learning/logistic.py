@@ -1,71 +1,94 @@
 """Logistic regression on lists of terms, shared by the models that estimate a chance."""
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lagline.learning.vocabulary import common_terms
-from lagline.operators.execution import cached, together
+from lagline.operators.execution import local_table, materialize
 from lagline.operators.grouping import stack
 
+TOLERANCE = 1e-6
+# A fit that hasn't met the tolerance by then is an error, not a model.
+GIVE_UP_AFTER = 5000
+
 
 class TermList(NamedTuple):
-    """An array column that feeds the model. Terms of a lower `value` are held back more."""
+    """An array column that feeds the model. Terms of a lower `value` are held back more.
+
+    Every term is hashed to one of the `slots`, so none is left out and the model's size is fixed.
+    """
 
     column: str
-    least_share: float = 0.0
     value: float = 1.0
-    size: int = 1024
+    slots: int = 1 << 15
+
+
+class LogisticModel(NamedTuple):
+    """The log odds are the `intercept` plus the sum of the `features` that the `weigher` adds."""
+
+    weigher: PipelineModel
+    intercept: float
 
 
 def fit_logistic(
-    examples: DataFrame, term_lists: Sequence[TermList], penalty: float, passes: int
-) -> PipelineModel:
-    """Fit to the `label` and `weight` of the examples, by Newton steps of one pass each.
+    examples: DataFrame, term_lists: Sequence[TermList], penalty: float
+) -> LogisticModel:
+    """Fit to the `label` and `weight` of the examples until the loss has settled.
 
-    One faint example of each outcome is added, which gives a model even where the data has none.
+    `penalty` weighs the squared coefficients against the summed loss, so more data outweighs it.
     """
-    spark, columns = examples.sparkSession, [terms.column for terms in term_lists]
-    blank = (f"cast(array() AS array<string>) AS {name}" for name in columns)
-    faint = spark.range(0, 2, 1, 1).selectExpr(*blank, "double(id) AS label", "0.01D AS weight")
-    given = examples.selectExpr(*columns, "double(label) AS label", "double(weight) AS weight")
-    regression = GeneralizedLinearRegression(
-        family="binomial",
+    values = np.concatenate([np.full(terms.slots, terms.value) for terms in term_lists])
+    encoded = _encoder(term_lists, values).transform(examples)
+    given = encoded.selectExpr("features", "double(label) AS label", "double(weight) AS weight")
+    rows = materialize(stack(given, _ballast(examples.sparkSession, len(values), penalty)))
+    fitted = LogisticRegression(
         weightCol="weight",
-        predictionCol="probability",
-        regParam=penalty,
-        maxIter=passes,
-    )
-    with cached(given):
-        encoder = _fit_encoder(given, term_lists)
-        encoded = encoder.transform(stack(given, faint)).select("features", "label", "weight")
-        with cached(encoded):
-            return PipelineModel([encoder, regression.fit(encoded)])
-
-
-def _fit_encoder(examples: DataFrame, term_lists: Sequence[TermList]) -> PipelineModel:
-    """What turns the term lists into one vector of `features`."""
-
-    def vocabulary(terms: TermList) -> list[str]:
-        common = common_terms(examples, terms.column, terms.size, terms.least_share, "weight")
-        return list(common) or [""]
-
-    vocabularies = together(examples.sparkSession, *(partial(vocabulary, t) for t in term_lists))
-    counters, values = [], []
-    for terms, known in zip(term_lists, vocabularies):
-        found = f"_found_{terms.column}"
-        counters.append(CountVectorizerModel.from_vocabulary(known, terms.column, found))
-        values += [terms.value] * len(known)
-    joined = VectorAssembler(inputCols=[c.getOutputCol() for c in counters], outputCol="_found")
-    valued = ElementwiseProduct(scalingVec=values, inputCol="_found", outputCol="features")
-    return PipelineModel([*counters, joined, valued])
-
-
-def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
+        regParam=penalty / round(rows.groupBy().sum("weight").first()[0], 6),
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=GIVE_UP_AFTER,
+    ).fit(rows)
+    if fitted.summary.totalIterations >= GIVE_UP_AFTER:
+        raise RuntimeError(f"The fit did not converge in {GIVE_UP_AFTER} iterations")
+    weigher = _encoder(term_lists, values * fitted.coefficients.toArray())
+    return LogisticModel(weigher, fitted.intercept)
+
+
+def _ballast(spark: SparkSession, size: int, penalty: float) -> DataFrame:
+    """Three examples that steady the fit.
+
+    A faint one of each outcome gives a model even where the data has none. The third has next to
+    no weight, and so no say, but adds the penalty to the variance of every feature. Spark divides
+    its steps by that variance; without this, rare terms make it take thousands of them.
+    """
+    rows = [(0.0, 0.01, 0.0), (1.0, 0.01, 0.0), (0.0, 1e-16, 1e8 * np.sqrt(8 * penalty))]
+    features = array_to_vector(F.array_repeat("value", size)).alias("features")
+    ballast = local_table(spark, rows, "label double, weight double, value double").coalesce(1)
+    return ballast.select(features, "label", "weight")
+
+
+def _encoder(term_lists: Sequence[TermList], values: np.ndarray) -> PipelineModel:
+    """What turns the term lists into one vector of `features`, with those values in its slots."""
+    hashers = [
+        HashingTF(inputCol=column, outputCol=f"_hashed_{column}", numFeatures=slots, binary=True)
+        for column, _, slots in term_lists
+    ]
+    joined = VectorAssembler(inputCols=[h.getOutputCol() for h in hashers], outputCol="_hashed")
+    valued = ElementwiseProduct(inputCol="_hashed", outputCol="features")
+    return PipelineModel([*hashers, joined, valued.setScalingVec(Vectors.dense(values))])
+
+
+def with_probability(rows: DataFrame, model: LogisticModel) -> DataFrame:
     """The rows, which hold the model's term lists, plus the `probability` of a true label."""
-    return model.transform(rows).select(*rows.columns, "probability")
+    weights = F.unwrap_udt("features")["values"]
+    log_odds = F.aggregate(weights, F.lit(model.intercept), lambda total, weight: total + weight)
+    probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
+    return model.weigher.transform(rows).select(*rows.columns, probability)

@@ -1,12 +1,11 @@
 """What a new outbreak can expect: whether a recall will follow, and after how many days."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagline.functions.text import first_entry, folded
 from lagline.learning import FIRST_SCORED_YEAR
-from lagline.learning.logistic import TermList, fit_logistic, with_probability
+from lagline.learning.logistic import LogisticModel, TermList, fit_logistic, with_probability
 from lagline.operators.execution import materialize
 from lagline.operators.grouping import lookup
 from lagline.plans import lag_measures as lag
@@ -27,14 +26,14 @@ def _outcomes(looked_up: DataFrame) -> DataFrame:
     return dated.withColumn("was_matched", F.isnotnull("days_to_recall"))
 
 
-def fit_recall_chance(cohorts: DataFrame) -> PipelineModel:
+def fit_recall_chance(cohorts: DataFrame) -> LogisticModel:
     """Learn `was_matched` from an outbreak's mapped `pathogens` and its month.
 
     Cohorts that agree in all of those form one weighted example, so fitting sees few rows.
     """
     examples = cohorts.groupBy("pathogens", "outbreak_month", F.col("was_matched").alias("label"))
     weighted = _with_terms(materialize(examples.agg(F.sum("outbreaks").alias("weight"))))
-    return fit_logistic(weighted, [TermList("terms")], penalty=1e-4, passes=6)
+    return fit_logistic(weighted, [TermList("terms")], penalty=0.5)
 
 
 def predict_recall_follows(

@@ -1,12 +1,11 @@
 """How likely a recall is to be put in the most severe class, judged by its text alone."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.text import distinct_words
 from lagline.learning import FIRST_SCORED_YEAR
-from lagline.learning.logistic import TermList, fit_logistic, with_probability
+from lagline.learning.logistic import LogisticModel, TermList, fit_logistic, with_probability
 from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import lookup
 from lagline.plans.feeds import Feeds
@@ -15,10 +14,7 @@ from lagline.schemas import RECALL_CLASSES
 
 _TEXTS = ("reason_for_recall", "product_description")
 # A description is mostly brand and packaging, so its words must do more to earn a weight.
-_TERM_LISTS = (
-    TermList("reason_words", least_share=0.001),
-    TermList("product_words", least_share=0.01, value=0.1),
-)
+_TERM_LISTS = (TermList("reason_words"), TermList("product_words", value=0.1))
 
 
 def _with_words(recalls: DataFrame) -> DataFrame:
@@ -26,7 +22,7 @@ def _with_words(recalls: DataFrame) -> DataFrame:
     return recalls.withColumns({terms.column: found for terms, found in zip(_TERM_LISTS, words)})
 
 
-def fit_severity(recalls: DataFrame) -> PipelineModel:
+def fit_severity(recalls: DataFrame) -> LogisticModel:
     """Learn from the staged recalls that have a proper class.
 
     Products recalled on one day for one reason were classified together, by the hundred at times.
@@ -39,10 +35,10 @@ def fit_severity(recalls: DataFrame) -> PipelineModel:
     )
     shares = labelled.groupBy("notice").agg(F.expr("1 / count(*) AS weight"))
     examples = _with_words(lookup(labelled, lookup_table(shares), ["notice"]))
-    return fit_logistic(examples, _TERM_LISTS, penalty=5e-3, passes=3)
+    return fit_logistic(examples, _TERM_LISTS, penalty=5.0)
 
 
-def score_severity(recalls: DataFrame, model: PipelineModel) -> DataFrame:
+def score_severity(recalls: DataFrame, model: LogisticModel) -> DataFrame:
     """The recalls with their `probability` of being Class I."""
     return with_probability(_with_words(recalls), model).select(*recalls.columns, "probability")
 

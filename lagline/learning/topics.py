@@ -2,66 +2,80 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.functions.text import distinct_words
-from lagline.learning.vocabulary import common_terms
-from lagline.operators.execution import lookup_table, materialize, spread
+from lagline.functions.text import LETTERS_AND_DIGITS, distinct_words
+from lagline.operators.execution import lookup_table, materialize
 from lagline.operators.grouping import lookup
 from lagline.plans.feeds import Feeds
 from lagline.plans.staging import RECALL_DATE
 
 TOPICS = 16
-VOCABULARY_SIZE = 2048
-# A word must occur in this share of the distinct reasons; rarer ones are mostly names.
-LEAST_WORD_SHARE = 0.002
+# Every word is hashed to one of these, so none is left out and a topic's size is fixed.
+SLOTS = 1 << 15
+# A word in this share of the distinct reasons counts half; much rarer ones are mostly names.
+HALF_WEIGHT_SHARE = 0.002
 # A reason opens with the fault and goes on with stock phrases, so its opening counts extra.
 OPENING_EMPHASIS = 4
 WORDS_PER_NAME = 5
 
 _REASON = "reason_for_recall"
-_WORD = r"\p{L}{3,}"
+_REASONS_PER_TASK = 4000
 
 
 def distinct_reasons(recalls: DataFrame) -> DataFrame:
-    """Each reason once with its `terms`, so that an event of many products has a single vote."""
-    opening = F.regexp_extract(_REASON, r"(?s)^.*?(?:\p{L}{2}[.;]\s|$)", 0)
-    emphasis = F.flatten(F.array_repeat(distinct_words(opening, _WORD), OPENING_EMPHASIS))
-    terms = F.concat(distinct_words(_REASON, _WORD), emphasis)
-    return materialize(recalls.select(_REASON).dropna().distinct().withColumn("terms", terms))
-
-
-def word_weights(reasons: DataFrame) -> dict[str, float]:
-    """The common words that aren't stop words, each with its inverse document frequency."""
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    shares = common_terms(reasons, "terms", VOCABULARY_SIZE, LEAST_WORD_SHARE)
-    return {word: np.log1p(1 / share) for word, share in shares.items() if word not in stop_words}
-
+    """Each reason with a word once, with its `terms`, so an event of many products has one vote.
 
-def reason_vectors(reasons: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """The reasons that hold any of the weighted words, with those as `features`."""
-    vocabulary = F.split(F.lit(" ".join(weights)), " ")
-    usable = spread(reasons, _REASON).where(F.arrays_overlap("terms", vocabulary))
-    counts = CountVectorizerModel.from_vocabulary(list(weights), "terms", "counts")
-    weighting = ElementwiseProduct(
-        scalingVec=list(weights.values()), inputCol="counts", outputCol="features"
+    Numbers, short words and stop words are terms only in a reason that has nothing else.
+    """
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    opening = F.regexp_extract(_REASON, r"(?s)^.*?(?:\p{L}{2}[.;]\s|$)", 0)
+    whole, first = (
+        F.array_except(distinct_words(text, r"\p{L}{3,}"), stop_words) for text in (_REASON, opening)
     )
-    return materialize(weighting.transform(counts.transform(usable)).select(_REASON, "features"))
-
-
-def cluster_reasons(vectors: DataFrame, words: list[str], topics: int, seed: int) -> DataFrame:
-    """Per reason its `topic_id` and that topic's most telling words, in `topic_words`."""
+    telling = F.concat(whole, F.flatten(F.array_repeat(first, OPENING_EMPHASIS)))
+    any_words = distinct_words(_REASON, LETTERS_AND_DIGITS)
+    worded = recalls.select(_REASON).where(F.col(_REASON).rlike(LETTERS_AND_DIGITS)).distinct()
+    terms = F.when(F.size("terms") > 0, F.col("terms")).otherwise(any_words)
+    return materialize(worded.withColumn("terms", telling).withColumn("terms", terms))
+
+
+def slot_usage(reasons: DataFrame) -> tuple[np.ndarray, dict[int, str]]:
+    """Per slot, how often reasons use its words, and the commonest of those."""
+    words = reasons.selectExpr("explode(array_distinct(terms)) AS word").groupBy("word").count()
+    # This is the slot that `HashingTF` gives to a number.
+    slots = words.groupBy(F.pmod(F.hash(F.xxhash64("word")), SLOTS))
+    rows = slots.agg(F.sum("count"), F.expr("min(struct(-count, word)).word")).collect()
+    uses = np.bincount([slot for slot, _, _ in rows], [count for _, count, _ in rows], SLOTS)
+    return uses, {slot: word for slot, _, word in rows}
+
+
+def reason_vectors(reasons: DataFrame, shares: np.ndarray) -> DataFrame:
+    """The reasons with `features`: their terms, weighted by the share of reasons in each slot."""
+    rarity = np.log1p(np.divide(1, shares, out=np.zeros(SLOTS), where=shares > 0))
+    weights = rarity * shares / (shares + HALF_WEIGHT_SHARE)
+    hashed = reasons.withColumn("terms", F.expr("transform(terms, word -> xxhash64(word))"))
+    counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=SLOTS)
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+    return materialize(weighting.transform(counts.transform(hashed)).select(_REASON, "features"))
+
+
+def cluster_reasons(reasons: DataFrame, count: int, topics: int, seed: int) -> DataFrame:
+    """For each of `count` reasons its `topic_id`, and that topic's most telling `topic_words`."""
+    uses, words = slot_usage(reasons)
+    vectors = reason_vectors(reasons, uses / count)
 
     def name(centre: np.ndarray) -> str:
         telling = np.argsort(-centre.round(9), kind="stable")[:WORDS_PER_NAME]
-        return ", ".join(words[place] for place in telling if centre[place] > 0)
+        return ", ".join(words[slot] for slot in telling if centre[slot] > 0)
 
-    # The first centres are drawn partition by partition, so a fixed layout makes them repeatable.
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    laid_out = vectors.repartition(cores, _REASON).sortWithinPartitions(_REASON)
-    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-3).fit(laid_out)
+    # The first centres are drawn partition by partition, so the layout depends on the data alone.
+    tasks = count // _REASONS_PER_TASK + 1
+    laid_out = vectors.repartition(tasks, _REASON).sortWithinPartitions(_REASON)
+    means = KMeans(k=topics, seed=seed, distanceMeasure="cosine", tol=1e-4, maxIter=2**31 - 1)
+    model = means.fit(laid_out)
     names = F.lit([name(centre) for centre in model.clusterCenters()])
     return model.transform(vectors).select(
         _REASON,
@@ -75,12 +89,11 @@ def recall_reason_topics(
 ) -> DataFrame:
     """Assign each recall to a theme learnt from the reasons, such as allergens or foreign matter.
 
-    The topic is null for a recall whose reason holds none of the common words.
+    The topic is null only for a recall whose reason has neither a letter nor a digit.
     """
     recalls = Feeds(spark, data_dir).recalls().select("recall_number", RECALL_DATE, _REASON)
     reasons = distinct_reasons(recalls)
-    weights = word_weights(reasons)
-    if not weights:
+    if not (count := reasons.count()):
         return recalls.selectExpr("*", "bigint(NULL) AS topic_id", "string(NULL) AS topic_words")
-    assigned = cluster_reasons(reason_vectors(reasons, weights), list(weights), topics, seed)
+    assigned = cluster_reasons(reasons, count, topics, seed)
     return lookup(recalls, lookup_table(assigned), [_REASON], "left")

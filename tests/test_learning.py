@@ -3,11 +3,15 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from lagline import queries
+from lagline.learning import linkage, logistic
 from tests import awkward, brute_force
 from tests.support import assert_same_rows, by_plain_sql, outbreak, recall, rows_of, write_tables
 
@@ -191,12 +195,38 @@ def candidate_patterns(data_dir: str) -> dict[tuple, tuple]:
             (row["recall_initiation_date"].month - row["outbreak_date"].month) % 12,
             pathogens[row["outbreak_id"]] == 1,
             "nationwide" if "nationwide" in reach else named,
-            bool(suspects) and brute_force.holds_phrase(row["product_description"], suspects[0]),
+            any(brute_force.holds_phrase(row["product_description"], food) for food in suspects),
         )
     return patterns
 
 
-def test_linkage_equals_looking_at_every_pair(spark, data_dir):
+@pytest.fixture(scope="module")
+def many_foods_dir(tmp_path_factory) -> str:
+    """Made-up feeds in which outbreaks and products share up to four foods."""
+    rng, foods = random.Random(2), ["kale", "tuna", "milk", "fig", "raw milk", "oats"]
+
+    def some(separator: str) -> str:
+        return separator.join(rng.sample(foods, rng.randint(0, 4)))
+
+    def texts() -> dict:
+        reach = rng.choice(["Ohio", "nationwide", None])
+        return {"product_description": some(" and ") or None, "distribution_pattern": reach}
+
+    days = (date(2020, 1, 1) + timedelta(rng.randrange(300)) for _ in range(80))
+    return write_tables(
+        tmp_path_factory.mktemp("foods"),
+        pathogen_mapping=awkward.KEYWORDS,
+        raw_recalls=[recall("R", f"{day:%Y%m%d}", "Alphella", **texts()) for day in days],
+        raw_outbreaks=[
+            outbreak("2020", str(n % 4 + 1), "Alphella", food_vehicle=some("; "), state="Ohio")
+            for n in range(60)
+        ],
+    )
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward", "empty", "many_foods"])
+def test_linkage_equals_looking_at_every_pair(spark, request, folder):
+    data_dir = request.getfixturevalue(f"{folder}_dir")
     patterns, best = candidate_patterns(data_dir), Counter()
     learnt = queries.match_agreement_patterns(spark, data_dir).collect()
     assert {row[:4]: row.candidate_pairs for row in learnt} == Counter(patterns.values())
@@ -205,3 +235,66 @@ def test_linkage_equals_looking_at_every_pair(spark, data_dir):
         best[outbreak_id] = max(best[outbreak_id], chance[pattern])
     chosen = queries.learned_match_probability(spark, data_dir).collect()
     assert {row.outbreak_id: row.match_probability for row in chosen} == pytest.approx(best)
+
+
+def test_any_listed_food_can_link_a_recall(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        pathogen_mapping=awkward.KEYWORDS,
+        raw_outbreaks=[outbreak("2020", "1", "Alphella", food_vehicle="kale; tuna")],
+        raw_recalls=[
+            recall("milk", "20200110", "Alphella", product_description="Whole milk"),
+            recall("tuna", "20200111", "Alphella", product_description="Canned tuna"),
+        ],
+    )
+    assert queries.learned_match_probability(spark, data_dir).first().recall_number == "tuna"
+
+
+def test_enough_pairs_outweigh_the_first_guess():
+    late = [0.02, 0.02, 0.06, 0.1, 0.3, 0.5]
+    true = 1e6 * reduce(np.multiply.outer, ([0.1, 0.9], late, [0.1, 0.2, 0.7], [0.2, 0.8]))
+    chance = 1e8 * reduce(np.multiply.outer, ([0.5] * 2, [1 / 6] * 6, [0.8, 0.15, 0.05], [0.97, 0.03]))
+    fitted = linkage.fit_linkage(true + chance, most_true_pairs=3_000_000)
+    assert fitted.probability == pytest.approx(true / (true + chance), abs=0.01)
+
+
+def word(number: int) -> str:
+    """A made-up word of letters only."""
+    return "q" + "".join(chr(ord("a") + int(digit)) for digit in f"{number:04}")
+
+
+def test_every_one_of_many_food_categories_is_learnt(spark, tmp_path):
+    outbreaks = [
+        outbreak(year, "1", "Alphella", food_vehicle=word(n), ifsac_category=f"Group {n}")
+        for year in ["2010"] * 12 + ["2023"] * 2
+        for n in range(150)
+    ]
+    scored = result(spark, "impute_food_category", write_tables(tmp_path, raw_outbreaks=outbreaks))
+    assert len(scored) == 300 and (scored.predicted_category == scored.food_category).all()
+
+
+def test_rare_words_can_decide_the_severity(spark, tmp_path):
+    recalls = [
+        recall(f"R-{n}", f"{year}0101", f"Found {word(n)}", classification=CLASSES[n % 3])
+        for year in (2010, 2011, 2012, 2013, 2023)
+        for n in range(1500)
+    ]
+    scored = result(spark, "predict_high_severity", write_tables(tmp_path, raw_recalls=recalls))
+    assert area_under_curve(scored.classification == "Class I", scored.probability) >= 0.99
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "GIVE_UP_AFTER", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        queries.predict_high_severity(spark, awkward_dir)
+
+
+def test_every_worded_reason_gets_the_same_topic_on_any_cluster(spark, tmp_path, monkeypatch):
+    reasons = [f"{word(n)} {word(5000 + n % 30) * (n % 6 == 0)}" for n in range(1200)]
+    recalls = [recall("R", "20200101", why) for why in [*reasons, "of the", "7", "?!", "", None]]
+    data_dir, runs = write_tables(tmp_path, raw_recalls=recalls), []
+    for cores in (4, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        runs.append(rows_of(queries.recall_reason_topics(spark, data_dir)))
+    assert_same_rows(*runs)
+    assert {row["reason_for_recall"] for row in runs[0] if row["topic_id"] is None} == {"?!", "", None}
