@@ -1,9 +1,12 @@
 """Strict parsing of JSON documents held in a string column."""
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 # Spark's parser accepts these departures from the standard unless told otherwise.
 _STRICT = {
@@ -13,24 +16,69 @@ _STRICT = {
 }
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
+# A word that no document holds, since it is drawn anew in every run.
+_TOKEN = f"t{uuid.uuid4().hex}"
+
+# Spark reads these numbers as doubles, and so would lose digits or write them another way.
+_INEXACT_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+_ENDS_VALUE = r"(?=\s*+(?:[,\]}]|\z))"
+_MAY_HOLD_INEXACT = rf"[:,\[]\s*+(?:{_INEXACT_NUMBER}){_ENDS_VALUE}"
+
 
 def parse_whole(text: Column, data_type: str) -> Column:
     """The text as `data_type`; null unless all of it is one valid JSON value of that type.
 
-    `from_json` alone ignores whatever follows the first value and may return part of a broken
-    one. So the text is parsed inside an envelope whose last member is reached only if it is sound.
+    The type consists of arrays, structs and strings. Any other value that is read as a string is
+    given as JSON text, with every number in it spelt as in the document.
+    """
+    kind = DataType.fromDDL(data_type)
+    exactly = _once(_parse_enclosed(_quote_numbers(text), kind), lambda v: _unquote(v, kind))
+    return F.when(text.rlike(_MAY_HOLD_INEXACT), exactly).otherwise(_parse_enclosed(text, kind))
+
+
+def _parse_enclosed(text: Column, kind: DataType) -> Column:
+    """`from_json` alone ignores what follows the first value, and may return part of a broken one.
+
+    So the text is parsed as the first element of an array. The second, which no text can imitate,
+    is found in its place only if the text is exactly one sound value.
     """
+    closing = json.dumps(_holding_token(kind), separators=(",", ":"))
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{data_type}>, closed boolean, fault string",
+        F.concat(F.lit(f'{{"{_TOKEN}":['), text, F.lit(f",{closing}]}}")),
+        StructType().add(_TOKEN, ArrayType(kind)).add("fault", "string"),
         _STRICT,
     )
 
-    def only_value(parsed: Column) -> Column:
-        sound = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(sound, parsed["values"][0])
+    def first_value(parsed: Column) -> Column:
+        is_closed = F.to_json(F.slice(parsed[_TOKEN], 2, 2)) == f"[{closing}]"
+        return F.when(parsed["fault"].isNull() & is_closed, F.get(parsed[_TOKEN], 0))
+
+    return _once(envelope, first_value)
+
+
+def _holding_token(kind: DataType) -> object:
+    if isinstance(kind, ArrayType):
+        return [_holding_token(kind.elementType)]
+    if isinstance(kind, StructType):
+        return {kind[0].name: _holding_token(kind[0].dataType)}
+    return _TOKEN
+
+
+def _quote_numbers(text: Column) -> Column:
+    """The document with each inexact number made a string, between two tokens."""
+    string_or_number = rf'("{_STRING_BODY}"?)|(?<![\w.+-])({_INEXACT_NUMBER}){_ENDS_VALUE}'
+    marked = F.regexp_replace(text, string_or_number, f'$1"{_TOKEN}<$2>{_TOKEN}"')
+    return F.replace(marked, F.lit(f'"{_TOKEN}<>{_TOKEN}"'))
+
 
-    return _once(envelope, only_value)
+def _unquote(value: Column, kind: DataType) -> Column:
+    """A parsed value with the work of `_quote_numbers` undone in all of its strings."""
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: _unquote(element, kind.elementType))
+    if isinstance(kind, StructType):
+        members = (_unquote(value[of.name], of.dataType).alias(of.name) for of in kind)
+        return F.when(value.isNotNull(), F.struct(*members))
+    return F.regexp_replace(value, f'"?{_TOKEN}<|>{_TOKEN}"?', "")
 
 
 def is_json_object(text: Column) -> Column:

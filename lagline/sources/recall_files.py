@@ -16,9 +16,9 @@ def parse_files(files: DataFrame, columns: Sequence[str] = RECALL_COLUMNS) -> Da
     A file that is not a valid JSON array is rejected whole: a cut-off file would otherwise pass
     for a smaller snapshot. An array of nothing but objects, the usual case, is parsed in one go.
     """
-    content, record = F.col("content"), text_schema(columns)
-    in_one_go = parse_whole(content, f"array<struct<{record}>>")
-    one_by_one = F.transform(array_objects(content), lambda text: F.from_json(text, record))
+    content, record = F.col("content"), f"struct<{text_schema(columns)}>"
+    in_one_go = parse_whole(content, f"array<{record}>")
+    one_by_one = F.transform(array_objects(content), lambda text: parse_whole(text, record))
     return (
         spread(files, "file_id")
         .withColumn("records", F.coalesce(F.array_compact(in_one_go), one_by_one))

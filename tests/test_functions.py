@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from lagline.functions.csv_text import csv_cells, csv_records
 from lagline.functions.dates import windows_holding
-from lagline.functions.json_text import array_objects, skeleton
+from lagline.functions.json_text import array_objects, is_json_object, skeleton
 from lagline.functions.numbers import rounded_ratio
 from lagline.functions.parsing import compact_date, whole_number
 from lagline.functions.text import contains_phrase, first_entry, list_entries, sql_literal
 from lagline.operators.execution import local_table
+from tests.brute_force import parse_json
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -109,6 +110,27 @@ def test_only_objects_of_valid_json_arrays_count(check):
     check(array_objects(F.col("x")), valid | dict.fromkeys(invalid))
 
 
+def test_a_document_cannot_close_its_own_envelope(check):
+    forged = ['[{"a":"y"}]],"x":[1', '[]],"values":[[]', "[]]}", '[],["x"]]}', '[]],"closed":true} [']
+    check(array_objects(F.col("x")), dict.fromkeys(forged))
+    check(is_json_object(F.col("x")), {'{"a":1}],"x":[1': False, '{"a":1}': True})
+
+
+def test_damaged_json_is_valid_exactly_when_a_strict_parser_says_so(check):
+    rng, arrays, objects = random.Random(3), {}, {}
+    record = '{"a": "x\\"], 1.5", "b": [1.50, {"c": null}], "d": -2e3, "e": true}'
+    pieces = [*'[]{},:"\\ .-+e01x\n\t\'', "],", "]]", '"x":', ",[", "null", "1.5", "//", "\x00"]
+    for _ in range(6000):
+        text = rng.choice([record, f"[{record}, 1]"])
+        for _ in range(rng.randint(1, 3)):
+            at = rng.choice([rng.randrange(len(text)), len(text)])
+            text = text[:at] + rng.choice(pieces) + text[at + rng.choice([0, 0, 1]) :]
+        arrays[text], objects[text] = (parse_json(text, kind) is not None for kind in (list, dict))
+    assert min(sum(arrays.values()), sum(objects.values())) > 50
+    check(array_objects(F.col("x")).isNotNull(), arrays)
+    check(is_json_object(F.col("x")), objects)
+
+
 def test_a_skeleton_keeps_names_and_types(check):
     document = r'{"a1":"x\":","b":[12.5e3,"y"],"c\"":null}'
     check(skeleton(F.col("x")), {document: r'{"a1":"","b":[1,""],"c\"":null}'})

@@ -13,7 +13,7 @@ from lagline.sinks.landing import LandingZone
 from lagline.sources.outbreak_exports import NULL_WORDS
 from tests import brute_force
 from tests.awkward import RUN_DATES
-from tests.support import assert_same_rows, page, read_rows, rows_of, table
+from tests.support import assert_same_rows, page, read_rows, rows_of, table, write_tables
 
 FIRST, SECOND, THIRD = RUN_DATES
 
@@ -86,6 +86,27 @@ def test_recalls_are_landed_whole(spark, warehouse):
     assert [json.loads(line)["record"] for line in lines] == [record]
 
 
+def test_numbers_keep_their_digits(spark, tmp_path):
+    spelt = {
+        "event_id": "12345678.0",
+        "postal_code": "1.10",
+        "city": "12345678901234567890.5",
+        "state": "-0",
+        "country": "1E+400",
+        "code_info": '{"lots":[2.50,"a, 1.0]",-3e0]}',
+    }
+    members = ", ".join(f'"{name}": {text}' for name, text in spelt.items())
+    record, expected = f'{{{members}, "status": "a: 1.0, b"}}', {**spelt, "status": "a: 1.0, b"}
+    arrays = enumerate([f"[{record}]", f"[0.5, {record}]"])
+    data_dir = write_tables(
+        tmp_path,
+        recall_files=[{"file_id": n, "run_date": FIRST, "content": text} for n, text in arrays],
+        recall_pages=[page(FIRST, []) | {"body": f'{{"results": [{record}, {record}]}}'}],
+    )
+    for job in (queries.load_raw_recalls, queries.ingest_recall_pages):
+        assert rows_of(job(spark, data_dir).select(*expected)) == [expected] * 2
+
+
 def test_a_rerun_replaces_only_its_own_dates(spark, warehouse):
     zone = LandingZone(warehouse)
     old = [page(day, [{"status": "old"}]) for day in RUN_DATES]
