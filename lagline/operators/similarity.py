@@ -1,11 +1,10 @@
-"""For each set of words, one similar set of its group, found exactly but without all pairs.
-
-Sets are compared only within *buckets*, and a task takes at most a *tile* of a bucket at a time.
-A small group is one bucket. A large one is split by prefix filtering (Bayardo, Ma and Srikant,
-2007): with words ordered from rarest to commonest, two sets can reach the Jaccard threshold only
-if each skips few of its words before their first shared one, their second, and so on. So a set
-joins the bucket of every sequence of words that it could begin to share, and a sequence grows
-until few sets are expected to have it.
+"""For each set of words, one similar set of its group, found without comparing all pairs.
+
+Sets are compared exactly, but only within *buckets*, and a task takes at most a *tile* of a bucket
+at a time. A small group is one bucket. A large one is split by MinHash bands (Broder, 1997): a set
+joins one bucket per band, named by its least words under several hash functions. Equal sets share
+every bucket, and similar ones almost surely one. Bands lengthen as a group grows, so that unrelated
+sets meet no more often per set in a large group than in a small one.
 """
 
 from collections.abc import Iterator
@@ -14,18 +13,17 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import lookup_table, materialize
+from lagline.operators.execution import materialize, spread, with_costly_column
 from lagline.operators.grouping import lookup, stack
 
 TILE = 1024
-# Only a group's commonest words are ranked by their counts; all others count as rare.
-_RANKED_WORDS = 512
-# The most words in a sequence, by the size of the smaller set; large sets would have too many.
-_MAX_DEPTH = 5
-_DEPTH_BY_SIZE = f"CASE WHEN {{0}} <= 20 THEN {_MAX_DEPTH} WHEN {{0}} <= 40 THEN 3 ELSE 1 END"
+# The chance that a pair right at the threshold shares no bucket; it falls fast above it.
+MISS_RATE = 0.01
+# Bands are long enough that a set meets about one other per band, of all that are this similar.
+_UNRELATED = 0.2
 # Within a task: the fewest sets worth a matrix product, and the most words taken into one.
 _SETS_PER_PRODUCT = 128
 _WORDS_PER_PRODUCT = 2048
@@ -34,13 +32,13 @@ _SET = ("group_id", "set_id", "words")
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction, tile: int = TILE) -> DataFrame:
-    """`group_id`, `set_id`, `partner_id` and `similarity`, once or more per set that has a partner.
+    """`group_id`, `set_id`, `partner_id` and `similarity`, once or more per set that finds one.
 
     In `sets`, both ids are text and unique together, and `words` is a list without repeats.
 
     A bucket that exceeds a tile is mostly a family of near copies. Its sets first seek a partner
     in their own tile, which settles such families in linear time. Those that are still alone
-    afterwards visit the bucket's other tiles too, so no partner is missed.
+    afterwards visit the bucket's other tiles too, so nothing in a bucket is missed.
     """
     sizes = sets.groupBy("group_id").agg(F.count("*").alias("group_sets"))
     large = materialize(sizes.where(F.col("group_sets") > tile))
@@ -50,7 +48,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, tile: int = TILE) -> Data
     if large.isEmpty():
         return _best_in_tiles(small_groups, threshold)
 
-    members = _buckets(_rarest_first(lookup(sets, large, ["group_id"])), threshold, tile // 4)
+    members = materialize(band_buckets(spread(lookup(sets, large, ["group_id"])), threshold))
     tile_counts = members.groupBy("bucket").agg(F.ceil(F.count("*") / tile).alias("tiles"))
     crowded = materialize(tile_counts.where("tiles > 1"))
     tiled = (
@@ -84,62 +82,15 @@ def _visits(crowded: DataFrame, settled: DataFrame, tile: int) -> DataFrame:
     return stack(visitors, hosts).withColumn("tile", F.xxhash64("bucket", "home", "party"))
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The sets with `ranked`, their words as numbers in an order that holds for the whole group.
-
-    A common word's number is its count times `_RANKED_WORDS` plus its rank. A rare one's is a
-    negative hash.
-    """
-    rank = F.row_number().over(Window.partitionBy("group_id").orderBy(F.desc("count"), "word"))
-    common = lookup_table(
-        sets.selectExpr("group_id", "explode(words) AS word")
-        .groupBy("group_id", F.xxhash64("word").alias("word"))
-        .count()
-        .withColumn("rank", rank)
-        .where(F.col("rank") < _RANKED_WORDS)
-        .selectExpr("group_id", f"struct(word, count * {_RANKED_WORDS} + rank) AS entry")
-        .groupBy("group_id")
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("common"))
-    )
-    number = "coalesce(common[xxhash64(word)], xxhash64(word) | shiftleft(1L, 63))"
-    return materialize(
-        lookup(sets, common, ["group_id"]).selectExpr(
-            *_SET, "group_sets", f"sort_array(transform(words, word -> {number})) AS ranked"
-        )
-    )
-
-
-def _buckets(ranked: DataFrame, threshold: Fraction, wanted_size: int) -> DataFrame:
-    """Each set once per `bucket` that it joins.
-
-    A row is a sequence under way, with `depth` words, the last at `place`. Each step extends it by
-    every word that may come next, and also keeps it as it is if some partner would stop here.
-    """
-    top, bottom = threshold.numerator, threshold.denominator
-    paths = ranked.withColumn("size", F.size("words")).selectExpr(
-        "*",
-        f"int((size * {top} + {bottom - 1}) DIV {bottom}) AS needed",
-        "xxhash64(group_id) AS bucket",
-        "0 AS depth",
-        "-1 AS place",
-        "double(group_sets) AS expected",
-    )
-    share = f"greatest(ranked[next] DIV {_RANKED_WORDS}, 0) / group_sets"
-    for step in range(_MAX_DEPTH):
-        done = f"depth < {step} OR depth >= {_DEPTH_BY_SIZE.format('needed')} OR place = size - 1"
-        may_stop = f"depth >= least(needed, {_DEPTH_BY_SIZE.format('size')})"
-        onward = "sequence(place + 1, least(size - needed + depth, size - 1), 1)"
-        choices = f"""CASE WHEN {done} OR expected <= {wanted_size} THEN array(-1)
-                           WHEN {may_stop} THEN concat(array(-1), {onward})
-                           ELSE {onward} END"""
-        paths = paths.selectExpr("*", f"explode({choices}) AS next").selectExpr(
-            "* EXCEPT (bucket, depth, place, expected, next)",
-            "if(next < 0, bucket, xxhash64(bucket, ranked[next])) AS bucket",
-            "if(next < 0, depth, depth + 1) AS depth",
-            "greatest(place, next) AS place",
-            f"if(next < 0, expected, expected * {share}) AS expected",
-        )
-    return paths.select(*_SET, "bucket")
+def band_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set once per `bucket` that it joins; `group_sets` is the size of its group."""
+    length = f"greatest(int(ceil(ln(group_sets) / -ln({_UNRELATED}))), 1) AS length"
+    agree = f"least(pow({float(threshold)}, length), 0.999)"
+    bands = f"explode(sequence(1, int(ceil(ln({MISS_RATE}) / ln(1 - {agree}))))) AS band"
+    least = "n -> array_min(transform(hashes, word -> xxhash64(word, band, n)))"
+    bucket = f"xxhash64(group_id, transform(sequence(1, length), {least})) AS bucket"
+    hashed = with_costly_column(sets, "hashes", F.expr("transform(words, word -> xxhash64(word))"))
+    return hashed.selectExpr("*", length).selectExpr("*", bands).selectExpr(*_SET, bucket)
 
 
 def _best_in_tiles(tiled: DataFrame, threshold: Fraction) -> DataFrame:

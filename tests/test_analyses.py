@@ -95,8 +95,8 @@ def test_illnesses_are_shared_among_foods(spark, data_dir):
 def test_pathogens_too_large_for_a_task_are_shared_alike(spark, sample_dir):
     feeds = Feeds(spark, sample_dir)
     tagged = feeds.pathogens.tag_outbreaks(feeds.outbreaks())
-    expected = brute_force.attributed_illnesses(plain("pathogen_outbreaks", sample_dir), 3)
-    assert_same_rows(attribute_illnesses(tagged, iterations=3, entries_per_task=100), expected)
+    expected = brute_force.attributed_illnesses(plain("pathogen_outbreaks", sample_dir), 20)
+    assert_same_rows(attribute_illnesses(tagged, entries_per_task=100), expected)
 
 
 def test_every_product_with_a_near_duplicate_is_reported(spark, data_dir):

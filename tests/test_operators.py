@@ -16,7 +16,7 @@ from lagline.operators.horizon import first_per_window
 from lagline.operators.keywords import KeywordTable
 from lagline.operators.numbering import number_rows
 from lagline.operators.rules import ACCEPTED_VALUES, NOT_NULL, UNIQUE, Rule, check_rules
-from lagline.operators.similarity import similar_sets
+from lagline.operators.similarity import MISS_RATE, band_buckets, similar_sets
 from tests import brute_force
 from tests.support import Crash, crash, settings
 
@@ -117,7 +117,7 @@ def test_components_follow_chains_of_any_length(spark, finish_edges):
 @pytest.mark.parametrize(
     ("tile", "threshold"), [(1024, Fraction(4, 5)), (40, Fraction(4, 5)), (2, Fraction(7, 10))]
 )
-def test_no_set_with_a_similar_one_is_missed(spark, tile, threshold):
+def test_sets_find_their_similar_ones(spark, tile, threshold):
     rng, sets = random.Random(tile), {}
     vocabulary = [f"w{n}" for n in range(70)]
     for family in range(120):
@@ -134,10 +134,26 @@ def test_no_set_with_a_similar_one_is_missed(spark, tile, threshold):
     rows = [(*key, sorted(words)) for key, words in sets.items()]
     table = local_table(spark, rows, "group_id string, set_id string, words array<string>")
     found = similar_sets(materialize(table), threshold, tile).collect()
-    assert {row[:2] for row in found} == {pair[:2] for pair in similar} != set(sets)
+    reported, possible = {row[:2] for row in found}, {pair[:2] for pair in similar}
+    # Groups within one tile are compared in full; larger ones may lose a pair to the bands.
+    assert len(sets) > len(reported) >= len(possible) * (1 if tile == 1024 else 1 - MISS_RATE)
+    assert reported >= {pair[:2] for pair, similarity in similar.items() if similarity == 1}
     assert all(similar[row[:3]] == row.similarity for row in found)
 
 
+def test_comparisons_grow_in_step_with_a_group_of_long_descriptions(spark):
+    def comparisons(count: int) -> int:
+        rng = random.Random(count)
+        rows = [("firm", str(n), list(map(str, rng.sample(range(400), 55)))) for n in range(count)]
+        sets = local_table(spark, rows, "group_id string, set_id string, words array<string>")
+        sized = sets.repartition(4).withColumn("group_sets", F.lit(count))
+        buckets = band_buckets(sized, Fraction(4, 5)).groupBy("bucket").count()
+        return buckets.selectExpr("sum(count * count)").first()[0]
+
+    small, large = comparisons(4000), comparisons(8000)
+    assert large < 2.1 * small and large < 20 * 8000
+
+
 def test_null_breaks_only_a_not_null_rule(spark):
     rows = local_table(spark, [("a",), ("a",), ("",), (None,), (None,)], "x string")
     rules = [Rule("u", UNIQUE, "x"), Rule("n", NOT_NULL, "x"), Rule("a", ACCEPTED_VALUES, "x", "a")]
