@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from lagline.changes.deliveries import VERSION, overlay, winning_deliveries
 from lagline.functions.parsing import compact_date
-from lagline.operators.execution import together
+from lagline.operators.execution import materialize, together
 from lagline.plans import matching
 from lagline.plans.feeds import Feeds
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.marts import by_year
 from lagline.plans.staging import RECALL_DATE, RECALL_FILTER
+from lagline.sinks.filesystem import Folder
 from lagline.sinks.tables import StoredTable
 from lagline.sinks.warehouse import GOLD, Warehouse
 
@@ -21,8 +22,8 @@ class YearMartRefresh:
     """Maintains `gold.refreshed_year_mart` without going back to the raw tables.
 
     It keeps only what the mart depends on: outbreaks counted by month and pathogens, and each
-    recall's number, date and pathogens. The mart's commit notes the last arrival time applied.
-    Applying a delivery twice is harmless, so a run that stops resumes from that time.
+    recall's number, date and pathogens. Once a batch is in the mart, its delivery ids are noted.
+    Applying a delivery twice is harmless, so a run that stops resumes with those not yet noted.
     """
 
     def __init__(self, warehouse: Warehouse, pathogens: matching.PathogenMap):
@@ -32,6 +33,7 @@ class YearMartRefresh:
             StoredTable(warehouse.spark, warehouse.folder("state", MART, name))
             for name in ("outbreaks", "loaded_recalls", "delivered_recalls", "starting_mart")
         )
+        self._applied = Folder(warehouse.spark, warehouse.folder("state", MART, "applied_ids"))
 
     @property
     def mart(self) -> StoredTable:
@@ -52,22 +54,24 @@ class YearMartRefresh:
         self._warehouse.write(GOLD, MART, starting)
 
     def catch_up(self, deliveries: DataFrame, batches: int) -> None:
-        """Apply the deliveries that came after the last batch, in equal spans of arrival time."""
-        pending = deliveries.withColumn("arrival", F.unix_micros("ingested_at"))
-        if applied := self.mart.last_commit.mark:
-            pending = pending.where(f"ingested_at > timestamp_micros({applied})")
-        first, last = pending.agg(F.min("arrival"), F.max("arrival")).first()
+        """Apply the deliveries that are still pending, whenever they claim to have arrived."""
+        if self._applied.exists():
+            reader = self._warehouse.spark.read.schema("delivery_id bigint")
+            deliveries = deliveries.join(reader.parquet(self._applied.path), "delivery_id", "anti")
+        pending = materialize(self._essentials(deliveries, *VERSION))
+        first, last = pending.agg(F.min("delivery_id"), F.max("delivery_id")).first()
         if first is None:
             return
         ends = sorted({first + (last - first) * n // batches for n in range(1, batches + 1)})
         for after, end in zip([first - 1, *ends], ends):
-            self.apply(pending.where(F.col("arrival").between(after + 1, end)), mark=end)
+            self.apply(pending.where(F.col("delivery_id").between(after + 1, end)), mark=end)
 
     def apply(self, batch: DataFrame, mark: int) -> None:
-        """Merge one batch of deliveries, none of which arrived after `mark`, and store the mart."""
-        winners = winning_deliveries(self._delivered.with_rows(self._essentials(batch, *VERSION)))
+        """Merge one batch of `catch_up`, whose ids go up to `mark`, and store the mart."""
+        winners = winning_deliveries(self._delivered.with_rows(batch))
         recalls = overlay(self._loaded.read(), self._delivered.replace(winners))
         self._warehouse.write(GOLD, MART, self._mart_of(recalls), mark)
+        batch.select("delivery_id").write.mode("append").parquet(self._applied.path)
 
     def restated(self) -> DataFrame:
         """The current mart beside each year's count and mean in the starting one."""

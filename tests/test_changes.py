@@ -1,6 +1,7 @@
 """Snapshot comparisons, merges and incremental refreshes equal a computation from scratch."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import pairwise
 
 import pytest
@@ -12,7 +13,16 @@ from lagline.schemas import OUTBREAK_COLUMNS, RECALL_COLUMNS
 from lagline.sinks.tables import KeyedTable
 from lagline.sources.tables import read_table
 from tests import brute_force
-from tests.support import Crash, assert_same_rows, by_plain_sql, rows_of
+from tests.awkward import KEYWORDS, RUN_DATES
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    by_plain_sql,
+    outbreak,
+    recall,
+    rows_of,
+    write_tables,
+)
 
 
 def after_deliveries(name: str, data_dir: str) -> list[dict]:
@@ -128,3 +138,22 @@ def test_year_mart_resumes_after_its_last_batch(spark, awkward_dir, warehouse, m
     resumed = queries.refresh_year_mart(spark, awkward_dir, warehouse.root, batches=1)
     assert_same_rows(resumed, restated_year_mart(awkward_dir))
     assert sizes[0] + sizes[2] == read_table(spark, awkward_dir, "recall_updates").count()
+
+
+@pytest.mark.parametrize("days_earlier", [0, 3])
+def test_year_mart_takes_in_a_delivery_stamped_before_its_last_run(
+    spark, tmp_path, warehouse, days_earlier
+):
+    def mean_lag(*deliveries: dict) -> float:
+        data_dir = write_tables(
+            tmp_path / str(len(deliveries)),
+            pathogen_mapping=KEYWORDS,
+            raw_outbreaks=[outbreak("2020", "1", "Alphella")],
+            recall_updates=[row | {"run_date": RUN_DATES[0]} for row in deliveries],
+        )
+        return queries.refresh_year_mart(spark, data_dir, warehouse.root).first().avg_days_to_recall
+
+    first = recall("R-1", "20200121", "Alphella", delivery_id=7)
+    stamp = first["ingested_at"] - timedelta(days_earlier)
+    late = recall("R-2", "20200106", "Alphella", delivery_id=2, ingested_at=stamp)
+    assert (mean_lag(first), mean_lag(first, late)) == (20, 5)
