@@ -17,6 +17,19 @@ def per_window(events: DataFrame, date: str, horizon_days: int, start: str) -> D
     return events.withColumn(start, F.explode(windows_holding(date, horizon_days)))
 
 
+def on_first_days(events: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """The events on the first day that their key has in its month, and few others.
+
+    A hash aggregate finds those days, so that ties, which take a sort, are broken among few rows.
+    What is broadcast is one row per day of the calendar at most, with a bit for each hash of a key.
+    """
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({', '.join(keys)}) & 63))")
+    firsts = events.groupBy(F.trunc(date, "month"), *keys).agg(F.min(date).alias(date))
+    days = firsts.groupBy(date).agg(F.bit_or(bit).alias("_first_for"))
+    marked = events.join(F.broadcast(days), date)
+    return marked.where(F.col("_first_for").bitwiseAND(bit) != 0).select(*events.columns)
+
+
 def contenders_per_window(
     events: DataFrame, keys: Sequence[str], order: Sequence[str], horizon_days: int, start: str
 ) -> DataFrame:

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from lagline.operators.execution import lookup_table
 from lagline.operators.grouping import first_rows, lookup, sort_key
-from lagline.operators.horizon import contenders_per_window, first_per_window, per_window
+from lagline.operators.horizon import (
+    contenders_per_window,
+    first_per_window,
+    on_first_days,
+    per_window,
+)
 from lagline.operators.keywords import KeywordTable
 from lagline.plans.lag_measures import count_outbreaks
 from lagline.plans.staging import IS_HIGH_SEVERITY, RECALL_DATE
@@ -108,10 +113,10 @@ def recall_calendar(
 
     `ranked_pathogens` and `ranked_recalls` have at most one entry per pathogen of the map.
     """
-    order, month = _order_of(offers), [*scope, "outbreak_date"]
-    contenders = contenders_per_window(
-        offers, [*scope, _PATHOGEN], order, horizon_days, "outbreak_date"
-    )
+    order, month, keys = _order_of(offers), [*scope, "outbreak_date"], [*scope, _PATHOGEN]
+    if set(order) > {RECALL_DATE, _PATHOGEN}:
+        offers = on_first_days(offers, keys, RECALL_DATE)
+    contenders = contenders_per_window(offers, keys, order, horizon_days, "outbreak_date")
     entry = F.struct(sort_key(order), F.struct(*order).alias("recall"))
     ranked = F.sort_array(F.collect_list(entry))["recall"]
     # One shuffle by month serves both aggregations.

@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagline.functions.json_text import is_json_object, objects_only, parse_whole
-from lagline.operators.execution import spread
+from lagline.operators.execution import lookup_table, materialize, spread
 from lagline.sources.tables import read_table
 
 # The service answers only offsets below this one.
 OFFSET_LIMIT = 26_000
 HTTP_OK = 200
-# A fetch has a few hundred pages; one that has more rows than this is flooded with copies.
-ROWS_PER_FETCH = 1_000
 
 _FETCH = ("run_date", "fetch_id")
 
@@ -50,17 +48,22 @@ def inspect_pages(pages: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataFra
 def fetched_records(pages: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataFrame:
     """One row per record on the pages before their fetch's stop, as JSON text in `record`.
 
-    Copies and pages past the limit go first, which bounds what the window holds of one fetch.
+    Pages are parsed as they are scanned, and stored. Only their keys are shuffled, to find the
+    copies and the pages after a stop. The limit bounds what the window holds of one fetch.
     """
-    in_range = pages.where(F.col("page_offset") < offset_limit)
-    if in_range.groupBy(*_FETCH).count().where(F.col("count") > ROWS_PER_FETCH).isEmpty():
-        # No copies need thinning out before the shuffle, so one shuffle serves both steps.
-        in_range = in_range.repartition(*_FETCH)
-    inspected = inspect_pages(in_range.dropDuplicates([*_FETCH, "page_offset"]), offset_limit)
+    in_range = spread(pages.where(F.col("page_offset") < offset_limit), "fetch_id", "page_offset")
+    inspected = inspect_pages(in_range, offset_limit).drop("total")
+    stored = materialize(inspected.withColumn("page_id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy(*_FETCH).orderBy("page_offset")
+    offsets = stored.groupBy(*_FETCH, "page_offset").agg(
+        F.min("page_id").alias("first_id"),
+        F.count("*").alias("copies"),
+        (F.sum(F.count("stop_reason")).over(so_far) > 0).alias("is_stopped"),
+    )
+    exceptions = lookup_table(offsets.where("is_stopped OR copies > 1"))
     return (
-        inspected.withColumn("stops", F.count("stop_reason").over(so_far))
-        .where("stops = 0")
+        stored.join(exceptions, [*_FETCH, "page_offset"], "left")
+        .where("first_id IS NULL OR page_id = first_id AND NOT is_stopped")
         .select(*_FETCH, "page_offset", F.posexplode_outer("records"))
         .toDF(*_FETCH, "page_offset", "record_index", "record")
         .where("record IS NOT NULL")

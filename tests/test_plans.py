@@ -9,11 +9,14 @@ from lagline import queries
 from lagline.changes.deliveries import newer_than_held
 from lagline.operators.execution import lookup_table, materialize
 from lagline.operators.grouping import lookup
+from lagline.operators.horizon import on_first_days
+from lagline.plans.feeds import Feeds
+from lagline.plans.matching import MATCH_ORDER
 from lagline.quality.declared import repeated_numbers
-from lagline.sources.recall_pages import ROWS_PER_FETCH, fetched_records
+from lagline.sources import recall_pages
 from lagline.sources.tables import of_dates, read_table
 from tests.awkward import RUN_DATES
-from tests.support import assert_same_rows, by_plain_sql, page, settings, table
+from tests.support import assert_same_rows, by_plain_sql, page, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -64,12 +67,24 @@ def test_a_run_date_reaches_the_scan(spark, sample_dir, plan):
     assert f"EqualTo(run_date,{RUN_DATES[0]})" in plan(files)
 
 
-@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (ROWS_PER_FETCH + 1, 2)])
-def test_pages_are_shuffled_once_unless_copies_flood_a_fetch(spark, plan, copies, shuffles):
-    pages = table(spark, "recall_pages", [page(RUN_DATES[0], [{"status": "x"}])] * copies)
-    records = fetched_records(pages)
+@pytest.mark.parametrize("copies", [1, 2, 1001])
+def test_page_bodies_are_never_shuffled(spark, plan, monkeypatch, copies):
+    steps, store = [], recall_pages.materialize
+    monkeypatch.setattr(recall_pages, "materialize", lambda rows: steps.append(rows) or store(rows))
+    stored = page(RUN_DATES[0], [{"status": "x"}])
+    pages = spark.range(0, copies, 1, 4).select(*(F.lit(v).alias(k) for k, v in stored.items()))
+    records = recall_pages.fetched_records(pages)
     assert records.count() == 1
-    assert plan(records).count(") Exchange") == shuffles
+    assert all(") Exchange" not in plan(step) for step in [*steps, records])
+
+
+def test_the_calendar_sorts_only_the_recalls_of_first_days(spark, large_sample_dir, capsys):
+    feeds = Feeds(spark, large_sample_dir)
+    feeds.calendar(*MATCH_ORDER).explain()
+    steps = re.findall("SortAggregate|HashAggregate|BroadcastHashJoin", capsys.readouterr().out)
+    assert set(steps[steps.index("BroadcastHashJoin") + 1 :]) == {"HashAggregate"}
+    tagged = feeds.pathogens.tag_recalls(feeds.recalls())
+    assert on_first_days(tagged, ["pathogen_keyword"], MATCH_ORDER[0]).count() < tagged.count()
 
 
 def test_a_sample_is_cut_before_the_shuffle(spark, sample_dir, plan):
