@@ -28,11 +28,29 @@ class Folder:
         """Whether anything lies at the path."""
         return self._files.exists(self._root)
 
+    def is_file(self) -> bool:
+        """Whether a single file lies at the path instead of a folder."""
+        return self._files.isFile(self._root)
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern relative to this folder."""
         found = self._files.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}"))
         return [found[index].getPath().getName() for index in range(len(found or ()))]
 
+    def signature(self) -> str:
+        """A text that changes when files are added to the folder, removed or written anew."""
+        content = self._files.getContentSummary(self._root)
+        changed = self._files.getFileStatus(self._root).getModificationTime()
+        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+
+    def read(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._files.open(self._to_path(self._root, name))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
     def touch(self, name: str) -> None:
         """Create an empty file in the folder."""
         self._files.create(self._to_path(self._root, name)).close()

@@ -76,19 +76,24 @@ def stream_current_recalls(
 
 
 def class_one_alerts(deliveries: DataFrame) -> DataFrame:
-    """Per food recall that was ever Class I: since when, and whether that was an upgrade."""
-    severe = F.when(F.expr(IS_HIGH_SEVERITY), F.struct(*VERSION, "recalling_firm"))
-    lesser = F.when(F.col("classification").isin(*RECALL_CLASSES[1:]), F.col("run_date"))
+    """Per food recall that was ever Class I: since when, and whether that was an upgrade.
+
+    The deciding deliveries carry the time of their batch. On a stream, an alert therefore comes out
+    only in a batch that raises it or brings earlier evidence, without a look at the stored alerts.
+    """
+    now = F.current_timestamp().alias("seen_at")
+    severe = F.when(F.expr(IS_HIGH_SEVERITY), F.struct(*VERSION, "recalling_firm", "seen_at"))
+    is_lesser = F.col("classification").isin(*RECALL_CLASSES[1:])
+    lesser = F.when(is_lesser, F.struct("run_date", "seen_at"))
     return (
         deliveries.where(is_filled("recall_number") & (F.col("product_type") == "Food"))
+        .select("*", now)
         .groupBy("recall_number")
-        .agg(F.min(severe).alias("severe"), F.min(lesser).alias("lesser_date"))
-        .where("severe IS NOT NULL")
+        .agg(F.min(severe).alias("severe"), F.min(lesser).alias("lesser"))
+        .select("*", now, F.expr("(lesser.run_date < severe.run_date) <=> true AS was_upgraded"))
+        .where("severe.seen_at = seen_at OR was_upgraded AND lesser.seen_at = seen_at")
         .selectExpr(
-            "recall_number",
-            "severe.run_date AS alert_date",
-            "severe.recalling_firm",
-            "coalesce(lesser_date < severe.run_date, false) AS was_upgraded",
+            "recall_number", "severe.run_date AS alert_date", "severe.recalling_firm", "was_upgraded"
         )
     )
 
@@ -102,11 +107,5 @@ def stream_class_one_alerts(
     """Raise one alert per food recall that reaches Class I; late deliveries only correct it."""
     job = StreamJob("class_one_alerts", spark, data_dir, warehouse_dir, files_per_batch)
     table = KeyedTable(spark, job.folder("alerts"), ["recall_number"])
-
-    def write_news(alerts: DataFrame, batch_id: int) -> None:
-        if table.exists:
-            alerts = lookup(alerts, table.read(), alerts.columns, "left_anti")
-        table.merge(alerts, batch_id)
-
-    job.for_each_batch(class_one_alerts(job.read("recall_updates")), write_news, mode="update")
+    job.for_each_batch(class_one_alerts(job.read("recall_updates")), table.merge, mode="update")
     return table.read()

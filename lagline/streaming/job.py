@@ -5,18 +5,24 @@ it likes. Started again with the same warehouse, it goes on where it stopped. No
 watermark: reports come years late, and none may be dropped.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagline.operators.execution import is_local
+from lagline.operators.execution import session_settings
 from lagline.plans.feeds import Feeds
 from lagline.schemas import INPUT_SCHEMAS
-from lagline.sinks.filesystem import escape_glob
+from lagline.sinks.filesystem import Folder, escape_glob
 from lagline.sinks.warehouse import Warehouse
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+# State that grows with the recalls must not live on the heap. A session's own settings go first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob:
@@ -41,11 +47,18 @@ class StreamJob:
 
     def read(self, table: str) -> DataFrame:
         """The files of an input table as a stream with its declared schema."""
-        # As a pattern, the path may name a single file as well as a folder.
+        source = Folder(self.spark, f"{self.feeds.data_dir}/{table}.parquet")
+        if not source.exists():
+            raise FileNotFoundError(
+                f"{self.feeds.data_dir} has no {table}.parquet. A stream reads a folder to which "
+                "files are added; the tables of a warehouse are replaced whole, and can't serve."
+            )
+        # A stream accepts a single file only in the form of a pattern.
         pattern = f"{escape_glob(self.feeds.data_dir)}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table]).options(**self._options)
         # By default, a file is ignored if it is a week older than the newest one seen.
-        return reader.option("maxFileAge", "36500d").parquet(pattern)
+        reader = reader.option("maxFileAge", "36500d")
+        return reader.parquet(pattern if source.is_file() else source.path)
 
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
@@ -60,25 +73,10 @@ class StreamJob:
             .option("checkpointLocation", self.folder("checkpoint"))
             .trigger(availableNow=True)
         )
-        with _fitting_partitions(self.spark):
+        chosen = {key: self.spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        with session_settings(self.spark, chosen):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
-    """Give a stream on a single machine one partition per core, unless the session names a number.
-
-    A stream copies that setting as it starts, and each partition writes state files in every batch.
-    """
-    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_PARTITIONS)

@@ -100,13 +100,36 @@ def test_a_restart_loses_and_doubles_nothing(spark, awkward_dir, arrivals, wareh
     assert_same_rows(result, expected)
 
 
-def test_a_local_stream_keeps_one_state_partition_per_core(spark, awkward_dir, warehouse):
-    session, key = spark.newSession(), "spark.sql.shuffle.partitions"
-    session.conf.unset(key)
-    queries.stream_current_recalls(session, awkward_dir, warehouse.root)
-    state = Path(warehouse.folder("streams", "current_recalls", "checkpoint/state/0"))
-    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert session.conf.get(key, None) is None
+@pytest.mark.parametrize("name", ["current_recalls", "class_one_alerts"])
+def test_state_per_recall_is_kept_off_the_heap(spark, awkward_dir, warehouse, name):
+    getattr(queries, f"stream_{name}")(spark, awkward_dir, warehouse.root)
+    checkpoint = Path(warehouse.folder("streams", name, "checkpoint"))
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets/0").read_text()
+    assert list(checkpoint.glob("state/0/*/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_writes_only_new_and_corrected_alerts(spark, arrivals, warehouse):
+    def written(batch: int, *deliveries: tuple[str, int, str]) -> list[tuple]:
+        rows = [
+            recall(number, "20200101", "", run_date=awkward.RUN_DATES[run], classification=grade)
+            | {"delivery_id": 10 * batch + place}
+            for place, (number, run, grade) in enumerate(deliveries)
+        ]
+        arrivals.add(recall_updates=rows)
+        queries.stream_class_one_alerts(spark, arrivals.path, warehouse.root)
+        folder = warehouse.folder("streams", "class_one_alerts", "alerts", f"slot-{batch}")
+        return sorted(spark.read.parquet(folder).select("recall_number", "was_upgraded").collect())
+
+    assert written(0, ("A", 1, "Class I"), ("B", 1, "Class I")) == [("A", False), ("B", False)]
+    assert written(1, ("A", 2, "Class I"), ("B", 0, "Class II")) == [("B", True)]
+    assert written(2, ("A", 2, "Class II"), ("B", 2, "Class I")) == []
+
+
+def test_a_stream_names_the_input_that_a_warehouse_lacks(spark, awkward_dir, warehouse):
+    queries.load_raw_recalls(spark, awkward_dir, warehouse.root)
+    with pytest.raises(FileNotFoundError, match="has no recall_updates.parquet"):
+        queries.stream_current_recalls(spark, warehouse.root, warehouse.root)
 
 
 def test_a_late_but_earlier_recall_replaces_the_match(spark, arrivals, warehouse):
