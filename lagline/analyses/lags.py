@@ -37,7 +37,7 @@ def lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_one_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean lag per pathogen category where the first recall is a Class I recall."""
-    matches = Feeds(spark, data_dir).matched_cohorts("classification")
+    matches = Feeds(spark, data_dir).matched_cohorts("classification", "pathogen_category")
     return mean_lag(matches.where(IS_HIGH_SEVERITY), "pathogen_category")
 
 

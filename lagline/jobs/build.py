@@ -10,14 +10,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import local_table
+from lagline.operators.execution import local_table, together
 from lagline.operators.grouping import stack
 from lagline.plans import matching
 from lagline.plans.lag_measures import lag_counts
+from lagline.plans.lineage import Lineage
 from lagline.plans.marts import MARTS
 from lagline.plans.models import attach_raw, publish_outbreaks, publish_recalls
 from lagline.sinks.warehouse import BRONZE, GOLD, RAW, SILVER, Warehouse
-from lagline.sources.tables import read_table
+from lagline.sources.tables import COPY, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -31,11 +32,32 @@ LAYERS = {
 
 
 class Sources(NamedTuple):
-    """What a build reads: the names of the two raw relations, and the keyword map."""
+    """What a build reads: the names of the two raw relations, and the keyword map.
+
+    `lineage` marks the models. `map_mark` is `COPY` unless the warehouse is the map's only home.
+    """
 
     recalls: str
     outbreaks: str
     keyword_map: DataFrame
+    lineage: Lineage
+    map_mark: str
+
+
+def open_sources(
+    warehouse: Warehouse, data_dir: str, keyword_map: DataFrame, is_new_map: bool = False
+) -> Sources:
+    """The raw tables of a data folder, made readable by name, and a map to build with."""
+    spark, feeds = warehouse.spark, ("recalls", "outbreaks")
+    paths = (table_path(spark, data_dir, f"raw_{feed}") for feed in feeds)
+    stored_map = warehouse.table(RAW, "pathogen_mapping")
+    is_at_home = is_new_map or stored_map.exists and not stored_map.has_applied(COPY)
+    return Sources(
+        *(attach_raw(warehouse, data_dir, feed) for feed in feeds),
+        keyword_map,
+        Lineage(spark, *paths, lambda: keyword_map),
+        "" if is_at_home else COPY,
+    )
 
 
 class BuildError(RuntimeError):
@@ -47,44 +69,62 @@ class BuildError(RuntimeError):
         self.skipped = skipped
 
 
+class StaleModelError(LookupError):
+    """A model has to be built, or built again, before it can be used."""
+
+
 class _Skipped(Exception):
     """A model that this one needs was not built."""
 
 
+def mart_of(name: str, matches: DataFrame) -> DataFrame:
+    """One of the marts, from the rows of the silver model."""
+    return MARTS[name].build(lag_counts(matches, *MARTS[name].columns))
+
+
 def build_models(
-    warehouse: Warehouse, sources: Sources, strict: bool = False
+    warehouse: Warehouse, sources: Sources, strict: bool = False, **standing: DataFrame
 ) -> dict[str, DataFrame]:
-    """Build and publish every model; return the published relations by name.
+    """Build and publish every model but those `standing`; return all relations by name.
 
     All models start at once, and each waits for those it needs. The matches are written once, so
     the four marts describe the very same rows.
     """
-    spark, builds = warehouse.spark, {}
+    spark, lineage, builds = warehouse.spark, sources.lineage, {}
 
     def needs(name: str) -> DataFrame:
         if builds[name].exception():
             raise _Skipped(name)
         return builds[name].result()
 
+    def keyword_map() -> DataFrame:
+        stored, _ = together(
+            spark,
+            lambda: warehouse.write(RAW, "pathogen_mapping", sources.keyword_map, sources.map_mark),
+            lambda: lineage.matches,
+        )
+        return stored
+
     def matches() -> DataFrame:
         pathogens = matching.PathogenMap(needs("pathogen_mapping"))
         calendar = matching.stored_calendar(needs("stage_recalls"), pathogens)
         found = matching.match_to_calendar(needs("stage_outbreaks"), calendar, pathogens)
         rows = matching.silver_columns(found, "outbreak_id")
-        return warehouse.write(SILVER, "match_first_recall", rows)
+        return warehouse.write(SILVER, "match_first_recall", rows, lineage.matches)
 
     def mart(name: str) -> DataFrame:
-        counts = lag_counts(needs("match_first_recall"), *MARTS[name].columns)
-        return warehouse.write(GOLD, name, MARTS[name].build(counts))
+        rows = mart_of(name, needs("match_first_recall"))
+        return warehouse.write(GOLD, name, rows, lineage.matches)
 
     models = {
-        "pathogen_mapping": lambda: warehouse.write(RAW, "pathogen_mapping", sources.keyword_map),
+        "pathogen_mapping": keyword_map,
         "stage_recalls": lambda: publish_recalls(warehouse, sources.recalls, strict),
         "stage_outbreaks": lambda: publish_outbreaks(
-            warehouse, spark.table(sources.outbreaks), strict
+            warehouse, spark.table(sources.outbreaks), lineage.staged_outbreaks, strict
         ),
         "match_first_recall": matches,
         **{name: partial(mart, name) for name in MARTS},
+        **{name: partial(standing.get, name) for name in standing},
     }
     with ThreadPoolExecutor(len(models)) as pool:
         for name, build in models.items():
@@ -128,9 +168,30 @@ def build_all_models(
 ) -> DataFrame:
     """Build the keyword map, staging, matches and marts in order, and count what each holds."""
     warehouse = Warehouse(spark, warehouse_dir)
-    sources = Sources(
-        attach_raw(warehouse, data_dir, "recalls"),
-        attach_raw(warehouse, data_dir, "outbreaks"),
-        read_table(spark, data_dir, "pathogen_mapping"),
-    )
+    sources = open_sources(warehouse, data_dir, read_table(spark, data_dir, "pathogen_mapping"))
     return count_rows(spark, build_models(warehouse, sources, strict))
+
+
+def open_models(warehouse: Warehouse, layers: Sequence[str]) -> dict[str, DataFrame]:
+    """The stored map and the models of those layers, by their names in the catalog.
+
+    It is an error if one is missing, or wasn't built from the inputs as they are now.
+    """
+    spark, stored_map = warehouse.spark, warehouse.table(RAW, "pathogen_mapping")
+    if not stored_map.exists:
+        raise StaleModelError(f"No models have been built in {warehouse.root}")
+    sources = open_sources(warehouse, warehouse.root, stored_map.read())
+    models = {
+        "pathogen_mapping": sources.keyword_map,
+        "stage_recalls": publish_recalls(warehouse, sources.recalls),
+    }
+    for name, layer in LAYERS.items():
+        if layer not in layers or name in models:
+            continue
+        table, lineage = warehouse.table(layer, name), sources.lineage
+        if not table.has_applied(lineage.staged_outbreaks if layer == BRONZE else lineage.matches):
+            fault = "older than its raw load or the map" if table.exists else "missing"
+            raise StaleModelError(f"{layer}.{name} in {warehouse.root} is {fault}")
+        columns = table.read().schema.toDDL()
+        models[name] = spark.table(warehouse.attach(layer, name, columns, table.location))
+    return models

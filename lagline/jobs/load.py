@@ -12,7 +12,7 @@ from lagline.operators.execution import Tally, cached, local_table, together
 from lagline.schemas import OUTBREAK_COLUMNS, RECALL_COLUMNS
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import RAW, Warehouse
-from lagline.sources.recall_files import recall_records, rejected_files, parse_files
+from lagline.sources.recall_files import parse_files, recall_records, rejected_files
 from lagline.sources.tables import of_dates, read_table, rows_per_run, run_dates
 
 log = logging.getLogger(__name__)
@@ -33,13 +33,19 @@ class Load(NamedTuple):
     rows_after: int
 
 
-def replace_raw(warehouse: Warehouse, name: str, records: DataFrame) -> Load:
-    """Make the records, stamped with the load time, the only rows of a raw table."""
+def replace_raw(warehouse: Warehouse, name: str, records: DataFrame, day: date | None) -> Load:
+    """Make a run date's records, stamped with the load time, the only rows of a raw table.
+
+    Without a date, which means that the feed has no snapshot at all, an existing table stays.
+    """
     table = warehouse.table(RAW, name)
     rows_before = table.read().count() if table.exists else 0
+    if day is None and table.exists:
+        log.warning("There is no snapshot to load, so %s.%s stays as it is", RAW, name)
+        return Load(name, table.read(), rows_before, rows_before)
     stamped = records.selectExpr(*RAW_COLUMNS[name], "current_timestamp() AS ingested_at")
     tally = Tally(stamped, {"loaded": "true"})
-    rows = warehouse.write(RAW, name, tally.rows)
+    rows = warehouse.write(RAW, name, tally.rows, mark=day or "")
     load = Load(name, rows, rows_before, tally.counts()["loaded"])
     log.info("Loaded %d rows into %s.%s, which had %d", load.rows_after, RAW, name, rows_before)
     return load
@@ -49,14 +55,14 @@ def load_recall_files(warehouse: Warehouse, files: DataFrame, dates: Sequence[da
     """Replace `raw.recalls` with the JSON array files of those dates; set broken files aside."""
     with cached(parse_files(of_dates(files, dates))) as parsed:
         LandingZone(warehouse).rejected_recall_files.write(rejected_files(parsed), dates)
-        return replace_raw(warehouse, "recalls", recall_records(parsed))
+        return replace_raw(warehouse, "recalls", recall_records(parsed), max(dates, default=None))
 
 
 def load_outbreak_files(warehouse: Warehouse, files: DataFrame, dates: Sequence[date]) -> Load:
     """Land the CSV exports of those dates and replace `raw.outbreaks` with what was landed."""
     zone = LandingZone(warehouse)
     land_exports(zone, files, dates)
-    return replace_raw(warehouse, "outbreaks", zone.read_outbreaks(dates))
+    return replace_raw(warehouse, "outbreaks", zone.read_outbreaks(dates), max(dates, default=None))
 
 
 def load_raw_recalls(

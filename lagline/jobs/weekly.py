@@ -7,13 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from lagline.jobs.build import LAYERS, Sources, build_models, count_rows
+from lagline.jobs.build import LAYERS, build_models, count_rows, open_models, open_sources
 from lagline.jobs.ingest import land_exports, land_pages
 from lagline.jobs.load import RAW_COLUMNS, replace_raw
 from lagline.operators.execution import local_table, together
-from lagline.plans.staging import clean_recalls
 from lagline.quality.declared import check_staged
-from lagline.schemas import INPUT_SCHEMAS
+from lagline.sinks.dated import MissingSnapshotError
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import BRONZE, GOLD, RAW, Warehouse
 from lagline.sources.tables import read_table, run_dates
@@ -34,7 +33,8 @@ class WeeklyRun:
     """One run date on its way through the stages.
 
     Every stage reads only what the one before it stored and replaces what it writes. A run that
-    stopped can therefore be started again, from the top or from the stage that failed.
+    stopped can therefore be started again, from the top or from the stage that failed. A stage
+    refuses to go on from what was stored for another run date.
     """
 
     warehouse: Warehouse
@@ -69,22 +69,24 @@ class WeeklyRun:
         outbreaks = zone.read_outbreaks([self.run_date])
         loads = together(
             self.warehouse.spark,
-            lambda: replace_raw(self.warehouse, "recalls", recalls),
-            lambda: replace_raw(self.warehouse, "outbreaks", outbreaks),
+            lambda: replace_raw(self.warehouse, "recalls", recalls, self.run_date),
+            lambda: replace_raw(self.warehouse, "outbreaks", outbreaks, self.run_date),
         )
         return {load.table_name: load.rows_after for load in loads}
 
     def _build(self) -> dict[str, int]:
-        raw = [self._open_raw(name) for name in RAW_COLUMNS]
-        models = build_models(self.warehouse, Sources(*raw, self.keyword_map), self.strict)
+        self._require_loaded()
+        sources = open_sources(self.warehouse, self.warehouse.root, self.keyword_map)
+        models = build_models(self.warehouse, sources, self.strict)
         report = count_rows(self.warehouse.spark, models).collect()
         counts = {row.model: row.row_count for row in report}
         return {name: counts[name] for name in LAYERS}
 
     def _check(self) -> dict[str, int]:
         """Failed rules are reported, in the log and in a table; they remove no rows."""
-        recalls = clean_recalls(self.warehouse.spark.table(self._open_raw("recalls")))
-        outbreaks = self.warehouse.table(BRONZE, "stage_outbreaks").read()
+        self._require_loaded()
+        models = open_models(self.warehouse, [BRONZE])
+        recalls, outbreaks = models["stage_recalls"], models["stage_outbreaks"]
         report = self.warehouse.write(BRONZE, "quality_report", check_staged(recalls, outbreaks))
         rules = report.collect()
         self.failed_rules = [rule for rule in rules if not rule.passed]
@@ -93,10 +95,10 @@ class WeeklyRun:
             log.warning("%s fails %s in %d rows", where, rule.rule, rule.failing_rows)
         return {"rules": len(rules), "failed_rules": len(self.failed_rules)}
 
-    def _open_raw(self, name: str) -> str:
-        """The catalog name of a raw table, which another session may have loaded."""
-        location = self.warehouse.table(RAW, name).location
-        return self.warehouse.attach(RAW, name, INPUT_SCHEMAS[f"raw_{name}"], location)
+    def _require_loaded(self) -> None:
+        for name in RAW_COLUMNS:
+            if not self.warehouse.table(RAW, name).has_applied(self.run_date):
+                raise MissingSnapshotError(f"{RAW}.{name} is not loaded for {self.run_date}")
 
 
 def weekly_refresh(

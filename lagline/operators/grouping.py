@@ -44,6 +44,25 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def count_changes(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+    """Per keys, `rows_before`, `rows_after`, and the copies of whole rows added and removed.
+
+    Null equals null, and a changed row counts as both. Without keys there is exactly one row.
+    """
+    sides = stack(before.selectExpr("*", "false AS _after"), after.selectExpr("*", "true AS _after"))
+    copies = sides.groupBy(*before.columns).agg(
+        F.expr("count_if(NOT _after) AS _old"), F.expr("count_if(_after) AS _new")
+    )
+    totals = {
+        "rows_before": "_old",
+        "rows_after": "_new",
+        "rows_added": "greatest(_new - _old, 0)",
+        "rows_removed": "greatest(_old - _new, 0)",
+    }
+    sums = (F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in totals.items())
+    return copies.groupBy(*keys).agg(*sums)
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null there."""
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)

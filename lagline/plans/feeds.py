@@ -1,4 +1,8 @@
-"""The staged feeds and matches of a data folder, computed only as far as a caller needs them."""
+"""The staged feeds and matches of a data folder, computed only as far as a caller needs them.
+
+If the folder is a warehouse whose models were built from the inputs as they are now, those models
+are read instead.
+"""
 
 from collections.abc import Callable
 from functools import cached_property, partial
@@ -8,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lagline.operators.execution import lookup_table, spread, together
 from lagline.plans import staging
+from lagline.plans.lag_measures import count_outbreaks
+from lagline.plans.lineage import Lineage
 from lagline.plans.matching import (
     HORIZON_DAYS,
     MATCH_ORDER,
@@ -15,11 +21,14 @@ from lagline.plans.matching import (
     match_to_calendar,
     recall_calendar,
 )
-from lagline.sources.tables import read_table
+from lagline.sinks.warehouse import BRONZE, SILVER, Warehouse
+from lagline.sources.tables import read_table, table_path
 
 T = TypeVar("T")
 
 _ALWAYS_NEEDED = ("outbreak_date", "pathogen_raw")
+_COHORT = ("outbreak_year", "outbreak_month", *_ALWAYS_NEEDED)
+_LAG = (staging.RECALL_DATE, "days_to_recall")
 
 
 class Feeds:
@@ -39,6 +48,28 @@ class Feeds:
         """The keyword map, read once."""
         return PathogenMap(self.table("pathogen_mapping"))
 
+    @cached_property
+    def lineage(self) -> Lineage:
+        """The marks of models that are built from the folder's inputs."""
+        raw = (table_path(self.spark, self.data_dir, f"raw_{of}") for of in ("recalls", "outbreaks"))
+        return Lineage(self.spark, *raw, lambda: self.table("pathogen_mapping"))
+
+    @cached_property
+    def built_outbreaks(self) -> DataFrame | None:
+        """The folder's `bronze.stage_outbreaks`, if it has one that is up to date."""
+        table = Warehouse(self.spark, self.data_dir).table(BRONZE, "stage_outbreaks")
+        is_current = table.exists and table.has_applied(self.lineage.staged_outbreaks)
+        return table.read() if is_current else None
+
+    @cached_property
+    def built_matches(self) -> DataFrame | None:
+        """The folder's `silver.match_first_recall`, if it has one that is up to date."""
+        table = Warehouse(self.spark, self.data_dir).table(SILVER, "match_first_recall")
+        return table.read() if table.exists and table.has_applied(self.lineage.matches) else None
+
+    def _has_built_matches(self, columns: tuple[str, ...]) -> bool:
+        return self.built_matches is not None and {*columns} <= {*self.built_matches.columns}
+
     def recalls(self, *raw_columns: str) -> DataFrame:
         """Staged recalls, plus any raw columns named."""
         return staging.clean_recalls(self.table("raw_recalls"), raw_columns)
@@ -49,15 +80,21 @@ class Feeds:
 
     def outbreaks(self) -> DataFrame:
         """Staged outbreaks without ids."""
+        if self.built_outbreaks is not None:
+            return self.built_outbreaks.drop("outbreak_id")
         return staging.clean_outbreaks(self.table("raw_outbreaks"))
 
     def cohorts(self, *keys: str) -> DataFrame:
         """Staged outbreaks counted by month, pathogen text and the staged columns in `keys`."""
+        if self.built_outbreaks is not None:
+            return count_outbreaks(self.built_outbreaks, *dict.fromkeys([*_COHORT, *keys]))
         return staging.outbreak_cohorts(self.table("raw_outbreaks"), *keys)
 
     def numbered_outbreaks(self, *columns: str, store: bool = False) -> DataFrame:
         """Staged outbreaks with their id, date and pathogen text, and the columns named."""
         wanted = list(dict.fromkeys([*_ALWAYS_NEEDED, *columns]))
+        if self.built_outbreaks is not None:
+            return self.built_outbreaks.select("outbreak_id", *wanted)
         return staging.number_outbreaks(self.table("raw_outbreaks"), wanted, store)
 
     def number_while(self, prepare: Callable[[], T], *columns: str) -> tuple[DataFrame, T]:
@@ -76,6 +113,9 @@ class Feeds:
 
         Both feeds are aggregated as they are scanned, and only the two aggregates are joined.
         """
+        if not keep_unmatched and self._has_built_matches(columns):
+            counts = count_outbreaks(self.built_matches, *dict.fromkeys([*_COHORT, *_LAG, *columns]))
+            return self.pathogens.list_for_outbreaks(counts)
         of_outbreaks, of_recalls = _by_feed(columns)
         stored = self._stored_calendars
         calendar = stored[of_recalls] if of_recalls in stored else self.calendar(*of_recalls)
@@ -83,10 +123,14 @@ class Feeds:
         return match_to_calendar(cohorts, calendar, self.pathogens, keep_unmatched)
 
     def matches(self, *columns: str, keep_unmatched: bool = False) -> DataFrame:
-        """The matches one by one, with `outbreak_id` and the named columns of either feed.
-
-        Their calendar is stored, and also serves `matched_cohorts` from then on.
-        """
+        """The matches one by one, with `outbreak_id` and the named columns of either feed."""
+        if keep_unmatched or not self._has_built_matches(columns):
+            return self.match(*columns, keep_unmatched=keep_unmatched)
+        wanted = dict.fromkeys(["outbreak_id", *_ALWAYS_NEEDED, *_LAG, *columns])
+        return self.pathogens.list_for_outbreaks(self.built_matches.select(*wanted))
+
+    def match(self, *columns: str, keep_unmatched: bool = False) -> DataFrame:
+        """Find the `matches` anew. Their calendar is stored, and then serves `matched_cohorts`."""
         of_outbreaks, of_recalls = _by_feed(columns)
         outbreaks, calendar = self.number_while(
             lambda: lookup_table(self.calendar(*of_recalls)), *of_outbreaks

@@ -5,7 +5,7 @@ Functions that take a `warehouse_dir` publish their result there and in the cata
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagline.operators.execution import lookup_table
+from lagline.operators.execution import lookup_table, together
 from lagline.plans import marts, matching, staging
 from lagline.plans.feeds import Feeds
 from lagline.quality.unreadable import require_readable
@@ -18,6 +18,8 @@ def attach_raw(warehouse: Warehouse, data_dir: str, feed: str) -> str:
     """Make a data folder's raw table readable as `raw.<feed>`, without copying it."""
     table = f"raw_{feed}"
     path = table_path(warehouse.spark, data_dir, table)
+    if warehouse.root != data_dir.rstrip("/"):
+        warehouse.note_source(table, path)
     return warehouse.attach(RAW, feed, INPUT_SCHEMAS[table], path)
 
 
@@ -28,11 +30,13 @@ def publish_recalls(warehouse: Warehouse, source: str, strict: bool = False) ->
     return warehouse.create_view(BRONZE, "stage_recalls", staging.clean_recalls_query(source))
 
 
-def publish_outbreaks(warehouse: Warehouse, raw: DataFrame, strict: bool = False) -> DataFrame:
+def publish_outbreaks(
+    warehouse: Warehouse, raw: DataFrame, mark: str, strict: bool = False
+) -> DataFrame:
     """Publish `bronze.stage_outbreaks` as a table, so that its readers don't sort it again."""
     if strict:
         require_readable(raw, "raw_outbreaks")
-    return warehouse.write(BRONZE, "stage_outbreaks", staging.number_outbreaks(raw))
+    return warehouse.write(BRONZE, "stage_outbreaks", staging.number_outbreaks(raw), mark)
 
 
 def stage_recalls(
@@ -47,8 +51,9 @@ def stage_outbreaks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Keep, type, date and number the foodborne outbreaks; `strict` refuses bad years or months."""
-    raw = Feeds(spark, data_dir).table("raw_outbreaks")
-    return publish_outbreaks(Warehouse(spark, warehouse_dir), raw, strict)
+    feeds = Feeds(spark, data_dir)
+    raw, mark = feeds.table("raw_outbreaks"), feeds.lineage.staged_outbreaks
+    return publish_outbreaks(Warehouse(spark, warehouse_dir), raw, mark, strict)
 
 
 def tag_outbreaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +83,14 @@ def match_first_recall(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Link each outbreak to the first recall for its pathogen within 180 days, with the lag."""
-    matches = Feeds(spark, data_dir).matches(*matching.OUTBREAK_FACTS, *matching.MATCH_ORDER)
+    feeds = Feeds(spark, data_dir)
+    mark, matches = together(
+        spark,
+        lambda: feeds.lineage.matches,
+        lambda: feeds.match(*matching.OUTBREAK_FACTS, *matching.MATCH_ORDER),
+    )
     rows = matching.silver_columns(matches, "outbreak_id")
-    return Warehouse(spark, warehouse_dir).write(SILVER, "match_first_recall", rows)
+    return Warehouse(spark, warehouse_dir).write(SILVER, "match_first_recall", rows, mark)
 
 
 def _publish_mart(

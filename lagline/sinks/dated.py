@@ -27,6 +27,11 @@ class DatedFolders:
         """Whether that date was written to the end; it may still hold no rows."""
         return bool(self._folder(run_date).names(_COMPLETE))
 
+    def run_dates(self) -> list[date]:
+        """The dates that were written to the end, earliest first."""
+        names = Folder(self.spark, self.path).names("run_date=*")
+        return sorted(filter(self.has, (date.fromisoformat(name[-10:]) for name in names)))
+
     def write(self, rows: DataFrame, run_dates: Sequence[date]) -> None:
         """Replace the folders of `run_dates` with the rows, which must all be of those dates."""
         folders = [self._folder(run_date) for run_date in run_dates]

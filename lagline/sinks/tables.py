@@ -27,6 +27,11 @@ class Commit(NamedTuple):
     mark: str
 
 
+def commit_markers(folder: Folder) -> list[str]:
+    """What names the write that filled a stored table's folder; nothing for any other folder."""
+    return folder.names(f"{_MARKER}-*")
+
+
 class _Table:
     """The folders of a table and the last write that was finished in them."""
 

@@ -59,6 +59,16 @@ class Warehouse:
         spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {location}")
         return name
 
+    def note_source(self, name: str, path: str) -> None:
+        """Remember where an input table lies, so that the warehouse alone leads to it later."""
+        absolute = Folder(self.spark, path).absolute_path()
+        Folder(self.spark, self.folder("sources")).write(name, absolute.encode())
+
+    def noted_source(self, name: str) -> str | None:
+        """The path that `note_source` was last given for a table."""
+        notes = Folder(self.spark, self.folder("sources"))
+        return notes.read(name).decode() if notes.names(name) else None
+
     def create_view(self, layer: str | None, name: str, query: str) -> DataFrame:
         """Create or replace a view, which stores no rows, and return it."""
         catalog_name = self._catalog_name(layer, name)

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lagline.operators.grouping import stack
 from lagline.schemas import INPUT_SCHEMAS
@@ -12,19 +13,30 @@ from lagline.sinks.dated import MissingSnapshotError
 from lagline.sinks.filesystem import Folder
 from lagline.sinks.warehouse import RAW, Warehouse
 
+# The mark of a stored table that only repeats a plain one.
+COPY = "copy"
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where an input table lies. A warehouse can serve as a data folder, with its raw layer."""
-    plain = f"{data_dir}/{name}.parquet"
+    """Where an input table lies. A warehouse can serve as a data folder, with its raw layer.
+
+    A table that a job has loaded or imported goes before a plain one in the same folder. Last comes
+    what a build has copied from another folder, or has noted the place of.
+    """
+    plain, warehouse = f"{data_dir}/{name}.parquet", Warehouse(spark, data_dir)
+    stored = warehouse.table(RAW, name.removeprefix("raw_"))
+    if stored.exists and not stored.has_applied(COPY):
+        return stored.location
     if Folder(spark, plain).exists():
         return plain
-    loaded = Warehouse(spark, data_dir).table(RAW, name.removeprefix("raw_"))
-    return loaded.location if loaded.exists else plain
+    return stored.location if stored.exists else warehouse.noted_source(name) or plain
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
+    """An input table with its declared schema, however its folders are partitioned."""
+    schema = StructType.fromDDL(INPUT_SCHEMAS[name])
+    rows = spark.read.schema(schema).parquet(table_path(spark, data_dir, name))
+    return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 def rows_per_run(*tables: DataFrame, only: date | None = None) -> dict[date, list[int]]:

@@ -6,7 +6,7 @@ import pytest
 
 from lagline import queries
 from lagline.jobs import load, weekly
-from lagline.jobs.build import LAYERS, BuildError
+from lagline.jobs.build import LAYERS, BuildError, StaleModelError
 from lagline.plans.marts import MARTS
 from lagline.sinks.dated import MissingSnapshotError
 from lagline.sources.tables import read_table
@@ -64,6 +64,14 @@ def test_a_date_without_a_snapshot_is_refused(spark, awkward_dir, warehouse):
     assert not warehouse.table("raw", "recalls").exists
 
 
+@pytest.mark.parametrize("feed", SNAPSHOTS)
+def test_an_empty_feed_leaves_the_raw_table_alone(spark, awkward_dir, empty_dir, warehouse, feed):
+    job = getattr(queries, f"load_raw_{feed}")
+    loaded = rows_of(job(spark, awkward_dir, warehouse.root))
+    assert_same_rows(job(spark, empty_dir, warehouse.root), loaded)
+    assert loaded and warehouse.table("raw", feed).has_applied(THIRD)
+
+
 def test_nothing_is_loaded_without_files(spark, empty_dir):
     assert queries.load_raw_tables(spark, empty_dir).isEmpty()
 
@@ -128,6 +136,16 @@ def test_a_weekly_run_cannot_resume_from_nothing(spark, awkward_dir, warehouse):
         queries.weekly_refresh(spark, awkward_dir, warehouse.root, first_stage="load")
 
 
+def test_a_weekly_run_cannot_resume_from_another_week(spark, awkward_dir, warehouse):
+    queries.weekly_refresh(spark, awkward_dir, warehouse.root, FIRST)
+    for stage in ("build", "check"):
+        with pytest.raises(MissingSnapshotError, match=str(SECOND)):
+            queries.weekly_refresh(spark, awkward_dir, warehouse.root, SECOND, first_stage=stage)
+    queries.load_raw_tables(spark, awkward_dir, warehouse.root, SECOND)
+    with pytest.raises(StaleModelError, match="older than its raw load"):
+        queries.weekly_refresh(spark, awkward_dir, warehouse.root, SECOND, first_stage="check")
+
+
 def test_backfill_treats_each_snapshot_on_its_own(spark, data_dir):
     recalls, outbreaks = (snapshots(data_dir) for snapshots in SNAPSHOTS.values())
     expected = []
