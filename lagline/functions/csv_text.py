@@ -13,12 +13,17 @@ _QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
 _CELL = _QUOTED + r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 _RECORD_WITHOUT_QUOTES = r'[^"\r\n]*+(?=\r?\n)'
+_NEXT_RECORD = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\z)(?:{_RECORD_WITHOUT_QUOTES}|{_RECORD})"
 
 
 def csv_records(document: Column) -> Column:
     """The text of each record, header included; blank lines and a byte order mark are skipped."""
-    pattern = rf"(?!\A{_BYTE_ORDER_MARK}|\r?\n|\z)(?:{_RECORD_WITHOUT_QUOTES}|{_RECORD})"
-    return F.regexp_extract_all(document, F.lit(pattern), 0)
+    return F.regexp_extract_all(document, F.lit(_NEXT_RECORD), 0)
+
+
+def csv_header(document: Column) -> Column:
+    """The first of the `csv_records`; empty if there is none."""
+    return F.regexp_extract(document, _NEXT_RECORD, 0)
 
 
 def csv_cells(record: Column) -> Column:

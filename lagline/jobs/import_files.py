@@ -1,18 +1,32 @@
-"""Filling a data folder from plain files: snapshots, exports, pages and the keyword map."""
+"""Keeping a data folder in step with plain files: snapshots, exports, pages and the keyword map."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lagline.operators.execution import materialize
+from lagline.functions.json_text import parse_whole
+from lagline.operators.execution import local_table, lookup_table, materialize, together
+from lagline.operators.grouping import count_changes, stack
+from lagline.schemas import FILE_SCHEMA
 from lagline.sinks.filesystem import Folder
 from lagline.sinks.warehouse import RAW, Warehouse
-from lagline.sources.dated_files import read_dated_files, read_page_files
+from lagline.sources.dated_files import list_dated_files, read_page_files, read_snapshot_files
 from lagline.sources.keyword_map import common_keyword_map, read_keyword_map
+from lagline.sources.large_files import read_csv_files, read_json_arrays
+from lagline.sources.outbreak_exports import food_records, split_exports
+from lagline.sources.recall_files import parse_files, recall_records
 from lagline.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
+_READERS = {
+    "recall_files": partial(read_snapshot_files, read_parts=read_json_arrays),
+    "outbreak_files": partial(read_snapshot_files, read_parts=read_csv_files),
+    "recall_pages": read_page_files,
+}
+
 
 def import_files(
     spark: SparkSession,
@@ -22,16 +36,14 @@ def import_files(
     recall_pages: str | None = None,
     keyword_map: str | None = None,
 ) -> None:
-    """Add the files below the given folders to a data folder, skipping those it already has.
+    """Bring new and corrected files below the given folders into a data folder; skip the others.
 
-    `keyword_map` names a CSV file. A data folder that has no map yet gets the built-in one.
+    A recall file that isn't a valid JSON array is rejected whole until it is repaired. The tables
+    `raw.imported_*` list every file seen. `keyword_map` names a CSV file; a data folder that has no
+    map yet gets the built-in one.
     """
-    for table, folder in (("recall_files", recall_files), ("outbreak_files", outbreak_files)):
-        if folder:
-            _add_new(read_dated_files(spark, folder), data_dir, table, ["file_id"])
-    if recall_pages:
-        pages = read_page_files(spark, recall_pages)
-        _add_new(pages, data_dir, "recall_pages", ["fetch_id", "page_offset"])
+    given = zip(_READERS, (recall_files, outbreak_files, recall_pages))
+    together(spark, *(partial(_import, spark, data_dir, *of) for of in given if of[1]))
     if keyword_map or not _has_table(spark, data_dir, "pathogen_mapping"):
         rows = read_keyword_map(spark, keyword_map) if keyword_map else common_keyword_map(spark)
         Warehouse(spark, data_dir).write(RAW, "pathogen_mapping", rows)
@@ -41,10 +53,67 @@ def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, table_path(spark, data_dir, name)).exists()
 
 
-def _add_new(rows: DataFrame, data_dir: str, name: str, keys: list[str]) -> None:
-    spark = rows.sparkSession
-    if _has_table(spark, data_dir, name):
-        known = materialize(read_table(spark, data_dir, name).select(*keys))
-        rows = rows.join(known, keys, "left_anti")
-    rows.write.mode("append").parquet(table_path(spark, data_dir, name))
-    log.info("Brought %s up to date", name)
+def _import(spark: SparkSession, data_dir: str, table: str, folder: str) -> None:
+    """Each file's rows replace a folder of their own, and only then is the file noted as seen."""
+    warehouse, target = Warehouse(spark, data_dir), Folder(spark, f"{data_dir}/{table}.parquet")
+    if target.is_file() or target.names("*.parquet"):
+        raise ValueError(f"{target.path} holds rows that no import has stored by run date")
+    seen = warehouse.table(RAW, f"imported_{table}")
+    files = list_dated_files(spark, folder)
+    files = materialize(files.join(seen.read(), "version_id", "anti") if seen.exists else files)
+    if files.isEmpty():
+        return
+
+    rows = materialize(_READERS[table](files))
+    broken = rows.where(F.lit(False))
+    if table == "recall_files":
+        broken = rows.where(parse_whole(F.col("content"), "array<string>").isNull())
+    rejected = lookup_table(broken.selectExpr("source_id", "true AS is_rejected").distinct())
+    writer = rows.join(rejected, "source_id", "anti").write.partitionBy("run_date", "source_id")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(target.path, mode="overwrite")
+
+    noted = files.drop("file").join(rejected, "source_id", "left").fillna(False)
+    for file in noted.where("is_rejected").toLocalIterator():
+        log.warning("Rejected %s, which is not a valid JSON array", file.path)
+    log.info("Read %d new or changed files for %s", files.count(), table)
+    earlier = [seen.read().join(files, "source_id", "anti")] if seen.exists else []
+    warehouse.write(RAW, f"imported_{table}", stack(noted, *earlier))
+
+
+def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored record's `feed`, `run_date`, `digest` and `length`, and a null one per snapshot."""
+    recalls, outbreaks = (
+        read_table(spark, data_dir, name)
+        if _has_table(spark, data_dir, name)
+        else local_table(spark, [], FILE_SCHEMA)
+        for name in ("recall_files", "outbreak_files")
+    )
+
+    def described(feed: str, files: DataFrame, records: DataFrame) -> DataFrame:
+        columns = records.drop("file_id", "run_date").columns
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("digest")
+        rows = records.select("run_date", digest, F.length(F.concat_ws("", *columns)).alias("length"))
+        return stack(rows, files.select("run_date").distinct()).withColumn("feed", F.lit(feed))
+
+    return materialize(
+        stack(
+            described("recalls", recalls, recall_records(parse_files(recalls))),
+            described("outbreaks", outbreaks, food_records(split_exports(outbreaks))),
+        )
+    )
+
+
+def import_landed_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    recall_files: str | None = None,
+    outbreak_files: str | None = None,
+) -> DataFrame:
+    """Import the snapshots below the given folders, and count what that did to each stored one."""
+    before = _stored_records(spark, data_dir)
+    import_files(spark, data_dir, recall_files, outbreak_files)
+    after, snapshot = _stored_records(spark, data_dir), ["feed", "run_date"]
+    changes = count_changes(before.dropna(), after.dropna(), *snapshot)
+    changes = changes.toDF(*(name.replace("rows_", "records_") for name in changes.columns))
+    lengths = after.groupBy(*snapshot).agg(F.sum("length").alias("text_length"))
+    return changes.join(lengths, snapshot, "right").fillna(0)

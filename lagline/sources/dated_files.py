@@ -1,42 +1,62 @@
 """Plain files in dated folders, `2026/01/04/` or `2026-01-04/`, as rows of the input tables."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagline.operators.execution import lookup_table
+from lagline.sinks.filesystem import escape_glob
 from lagline.sources.recall_pages import HTTP_OK
 
 # The innermost dated folder of a path, and what follows it.
 _DATED_PATH = r"^.*[/=](\d{4}[/-]\d{2}[/-]\d{2})/(.+)$"
 
 
-def _files_below(spark: SparkSession, folder: str) -> DataFrame:
-    """`run_date`, `name` within the dated folder, and `content`; an undated file is an error."""
+def list_dated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder, without reading any; an undated one is an error.
+
+    A file's `source_id` stands for its `run_date` and its `name` within the dated folder, and so
+    survives a move. Its `version_id` changes with its size and the time it was written.
+    """
     day = F.translate(F.regexp_extract("path", _DATED_PATH, 1), "/", "-").try_cast("date")
     undated = F.raise_error(F.concat("path", F.lit(" lies in no dated folder")))
+    run_date, name = F.coalesce(day, undated), F.regexp_extract("path", _DATED_PATH, 2)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select(
-        F.coalesce(day, undated).alias("run_date"),
-        F.regexp_extract("path", _DATED_PATH, 2).alias("name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "path",
+        F.col("_metadata.file_path").alias("file"),
+        run_date.alias("run_date"),
+        name.alias("name"),
+        F.xxhash64(run_date, name).alias("source_id"),
+        F.xxhash64(run_date, name, "length", "modificationTime").alias("version_id"),
     )
 
 
-def read_dated_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows for `recall_files` or `outbreak_files`; a file keeps its id if the folder is moved."""
-    return _files_below(spark, folder).select(
-        F.xxhash64("run_date", "name").alias("file_id"), "run_date", "content"
-    )
+def _paths(files: DataFrame) -> list[str]:
+    return [path for (path,) in files.select("path").collect()]
+
+
+def read_snapshot_files(
+    files: DataFrame, read_parts: Callable[[SparkSession, Sequence[str]], DataFrame]
+) -> DataFrame:
+    """Rows for `recall_files` or `outbreak_files`: one for each part of each of the listed files."""
+    parts = read_parts(files.sparkSession, _paths(files)).join(lookup_table(files), "file")
+    file_id = F.xxhash64("version_id", "part").alias("file_id")
+    return parts.select("source_id", file_id, "run_date", "content")
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows for `recall_pages` from saved responses named `<offset>.json`, a folder per fetch."""
+def read_page_files(files: DataFrame) -> DataFrame:
+    """Rows for `recall_pages` from listed responses named `<offset>.json`, a folder per fetch."""
     offset = F.regexp_extract("name", r"(?:^|/)(\d+)\.json$", 1).try_cast("bigint")
     misnamed = F.raise_error(F.concat("name", F.lit(" is not named after its offset")))
-    return _files_below(spark, folder).select(
+    bodies = files.sparkSession.read.format("binaryFile").load([*map(escape_glob, _paths(files))])
+    return bodies.join(lookup_table(files), "path").select(
+        "source_id",
         F.xxhash64("run_date", F.regexp_replace("name", "[^/]+$", "")).alias("fetch_id"),
         F.coalesce(offset, misnamed).alias("page_offset"),
         "run_date",
-        F.current_timestamp().alias("fetched_at"),
+        F.col("modificationTime").alias("fetched_at"),
         F.lit(HTTP_OK).alias("status_code"),
-        F.col("content").alias("body"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
     )
