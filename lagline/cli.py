@@ -27,6 +27,8 @@ def _option(parameter: inspect.Parameter) -> dict:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if kind is bool:
         return {"action": "store_true"}
+    if parameter.name == "warehouse_dir":
+        return {"required": True, "help": "the folder in which tables and job state are kept"}
     return {
         "type": date.fromisoformat if kind is date else kind,
         "nargs": "+" if get_origin(parameter.annotation) is Sequence else None,
@@ -61,7 +63,7 @@ def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit code, which is `RULES_FAILED` for a red quality report."""
+    """Run a command and return its exit code, which is `RULES_FAILED` for a failed check."""
     options = vars(build_parser().parse_args(arguments))
     job = COMMANDS[options.pop("command")]
     output, file_format = options.pop("output", None), options.pop("format", None)
@@ -70,7 +72,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lagline").setLevel(logging.INFO)
 
     result = job(build_session(settings=settings), **options)
-    if job is queries.quality_report:
+    if job in (queries.quality_report, queries.audit_built_models):
         report = materialize(result)
         _deliver(report, output, file_format)
         return 0 if all_passed(report) else RULES_FAILED

@@ -42,11 +42,14 @@ from lagline.analyses.series import (
 )
 from lagline.analyses.stricter_matches import match_on_food_vehicle, match_within_distribution
 from lagline.changes.deliveries import recall_version_history, upsert_recalls
+from lagline.changes.keyword_map import apply_keyword_map_change
+from lagline.changes.outbreak_ids import carry_outbreak_ids
 from lagline.changes.snapshots import outbreak_snapshot_diff, recall_snapshot_diff
 from lagline.changes.stored_matches import refresh_matches
 from lagline.changes.year_mart import refresh_year_mart
 from lagline.jobs.backfill import backfill_year_mart
 from lagline.jobs.build import build_all_models
+from lagline.jobs.import_files import import_landed_snapshots
 from lagline.jobs.ingest import ingest_outbreak_exports, ingest_recall_pages
 from lagline.jobs.load import load_raw_outbreaks, load_raw_recalls, load_raw_tables
 from lagline.jobs.weekly import weekly_refresh
@@ -70,6 +73,7 @@ from lagline.plans.models import (
     tag_recalls,
 )
 from lagline.quality.arrivals import delivery_lateness, snapshot_volumes
+from lagline.quality.audit import audit_built_models
 from lagline.quality.declared import (
     quality_duplicate_recall_numbers,
     quality_failing_values,
@@ -96,96 +100,4 @@ from lagline.streaming.matches import stream_first_recall, stream_overdue_outbre
 from lagline.streaming.recall_files import stream_load_recall_files
 from lagline.streaming.totals import stream_outbreak_month_totals, stream_recall_waves
 
-__all__ = [
-    "approx_distinct_firms",
-    "approx_lag_quantiles",
-    "attribute_illnesses_to_foods",
-    "backfill_year_mart",
-    "build_all_models",
-    "class_one_lag",
-    "dashboard_lag_cube",
-    "delivery_lateness",
-    "duplicate_outbreak_reports",
-    "fetch_completeness",
-    "firm_recall_record",
-    "forecast_monthly_outbreaks",
-    "frequent_unmapped_terms",
-    "impute_food_category",
-    "ingest_outbreak_exports",
-    "ingest_recall_pages",
-    "keyword_map_usage",
-    "keyword_near_misses",
-    "lag_bootstrap_interval",
-    "lag_by_category",
-    "lag_by_each_pathogen",
-    "lag_by_period",
-    "lag_by_state",
-    "lag_change_by_pathogen",
-    "lag_rolling_trend",
-    "lag_since_year",
-    "learned_match_probability",
-    "load_raw_outbreaks",
-    "load_raw_recalls",
-    "load_raw_tables",
-    "lot_linked_events",
-    "mart_lag_by_food_category",
-    "mart_lag_by_pathogen",
-    "mart_lag_by_year",
-    "mart_recall_severity",
-    "match_agreement_patterns",
-    "match_ambiguity",
-    "match_coverage",
-    "match_first_recall",
-    "match_horizon_sensitivity",
-    "match_on_food_vehicle",
-    "match_one_to_one",
-    "match_placebo_baseline",
-    "match_review_sample",
-    "match_within_distribution",
-    "near_duplicate_products",
-    "open_recall_backlog",
-    "outbreak_export_counts",
-    "outbreak_recall_correlation",
-    "outbreak_snapshot_diff",
-    "outbreak_spikes",
-    "pathogen_month_panel",
-    "predict_high_severity",
-    "predict_recall_follows",
-    "predict_recall_lag",
-    "quality_duplicate_recall_numbers",
-    "quality_failing_values",
-    "quality_gate_recalls",
-    "quality_report",
-    "range_matches_by_day",
-    "raw_column_profile",
-    "recall_claim_counts",
-    "recall_event_rollup",
-    "recall_prior_outbreaks",
-    "recall_processing_times",
-    "recall_reason_topics",
-    "recall_schema_drift",
-    "recall_snapshot_diff",
-    "recall_version_history",
-    "recall_wait_curve",
-    "refresh_matches",
-    "refresh_year_mart",
-    "resolve_firms",
-    "slowest_food_categories",
-    "snapshot_volumes",
-    "stage_outbreaks",
-    "stage_recalls",
-    "stream_class_one_alerts",
-    "stream_current_recalls",
-    "stream_first_recall",
-    "stream_load_recall_files",
-    "stream_outbreak_month_totals",
-    "stream_overdue_outbreaks",
-    "stream_recall_waves",
-    "stream_stage_recalls",
-    "strict_parse_failures",
-    "tag_outbreaks",
-    "tag_recalls",
-    "unmapped_pathogens",
-    "upsert_recalls",
-    "weekly_refresh",
-]
+__all__ = sorted(name for name in globals() if not name.startswith("_"))

@@ -50,10 +50,16 @@ def test_saved_pages_and_a_map_of_ones_own_feed_the_weekly_run(spark, lake):
     data = f"{lake}/data"
     sources = ["--recall-pages", f"{lake}/pages", "--outbreak-files", f"{lake}/outbreaks"]
     main(["import_files", data, *sources, "--keyword-map", f"{lake}/map.csv"])
-    main(["weekly_refresh", data])
+    main(["weekly_refresh", data, "--warehouse-dir", data])
     assert spark.table("gold.mart_lag_by_pathogen").first()[:4] == ("Rods", "Listeria", 1, 10.0)
 
 
+def test_a_job_that_stores_tables_must_be_told_where(capsys):
+    with pytest.raises(SystemExit):
+        main(["weekly_refresh", "data"])
+    assert "--warehouse-dir" in capsys.readouterr().err
+
+
 def test_an_undated_file_is_refused(spark, lake):
     with pytest.raises(Exception, match="map.csv lies in no dated folder"):
         main(["import_files", f"{lake}/data", "--outbreak-files", f"{lake}/map.csv"])
