@@ -53,7 +53,7 @@ def _with_turn(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def carry_ids(previous: DataFrame, reports: DataFrame, run_date: date, last_id: int) -> DataFrame:
-    """The `keyed_reports` of a run date with the ids that they inherit, or new ones after the last."""
+    """The `keyed_reports` of a run date with inherited ids, or new ones after the last."""
     inherited = []
     for key, change in (("report_key", "unchanged"), ("outbreak_key", "revised")):
         offered = _with_turn(previous, key).select(key, "turn", F.struct("*").alias("old"))

@@ -81,7 +81,7 @@ def _import(spark: SparkSession, data_dir: str, table: str, folder: str) -> None
 
 
 def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored record's `feed`, `run_date`, `digest` and `length`, and a null one per snapshot."""
+    """Per `feed` and `run_date`, each stored record's `digest` and `length`, and a null one."""
     recalls, outbreaks = (
         read_table(spark, data_dir, name)
         if _has_table(spark, data_dir, name)
@@ -92,7 +92,8 @@ def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     def described(feed: str, files: DataFrame, records: DataFrame) -> DataFrame:
         columns = records.drop("file_id", "run_date").columns
         digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("digest")
-        rows = records.select("run_date", digest, F.length(F.concat_ws("", *columns)).alias("length"))
+        length = F.length(F.concat_ws("", *columns)).alias("length")
+        rows = records.select("run_date", digest, length)
         return stack(rows, files.select("run_date").distinct()).withColumn("feed", F.lit(feed))
 
     return materialize(

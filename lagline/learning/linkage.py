@@ -89,7 +89,7 @@ def _recall_keys(recalls: DataFrame, outbreaks: DataFrame, pathogens: PathogenMa
 
 
 def _in_reach(wanted: DataFrame, offered: DataFrame, *keys: str) -> DataFrame:
-    """Counted outbreaks with the counted recalls in their window that share their traits and keys."""
+    """Counted outbreaks with the counted recalls in their window that share traits and keys."""
     months = F.explode(F.sequence(F.lit(0), F.lit(len(FIRST_GUESS["months_later"]) - 1)))
     later = wanted.withColumn("months_later", months)
     later = later.withColumn("month", F.add_months("outbreak_date", "months_later"))

@@ -32,9 +32,8 @@ def distinct_reasons(recalls: DataFrame) -> DataFrame:
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     opening = F.regexp_extract(_REASON, r"(?s)^.*?(?:\p{L}{2}[.;]\s|$)", 0)
-    whole, first = (
-        F.array_except(distinct_words(text, r"\p{L}{3,}"), stop_words) for text in (_REASON, opening)
-    )
+    words = (distinct_words(text, r"\p{L}{3,}") for text in (_REASON, opening))
+    whole, first = (F.array_except(found, stop_words) for found in words)
     telling = F.concat(whole, F.flatten(F.array_repeat(first, OPENING_EMPHASIS)))
     any_words = distinct_words(_REASON, LETTERS_AND_DIGITS)
     worded = recalls.select(_REASON).where(F.col(_REASON).rlike(LETTERS_AND_DIGITS)).distinct()

@@ -49,9 +49,9 @@ def count_changes(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
 
     Null equals null, and a changed row counts as both. Without keys there is exactly one row.
     """
-    sides = stack(before.selectExpr("*", "false AS _after"), after.selectExpr("*", "true AS _after"))
+    sides = stack(before, after.withColumn("_after", F.lit(True)))
     copies = sides.groupBy(*before.columns).agg(
-        F.expr("count_if(NOT _after) AS _old"), F.expr("count_if(_after) AS _new")
+        F.expr("count_if(_after IS NULL) AS _old"), F.expr("count_if(_after) AS _new")
     )
     totals = {
         "rows_before": "_old",

@@ -51,7 +51,7 @@ class Feeds:
     @cached_property
     def lineage(self) -> Lineage:
         """The marks of models that are built from the folder's inputs."""
-        raw = (table_path(self.spark, self.data_dir, f"raw_{of}") for of in ("recalls", "outbreaks"))
+        raw = map(partial(table_path, self.spark, self.data_dir), ("raw_recalls", "raw_outbreaks"))
         return Lineage(self.spark, *raw, lambda: self.table("pathogen_mapping"))
 
     @cached_property
@@ -114,8 +114,8 @@ class Feeds:
         Both feeds are aggregated as they are scanned, and only the two aggregates are joined.
         """
         if not keep_unmatched and self._has_built_matches(columns):
-            counts = count_outbreaks(self.built_matches, *dict.fromkeys([*_COHORT, *_LAG, *columns]))
-            return self.pathogens.list_for_outbreaks(counts)
+            keys = dict.fromkeys([*_COHORT, *_LAG, *columns])
+            return self.pathogens.list_for_outbreaks(count_outbreaks(self.built_matches, *keys))
         of_outbreaks, of_recalls = _by_feed(columns)
         stored = self._stored_calendars
         calendar = stored[of_recalls] if of_recalls in stored else self.calendar(*of_recalls)

@@ -40,7 +40,7 @@ def _paths(files: DataFrame) -> list[str]:
 def read_snapshot_files(
     files: DataFrame, read_parts: Callable[[SparkSession, Sequence[str]], DataFrame]
 ) -> DataFrame:
-    """Rows for `recall_files` or `outbreak_files`: one for each part of each of the listed files."""
+    """Rows for `recall_files` or `outbreak_files`: one for each part of the listed files."""
     parts = read_parts(files.sparkSession, _paths(files)).join(lookup_table(files), "file")
     file_id = F.xxhash64("version_id", "part").alias("file_id")
     return parts.select("source_id", file_id, "run_date", "content")

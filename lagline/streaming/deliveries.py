@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lagline.changes.deliveries import VERSION
 from lagline.functions.text import is_filled
-from lagline.operators.grouping import lookup
 from lagline.plans.staging import IS_HIGH_SEVERITY, clean_recalls
 from lagline.schemas import RECALL_CLASSES, RECALL_COLUMNS
 from lagline.sinks.batches import BatchTable
@@ -92,9 +91,8 @@ def class_one_alerts(deliveries: DataFrame) -> DataFrame:
         .agg(F.min(severe).alias("severe"), F.min(lesser).alias("lesser"))
         .select("*", now, F.expr("(lesser.run_date < severe.run_date) <=> true AS was_upgraded"))
         .where("severe.seen_at = seen_at OR was_upgraded AND lesser.seen_at = seen_at")
-        .selectExpr(
-            "recall_number", "severe.run_date AS alert_date", "severe.recalling_firm", "was_upgraded"
-        )
+        .select("recall_number", "severe.run_date", "severe.recalling_firm", "was_upgraded")
+        .withColumnRenamed("run_date", "alert_date")
     )
 
 

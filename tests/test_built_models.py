@@ -68,7 +68,8 @@ def test_reports_read_the_built_models(spark, awkward_dir, built_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["match_review_sample", "predict_recall_lag", "dashboard_lag_cube", "mart_recall_severity"]
+    "name",
+    ["match_review_sample", "predict_recall_lag", "dashboard_lag_cube", "mart_recall_severity"],
 )
 def test_built_models_give_what_the_raw_tables_give(spark, awkward_dir, built_dir, name):
     job = getattr(queries, name)
@@ -130,9 +131,9 @@ def test_adding_misspellings_equals_a_full_build_with_the_new_map(spark, sample_
     queries.build_all_models(spark, sample_dir, warehouse.root)
     report = queries.apply_keyword_map_change(spark, warehouse.root).collect()
 
-    def copies(name: str, keyword_map: list[dict]) -> Counter:
+    def copies(name: str, mapping: list[dict]) -> Counter:
         is_map = name == "pathogen_mapping"
-        rows = keyword_map if is_map else by_plain_sql(name, sample_dir, pathogen_mapping=keyword_map)
+        rows = mapping if is_map else by_plain_sql(name, sample_dir, pathogen_mapping=mapping)
         return Counter(tuple(row.values()) for row in rows_of(rows))
 
     for name, layer in LAYERS.items():

@@ -111,7 +111,7 @@ def test_only_objects_of_valid_json_arrays_count(check):
 
 
 def test_a_document_cannot_close_its_own_envelope(check):
-    forged = ['[{"a":"y"}]],"x":[1', '[]],"values":[[]', "[]]}", '[],["x"]]}', '[]],"closed":true} [']
+    forged = ['[{"a":"y"}]],"x":[1', '[]],"values":[[]', "[]]}", '[],["x"]]}', '[]],"a":true} [']
     check(array_objects(F.col("x")), dict.fromkeys(forged))
     check(is_json_object(F.col("x")), {'{"a":1}],"x":[1': False, '{"a":1}': True})
 

@@ -42,9 +42,9 @@ def test_a_large_array_is_cut_between_its_elements(spark, tmp_path):
     shapes = (lambda v: {v: v}, lambda v: {"a": {"b": [{}, v]}, "c": v}, lambda v: [{v: 1}], str)
     elements = [rng.choice(shapes)(tricky(rng)) for _ in range(150)]
     compact, indented = json.dumps(elements), json.dumps(elements, indent=2, ensure_ascii=False)
-    valid = [compact, f"﻿{indented}\n"]
+    valid = [compact, f"\ufeff{indented}\n"]
     invalid = [compact[:-1], compact[: compact.rindex("}") + 1], compact[:999], compact * 2]
-    invalid += [f"{compact}}}", f"﻿{compact}}}", '{"a": {}, "b": {}}', "[{} {}]", "[{},]", "}"]
+    invalid += [f"{compact}}}", f"\ufeff{compact}}}", '{"a": {}, "b": {}}', "[{} {}]", "[{},]", "}"]
     files = parts_by_file(spark, read_json_arrays, tmp_path, [*valid, *invalid, "[]"])
     arrays = [[parse_json(part, list) for part in parts] for parts in files]
     for parts in arrays[:2]:
@@ -91,7 +91,8 @@ def test_a_file_is_rejected_repaired_corrected_and_then_left_alone(spark, landed
     landed.write_text(snapshot("x", "yy", "zz"))
     os.utime(landed, ns=(written.st_atime_ns, written.st_mtime_ns))
     assert imported() == [(3, 3, 0, 0, 5)]
-    assert sorted(row.status for row in queries.load_raw_recalls(spark, data).collect()) == ["b", "cc", "cc"]
+    loaded = queries.load_raw_recalls(spark, data).collect()
+    assert sorted(row.status for row in loaded) == ["b", "cc", "cc"]
     streamed = queries.stream_load_recall_files(spark, data).groupBy("run_date").sum("records")
     assert streamed.collect() == [(date(2026, 1, 4), 3)]
 

@@ -253,7 +253,8 @@ def test_any_listed_food_can_link_a_recall(spark, tmp_path):
 def test_enough_pairs_outweigh_the_first_guess():
     late = [0.02, 0.02, 0.06, 0.1, 0.3, 0.5]
     true = 1e6 * reduce(np.multiply.outer, ([0.1, 0.9], late, [0.1, 0.2, 0.7], [0.2, 0.8]))
-    chance = 1e8 * reduce(np.multiply.outer, ([0.5] * 2, [1 / 6] * 6, [0.8, 0.15, 0.05], [0.97, 0.03]))
+    at_random = [0.5] * 2, [1 / 6] * 6, [0.8, 0.15, 0.05], [0.97, 0.03]
+    chance = 1e8 * reduce(np.multiply.outer, at_random)
     fitted = linkage.fit_linkage(true + chance, most_true_pairs=3_000_000)
     assert fitted.probability == pytest.approx(true / (true + chance), abs=0.01)
 
@@ -297,4 +298,5 @@ def test_every_worded_reason_gets_the_same_topic_on_any_cluster(spark, tmp_path,
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
         runs.append(rows_of(queries.recall_reason_topics(spark, data_dir)))
     assert_same_rows(*runs)
-    assert {row["reason_for_recall"] for row in runs[0] if row["topic_id"] is None} == {"?!", "", None}
+    without = {row["reason_for_recall"] for row in runs[0] if row["topic_id"] is None}
+    assert without == {"?!", "", None}

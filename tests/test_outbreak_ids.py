@@ -25,12 +25,12 @@ def plain_ids(data_dir: str) -> list[dict]:
         }
         for change, columns in matching.items():
             left = grouped((row for row in previous if row["outbreak_id"] in known), *columns)
-            for key, new in grouped([r for r in rows if r["outbreak_id"] not in ids], *columns).items():
+            waiting = grouped((row for row in rows if row["outbreak_id"] not in ids), *columns)
+            for key, new in waiting.items():
                 for row, partner in zip(new, left[key]):
                     ids[row["outbreak_id"]] = known.pop(partner["outbreak_id"]) | {"change": change}
-        for row in rows:
-            if row["outbreak_id"] not in ids:
-                ids[row["outbreak_id"]] = dict(stable_id=next(issued), first_run_date=day, change="new")
+        for own in sorted({row["outbreak_id"] for row in rows} - ids.keys()):
+            ids[own] = {"stable_id": next(issued), "first_run_date": day, "change": "new"}
         result += [{"run_date": day, "outbreak_id": own} | given for own, given in ids.items()]
         previous = rows
     return result
@@ -46,11 +46,14 @@ def test_later_runs_add_to_the_stored_ids(spark, tmp_path, warehouse, monkeypatc
     for week, size in enumerate([40, 30, 0, 10]):
         reports = (f"Food,2020,{rng.choice('AB')},{rng.randrange(3)}" for _ in range(size))
         content = "\n".join(["Primary Mode,Year,Etiology,Deaths", *reports])
-        files.append(dict(file_id=week, run_date=RUN_DATES[0] + timedelta(7 * week), content=content))
+        day = RUN_DATES[0] + timedelta(weeks=week)
+        files.append({"file_id": week, "run_date": day, "content": content})
 
     for weeks in (2, 4, 4):
         data_dir = write_tables(tmp_path / str(weeks), outbreak_files=files[:weeks])
-        assert_same_rows(queries.carry_outbreak_ids(spark, data_dir, warehouse.root), plain_ids(data_dir))
+        carried = queries.carry_outbreak_ids(spark, data_dir, warehouse.root)
+        assert_same_rows(carried, plain_ids(data_dir))
     belated = files[0] | {"run_date": RUN_DATES[0] + timedelta(1)}
+    data_dir = write_tables(tmp_path, outbreak_files=[belated])
     with pytest.raises(ValueError, match="came after ids were issued"):
-        queries.carry_outbreak_ids(spark, write_tables(tmp_path, outbreak_files=[belated]), warehouse.root)
+        queries.carry_outbreak_ids(spark, data_dir, warehouse.root)
