@@ -55,7 +55,7 @@ def odd_rows() -> list[dict]:
     strays = [(None, passage), (None, prose(3, 30)), (None, None), (3, prose(4, 30)), (-5, "one")]
     strays += [(2**62, prose(3, 30))]
     strays = [{"doc_id": i, "text": text, "lang": None, "source": None} for i, text in strays]
-    return [{name: row[name] for name in SCHEMA.names} for row in [*rows, *strays, *rows[11:14] * 2]]
+    return [*rows, *strays, *rows[11:14] * 2]
 
 
 def frame(spark: SparkSession, rows: Iterable[dict], partitions: int = 3) -> DataFrame:

@@ -5,7 +5,16 @@ from hypothesis import strategies as st
 
 from lagline.llm.decontamination import drop_contaminated, find_benchmark_passages
 from lagline.llm.wu_manber import WuManber
-from tests.llm.corpus import bag, collect_checked, frame, numbered, odd_rows, prose, runs_of, words_of
+from tests.llm.corpus import (
+    bag,
+    collect_checked,
+    frame,
+    numbered,
+    odd_rows,
+    prose,
+    runs_of,
+    words_of,
+)
 
 ADDED = ("n_words", "n_hit", "hit_spans", "item_ids")
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

@@ -13,7 +13,7 @@ from lagline.llm import frames
 
 
 def test_totals_run_through_each_group_in_order(spark):
-    rows = spark.range(20_000).selectExpr("id * 7919 % 20000 AS n", "nullif(int(id % 9 = 0), 0) AS g")
+    rows = spark.range(20_000).selectExpr("id * 7919 % 20000 AS n", "if(id % 9 = 0, 1, NULL) AS g")
     summed = frames.with_totals_before(rows, ["g"], [F.desc("n")], before="n").collect()
     for group in (None, 1):
         own = sorted((row for row in summed if row.g == group), reverse=True)
@@ -36,13 +36,13 @@ def test_a_group_of_equal_rows_is_spread_over_tasks(spark):
 
 def test_a_task_that_is_run_again_counts_once(spark):
     def count_after_failing_once(batches):
-        counts = sum(np.bincount(batch["id"].to_numpy() % 5000, minlength=5000) for batch in batches)
+        counts = sum(np.bincount(batch["key"], minlength=5000) for batch in batches)
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made-up loss of a task")
         return counts
 
-    totals = frames.sum_over_partitions(spark.range(0, 15_000, 1, 4), count_after_failing_once, 5000)
-    assert (totals == 3).all()
+    keys = spark.range(0, 15_000, 1, 4).selectExpr("id % 5000 AS key")
+    assert (frames.sum_over_partitions(keys, count_after_failing_once, 5000) == 3).all()
 
 
 def test_scratch_tables_go_even_if_their_job_fails(spark):

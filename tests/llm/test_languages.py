@@ -15,7 +15,7 @@ def written_in(language: str, seed: int, words: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [{"text": written_in(lang, n, 80), "lang": lang} for lang in SYLLABLES for n in range(30)]
+    rows = [{"text": written_in(of, n, 80), "lang": of} for of in SYLLABLES for n in range(30)]
     return fit_languages(frame(spark, [*rows, {"text": "unlabelled"}, {"lang": "aa"}]))
 
 
@@ -25,8 +25,9 @@ def identified(spark, model, texts):
 
 def test_em_finds_the_proportions_that_a_grid_search_finds():
     likelihoods = np.random.default_rng(0).random((2, 500), np.float32) ** np.array([[4], [8]])
-    shares, fits = fit_mixtures(likelihoods, np.array([0, 500]), np.array([0]), np.ones((2, 1), bool))
-    grid = {share: np.log([share, 1 - share] @ likelihoods).sum() for share in np.linspace(0, 1, 201)}
+    both = np.ones((2, 1), bool)
+    shares, fits = fit_mixtures(likelihoods, np.array([0, 500]), np.array([0]), both)
+    grid = {at: np.log([at, 1 - at] @ likelihoods).sum() for at in np.linspace(0, 1, 201)}
     assert shares[0, 0] == pytest.approx(max(grid, key=grid.get), abs=0.01)
     assert fits[0] == pytest.approx(max(grid.values()), abs=0.05)
 
@@ -73,5 +74,6 @@ def test_symbols_and_broken_bytes_are_no_letters(spark, model):
 
 def test_without_training_rows_nothing_is_determined(odd, nothing):
     model = fit_languages(nothing)
-    assert identify_languages(odd, model).select("lang_pred", "score").distinct().collect() == [("und", 0)]
+    results = identify_languages(odd, model).select("lang_pred", "score")
+    assert results.distinct().collect() == [("und", 0)]
     assert identify_languages(nothing, model).isEmpty()

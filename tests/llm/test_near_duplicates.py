@@ -51,7 +51,8 @@ def test_a_prefix_grows_only_while_that_is_cheap():
 def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, parts):
     rows, options = tangled_rows(), {"shingle_words": width, "threshold": percent / 100, **parts}
     found = group_near_duplicates(frame(spark, rows), **options).toArrow().to_pylist()
-    assert bag(found, "doc_id", *ADDED) == bag(plain_components(rows, width, percent), "doc_id", *ADDED)
+    expected = plain_components(rows, width, percent)
+    assert bag(found, "doc_id", *ADDED) == bag(expected, "doc_id", *ADDED)
 
 
 def test_no_link_between_different_texts_is_lost(spark):
@@ -60,8 +61,8 @@ def test_no_link_between_different_texts_is_lost(spark):
     sets = [shingles_of(row["text"], 3) for row in rows]
     firsts = [sets.index(own) for own in sets]
     assert sorted(classes.collect()) == list(enumerate(firsts))
-    links = all_links(sets, 80).items()
-    assert sorted(pairs.collect()) == [(*pair, alike) for pair, alike in links if {*pair} <= {*firsts}]
+    links = [(*pair, alike) for pair, alike in all_links(sets, 80).items() if {*pair} <= {*firsts}]
+    assert sorted(pairs.collect()) == links
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):

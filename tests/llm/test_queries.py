@@ -59,7 +59,8 @@ def test_token_offsets(report, tokenizer):
     start = 0
     for row in report(queries.token_offsets):
         ids = np.array([*tokenizer.encode(row["text"], add_special_tokens=False).ids, 0], "<u4")
-        assert (row["start"], row["n_tokens"], row["ids_crc32"]) == (start, len(ids), zlib.crc32(ids))
+        assert (row["start"], row["n_tokens"]) == (start, len(ids))
+        assert row["ids_crc32"] == zlib.crc32(ids)
         start += len(ids)
 
 
@@ -83,7 +84,8 @@ def test_repeated_passages(report, documents):
 def test_toxicity_scores(report, sample_dir):
     flagged = {row["doc_id"]: row["toxic"] for row in report(queries.toxicity_scores)}
     labels = read_rows(sample_dir, "labels")
-    assert mean(flagged[label["doc_id"]] == label["toxic"] for label in labels) > 0.98
+    clean, toxic = ([flagged[row["doc_id"]] for row in labels if row["toxic"] == n] for n in (0, 1))
+    assert not any(clean) and mean(toxic) > 0.8
 
 
 def test_language_predictions(report):
@@ -117,8 +119,8 @@ def test_language_model_scores(report):
 
 def test_balanced_shards(report):
     rows = report(queries.balanced_shards)
-    texts = [row["text"].encode() for row in rows]
-    assert [(r["size"], r["text_crc32"]) for r in rows] == [(len(t) + 1, zlib.crc32(t)) for t in texts]
+    assert all(row["size"] == len(row["text"].encode()) + 1 for row in rows)
+    assert all(row["text_crc32"] == zlib.crc32(row["text"].encode()) for row in rows)
     assert sorted(8 * row["slot"] + row["shard"] for row in rows) == list(range(len(rows)))
 
 

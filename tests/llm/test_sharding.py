@@ -58,7 +58,8 @@ def test_odd_rows_are_written_whole_and_reruns_agree(spark, odd, tmp_path):
     assert bag(rows, "doc_id", "text", "source") == bag(odd_rows(), "doc_id", "text", "source")
     assert len(list((tmp_path / "out").glob("shard=*"))) == 3
     again = assign_shards(odd.repartition(5), 3).toArrow().to_pylist()
-    assert bag(again, "doc_id", "text", "shard", "slot") == bag(rows, "doc_id", "text", "shard", "slot")
+    placed = ("doc_id", "text", "shard", "slot")
+    assert bag(again, *placed) == bag(rows, *placed)
 
 
 def test_fewer_rows_than_shards(spark, nothing, tmp_path):

@@ -11,9 +11,11 @@ from tokenizers import Tokenizer
 from lagline.llm.elias_fano import EliasFano
 from lagline.llm.subwords import SubwordEncoder, encoder_for, read_tokenizer
 from lagline.llm.token_files import TokenPart, read_token_files, write_token_files
+from lagline.operators.execution import session_settings
 from tests.llm.corpus import bag, binary, frame, numbered, odd_rows, prose
 
-TRICKY = [*"ab Z'.,1\n\t\r\x0b\x00\x1c\x7f\x85\xa0 　é—日😀", "'s", "'ll", "  ", "<|endoftext|>"]
+TRICKY = [*"ab Z'.,1\n\t\r\x0b\x00\x1c\x7f\x85\xa0\u2028\u3000éÉß×—日😀"]
+TRICKY += ["'s", "'ll", "  ", " a", "<|endoftext|>"]
 
 
 def assert_encodes_like(tokenizer, encoder, texts):
@@ -80,12 +82,10 @@ def test_odd_rows_come_back_in_order(spark, odd, tokenizer, tmp_path):
 
 def test_full_parts_are_closed_and_documents_can_be_read_by_rank(spark, tokenizer, tmp_path):
     texts, path = [prose(seed, seed % 7) for seed in range(90)], str(tmp_path / "out")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
-    try:
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         manifest = write_token_files(frame(spark, numbered(texts)), path, None, 70_000, 50)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    parts = [TokenPart(f"file:{path}", p.name, p.id_bytes) for p in manifest.orderBy("part").collect()]
+    listed = manifest.orderBy("part").collect()
+    parts = [TokenPart(f"file:{path}", part.name, part.id_bytes) for part in listed]
     stored = [part[rank].tolist() for part in parts for rank in range(len(part))]
     assert len(parts) > 4 and stored == [tokenizer.encode(text).ids + [70_000] for text in texts]
 

@@ -63,7 +63,8 @@ def test_an_inflected_word_at_the_end_of_a_long_text_is_caught(model):
 
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     documents = read_corpus_table(spark, large_sample_dir)
-    labels, held_out = read_corpus_table(spark, large_sample_dir, "labels"), F.expr("doc_id % 5 = 0")
+    labels = read_corpus_table(spark, large_sample_dir, "labels")
+    held_out = F.expr("doc_id % 5 = 0")
     model = fit_toxicity(documents, labels.where(~held_out))
     scored = score_toxicity(documents.join(labels.where(held_out), "doc_id"), model)
     flagged = dict(scored.groupBy("toxic").agg(F.expr("avg(int(grade > 0))")).collect())
