@@ -15,12 +15,10 @@ import numpy as np
 
 from lagline.llm.arrays import offsets_of, ranges
 
-# The softmaxes take exp(s) as (1 + s / 8) ^ 8, which three squarings give several times faster.
-_SQUARINGS = 3
-_POWER = 2**_SQUARINGS
-_LEAST_BASE = 0.05
+# The softmaxes take exp(s) as exp(4 asinh(s / 4)), which a root and two squarings give much faster.
+_POWER = 4
 
-_WINDOWS_AT_ONCE = 192
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -61,15 +59,17 @@ class AttentionModel:
         }
         size = sum(map(math.prod, self._shapes.values()))
         self.vector = np.zeros(size, np.float32) if vector is None else vector
-        self._distances = np.arange(architecture.overlap, self.span)[:, None] - np.arange(self.span)
+        self.distances = np.arange(architecture.overlap, self.span)[:, None] - np.arange(self.span)
 
     @classmethod
     def initial(cls, counts: np.ndarray, architecture: Architecture, seed: int) -> "AttentionModel":
-        """A model that predicts each token by its share of the counts, with some noise."""
+        """A model whose components share out each token's count at random."""
         model, random = cls(len(counts), architecture), np.random.default_rng(seed)
         model.vector[:] = random.normal(0, 0.3, len(model.vector))
         parts = model.parts(model.vector)
-        parts["emission"] += np.log(counts + 0.5)[:, None]
+        # Components that start out alike tend to stay so, with one of them doing all the work.
+        shares = random.lognormal(0, 1.5, parts["emission"].shape)
+        parts["emission"][:] = np.log(shares * ((counts + 0.5) / shares.sum(axis=1))[:, None])
         parts["distance"][:] = -np.log1p(np.arange(model.span))
         return model
 
@@ -106,7 +106,7 @@ class AttentionModel:
         slopes = self.parts(vector)
         for batch in self._batches(stream, starts):
             _Pass(weights, batch).add_gradient(slopes)
-        slopes["emission"] -= weights.emission * (np.ones_like(vector, shape=self.tokens) @ slopes["emission"])
+        slopes["emission"] -= weights.emission * _row_sums(slopes["emission"].T).T
         return vector
 
     def _batches(self, stream: np.ndarray, starts: np.ndarray):
@@ -120,9 +120,10 @@ class _Weights:
 
     def __init__(self, model: AttentionModel):
         parts = model.parts(model.vector)
-        self.overlap, self.distances = model.architecture.overlap, model._distances
+        self.overlap, self.distances = model.architecture.overlap, model.distances
         self.embedding = parts["embedding"]
         self.query, self.own, self.value = (parts[of] / _POWER for of in ("query", "own", "value"))
+        self.token_queries, self.token_gates = self.embedding @ self.query, self.embedding @ self.own
         # The causal mask: a later token has a prior of zero.
         self.prior = np.exp(parts["distance"])[self.distances] * (self.distances >= 0)
         self.emission = np.exp(parts["emission"])
@@ -136,13 +137,13 @@ def _row_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _powers(scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bases `1 + scaled`, which replace the argument, and their powers."""
-    scaled += 1
-    base = np.maximum(scaled, _LEAST_BASE, out=scaled)
-    power = base * base
-    for _ in range(_SQUARINGS - 1):
-        power *= power
-    return base, power
+    """For scores over `_POWER`: what their slopes are divided by, and in place their `exp`."""
+    root = scaled * scaled
+    root += 1
+    scaled += np.sqrt(root, out=root)
+    scaled *= scaled
+    scaled *= scaled
+    return root, scaled
 
 
 class _Pass:
@@ -152,17 +153,20 @@ class _Pass:
         self.weights, self.batch = weights, len(batch)
         self.inputs, self.targets = batch[:, :-1], batch[:, weights.overlap + 1 :].ravel()
         self.keys = weights.embedding.take(self.inputs, axis=0)
-        self.own = self._flat(self.keys[:, weights.overlap :])
-        self.queries = self.own @ weights.query
+        self.current = self.inputs[:, weights.overlap :].ravel()
+        self.queries = weights.token_queries.take(self.current, axis=0)
 
         scores = self._stacked(self.queries) @ self.keys.transpose(0, 2, 1)
-        self.score_base, self.attention = _powers(scores)
+        self.score_root, self.attention = _powers(scores)
         self.attention *= weights.prior
         self.scale = 1 / _row_sums(self._flat(self.attention))
         self.context = self._flat(self.attention @ self.keys) * self.scale
 
-        self.gate_base, self.gates = _powers(self.own @ weights.own + self.context @ weights.value)
-        self.joint = self.gates * weights.emission.take(self.targets, axis=0)
+        logits = self.context @ weights.value
+        logits += weights.token_gates.take(self.current, axis=0)
+        self.gate_root, self.gates = _powers(logits)
+        self.joint = weights.emission.take(self.targets, axis=0)
+        self.joint *= self.gates
         self.all_gates = _row_sums(self.gates)
         self.is_scored = (self.targets > 0)[:, None]
         self.mass = np.where(self.is_scored, _row_sums(self.joint), self.all_gates)
@@ -181,11 +185,12 @@ class _Pass:
     def add_gradient(self, slopes: dict[str, np.ndarray]) -> None:
         """Add this batch's slopes; for `emission`, each component's expected counts."""
         weights = self.weights
+        own = weights.embedding.take(self.current, axis=0)
         shares = self.joint / self.mass
         _add_rows(slopes["emission"], self.targets, shares)
         by_gate = shares - self.gates * (self.is_scored / self.all_gates)
-        by_gate /= self.gate_base
-        slopes["own"] += self.own.T @ by_gate
+        by_gate /= self.gate_root
+        slopes["own"] += own.T @ by_gate
         slopes["value"] += self.context.T @ by_gate
 
         by_context = by_gate @ (_POWER * weights.value.T) * self.scale
@@ -195,9 +200,9 @@ class _Pass:
         by_score *= self.attention
         causal = weights.distances >= 0
         np.add.at(slopes["distance"], weights.distances[causal], by_score.sum(axis=0)[causal])
-        by_score /= self.score_base
+        by_score /= self.score_root
         by_query = self._flat(by_score @ self.keys)
-        slopes["query"] += self.own.T @ by_query
+        slopes["query"] += own.T @ by_query
 
         by_key = self.attention.transpose(0, 2, 1) @ self._stacked(by_context)
         by_key += by_score.transpose(0, 2, 1) @ self._stacked(_POWER * self.queries)
@@ -207,6 +212,9 @@ class _Pass:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """`table[rows] += values`, with repeated rows. As complex numbers, two columns go at once."""
+    if table.shape[1] % 2 == 0:
+        table, values = (of.view(f"c{2 * of.itemsize}") for of in (table, values))
     for column in range(table.shape[1]):
         np.add.at(table[:, column], rows, values[:, column])
 

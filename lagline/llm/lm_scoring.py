@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import cycle, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagline.llm.arrays import from_lists, segment_sums, to_lists
-from lagline.llm.attention import Architecture, AttentionModel, Trainer
+from lagline.llm.arrays import from_lists, offsets_of, segment_sums, span_hashes, to_lists
+from lagline.llm.attention import Architecture, AttentionModel, Trainer, Windows
 from lagline.llm.blocks import BLOCK_BYTES, Blocks, Census, each_row, unpack
 from lagline.llm.frames import store, sum_over_partitions, whole_row
 from lagline.llm.subwords import encoder_for, read_tokenizer, vocabulary_size, with_end_id
-from lagline.llm.texts import WHITESPACE, split_words, string_hashes, text_bytes
+from lagline.llm.texts import WHITESPACE, flatten, split_words, text_bytes
 
 LEARNING_RATE = 0.03
 STEP_WINDOWS = 2048
@@ -41,27 +42,51 @@ _RESULTS = {
 }
 
 
-def _encode_block(rows: pa.RecordBatch, tokenizer: Broadcast) -> list[pa.RecordBatch]:
-    """A block's documents as numbers of words, and its vocabulary. The empty word is the end."""
-    encoder = encoder_for(tokenizer.value)
-    words, offsets = split_words(rows["text"], WHITESPACE)
-    coded = words.dictionary_encode()
-    numbers, offsets = with_end_id(coded.indices.to_numpy(), offsets, len(coded.dictionary))
-    ids, edges = encoder.encode(pc.binary_join_element_wise(b"", coded.dictionary, b" "))
-    ids = np.append(ids, np.int32(encoder.vocabulary_size))
-    subwords = to_lists(ids, np.append(edges, len(ids)))
-    trained = numbers[np.repeat(rows["trains"].to_numpy(False), np.diff(offsets))]
-    vocabulary = {
-        "hash": string_hashes(pa.concat_arrays([coded.dictionary, pa.array([b""])])),
-        "trained": np.bincount(trained, minlength=len(subwords)).astype(np.uint32),
-        "subwords": subwords,
-    }
-    documents = rows.drop_columns("text").append_column("words", to_lists(numbers, offsets))
-    return [documents, pa.record_batch(vocabulary)]
+class _Block(NamedTuple):
+    """Documents as numbers of `words`, and those words' bytes and subword ids, end to end.
 
+    The `vocabulary` says how many of either each word has, and how often it is `trained` on here.
+    Its last word is the empty one, which ends every text and has an id of its own.
+    """
 
-def _word_counts(_, vocabulary: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return vocabulary["hash"].to_numpy(), vocabulary["trained"].to_numpy()
+    documents: pa.RecordBatch
+    vocabulary: pa.RecordBatch
+    letters: pa.RecordBatch
+    subwords: pa.RecordBatch
+
+    @classmethod
+    def encode(cls, rows: pa.RecordBatch, tokenizer: Broadcast) -> "_Block":
+        encoder = encoder_for(tokenizer.value)
+        words, offsets = split_words(rows["text"], WHITESPACE)
+        coded, end_id = words.dictionary_encode(), encoder.vocabulary_size
+        numbers, offsets = with_end_id(coded.indices.to_numpy(), offsets, len(coded.dictionary))
+        letters, letter_edges = flatten(coded.dictionary)
+        ids, id_edges = encoder.encode(pc.binary_join_element_wise(b"", coded.dictionary, b" "))
+        trained = numbers[np.repeat(rows["trains"].to_numpy(False), np.diff(offsets))]
+        vocabulary = {
+            "letters": np.append(np.diff(letter_edges), 0),
+            "subwords": np.append(np.diff(id_edges), 1),
+            "trained": np.bincount(trained, minlength=len(id_edges)),
+        }
+        return cls(
+            rows.drop_columns("text").append_column("words", to_lists(numbers, offsets)),
+            pa.record_batch({name: of.astype(np.int32) for name, of in vocabulary.items()}),
+            pa.record_batch({"byte": letters}),
+            pa.record_batch({"id": np.append(ids, end_id).astype(np.min_scalar_type(end_id))}),
+        )
+
+    def word_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's hash, and its count in the block's training documents."""
+        lengths = self.vocabulary["letters"].to_numpy()
+        hashes = span_hashes(self.letters["byte"].to_numpy(), offsets_of(lengths)[:-1], lengths)
+        return hashes, self.vocabulary["trained"].to_numpy()
+
+    def spell(self, texts: pa.ListArray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some of the documents as the `tokens` of their subword ids, and their offsets."""
+        edges = offsets_of(self.vocabulary["subwords"].to_numpy())
+        words, offsets = from_lists(texts)
+        spelt, reached = from_lists(to_lists(tokens[self.subwords["id"]], edges).take(words))
+        return spelt, reached[offsets]
 
 
 def _count_subwords(blocks: Blocks, size: int) -> tuple[np.ndarray, int]:
@@ -69,17 +94,18 @@ def _count_subwords(blocks: Blocks, size: int) -> tuple[np.ndarray, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(size + 1)
-        for block in each_row(batches):
-            vocabulary = unpack(block["content"])[1]
-            (ids, edges), times = from_lists(vocabulary["subwords"]), vocabulary["trained"].to_numpy()
-            totals += np.append(np.bincount(ids, np.repeat(times, np.diff(edges)), size), times.sum())
+        for row in each_row(batches):
+            block = _Block(*unpack(row["content"]))
+            times = block.vocabulary["trained"].to_numpy()
+            uses = np.repeat(times, block.vocabulary["subwords"])
+            totals += np.append(np.bincount(block.subwords["id"], uses, size), times.sum())
         return totals
 
     totals = sum_over_partitions(blocks.table, count, size + 1)
     return totals[:-1], int(totals[-1])
 
 
-class SubwordModel:
+class _SubwordModel:
     """An attention model over the subword ids seen in training; all others share its token 1."""
 
     def __init__(self, counts: np.ndarray, architecture: Architecture, seed: int):
@@ -87,21 +113,15 @@ class SubwordModel:
         self._log_unseen = math.log(max((counts == 0).sum(), 1))
         self.network = AttentionModel.initial(np.r_[0, 0, counts[counts > 0]], architecture, seed)
 
-    def _spell(self, texts: pa.ListArray, vocabulary: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-        ids, edges = from_lists(vocabulary["subwords"])
-        words, offsets = from_lists(texts)
-        tokens, reached = from_lists(to_lists(self._tokens[ids], edges).take(words))
-        return tokens, reached[offsets]
-
-    def training_windows(self, content: bytes):
-        """The windows of a block's training documents."""
-        documents, vocabulary = unpack(content)
-        texts = documents["words"].filter(documents["trains"])
-        return self.network.windows(*self._spell(texts, vocabulary))
-
-    def score(self, texts: pa.ListArray, vocabulary: pa.RecordBatch) -> list[np.ndarray]:
-        """The log10 probability of each text, and its number of subwords."""
-        tokens, offsets = self._spell(texts, vocabulary)
+    def training_windows(self, content: bytes) -> Windows:
+        """The windows of a packed block's training documents."""
+        block = _Block(*unpack(content))
+        texts = block.documents["words"].filter(block.documents["trains"])
+        return self.network.windows(*block.spell(texts, self._tokens))
+
+    def score(self, block: _Block) -> list[np.ndarray]:
+        """The log10 probability of each document, and its number of subwords."""
+        tokens, offsets = block.spell(block.documents["words"], self._tokens)
         windows = self.network.windows(tokens, offsets)
         logs = self.network.log_probabilities(windows.stream, windows.starts)
         unseen = np.diff(np.searchsorted(np.flatnonzero(tokens == 1), offsets))
@@ -109,7 +129,7 @@ class SubwordModel:
         return [logs / math.log(10), np.diff(offsets)]
 
 
-def _warm_up(model: SubwordModel, blocks: Blocks, seed: int) -> AttentionModel:
+def _warm_up(model: _SubwordModel, blocks: Blocks, seed: int) -> AttentionModel:
     """A start from which the tasks' copies stay close enough to be averaged, from a few blocks."""
     drawn = blocks.table.select("block").orderBy(F.xxhash64("block", F.lit(seed)))
     chosen = F.col("block").isin([number for (number,) in drawn.take(_WARM_UP_BLOCKS)])
@@ -129,7 +149,7 @@ def _warm_up(model: SubwordModel, blocks: Blocks, seed: int) -> AttentionModel:
     return model.network.with_vector(vector)
 
 
-def _train_epoch(model: SubwordModel, blocks: Blocks, seed: int) -> AttentionModel:
+def _train_epoch(model: _SubwordModel, blocks: Blocks, seed: int) -> AttentionModel:
     """The average of the tasks' models after each has seen all of its training windows once."""
     shared = blocks.table.sparkSession.sparkContext.broadcast(model)
 
@@ -176,30 +196,31 @@ def score_with_attention(
         trains.eqNullSafe(True).alias("trains"),
         text_bytes().alias("text"),
     )
-    encode = partial(_encode_block, tokenizer=context.broadcast(definition))
+    encode = partial(_Block.encode, tokenizer=context.broadcast(definition))
     blocks = Blocks(rows, store, block_bytes, encode)
     census = Census(blocks.text_bytes // 24, at_least=1)
-    mail = store(census.count(blocks, _word_counts))
+    mail = store(census.count(blocks, lambda *tables: _Block(*tables).word_counts()))
     distinct_words = mail.agg(F.sum("new_keys")).first()[0] or 0
     subword_counts, train_words = _count_subwords(blocks, vocabulary_size(definition) + 1)
 
-    model = SubwordModel(subword_counts, architecture, seed)
+    model = _SubwordModel(subword_counts, architecture, seed)
     if train_words:
         model.network = _warm_up(model, blocks, seed)
         for epoch in range(epochs):
             model.network = _train_epoch(model, blocks, seed + epoch)
     shared = context.broadcast(model)
 
-    def score(mail: list[dict], texts: pa.RecordBatch, vocabulary: pa.RecordBatch) -> list:
-        counts = census.totals(vocabulary["hash"].to_numpy(), mail)
+    def score(mail: list[dict], *tables: pa.RecordBatch) -> list:
+        block = _Block(*tables)
+        counts = census.totals(block.word_counts()[0], mail)
         base = np.log10((counts + 1) / (train_words + distinct_words + 1))
-        words, offsets = from_lists(texts["words"])
+        words, offsets = from_lists(block.documents["words"])
         return [
             np.diff(offsets),
             segment_sums((counts > 0)[words], offsets, np.int64),
-            np.full(len(texts), train_words),
+            np.full(len(block.documents), train_words),
             segment_sums(base[words], offsets),
-            *shared.value.score(texts["words"], vocabulary),
+            *shared.value.score(block),
         ]
 
     return blocks.with_results(mail, score, _RESULTS)

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -31,6 +32,12 @@ _BYTE_KINDS = bytes(
     for byte in range(256)
 )
 
+# A space and then letters of ASCII or Latin-1, as UTF-8 bytes.
+_SPACED_WORD = r"^ (?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 32 for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The content of a tokenizer file, by default the byte-level one in `$TOKENIZER_DIR`."""
@@ -93,16 +100,27 @@ class SubwordEncoder:
         asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         places = np.full(len(pieces), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = pieces.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        known = pa.concat_arrays([self._pieces, new])
-        ids = pa.concat_arrays([self._ids, *self._tokenize(new)])
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(pieces.take(new), _SPACED_WORD).to_numpy(False)
+        words, others = new[is_word & self._can_cut], new[~(is_word & self._can_cut)]
+        places[np.concatenate([words, others])] = len(self._pieces) + np.arange(len(new))
+        words, others = pieces.take(words), pieces.take(others)
+        known = pa.concat_arrays([self._pieces, words, others])
+        ids = pa.concat_arrays([self._ids, self._merge(words), *self._tokenize(others)])
         kept = len(known)
         while kept and known[:kept].nbytes + ids[:kept].nbytes > self._memo_bytes:
             kept //= 2
         self._pieces, self._ids = known[:kept], ids[:kept]
         return ids.take(places)
 
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        """The ids of pieces that the tokenizer wouldn't split, straight from its merge rules."""
+        data, offsets = flatten(words)
+        spelt, edges = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le"), offsets.tolist()
+        merge = self._tokenizer.model.tokenize
+        ids = [[token.id for token in merge(spelt[a:b])] for a, b in zip(edges, edges[1:])]
+        return pa.array(ids, self._ids.type)
+
     def _tokenize(self, pieces: pa.Array) -> list[pa.ListArray]:
         encoded = []
         for part in slices(flatten(pieces)[1], _CALL_BYTES):
@@ -120,6 +138,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
+        and all(re.search(r"[^\w ]", token["content"]) for token in definition["added_tokens"])
     )
 
 
