@@ -6,8 +6,9 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lagline.operators.execution import Tally, cached
+from lagline.operators.execution import cached, together
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import Warehouse
 from lagline.sources.outbreak_exports import food_records, rejected_records, split_exports
@@ -28,9 +29,12 @@ class ExportCounts(NamedTuple):
 def land_pages(zone: LandingZone, pages: DataFrame, dates: Sequence[date]) -> dict[date, int]:
     """Land the recall records fetched on those run dates; return how many each has."""
     records = fetched_records(of_dates(pages, dates))
-    tally = Tally(records, {day: f"run_date = DATE '{day}'" for day in dates})
-    zone.land_recalls(tally.rows, dates)
-    counts = tally.counts()
+    _, found = together(
+        pages.sparkSession,
+        lambda: zone.land_recalls(records, dates),
+        records.groupBy("run_date").count().collect,
+    )
+    counts = dict.fromkeys(dates, 0) | dict(found)
     for day, count in counts.items():
         log.info("Landed %d recall records for %s", count, day)
     return counts
@@ -41,15 +45,15 @@ def land_exports(
 ) -> dict[date, ExportCounts]:
     """Land the foodborne reports exported on those run dates, and set malformed records aside."""
     kinds = ("kind <> 'header'", "kind = 'food'", "kind = 'rejected'")
-    conditions = {
-        (day, kind): f"run_date = DATE '{day}' AND {kind}" for day in dates for kind in kinds
-    }
     with cached(split_exports(of_dates(files, dates))) as lines:
-        tally = Tally(lines, conditions)
-        zone.land_outbreaks(food_records(tally.rows), dates)
-        zone.rejected_outbreaks.write(rejected_records(lines), dates)
-    found = tally.counts()
-    counts = {day: ExportCounts(*(found[day, kind] for kind in kinds)) for day in dates}
+        *_, found = together(
+            files.sparkSession,
+            lambda: zone.land_outbreaks(food_records(lines), dates),
+            lambda: zone.rejected_outbreaks.write(rejected_records(lines), dates),
+            lines.groupBy("run_date").agg(*(F.count_if(F.expr(kind)) for kind in kinds)).collect,
+        )
+    counts = dict.fromkeys(dates, ExportCounts(0, 0, 0))
+    counts |= {day: ExportCounts(*numbers) for day, *numbers in found}
     for day in dates:
         log.info("Outbreak records for %s: read %d, kept %d, rejected %d", day, *counts[day])
     return counts
