@@ -60,6 +60,8 @@ _RUN_WINDOWS = 64
 _SCAN_BYTES = 1 << 15
 _SORTED_AT_ONCE = 1 << 21
 _TEXT_PER_BUCKET = 1 << 20
+# Spark's own shuffle compression finds little to save in short, unrelated excerpts.
+_CODEC = pa.Codec("zstd")
 _NO_ID = np.iinfo(np.int64).max
 
 _RUN = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("windows", "u1")])
@@ -174,7 +176,8 @@ class _Steps:
             sent, parcel = opened(packed["runs"], _RUN)
             lengths = self._lengths(sent)
             bounds = offsets_of(lengths)[np.searchsorted(parcel, np.arange(len(buckets) + 1))]
-            packed["text"] = unflatten(_excerpts(data, sent["start"], lengths), bounds)
+            texts = unflatten(_excerpts(data, sent["start"], lengths), bounds).to_pylist()
+            packed["text"] = pa.array([_CODEC.compress(of, True) for of in texts], pa.binary())
             # The first parcel carries the list of common runs, which comes back with the answer.
             common = runs[is_common].tobytes()
             packed["common"] = unflatten(common, np.minimum(bounds, 1) * len(common))
@@ -187,8 +190,8 @@ class _Steps:
     def judge(self, bucket: pa.Table) -> Iterator[pa.RecordBatch]:
         """Sort a bucket's suffixes and tell each block which of its windows are repeats."""
         runs, sender = opened(bucket["runs"], _RUN)
-        data = flatten(bucket["text"])[0]
         offsets = offsets_of(self._lengths(runs))
+        data = np.frombuffer(_CODEC.decompress(flatten(bucket["text"])[0], offsets[-1]), np.uint8)
         groups = _Groups(data, runs, offsets[:-1], self.window)
         is_lost = np.zeros(len(data), bool)
         is_lost[groups.starts[groups.is_repeat]] = True
