@@ -35,8 +35,8 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return placed.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
 
-def _with_level(claims: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The claims plus the `level` at which `least(cap, level * weight)` sums to their `budget`.
+def _levels(claims: DataFrame, group: Sequence[str], *carried: str) -> DataFrame:
+    """Per group, the `level` at which `least(cap, level * weight)` sums to its `budget`.
 
     Claims reach their caps in the order of cap over weight. Supposing that any number of them have
     done so gives a level that is at most the true one, so the true one is the highest of these.
@@ -45,8 +45,8 @@ def _with_level(claims: DataFrame, group: Sequence[str]) -> DataFrame:
     summed = with_totals_before(claims, group, order, capped="cap", spent="weight")
     totals = claims.groupBy(*group).agg(F.sum("weight").alias("all_weight"))
     level = F.expr("max(try_divide(budget - capped, all_weight - spent)) FILTER (WHERE weight > 0)")
-    levels = join_to_group(summed, totals, group).groupBy(*group)
-    return join_to_group(claims, levels.agg(F.coalesce(level, F.lit(0.0)).alias("level")), group)
+    groups = join_to_group(summed, totals, group).groupBy(*group, *carried)
+    return groups.agg(F.coalesce(level, F.lit(0.0)).alias("level"))
 
 
 def _source_targets(
@@ -62,24 +62,27 @@ def _source_targets(
     )
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     limits = {"cap": F.col("source_size") * float(max_copies), "budget": F.lit(total_share * total)}
+    claims = sources.withColumns(limits)
     return (
-        _with_level(sources.withColumns(limits), [])
+        join_to_group(claims, _levels(claims, []), [])
         .selectExpr("source", "source_size", "least(cap, level * weight) AS target")
         .withColumn("whole", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
     )
 
 
-def _inclusion_probabilities(lengths: DataFrame, targets: DataFrame, bias: float) -> DataFrame:
-    """Per `source` and `size`, the `probability` of one more copy, beside the source's figures."""
+def _source_plans(lengths: DataFrame, targets: DataFrame, preference: Column) -> DataFrame:
+    """The targets plus the `budget` that whole copies leave, and the `level` that spends it.
+
+    A document's chance of one more copy is that level times its preference, up to 1.
+    """
     claims = join_to_group(lengths, targets, ["source"]).withColumns(
         {
             "budget": F.expr("target - whole * source_size"),
             "cap": F.col("mass"),
-            "weight": F.col("mass") * F.pow(F.greatest("size", F.lit(1)), bias),
+            "weight": F.col("mass") * preference,
         }
     )
-    probability = F.expr("coalesce(try_divide(least(cap, level * weight), mass), 0) AS probability")
-    return _with_level(claims, ["source"]).select(*targets.columns, "size", "budget", probability)
+    return _levels(claims, ["source"], *targets.columns[1:], "budget")
 
 
 def mix_sources(
@@ -117,11 +120,13 @@ def mix_sources(
     )
     lengths = store(measured.groupBy("source", "size").agg(F.sum("size").alias("mass")))
     targets = _source_targets(lengths, weights, total_share, max_copies)
-    chances = _inclusion_probabilities(lengths, targets, size_bias)
+    preference = F.pow(F.greatest("size", F.lit(1)), size_bias) * F.sign("size")
+    plans = _source_plans(lengths, targets, preference)
+    probability = F.least(F.col("level") * preference, F.lit(1.0)).alias("probability")
+    candidates = join_to_group(measured.drop("row"), plans, ["source"]).select("*", probability)
 
     uniform, chance = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52, F.col("probability")
     odds_ratio = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
-    candidates = join_to_group(measured.drop("row"), chances, ["source", "size"])
     order = [odds_ratio.asc_nulls_last(), "draw"]
     ranked = with_totals_before(candidates, ["source"], order, ahead="size")
     copies = F.expr("int(whole) + int(probability > 0 AND ahead + size / 2 <= budget)")
