@@ -14,6 +14,7 @@ from lagline.llm.arrays import (
     from_lists,
     mix,
     offsets_of,
+    run_heads,
     segment_sums,
     span_hashes,
     to_lists,
@@ -33,6 +34,7 @@ STEM_BYTES = (4, 5, 6, 8)
 # A cue is a feature of this many toxic examples or more, and of next to no others.
 _CUE_EXAMPLES = 3
 _CUE_PRECISION = 0.95
+_EXAMPLES_AT_ONCE = 500
 
 
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +45,7 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     starts, lengths = edges[:-1], np.diff(edges)
     whole = span_hashes(data, starts, lengths)
     stems = (mix(span_hashes(data, starts, np.minimum(lengths, n)) + GOLDEN) for n in STEM_BYTES)
-    return np.column_stack([whole, *stems]).view(np.int64), coded.indices.to_numpy(), offsets
+    return np.column_stack([whole, *stems]).astype(np.int32), coded.indices.to_numpy(), offsets
 
 
 def text_features(texts: pa.Array) -> list[pa.ListArray]:
@@ -89,7 +91,7 @@ def _sample(documents: DataFrame, labels: DataFrame, grade: str, per_grade: int)
     of_grade = (labelled.where(F.col("grade") == value) for value in sizes or [0])
     chosen = lookup_table(stack(*(rows.orderBy("draw").limit(per_grade) for rows in of_grade)))
     examples = texts.join(chosen, ["doc_id", "draw"]).dropDuplicates(["draw"])
-    described = with_text_columns(examples, text_features, "features array<long>")
+    described = with_text_columns(examples, text_features, "features array<int>")
     return described.select("grade", "features").toArrow(), sizes
 
 
@@ -98,15 +100,17 @@ def _number_features(examples: pa.Table, lowest: int) -> tuple[np.ndarray, list]
 
     Any other feature could only get a negative weight, which the model doesn't allow.
     """
-    raised = examples.filter(pc.greater(examples["grade"], lowest))["features"]
-    features = pa.array(np.sort(pc.unique(pc.list_flatten(raised)).to_numpy()))
-    chunks = []
-    for lists in examples["features"].chunks:
-        hashes, offsets = from_lists(lists)
-        numbers = pc.index_in(hashes, features).fill_null(-1).to_numpy()
-        sizes = segment_sums(numbers >= 0, offsets, np.int64)
-        chunks.append((numbers[numbers >= 0], offsets_of(sizes)))
-    return features.to_numpy(), chunks
+    parts = examples.to_batches(_EXAMPLES_AT_ONCE)
+    raised = (part["features"].filter(pc.greater(part["grade"], lowest)) for part in parts)
+    features = np.concatenate([np.zeros(1, np.int32), *(from_lists(of)[0] for of in raised)])
+    features.sort()
+    features, chunks = features[run_heads(features)], []
+    for part in parts:
+        hashes, offsets = from_lists(part["features"])
+        numbers = (np.searchsorted(features, hashes, "right") - 1).astype(np.int32)
+        is_known = features[numbers] == hashes
+        chunks.append((numbers[is_known], offsets_of(segment_sums(is_known, offsets, np.int64))))
+    return features, chunks
 
 
 def _mild_and_severe(chunks: list, n_features: int, toxic: np.ndarray, counts: np.ndarray):
@@ -145,7 +149,7 @@ def fit_toxicity(
     examples, sizes = _sample(documents, labels, grade, examples_per_grade)
     if len(sizes) < 2:
         none = np.zeros(0)
-        return ToxicityModel(none.astype(np.int64), none, np.array(list(sizes) or [0]), none)
+        return ToxicityModel(none.astype(np.int32), none, np.array(list(sizes) or [0]), none)
     given = examples["grade"].to_numpy()
     values, ranks, drawn = np.unique(given, return_inverse=True, return_counts=True)
     counts = (np.array([sizes[value] for value in values]) / drawn)[ranks]
