@@ -93,7 +93,7 @@ class Cell:
         shingles, offsets = from_lists(probes["shared"])
         for row, probe in enumerate(probes.drop_columns("shared").to_pylist()):
             own = shingles[offsets[row] : offsets[row + 1]]
-            found = self.candidates(probe, own[: probe["prefix"] + probe["matches"] - 1])
+            found = self.candidates(probe, own)
             if len(found):
                 overlaps = self._overlaps(own, found)
                 similar = np.flatnonzero(self._is_similar(overlaps, probe["size"], found))
@@ -101,16 +101,15 @@ class Cell:
                 for place in similar[firsts]:
                     yield probe["id"], self._ids[found[place]], overlaps[place]
 
-    def candidates(self, probe: dict, prefix: np.ndarray) -> np.ndarray:
-        """The rows of the sets whose prefix shares as many shingles with this one as it asks for."""
-        codes = self._known(prefix)
+    def candidates(self, probe: dict, shared: np.ndarray) -> np.ndarray:
+        """The rows of outranking sets that match enough of a probe's prefix, and fit in size."""
+        codes = self._known(shared[: probe["prefix"] + probe["matches"] - 1])
         entries = ranges(self._lists[codes], self._lists[codes + 1] - self._lists[codes])
         hits = np.bincount(self._members[entries[self._levels[entries] <= probe["matches"]]])
         found = np.flatnonzero(hits >= probe["matches"])
-        weights, labels = self._weights[found], self._labels[found]
-        outranks = np.where(weights == probe["weight"], labels > probe["label"], weights > probe["weight"])
-        own_shared = probe["size"] - allowed_misses(probe["size"], self._threshold) + probe["prefix"] - 1
-        at_most = np.minimum(self._offsets[found + 1] - self._offsets[found], own_shared)
+        heavier = self._weights[found] - probe["weight"]
+        outranks = np.where(heavier == 0, self._labels[found] > probe["label"], heavier > 0)
+        at_most = np.minimum(self._offsets[found + 1] - self._offsets[found], len(shared))
         return found[outranks & self._is_similar(at_most, probe["size"], found)]
 
     def _known(self, shingles: np.ndarray) -> np.ndarray:

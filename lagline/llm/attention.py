@@ -5,9 +5,12 @@ before them, so every token is scored exactly once and with at least that much c
 attends to itself and to earlier ones only, by content and by distance. What it gathers weighs
 several distributions over the vocabulary, and their mixture predicts the next token. That is an
 exact probability, at a cost that doesn't grow with the vocabulary.
+
+There is one head, so the key projection is folded into `query` and the output one into `value`.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -109,7 +112,7 @@ class AttentionModel:
         slopes["emission"] -= weights.emission * _row_sums(slopes["emission"].T).T
         return vector
 
-    def _batches(self, stream: np.ndarray, starts: np.ndarray):
+    def _batches(self, stream: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             every = np.lib.stride_tricks.sliding_window_view(stream, self.span + 1)
             yield every[starts[first : first + _WINDOWS_AT_ONCE]].astype(np.intp)
@@ -123,7 +126,8 @@ class _Weights:
         self.overlap, self.distances = model.architecture.overlap, model.distances
         self.embedding = parts["embedding"]
         self.query, self.own, self.value = (parts[of] / _POWER for of in ("query", "own", "value"))
-        self.token_queries, self.token_gates = self.embedding @ self.query, self.embedding @ self.own
+        self.token_queries = self.embedding @ self.query
+        self.token_gates = self.embedding @ self.own
         # The causal mask: a later token has a prior of zero.
         self.prior = np.exp(parts["distance"])[self.distances] * (self.distances >= 0)
         self.emission = np.exp(parts["emission"])
@@ -227,6 +231,7 @@ class Trainer:
         self._mean, self._square = np.zeros_like(model.vector), np.zeros_like(model.vector)
 
     def step(self, stream: np.ndarray, starts: np.ndarray) -> None:
+        """Take one step up the gradient of those windows."""
         slope = self.model.gradient(stream, starts)
         self._steps += 1
         self._mean += 0.1 * (slope - self._mean)

@@ -112,7 +112,9 @@ def by_bucket(rows: DataFrame, function: Callable[[pa.Table], Iterable], schema:
 
 def parcels(addresses: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict]:
     """Entries grouped by address: the distinct addresses, and per column the bytes for each."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    # Narrow integers are sorted by counting, which is several times faster.
+    narrow = np.min_scalar_type(addresses.max(initial=0))
+    order = np.argsort(addresses.astype(narrow), kind="stable")
     bounds = np.append(np.flatnonzero(run_heads(addresses[order])), len(order))
     packed = {name: unflatten(of[order], bounds * of.itemsize) for name, of in columns.items()}
     return addresses[order[bounds[:-1]]].astype(np.int64), packed
@@ -121,7 +123,8 @@ def parcels(addresses: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, d
 def opened(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The entries in a column of parcels, and the row that each came from."""
     data, offsets = flatten(column)
-    return np.frombuffer(data.tobytes(), dtype), owners(np.diff(offsets) // np.dtype(dtype).itemsize)
+    entries = np.frombuffer(data.tobytes(), dtype)
+    return entries, owners(np.diff(offsets) // entries.itemsize)
 
 
 def received(mail: list[dict], name: str, dtype: DTypeLike) -> np.ndarray:

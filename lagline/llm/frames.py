@@ -70,7 +70,7 @@ def scratch_tables() -> Iterator[Store]:
 
 
 def fold_stored(rows: DataFrame, step: Callable[..., DataFrame], values: Iterable) -> DataFrame:
-    """Apply `step(rows, value)` for each value in turn, storing each result in place of the last."""
+    """Apply `step(rows, value)` for each value in turn; each stored result replaces the last."""
     previous = None
     for value in values:
         folder = own_folder(rows.sparkSession, "step")

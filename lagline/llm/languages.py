@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagline.llm.arrays import (
@@ -43,6 +43,8 @@ _BACKOFF = 8.0
 # No word is less likely than this in any language, relative to its best: names and loans occur.
 _LOAN_ODDS = 1e-3
 _TOLERANCE = 0.01
+_COUNTED_BYTES = 4 << 20
+# The text that is judged at a time, times the number of languages.
 _LIKELIHOOD_BYTES = 8 << 20
 
 
@@ -95,7 +97,9 @@ def fit_mixtures(
     return shares / shares.sum(axis=0), fits
 
 
-def select_languages(likelihoods: np.ndarray, offsets: np.ndarray, alone: np.ndarray, penalty: float):
+def select_languages(
+    likelihoods: np.ndarray, offsets: np.ndarray, alone: np.ndarray, penalty: float
+) -> np.ndarray:
     """Per language and text its proportion, which is zero outside the text's selected set.
 
     The set starts with the language that fits best `alone`. The others are tried in the order of
@@ -176,7 +180,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         table = np.zeros(shape)
-        for rows in text_slices(batches, 4 << 20):
+        for rows in text_slices(batches, _COUNTED_BYTES):
             vocabulary, words, offsets = _distinct_words(rows["text"])
             label = pc.index_in(rows["lang"], pa.array(languages)).to_numpy().astype(np.int64)
             uses = pc.value_counts(label[owners(np.diff(offsets))] << 32 | words)
@@ -194,7 +198,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.ascontiguousarray(table[:, :-1].T), table[:, -1].copy())
 
 
-def _valid_text():
+def _valid_text() -> Column:
     """The text's bytes, with U+FFFD for any that aren't UTF-8."""
     return F.make_valid_utf8(text_bytes().cast("string")).cast("binary")
 

@@ -134,8 +134,11 @@ def mix_sources(
     return unwrap(decided, "size", "source_size", "target", "probability", "copies")
 
 
-def resample(documents: DataFrame, weights: DataFrame, **mix_options) -> DataFrame:
+def resample(
+    documents: DataFrame, weights: DataFrame, size: Column | None = None, **mix_options
+) -> DataFrame:
     """The mix itself: each document, unchanged, as many times as `mix_sources` takes it."""
-    wrapped = documents.select(whole_row(), "doc_id", "text", "source")
-    mixed = mix_sources(wrapped, weights, **mix_options)
+    size = word_count() if size is None else size
+    wrapped = documents.select(whole_row(), "doc_id", "text", "source", size.alias("size"))
+    mixed = mix_sources(wrapped, weights, size=F.col("size"), **mix_options)
     return mixed.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")

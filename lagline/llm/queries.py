@@ -76,8 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the labelled documents, and give every document its expected severity."""
     documents = _texts(spark, data_dir)
     model = fit_toxicity(documents, read_corpus_table(spark, data_dir, "labels"))
-    scored = score_toxicity(documents, model)
-    return scored.selectExpr("doc_id", "severity", "toxic_probability", "grade", "grade > 0 AS toxic")
+    return score_toxicity(documents, model).drop("text").withColumn("toxic", F.col("grade") > 0)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +102,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 85% of their four-word shingles, directly or through others."""
+    """Group the documents that share 85% of their four-word shingles, directly or by others."""
     grouped = group_near_duplicates(_texts(spark, data_dir), shingle_words=4, threshold=0.85)
     return grouped.select("doc_id", "n_shingles", "component_id")
 

@@ -150,6 +150,7 @@ class _Steps:
     buckets: int
 
     def count_anchors(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """A block's distinct anchors, and how many runs each has."""
         return np.unique(_runs(rows, self.window)[1], return_counts=True)
 
     def _sort_locally(self, data: np.ndarray, runs: np.ndarray) -> Iterator[_Groups]:
@@ -199,9 +200,9 @@ class _Steps:
         run = np.searchsorted(offsets, starts, "right") - 1
         losses = _records(_LOSS, runs["start"][run] + starts - offsets[run], ends - starts)
         bounds = np.searchsorted(sender[run], np.arange(len(bucket) + 1)) * _LOSS.itemsize
-        answers = bucket.select(["block", "common"]).append_column("lost", unflatten(losses, bounds))
+        answers = bucket.append_column("lost", unflatten(losses, bounds))
         has_news = (np.diff(bounds) > 0) | (pc.binary_length(bucket["common"]).to_numpy() > 0)
-        yield from answers.filter(has_news).to_batches()
+        yield from answers.select(["block", "common", "lost"]).filter(has_news).to_batches()
 
     def cut(self, mail: list[dict], rows: pa.RecordBatch) -> list:
         """Remove from a block's texts the bytes that its repeated windows cover."""

@@ -35,8 +35,8 @@ _BYTE_KINDS = bytes(
 # A space and then letters of ASCII or Latin-1, as UTF-8 bytes.
 _SPACED_WORD = r"^ (?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+$"
 # Byte-level vocabularies write a visible Latin-1 byte as itself, and the others from U+0100 on.
-_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != 32 for byte in range(256)])
-_BYTE_CHARACTERS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
+_IS_PLAIN = np.array([chr(byte).isprintable() and byte != 32 for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_PLAIN, np.arange(256), 255 + np.cumsum(~_IS_PLAIN)).astype("<u2")
 
 
 def read_tokenizer(path: str | None = None) -> str:

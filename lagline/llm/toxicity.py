@@ -113,7 +113,9 @@ def _number_features(examples: pa.Table, lowest: int) -> tuple[np.ndarray, list]
     return features, chunks
 
 
-def _mild_and_severe(chunks: list, n_features: int, toxic: np.ndarray, counts: np.ndarray):
+def _mild_and_severe(
+    chunks: list, n_features: int, toxic: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """Grades for yes-or-no labels: 2 for toxic examples with over the median of cues, else 1."""
 
     def examples_with(weights: np.ndarray) -> np.ndarray:
@@ -137,7 +139,7 @@ def fit_toxicity(
     penalty: float = 1.0,
     split_toxic: bool = True,
 ) -> ToxicityModel:
-    """Learn from the documents to which `labels` gives, by `doc_id`, an integer `grade`; 0 is clean.
+    """Learn from the documents whose `doc_id` has an integer `grade` in `labels`; 0 is clean.
 
     The fit sees at most `examples_per_grade` whole texts of each grade, drawn by hash and weighted
     to stand for all of that grade. Labels of only 0 and 1 say nothing of severity. `split_toxic`
@@ -174,7 +176,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_text_columns(documents, lambda texts: shared.value.predict(texts), schema)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, max_probability: float = 0.5) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, max_probability: float = 0.5
+) -> DataFrame:
     """The documents, unchanged, whose chance of being toxic is at most `max_probability`."""
     scored = score_toxicity(documents.select(whole_row(), "text"), model)
     return scored.where(F.col("toxic_probability") <= max_probability).select("row.*")
