@@ -22,7 +22,7 @@ from lagline.llm.arrays import (
 from lagline.llm.frames import whole_row, with_text_columns
 from lagline.llm.ordinal import chances_above, fit_ordinal
 from lagline.llm.texts import NOT_ALPHANUMERIC, flatten, split_words
-from lagline.operators.execution import lookup_table
+from lagline.operators.execution import lookup_table, materialize
 from lagline.operators.grouping import stack
 
 EXAMPLES_PER_GRADE = 6000
@@ -80,17 +80,17 @@ class ToxicityModel:
 
 
 def _sample(documents: DataFrame, labels: DataFrame, grade: str, per_grade: int) -> tuple:
-    """Up to `per_grade` examples of each grade as a table, and the labels that each grade has."""
-    graded = labels.where(F.col(grade).isNotNull()).groupBy("doc_id")
-    graded = graded.agg(F.max(F.col(grade).cast("int")).alias("grade"))
-    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
-    labelled = lookup_table(texts.drop("text").distinct().join(graded, "doc_id"))
+    """Up to `per_grade` examples of each grade as a table, and how many texts each grade has."""
+    graded = labels.select("doc_id", F.col(grade).cast("int").alias("grade")).dropna().distinct()
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("draw"))
+    by_text = texts.drop("text").distinct().join(graded, "doc_id").groupBy("draw")
+    labelled = materialize(by_text.agg(F.max("grade").alias("grade")))
     sizes = dict(labelled.groupBy("grade").count().take(MAX_GRADES + 1))
     if len(sizes) > MAX_GRADES:
         raise ValueError(f"'{grade}' has more than {MAX_GRADES} grades")
     of_grade = (labelled.where(F.col("grade") == value) for value in sizes or [0])
     chosen = lookup_table(stack(*(rows.orderBy("draw").limit(per_grade) for rows in of_grade)))
-    examples = texts.join(chosen, ["doc_id", "draw"]).dropDuplicates(["draw"])
+    examples = texts.join(chosen, "draw").dropDuplicates(["draw"])
     described = with_text_columns(examples, text_features, "features array<int>")
     return described.select("grade", "features").toArrow(), sizes
 
@@ -145,8 +145,9 @@ def fit_toxicity(
     to stand for all of that grade. Labels of only 0 and 1 say nothing of severity. `split_toxic`
     then grades the toxic examples 1 or 2 by how many cues they hold: features that clean ones lack.
 
-    Null grades and labels without a document are ignored, and a document with several labels has
-    the highest. With one grade the model always predicts that one; with none, it predicts 0.
+    Copies of a text are one example, with the highest of their labels, so a flood of them can't
+    crowd out the rest. Null grades and labels without a document are ignored. With one grade the
+    model always predicts that one; with none, it predicts 0.
     """
     examples, sizes = _sample(documents, labels, grade, examples_per_grade)
     if len(sizes) < 2:

@@ -71,6 +71,13 @@ def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     assert model.grades.tolist() == [0, 1, 2] and flagged[1] > 0.8 and flagged[0] < 0.01
 
 
+def test_a_flood_of_copies_does_not_crowd_out_other_examples(spark):
+    texts = [*map(graded_text, range(200)), *[graded_text(1)] * 5000]
+    labels = labels_of(spark, ((n, int(n >= 200 or n % 4 > 0)) for n in range(len(texts))))
+    model = fit_toxicity(frame(spark, numbered(texts)), labels, examples_per_grade=60)
+    assert (model.predict(binary(RUDE))[1] > 0.5).tolist() == [False, True, True, True]
+
+
 def test_odd_rows(spark, odd, model):
     rows = collect_checked(score_toxicity(odd, model), "severity", "toxic_probability", "grade")
     lowest = min(row["severity"] for row in rows)
