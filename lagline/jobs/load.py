@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from lagline.jobs.ingest import land_exports
-from lagline.operators.execution import Tally, cached, local_table, together
+from lagline.operators.execution import Tally, local_table, together
 from lagline.schemas import OUTBREAK_COLUMNS, RECALL_COLUMNS
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import RAW, Warehouse
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 
 RAW_COLUMNS = {"recalls": RECALL_COLUMNS, "outbreaks": OUTBREAK_COLUMNS}
 
+_SHORT_HASH = "xxhash64(file_id) & 65535"
 _REPORT_SCHEMA = (
     "table_name string, run_date date, files_read bigint, rows_before bigint, rows_after bigint"
 )
@@ -52,10 +54,21 @@ def replace_raw(warehouse: Warehouse, name: str, records: DataFrame, day: date |
 
 
 def load_recall_files(warehouse: Warehouse, files: DataFrame, dates: Sequence[date]) -> Load:
-    """Replace `raw.recalls` with the JSON array files of those dates; set broken files aside."""
-    with cached(parse_files(of_dates(files, dates))) as parsed:
-        LandingZone(warehouse).rejected_recall_files.write(rejected_files(parsed), dates)
-        return replace_raw(warehouse, "recalls", recall_records(parsed), max(dates, default=None))
+    """Replace `raw.recalls` with the JSON array files of those dates; set broken files aside.
+
+    The records go straight to the table. On the way, a short hash of each broken file's id is
+    noted, so that only those files and few others are parsed again to be set aside.
+    """
+    files, noted = of_dates(files, dates), Observation()
+    hashes = F.expr(f"collect_set(if(records IS NULL, {_SHORT_HASH}, NULL)) AS hashes")
+    records = recall_records(parse_files(files).observe(noted, hashes))
+    load = replace_raw(warehouse, "recalls", records, max(dates, default=None))
+    if dates:
+        listed = ", ".join(map(str, noted.get["hashes"])) or "NULL"
+        suspects = files.where(f"{_SHORT_HASH} IN ({listed})")
+        rejected = rejected_files(parse_files(suspects, RECALL_COLUMNS[:1]))
+        LandingZone(warehouse).rejected_recall_files.write(rejected, dates)
+    return load
 
 
 def load_outbreak_files(warehouse: Warehouse, files: DataFrame, dates: Sequence[date]) -> Load:
