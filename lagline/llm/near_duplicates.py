@@ -32,7 +32,15 @@ from lagline.llm.adaptive_prefix import (
 )
 from lagline.llm.arrays import offsets_of, segment_sums, to_lists
 from lagline.llm.blocks import BLOCK_BYTES, Blocks, Census, each_row, unpack
-from lagline.llm.frames import Store, key_runs, map_batches, scratch_tables, store, unwrap, whole_row
+from lagline.llm.frames import (
+    Store,
+    key_runs,
+    map_batches,
+    scratch_tables,
+    store,
+    unwrap,
+    whole_row,
+)
 from lagline.llm.texts import text_bytes
 from lagline.operators.components import component_labels
 from lagline.operators.grouping import lookup
@@ -56,7 +64,13 @@ def _identity() -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(named, F.lit(b":"), text_bytes()), 256), 1, 32))
 
 
-def _describe_block(rows: pa.RecordBatch, shingles, offsets, frequencies, threshold: Fraction):
+def _describe_block(
+    rows: pa.RecordBatch,
+    shingles: np.ndarray,
+    offsets: np.ndarray,
+    frequencies: np.ndarray,
+    threshold: Fraction,
+) -> pa.RecordBatch:
     """A block's rows as `_DESCRIBED`; one that can have no partner has no `digest`."""
     sizes = np.diff(offsets)
     prefixes = allowed_misses(sizes, threshold) + 1 - segment_sums(frequencies == 1, offsets, int)
@@ -156,14 +170,14 @@ class _SelfJoin:
         return tried.where(is_similar).select("a", "b")
 
     def links_between(self, groups: DataFrame) -> DataFrame:
-        """Links from `a` to `b`, with their `overlap`, between any two groups of sets that have one.
+        """Links from `a` to `b`, with their `overlap`, between any two groups that have one.
 
         `groups` gives a `label` to some sets, by `node`; any other set is a group of its own. The
         smaller group does the looking, so the members of a huge one need not.
         """
         weights = groups.groupBy("label").agg(F.count("*").alias("weight"))
         weighed = lookup(groups.withColumnRenamed("node", "id"), weights, ["label"])
-        cells = F.ceil(F.sum("size") / self._cell_shingles).alias("cells")
+        cells = self._cells_needed().alias("cells")
         cell = F.xxhash64("home", F.pmod(F.xxhash64("id"), "cells"))
         alone = {"label": F.coalesce("label", "id"), "weight": F.coalesce("weight", F.lit(1))}
         sets = self._keep(
@@ -172,24 +186,38 @@ class _SelfJoin:
             .withColumns({"cell": cell, **alone})
             .drop("home", "cells", "typicality")
         )
-        visitors = self._visits(sets).join(sets.drop("cell"), "id")
-        met = sets.selectExpr("*", "0 AS visits").unionByName(visitors.selectExpr("*", "1 AS visits"))
-        by_cell = met.repartition("cell").sortWithinPartitions("cell", "visits")
+        by_cell = self._meetings(sets).repartition("cell").sortWithinPartitions("cell", "visits")
         search = partial(_search_cells, threshold=self._threshold)
         return map_batches(by_cell, search, "a long, b long, overlap long")
 
+    def _meetings(self, sets: DataFrame) -> DataFrame:
+        """A copy of a `cell` for each party of the sets that `visits` it, so no cell is mobbed."""
+        visits = self._keep(self._visits(sets))
+        parties = visits.groupBy("cell").agg(self._cells_needed().alias("parties"))
+        party = F.pmod(F.xxhash64("id", "cell"), "parties").alias("party")
+        visitors = lookup(visits, parties, ["cell"]).select("id", "cell", party)
+        hosts = sets.join(parties, "cell").selectExpr(
+            *sets.columns, "explode(sequence(0, parties - 1)) AS party", "0 AS visits"
+        )
+        guests = visitors.join(sets.drop("cell"), "id").selectExpr("*", "1 AS visits")
+        met = hosts.unionByName(guests)
+        return met.withColumn("cell", F.xxhash64("cell", "party")).drop("party")
+
+    def _cells_needed(self) -> Column:
+        return F.ceil(F.sum("size") / self._cell_shingles)
+
     def _visits(self, sets: DataFrame) -> DataFrame:
-        """The `id` of each set with every `cell` in which higher groups match enough of its prefix."""
+        """Each set's `id` with every `cell` in which higher groups match enough of its prefix."""
         ranked = sets.withColumn("rank", F.struct("weight", "label"))
         entries = _index_entries(ranked, "cell", "rank")
         index = self._keep(entries.groupBy("shingle", "cell").agg(F.max("rank").alias("highest")))
         overall = index.groupBy("shingle").agg(F.max("highest").alias("highest"))
-        probes = _probe_entries(ranked, "id", "matches", "rank")
+        probes = _probe_entries(ranked, "id", "size", "matches", "rank")
         # The first join has one row per shingle, and keeps the highest group out of the second.
         for table in (overall, index):
             probes = lookup(probes, table, ["shingle"]).where("highest > rank").drop("highest")
-        counted = probes.groupBy("id", "matches", "cell").count()
-        return counted.where("count >= matches").select("id", "cell")
+        counted = probes.groupBy("id", "size", "matches", "cell").count()
+        return counted.where("count >= matches").select("id", "size", "cell")
 
     def components(self) -> DataFrame:
         """Each distinct `identity` with its `n_shingles`, and the `first` row of its group."""
@@ -222,7 +250,9 @@ def _probe_entries(sets: DataFrame, *columns: str) -> DataFrame:
     return _entries(sets, "matches", columns)
 
 
-def _search_cells(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _search_cells(
+    batches: Iterator[pa.RecordBatch], threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
     """Index each cell's own sets, which come first, and stream its visitors past them."""
     for _, pieces in groupby(key_runs(batches, "cell"), itemgetter(0)):
         residents, cell = [], None
@@ -245,9 +275,10 @@ def _groups(documents: DataFrame, **join_options) -> tuple[DataFrame, DataFrame]
 def group_near_duplicates(documents: DataFrame, **join_options) -> DataFrame:
     """The documents plus `n_shingles` and `component_id`, the least `doc_id` that links lead to.
 
-    Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set is its
-    distinct runs of `shingle_words` words, compared by 64-bit hash, or all its words if it has
-    fewer. Two documents link if the Jaccard similarity of their sets is `threshold` or more.
+    Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set is
+    its distinct runs of `shingle_words` words, compared by 64-bit hash, or all its words if it has
+    fewer. Two documents link if the Jaccard similarity of their sets is `threshold` or more. The
+    two options default to five words and 0.8.
 
     A null text, or one without words, has an empty set and links with nothing. Rows link by their
     texts alone, also if their ids are equal or null; a group of only null ids has a null id.
@@ -288,4 +319,5 @@ def similar_pairs(documents: DataFrame, **join_options) -> tuple[DataFrame, Data
             "overlap / (size_a + size_b - overlap) AS similarity",
         )
         named = lookup(members, classes.toDF("id", "size", "least"), ["id", "size"], "left")
-        return store(named.selectExpr("doc_id", "coalesce(least, doc_id) AS class_id")), store(pairs)
+        membership = named.selectExpr("doc_id", "coalesce(least, doc_id) AS class_id")
+        return store(membership), store(pairs)
