@@ -4,7 +4,7 @@ The chance that an example's grade is above k is `sigmoid(score - thresholds[k])
 sum of the weights of its features, and is shared by all thresholds, which ascend.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
@@ -98,7 +98,7 @@ def fit_ordinal(
     weights, scores = np.zeros(n_features), np.zeros(len(grades))
     firsts = offsets_of([len(offsets) - 1 for _, offsets in chunks])
 
-    def entries():
+    def entries() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for first, (features, offsets) in zip(firsts, chunks):
             yield first + owners(np.diff(offsets)), features
 
@@ -122,7 +122,15 @@ def fit_ordinal(
     return weights, np.cumsum(gaps)
 
 
-def _fit_working_set(rows, columns, weights, gaps, grades, counts, penalty) -> list[np.ndarray]:
+def _fit_working_set(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray,
+    gaps: np.ndarray,
+    grades: np.ndarray,
+    counts: np.ndarray,
+    penalty: float,
+) -> list[np.ndarray]:
     """The best weights and threshold gaps for the features at `columns`, from a starting point."""
     size = len(weights)
 

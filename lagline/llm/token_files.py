@@ -127,7 +127,7 @@ def write_token_files(
             yield _write_part(folder, chain([first], encoded), id_bytes, part_tokens)
 
     by_id = F.col("doc_id").asc_nulls_last()
-    # Sampling the ranges on a hash keeps texts off the application; the origin splits a flood.
+    # Ranges are cut from sampled keys, so a hash stands in for the text. The origin splits a flood.
     ordered = (
         documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         .withColumns({"content": F.xxhash64("text"), "origin": F.spark_partition_id()})
