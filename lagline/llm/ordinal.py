@@ -1,4 +1,4 @@
-"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse features that are on or off.
+"""Cumulative-link ordinal regression (McCullagh, 1980) on sparse counts of features.
 
 The chance that an example's grade is above k is `sigmoid(score - thresholds[k])`. The score is the
 sum of the weights of its features, and is shared by all thresholds, which ascend.
@@ -89,9 +89,9 @@ def fit_ordinal(
     """The weights and thresholds that minimize the loss plus `penalty` times the weights' sum.
 
     Each chunk holds the feature numbers of some examples, and the examples' offsets among them.
-    Grades count from 0, and all up to the highest occur. No weight is negative, so that harmless
-    padding can't outweigh what raises a grade. Most weights end at zero, so the fit works on a set
-    of features that grows until no other one could improve it.
+    A feature counts as often as it is listed. Grades count from 0, and all up to the highest occur.
+    No weight is negative, so that harmless padding can't outweigh what raises a grade. Most weights
+    end at zero, so the fit works on a set of features that grows until no other could improve it.
     """
     at_most = np.cumsum(np.bincount(grades, counts))[:-1] / counts.sum()
     gaps = np.diff(np.log(at_most / (1 - at_most)), prepend=0)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from lagline.llm.arrays import (
     GOLDEN,
-    distinct_within,
     from_lists,
     mix,
     offsets_of,
+    owners,
     run_heads,
     segment_sums,
     span_hashes,
@@ -31,13 +31,17 @@ MAX_GRADES = 16
 # A word's first bytes are features too, so that an unseen inflection of a known word counts.
 STEM_BYTES = (4, 5, 6, 8)
 
+# A repeated insult weighs more than a stray one, but only up to this many times, so that a faintly
+# suspect word can't condemn a text just because the text is long.
+MAX_REPEATS = 3
+
 # A cue is a feature of this many toxic examples or more, and of next to no others.
 _CUE_EXAMPLES = 3
 _CUE_PRECISION = 0.95
 _EXAMPLES_AT_ONCE = 500
 
 
-def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_features(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
     """The feature hashes of each distinct word, the texts' words as rows of those, and offsets."""
     words, offsets = split_words(texts, NOT_ALPHANUMERIC)
     coded = words.dictionary_encode()
@@ -45,13 +49,27 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     starts, lengths = edges[:-1], np.diff(edges)
     whole = span_hashes(data, starts, lengths)
     stems = (mix(span_hashes(data, starts, np.minimum(lengths, n)) + GOLDEN) for n in STEM_BYTES)
-    return np.column_stack([whole, *stems]).astype(np.int32), coded.indices.to_numpy(), offsets
+    is_long_enough = lengths[:, None] >= (0, *STEM_BYTES)
+    hashes = np.column_stack([whole, *stems]).astype(np.int32)[is_long_enough]
+    features = to_lists(hashes, offsets_of(is_long_enough.sum(axis=1)))
+    return features, coded.indices.to_numpy(), offsets
+
+
+def _saturated(
+    features: pa.ListArray, words: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each text's words, sorted and each up to `MAX_REPEATS` times, and offsets."""
+    values, reached = from_lists(features.take(words))
+    bounds = reached[offsets]
+    keys = np.sort(owners(np.diff(bounds)) << 32 | values.astype(np.uint32))
+    kept = np.ones(len(keys), bool)
+    kept[MAX_REPEATS:] = keys[MAX_REPEATS:] != keys[:-MAX_REPEATS]
+    return keys[kept].astype(np.int32), offsets_of(segment_sums(kept, bounds, np.int64))
 
 
 def text_features(texts: pa.Array) -> list[pa.ListArray]:
-    """One column, with the distinct feature hashes of each text."""
-    features, words, offsets = _word_features(texts)
-    return [to_lists(*distinct_within(features[words].ravel(), offsets * features.shape[1]))]
+    """One column, with the feature hashes of each text, each as often as it counts."""
+    return [to_lists(*_saturated(*_word_features(texts)))]
 
 
 @dataclass(frozen=True)
@@ -66,12 +84,12 @@ class ToxicityModel:
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text the expected grade, the chance of a grade above 0, and the median grade."""
         features, words, offsets = _word_features(texts)
-        known = pc.index_in(features.ravel(), pa.array(self.features)).fill_null(-1).to_numpy()
-        known = known.reshape(features.shape)
-        telling = np.flatnonzero((known >= 0).any(axis=1)[words])
-        bounds = np.searchsorted(telling, offsets) * features.shape[1]
-        present, bounds = distinct_within(known[words[telling]].ravel(), bounds)
-        scores = segment_sums(np.append(self.weights, 0)[present], bounds)
+        hashes, edges = from_lists(features)
+        numbers = pc.index_in(hashes, pa.array(self.features)).fill_null(-1).to_numpy()
+        weighted = np.flatnonzero(numbers >= 0)
+        known = to_lists(numbers[weighted], np.searchsorted(weighted, edges))
+        present, bounds = _saturated(known, words, offsets)
+        scores = segment_sums(self.weights[present], bounds)
 
         above = chances_above(scores, self.thresholds)
         chances = -np.diff(above, axis=1, prepend=1.0, append=0.0)
@@ -120,10 +138,11 @@ def _mild_and_severe(
 
     def examples_with(weights: np.ndarray) -> np.ndarray:
         parts = np.split(weights, np.cumsum([len(offsets) - 1 for _, offsets in chunks]))
-        return sum(
-            np.bincount(features, np.repeat(part, np.diff(offsets)), n_features)
-            for part, (features, offsets) in zip(parts, chunks)
-        )
+        totals = np.zeros(n_features)
+        for part, (features, offsets) in zip(parts, chunks):
+            rows = owners(np.diff(offsets))
+            totals += np.bincount(features, part[rows] * run_heads(rows, features), n_features)
+        return totals
 
     is_cue = examples_with(toxic) >= _CUE_EXAMPLES
     is_cue &= examples_with(toxic * counts) >= _CUE_PRECISION * examples_with(counts)
@@ -168,7 +187,7 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents plus `severity` (the expected grade), `toxic_probability` and a median `grade`.
 
-    Those replace columns of the same name. A word counts once however often it occurs, and no
+    Those replace columns of the same name. A word counts up to `MAX_REPEATS` times, and no
     amount of clean text dilutes it. A null or empty text gets the lowest possible scores, repeated
     rows get equal ones, and no rows give no rows. The model is no larger than its bounded sample.
     """

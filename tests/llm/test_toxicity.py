@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from lagline.llm.arrays import offsets_of
 from lagline.llm.ordinal import fit_ordinal, ordinal_loss
 from lagline.llm.queries import read_corpus_table
-from lagline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from lagline.llm.toxicity import MAX_REPEATS, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import bag, binary, collect_checked, frame, numbered, odd_rows, prose
 
 # Made up for the test: the words that stand for insults of grades 1, 2 and 3.
@@ -61,6 +61,13 @@ def test_an_inflected_word_at_the_end_of_a_long_text_is_caught(model):
     assert (model.predict(binary([long, f"{long} WUMPHEADS!"]))[1] > 0.5).tolist() == [False, True]
 
 
+def test_repeats_raise_the_severity_until_they_saturate(model):
+    texts = [f"{RUDE[1]} " * times for times in (*range(MAX_REPEATS + 1), 1000, 1)]
+    *rising, flooded, once = model.predict(binary(texts))[0]
+    assert (np.diff(rising) > 0).all()
+    assert (flooded, once) == pytest.approx((rising[-1], rising[1]))
+
+
 def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     documents = read_corpus_table(spark, large_sample_dir)
     labels = read_corpus_table(spark, large_sample_dir, "labels")
@@ -68,7 +75,7 @@ def test_held_out_accuracy_on_the_sample(spark, large_sample_dir):
     model = fit_toxicity(documents, labels.where(~held_out))
     scored = score_toxicity(documents.join(labels.where(held_out), "doc_id"), model)
     flagged = dict(scored.groupBy("toxic").agg(F.expr("avg(int(grade > 0))")).collect())
-    assert model.grades.tolist() == [0, 1, 2] and flagged[1] > 0.8 and flagged[0] < 0.01
+    assert model.grades.tolist() == [0, 1, 2] and flagged[1] > 0.9 and flagged[0] < 0.01
 
 
 def test_a_flood_of_copies_does_not_crowd_out_other_examples(spark):
