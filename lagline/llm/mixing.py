@@ -5,8 +5,12 @@ document gets an inclusion probability, and those whose probability reaches 1 ge
 certain. The others are ranked by the odds of a uniform draw divided by their inclusion odds, and
 the sample is the head of that ranking. Its size is fixed beforehand in the unit of the targets,
 so unlike coin flips it can't miss the target by more than half a document.
+
+Only ranks and sizes are sorted. That gives one cut per source, with which each document compares
+its own rank, so no text is shuffled as long as the sources are few enough to be broadcast.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +25,9 @@ from lagline.llm.frames import (
     with_totals_before,
 )
 
+# The Pareto order. Beyond the ratio, this only settles ties.
+_RANK = ("odds_ratio", "draw", "row_id")
+
 
 def word_count() -> Column:
     """The number of runs of anything but ASCII white space in `text`; null has none."""
@@ -85,6 +92,23 @@ def _source_plans(lengths: DataFrame, targets: DataFrame, preference: Column) ->
     return _levels(claims, ["source"], *targets.columns[1:], "budget")
 
 
+def _with_odds(rows: DataFrame, plans: DataFrame, preference: Column) -> DataFrame:
+    """The rows plus their source's plan, their inclusion `probability` and their `odds_ratio`."""
+    chance = F.least(F.col("level") * preference, F.lit(1.0))
+    uniform = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52
+    ratio = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
+    odds = {"probability": chance, "odds_ratio": F.coalesce(ratio, F.lit(math.inf))}
+    return join_to_group(rows, plans, ["source"]).withColumns(odds)
+
+
+def _with_cuts(plans: DataFrame, rows: DataFrame, preference: Column) -> DataFrame:
+    """The plans plus the `cut`: the rank of the last row in the source's sample, if it has any."""
+    candidates = _with_odds(rows, plans, preference)
+    ranked = with_totals_before(candidates, ["source"], _RANK, ahead="size")
+    fits = F.expr("probability > 0 AND ahead + size / 2 <= budget")
+    return ranked.groupBy(*plans.columns).agg(F.max(F.when(fits, F.struct(*_RANK))).alias("cut"))
+
+
 def mix_sources(
     documents: DataFrame,
     weights: DataFrame,
@@ -122,15 +146,10 @@ def mix_sources(
     targets = _source_targets(lengths, weights, total_share, max_copies)
     preference = F.pow(F.greatest("size", F.lit(1)), size_bias) * F.sign("size")
     plans = _source_plans(lengths, targets, preference)
-    probability = F.least(F.col("level") * preference, F.lit(1.0)).alias("probability")
-    candidates = join_to_group(measured.drop("row"), plans, ["source"]).select("*", probability)
-
-    uniform, chance = (F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52, F.col("probability")
-    odds_ratio = F.try_divide(uniform * (1 - chance), (1 - uniform) * chance)
-    order = [odds_ratio.asc_nulls_last(), "draw"]
-    ranked = with_totals_before(candidates, ["source"], order, ahead="size")
-    copies = F.expr("int(whole) + int(probability > 0 AND ahead + size / 2 <= budget)")
-    decided = measured.select("row_id", "row").join(ranked.withColumn("copies", copies), "row_id")
+    plans = _with_cuts(plans, measured.drop("row"), preference)
+    is_drawn = (F.struct(*_RANK) <= F.col("cut")).eqNullSafe(True)
+    copies = F.col("whole").cast("int") + is_drawn.cast("int")
+    decided = _with_odds(measured, plans, preference).withColumn("copies", copies)
     return unwrap(decided, "size", "source_size", "target", "probability", "copies")
 
 

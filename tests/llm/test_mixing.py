@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lagline.llm.mixing import cyclic_weights, mix_sources, resample
 from tests.llm.corpus import bag, collect_checked, odd_rows, words_of
+from tests.support import settings
 
 ADDED = ("size", "source_size", "target", "probability", "copies")
 
@@ -83,6 +84,16 @@ def test_a_flood_of_one_row_is_taken_only_as_far_as_needed(spark):
     assert resample(flood, weights_of(spark, a=1.0), total_share=1.25).count() == 11_250
 
 
+def test_texts_are_shuffled_only_if_the_sources_cannot_be_broadcast(spark, corpus, capsys):
+    weights = weights_of(spark, a=1.0, b=2.0)
+    mixed = resample(corpus, weights, total_share=0.3)
+    mixed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = resample(corpus, weights, total_share=0.3).collect()
+    assert shuffled and sorted(shuffled) == sorted(mixed.collect())
+
+
 def test_odd_rows_and_reruns(odd):
     weights = cyclic_weights(odd, (3, 1, 2))
     expected = {"": 3, "a": 1, "b": 2, "é": 3, None: 1}
