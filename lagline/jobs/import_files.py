@@ -14,7 +14,7 @@ from lagline.sinks.filesystem import Folder
 from lagline.sinks.warehouse import RAW, Warehouse
 from lagline.sources.dated_files import list_dated_files, read_page_files, read_snapshot_files
 from lagline.sources.keyword_map import common_keyword_map, read_keyword_map
-from lagline.sources.large_files import read_csv_files, read_json_arrays
+from lagline.sources.large_files import SHORT_FILES, read_csv_files, read_json_arrays
 from lagline.sources.outbreak_exports import food_records, split_exports
 from lagline.sources.recall_files import parse_files, recall_records
 from lagline.sources.tables import read_table, table_path
@@ -64,13 +64,14 @@ def _import(spark: SparkSession, data_dir: str, table: str, folder: str) -> None
     if files.isEmpty():
         return
 
-    rows = materialize(_READERS[table](files))
+    rows = materialize(_READERS[table](files), **SHORT_FILES)
     broken = rows.where(F.lit(False))
     if table == "recall_files":
         broken = rows.where(parse_whole(F.col("content"), "array<string>").isNull())
     rejected = lookup_table(broken.selectExpr("source_id", "true AS is_rejected").distinct())
     writer = rows.join(rejected, "source_id", "anti").write.partitionBy("run_date", "source_id")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(target.path, mode="overwrite")
+    writer = writer.options(partitionOverwriteMode="dynamic", **SHORT_FILES)
+    writer.parquet(target.path, mode="overwrite")
 
     noted = files.drop("file").join(rejected, "source_id", "left").fillna(False)
     for file in noted.where("is_rejected").toLocalIterator():

@@ -82,16 +82,16 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options) -> DataFrame:
     """Compute the rows once, into a table in the shared folder, and read them from there.
 
     The result outlives any executor and lasts until the application ends. Unlike a checkpoint it
-    is columnar, so each of its readers scans only what it needs.
+    is columnar, so each of its readers scans only what it needs. `options` go to the writer.
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, "step"))
     folder.create_for_this_run()
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.options(**options).mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

@@ -17,6 +17,10 @@ from lagline.sinks.filesystem import escape_glob
 
 PIECES_PER_BLOCK = 256
 
+# Writer options for blocks and parts. A task holds thousands of a Parquet file's rows at once,
+# however long they are, so only short files keep its memory from growing with the input.
+SHORT_FILES = {"maxRecordsPerFile": 128}
+
 
 def _in_order() -> WindowSpec:
     return Window.partitionBy("file").orderBy("block")
@@ -77,7 +81,8 @@ def read_json_arrays(
         "from_inside": nesting('"'),
         "bytes": F.octet_length("text"),
     }
-    blocks = materialize(_blocks(spark, paths, "}", pieces_per_block).withColumns(counts))
+    blocks = _blocks(spark, paths, "}", pieces_per_block).withColumns(counts)
+    blocks = materialize(blocks, **SHORT_FILES)
     step = F.expr("if((all_quotes - quotes) % 2 = 0, from_outside, from_inside)")
     counted = blocks.withColumn("all_quotes", F.sum("quotes").over(_in_order())).withColumn(
         "ends_record", (F.sum(step).over(_in_order()) == 1) & (F.col("all_quotes") % 2 == 0)
@@ -95,9 +100,11 @@ def read_csv_files(
 ) -> DataFrame:
     """Per `file` and `part`, its header and some of its records in `content`. Quotes must pair."""
     quotes = _occurrences(F.col("text"), '"')
-    blocks = materialize(_blocks(spark, paths, "\n", pieces_per_block).withColumn("quotes", quotes))
+    blocks = _blocks(spark, paths, "\n", pieces_per_block).withColumn("quotes", quotes)
+    blocks = materialize(blocks, **SHORT_FILES)
     counted = blocks.withColumn("ends_record", F.sum("quotes").over(_in_order()) % 2 == 0)
-    parts = materialize(_parts(blocks, counted).withColumn("line", csv_header(F.col("text"))))
+    parts = _parts(blocks, counted).withColumn("line", csv_header(F.col("text")))
+    parts = materialize(parts, **SHORT_FILES)
     headers = parts.where("line <> ''").groupBy("file").agg(F.expr("min((part, line)) AS header"))
     content = r"make_valid_utf8(if(part > header.part, header.line || '\n', '') || text) AS content"
     return parts.join(lookup_table(headers), "file", "left").selectExpr("file", "part", content)

@@ -97,6 +97,18 @@ def test_a_file_is_rejected_repaired_corrected_and_then_left_alone(spark, landed
     assert streamed.collect() == [(date(2026, 1, 4), 3)]
 
 
+def test_the_parts_of_a_large_file_are_stored_in_short_files(spark, landed, tmp_path):
+    data, lake = tmp_path / "data", str(tmp_path / "lake")
+    landed.write_text(snapshot(*map(str, range(80_000))))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        import_files(spark, str(data), lake)
+    files = (data / "recall_files.parquet").rglob("part-*")
+    parts = [pq.read_metadata(file).num_rows for file in files]
+    assert max(parts) <= 128 < sum(parts)
+    loaded = rows_of(queries.load_raw_recalls(spark, str(data)).select("status"))
+    assert sorted(int(row["status"]) for row in loaded) == [*range(80_000)]
+
+
 def test_a_stopped_import_doubles_nothing(spark, landed, tmp_path, monkeypatch):
     data, lake = str(tmp_path / "data"), str(tmp_path / "lake")
     landed.write_text(snapshot("a", "b"))
