@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagline.operators.execution import cached, together
+from lagline.operators.execution import together
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import Warehouse
-from lagline.sources.outbreak_exports import food_records, rejected_records, split_exports
+from lagline.sources.outbreak_exports import rejected_records, store_exports
 from lagline.sources.recall_pages import fetched_records
 from lagline.sources.tables import of_dates, read_table, run_dates
 
@@ -45,13 +45,13 @@ def land_exports(
 ) -> dict[date, ExportCounts]:
     """Land the foodborne reports exported on those run dates, and set malformed records aside."""
     kinds = ("kind <> 'header'", "kind = 'food'", "kind = 'rejected'")
-    with cached(split_exports(of_dates(files, dates))) as lines:
-        *_, found = together(
-            files.sparkSession,
-            lambda: zone.land_outbreaks(food_records(lines), dates),
-            lambda: zone.rejected_outbreaks.write(rejected_records(lines), dates),
-            lines.groupBy("run_date").agg(*(F.count_if(F.expr(kind)) for kind in kinds)).collect,
-        )
+    lines = store_exports(of_dates(files, dates))
+    *_, found = together(
+        files.sparkSession,
+        lambda: zone.land_outbreaks(lines.where("kind = 'food'"), dates),
+        lambda: zone.rejected_outbreaks.write(rejected_records(lines), dates),
+        lines.groupBy("run_date").agg(*(F.count_if(F.expr(kind)) for kind in kinds)).collect,
+    )
     counts = dict.fromkeys(dates, ExportCounts(0, 0, 0))
     counts |= {day: ExportCounts(*numbers) for day, *numbers in found}
     for day in dates:

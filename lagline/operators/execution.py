@@ -1,6 +1,7 @@
 """Cutting lineage, sharing intermediate results and running independent steps side by side."""
 
 import io
+import math
 import tempfile
 import uuid
 import zipfile
@@ -21,6 +22,9 @@ from lagline.sinks.filesystem import Folder
 # A table is broadcast only if its rows, uncompressed, were measured to be no larger than this.
 BROADCAST_BYTES = 64 << 20
 
+# About how much text, uncompressed, one task gets where Spark can't split it by itself.
+PORTION_BYTES = 32 << 20
+
 _applications_with_package: set[str] = set()
 
 
@@ -149,6 +153,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() > cores / 2 else rows.repartition(cores, *keys)
 
 
+def in_portions(rows: DataFrame, row_bytes: Column, *keys: str) -> DataFrame:
+    """Deal the rows to every core, and to more tasks if those would get above `PORTION_BYTES`.
+
+    The rows are measured first. The splits of a scan say little about its work: text compresses
+    well, and all rows that pass a filter may lie in a single split.
+    """
+    (total,) = rows.agg(F.sum(row_bytes)).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil((total or 0) / PORTION_BYTES)), *keys)
+
+
+def rows_per_portion(rows: DataFrame, row_bytes: Column) -> int:
+    """How many of the rows, at their measured mean size, make `PORTION_BYTES`."""
+    (mean,) = rows.agg(F.avg(row_bytes)).first()
+    return math.ceil(PORTION_BYTES / (mean or 1))
+
+
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is computed once per row, whatever filters follow.
 

@@ -32,15 +32,18 @@ class DatedFolders:
         names = Folder(self.spark, self.path).names("run_date=*")
         return sorted(filter(self.has, (date.fromisoformat(name[-10:]) for name in names)))
 
-    def write(self, rows: DataFrame, run_dates: Sequence[date]) -> None:
-        """Replace the folders of `run_dates` with the rows, which must all be of those dates."""
+    def write(self, rows: DataFrame, run_dates: Sequence[date], **options) -> None:
+        """Replace the folders of `run_dates` with the rows, which must all be of those dates.
+
+        `options` hold for this write alone.
+        """
         folders = [self._folder(run_date) for run_date in run_dates]
         if len(folders) == 1:
-            self._writer(rows.drop("run_date")).save(folders[0].path)
+            self._writer(rows.drop("run_date")).save(folders[0].path, **options)
         elif folders:
             before = [folder.names("part-*") for folder in folders]
             writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("run_date").save(self.path)
+            writer.partitionBy("run_date").save(self.path, **options)
             for folder, old_files in zip(folders, before):
                 # A dynamic overwrite passes over a date without rows, leaving its old files.
                 if folder.names("part-*") == old_files:

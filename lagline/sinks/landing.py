@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lagline.operators.execution import rows_per_portion
 from lagline.schemas import OUTBREAK_COLUMNS, OUTBREAK_HEADERS, RECALL_COLUMNS, text_schema
 from lagline.sinks.dated import DatedFolders
 from lagline.sinks.warehouse import Warehouse
@@ -52,9 +53,15 @@ class LandingZone:
         return lines.select("run_date", *_POSITION, "record.*")
 
     def land_outbreaks(self, records: DataFrame, run_dates: Sequence[date]) -> None:
-        """Write the outbreak columns under the headers that the exports use."""
-        columns = records.select("run_date", *OUTBREAK_COLUMNS)
-        self.outbreaks.write(columns.toDF("run_date", *OUTBREAK_HEADERS), run_dates)
+        """Write the outbreak columns under the headers that the exports use.
+
+        Cells may hold line breaks, so a file can't be split among readers. The records are
+        therefore measured, in a pass of their own, and written to as many small files as they need.
+        """
+        cells = F.array_join(F.array(*OUTBREAK_COLUMNS), '","', "")
+        per_file = rows_per_portion(records, F.octet_length(cells) + len('""\n'))
+        columns = records.select("run_date", *OUTBREAK_COLUMNS).toDF("run_date", *OUTBREAK_HEADERS)
+        self.outbreaks.write(columns, run_dates, maxRecordsPerFile=per_file)
 
     def read_outbreaks(self, run_dates: Sequence[date]) -> DataFrame:
         """The landed records' run date and outbreak columns."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.csv_text import csv_cells, csv_records
-from lagline.operators.execution import spread, with_costly_column
+from lagline.operators.execution import in_portions, materialize, spread, with_costly_column
 from lagline.schemas import OUTBREAK_COLUMNS, OUTBREAK_HEADERS
 from lagline.sources.tables import read_table
 
@@ -45,10 +45,13 @@ def split_exports(files: DataFrame) -> DataFrame:
     `kind` is 'header', 'rejected' (more cells than the header), 'food' or 'other'. Every file has
     exactly one header row, even an empty file. Only a rejected record keeps its `line`.
     """
+    return _split(spread(files, "file_id"))
+
+
+def _split(files: DataFrame) -> DataFrame:
     layout = ("file_id", "run_date", "width", "extra_headers", "positions")
     lines = (
-        spread(files, "file_id")
-        .withColumn("lines", csv_records(F.col("content")))
+        files.withColumn("lines", csv_records(F.col("content")))
         .withColumn("header", F.coalesce(csv_cells(F.get("lines", 0)), F.array()))
         .selectExpr(
             "*",
@@ -73,6 +76,20 @@ def without_null_words(text: str) -> str:
     return f"if({text} IN ('', {_NULL_WORDS}), NULL, {text})"
 
 
+def store_exports(files: DataFrame) -> DataFrame:
+    """The records of `split_exports`, parsed once and stored by column for several readers.
+
+    Each has its place, `kind` and `line`. The foodborne ones have the values of `food_records`.
+    """
+    lines = _split(in_portions(files, F.octet_length("content"), "file_id"))
+    values = (
+        f"if(kind = 'food', {without_null_words(_cell(name))}, NULL) AS {name}"
+        for name in OUTBREAK_COLUMNS
+    )
+    place = ("run_date", "file_id", "record_number")
+    return materialize(lines.selectExpr(*place, "kind", "line", *values))
+
+
 def food_records(lines: DataFrame) -> DataFrame:
     """The foodborne reports, as unchanged text except that empty cells and null words are null."""
     values = (f"{without_null_words(_cell(name))} AS {name}" for name in OUTBREAK_COLUMNS)
