@@ -68,3 +68,9 @@ def test_the_raw_table_is_loaded_from_small_files(spark, exports_dir, warehouse)
     loaded = queries.load_raw_outbreaks(spark, exports_dir, warehouse.root)
     assert sorted(row.setting for row in loaded.collect()) == SETTINGS
     assert_landed_in_portions(warehouse, DAYS[-1])
+
+
+def test_the_weekly_job_loads_from_small_files(spark, exports_dir, warehouse):
+    queries.weekly_refresh(spark, exports_dir, warehouse.root)
+    assert sorted(row.setting for row in spark.table("raw.outbreaks").collect()) == SETTINGS
+    assert_landed_in_portions(warehouse, DAYS[-1])
