@@ -74,3 +74,10 @@ def test_the_weekly_job_loads_from_small_files(spark, exports_dir, warehouse):
     queries.weekly_refresh(spark, exports_dir, warehouse.root)
     assert sorted(row.setting for row in spark.table("raw.outbreaks").collect()) == SETTINGS
     assert_landed_in_portions(warehouse, DAYS[-1])
+
+
+def test_the_loader_reads_small_files_and_counts_the_exports(spark, exports_dir, warehouse):
+    for day, before in zip(DAYS, (0, len(SETTINGS))):
+        report = queries.load_raw_tables(spark, exports_dir, warehouse.root, day).collect()
+        assert report[1] == ("outbreaks", day, 1, before, len(SETTINGS))
+        assert_landed_in_portions(warehouse, day)
