@@ -81,3 +81,13 @@ def test_the_loader_reads_small_files_and_counts_the_exports(spark, exports_dir,
         report = queries.load_raw_tables(spark, exports_dir, warehouse.root, day).collect()
         assert report[1] == ("outbreaks", day, 1, before, len(SETTINGS))
         assert_landed_in_portions(warehouse, day)
+
+
+def test_every_run_date_is_landed_in_small_files(spark, exports_dir, warehouse):
+    landed = queries.ingest_outbreak_exports(spark, exports_dir, warehouse.root)
+    expected = [(day, setting) for day in DAYS for setting in SETTINGS]
+    assert sorted(landed.select("run_date", "setting").collect()) == expected
+    rejected = LandingZone(warehouse).rejected_outbreaks.read("file_id bigint, line string", DAYS)
+    assert sorted(rejected.collect()) == [(d, n, "Food,home,surplus") for n, d in enumerate(DAYS)]
+    for day in DAYS:
+        assert_landed_in_portions(warehouse, day)
