@@ -13,7 +13,7 @@ from lagline.operators.execution import Tally, local_table, together
 from lagline.schemas import OUTBREAK_COLUMNS, RECALL_COLUMNS
 from lagline.sinks.landing import LandingZone
 from lagline.sinks.warehouse import RAW, Warehouse
-from lagline.sources.recall_files import parse_files, recall_records, rejected_files
+from lagline.sources.recall_files import parse_files, parse_snapshot, recall_records, rejected_files
 from lagline.sources.tables import of_dates, read_table, rows_per_run, run_dates
 
 log = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def load_recall_files(warehouse: Warehouse, files: DataFrame, dates: Sequence[da
     """
     files, noted = of_dates(files, dates), Observation()
     hashes = F.expr(f"collect_set(if(records IS NULL, {_SHORT_HASH}, NULL)) AS hashes")
-    records = recall_records(parse_files(files).observe(noted, hashes))
+    records = recall_records(parse_snapshot(files).observe(noted, hashes))
     load = replace_raw(warehouse, "recalls", records, max(dates, default=None))
     if dates:
         listed = ", ".join(map(str, noted.get["hashes"])) or "NULL"

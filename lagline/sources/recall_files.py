@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagline.functions.json_text import array_objects, parse_whole
-from lagline.operators.execution import spread
+from lagline.operators.execution import in_portions, spread
 from lagline.schemas import RECALL_COLUMNS, text_schema
 
 
@@ -16,18 +16,27 @@ def parse_files(files: DataFrame, columns: Sequence[str] = RECALL_COLUMNS) -> Da
     A file that is not a valid JSON array is rejected whole: a cut-off file would otherwise pass
     for a smaller snapshot. An array of nothing but objects, the usual case, is parsed in one go.
     """
+    return _parse(spread(files, "file_id"), columns)
+
+
+def parse_snapshot(files: DataFrame) -> DataFrame:
+    """The rows of `parse_files` for one run date's files, parsed in portions of bounded size.
+
+    Files that arrived together are stored together, so one split of the scan may hold them all.
+    """
+    return _parse(in_portions(files, F.octet_length("content"), "file_id"), RECALL_COLUMNS)
+
+
+def _parse(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     content, record = F.col("content"), f"struct<{text_schema(columns)}>"
     in_one_go = parse_whole(content, f"array<{record}>")
     one_by_one = F.transform(array_objects(content), lambda text: parse_whole(text, record))
-    return (
-        spread(files, "file_id")
-        .withColumn("records", F.coalesce(F.array_compact(in_one_go), one_by_one))
-        .selectExpr(
-            "file_id",
-            "run_date",
-            "records",
-            "if(records IS NULL, content, NULL) AS rejected_content",
-        )
+    records = F.coalesce(F.array_compact(in_one_go), one_by_one)
+    return files.withColumn("records", records).selectExpr(
+        "file_id",
+        "run_date",
+        "records",
+        "if(records IS NULL, content, NULL) AS rejected_content",
     )
 
 
