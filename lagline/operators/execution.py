@@ -164,9 +164,10 @@ def in_portions(rows: DataFrame, row_bytes: Column, *keys: str) -> DataFrame:
     return rows.repartition(max(cores, math.ceil((total or 0) / PORTION_BYTES)), *keys)
 
 
-def rows_per_portion(rows: DataFrame, row_bytes: Column) -> int:
-    """How many of the rows, at their measured mean size, make `PORTION_BYTES`."""
-    (mean,) = rows.agg(F.avg(row_bytes)).first()
+def rows_per_portion(rows: DataFrame, row_bytes: Column, *keys: str) -> int:
+    """How many rows make `PORTION_BYTES` in the group whose measured mean size is the largest."""
+    means = rows.groupBy(*keys).agg(F.avg(row_bytes).alias("mean"))
+    (mean,) = means.agg(F.max("mean")).first()
     return math.ceil(PORTION_BYTES / (mean or 1))
 
 

@@ -57,9 +57,10 @@ class LandingZone:
 
         Cells may hold line breaks, so a file can't be split among readers. The records are
         therefore measured, in a pass of their own, and written to as many small files as they need.
+        Each run date is measured apart, since a file holds records of only one.
         """
         cells = F.array_join(F.array(*OUTBREAK_COLUMNS), '","', "")
-        per_file = rows_per_portion(records, F.octet_length(cells) + len('""\n'))
+        per_file = rows_per_portion(records, F.octet_length(cells) + len('""\n'), "run_date")
         columns = records.select("run_date", *OUTBREAK_COLUMNS).toDF("run_date", *OUTBREAK_HEADERS)
         self.outbreaks.write(columns, run_dates, maxRecordsPerFile=per_file)
 

@@ -91,3 +91,13 @@ def test_every_run_date_is_landed_in_small_files(spark, exports_dir, warehouse):
     assert sorted(rejected.collect()) == [(d, n, "Food,home,surplus") for n, d in enumerate(DAYS)]
     for day in DAYS:
         assert_landed_in_portions(warehouse, day)
+
+
+def test_a_run_date_of_long_records_is_landed_in_small_files_too(spark, tmp_path, warehouse):
+    short, long = ["home"] * 3000, [f"{number:04}" + "x" * 1000 for number in range(200)]
+    files = [export(0, DAYS[0], short), export(1, DAYS[1], long)]
+    data_dir = write_tables(tmp_path / "data", outbreak_files=files)
+    landed = queries.ingest_outbreak_exports(spark, data_dir, warehouse.root)
+    expected = [(day, text) for day, texts in zip(DAYS, (short, long)) for text in texts]
+    assert sorted(landed.select("run_date", "setting").collect()) == expected
+    assert_landed_in_portions(warehouse, DAYS[1])
