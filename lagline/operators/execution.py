@@ -160,8 +160,26 @@ def in_portions(rows: DataFrame, row_bytes: Column, *keys: str) -> DataFrame:
     well, and all rows that pass a filter may lie in a single split.
     """
     (total,) = rows.agg(F.sum(row_bytes)).first()
+    return _deal(rows, total or 0, *keys)
+
+
+def spread_by_size(rows: DataFrame, row_bytes: Column, *keys: str) -> DataFrame:
+    """`spread` a scan that may have many splits and yet hold its rows in a few of them.
+
+    Each split is measured. If the largest is above `PORTION_BYTES` and leaves half the cores idle,
+    the rows are dealt in portions, by their split too, so that copies don't gather in one task.
+    """
+    origin, cores = F.spark_partition_id(), rows.sparkSession.sparkContext.defaultParallelism
+    splits = rows.groupBy(origin).agg(F.sum(row_bytes).alias("bytes"))
+    total, largest = splits.agg(F.sum("bytes"), F.max("bytes")).first()
+    if total and largest > PORTION_BYTES and total / largest <= cores / 2:
+        return _deal(rows, total, *keys, origin)
+    return spread(rows, *keys)
+
+
+def _deal(rows: DataFrame, total_bytes: int, *keys: str | Column) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil((total or 0) / PORTION_BYTES)), *keys)
+    return rows.repartition(max(cores, math.ceil(total_bytes / PORTION_BYTES)), *keys)
 
 
 def rows_per_portion(rows: DataFrame, row_bytes: Column, *keys: str) -> int:

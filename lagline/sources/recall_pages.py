@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagline.functions.json_text import is_json_object, objects_only, parse_whole
-from lagline.operators.execution import lookup_table, materialize, spread
+from lagline.operators.execution import lookup_table, materialize, spread, spread_by_size
 from lagline.sources.tables import read_table
 
 # The service answers only offsets below this one.
@@ -50,9 +50,13 @@ def fetched_records(pages: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataF
 
     Pages are parsed as they are scanned, and stored. Only their keys are shuffled, to find the
     copies and the pages after a stop. The limit bounds what the window holds of one fetch.
+
+    Pages of one run date may crowd into a few splits of the scan. They are then dealt to all cores
+    first, since a few tasks would otherwise parse them all, and as few read them back.
     """
-    in_range = spread(pages.where(F.col("page_offset") < offset_limit), "fetch_id", "page_offset")
-    inspected = inspect_pages(in_range, offset_limit).drop("total")
+    in_range = pages.where(F.col("page_offset") < offset_limit)
+    dealt = spread_by_size(in_range, F.octet_length("body"), "fetch_id", "page_offset")
+    inspected = inspect_pages(dealt, offset_limit).drop("total")
     stored = materialize(inspected.withColumn("page_id", F.monotonically_increasing_id()))
     so_far = Window.partitionBy(*_FETCH).orderBy("page_offset")
     offsets = stored.groupBy(*_FETCH, "page_offset").agg(
