@@ -47,7 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
+            if parameter.kind is not parameter.KEYWORD_ONLY:
+                command.add_argument("--" + parameter.name.replace("_", "-"), **_option(parameter))
         command.add_argument("--conf", action="append", default=[], help="Spark setting: KEY=VALUE")
         if job is not import_files:
             command.add_argument("--output", help="a new folder for the result; else it is shown")

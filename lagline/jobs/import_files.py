import_landed_snapshots: parse an untouched snapshot only once

Symptom: Correcting one week's file made the report parse, hash, store and shuffle the records of every stored week, once before and once after the import.
Evidence: At 10 times sf0.1, the two passes stored 845,868 and 855,078 rows of digests, and reading those back made up 2,556,024 of the query's 4,871,970 rows read.
Fix: import_files now tells its caller which run dates it is about to write, so only those are hashed and compared; the others are just counted, and text lengths come from the same aggregation.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2606 -> 1677 s, shuffle 2.76 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 10.19 GB, longest task 60 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11476 -> 7460 s, shuffle 16.56 -> 13.86 GB, spill 0.00 -> 0.00 GB, read 66.84 -> 61.11 GB, longest task 76 -> 63 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 2246 -> 1666 s, shuffle 2.76 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 10.19 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,9 +1,11 @@
 """Keeping a data folder in step with plain files: snapshots, exports, pages and the keyword map."""
 
 import logging
+from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lagline.functions.json_text import parse_whole
@@ -17,7 +19,7 @@ from lagline.sources.keyword_map import common_keyword_map, read_keyword_map
 from lagline.sources.large_files import SHORT_FILES, read_csv_files, read_json_arrays
 from lagline.sources.outbreak_exports import food_records, split_exports
 from lagline.sources.recall_files import parse_files, recall_records
-from lagline.sources.tables import read_table, table_path
+from lagline.sources.tables import of_dates, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +28,9 @@ _READERS = {
     "outbreak_files": partial(read_snapshot_files, read_parts=read_csv_files),
     "recall_pages": read_page_files,
 }
+_FEEDS = {"recall_files": "recalls", "outbreak_files": "outbreaks"}
+
+BeforeWrite = Callable[[str, Sequence[date]], None]
 
 
 def import_files(
@@ -35,15 +40,19 @@ def import_files(
     outbreak_files: str | None = None,
     recall_pages: str | None = None,
     keyword_map: str | None = None,
+    *,
+    before_write: BeforeWrite = lambda table, dates: None,
 ) -> None:
     """Bring new and corrected files below the given folders into a data folder; skip the others.
 
     A recall file that isn't a valid JSON array is rejected whole until it is repaired. The tables
     `raw.imported_*` list every file seen. `keyword_map` names a CSV file; a data folder that has no
-    map yet gets the built-in one.
+    map yet gets the built-in one. `before_write` is told a table's name and the only run dates that
+    can change in it, while it still holds its old rows.
     """
     given = zip(_READERS, (recall_files, outbreak_files, recall_pages))
-    together(spark, *(partial(_import, spark, data_dir, *of) for of in given if of[1]))
+    imports = (partial(_import, spark, data_dir, *of, before_write) for of in given if of[1])
+    together(spark, *imports)
     if keyword_map or not _has_table(spark, data_dir, "pathogen_mapping"):
         rows = read_keyword_map(spark, keyword_map) if keyword_map else common_keyword_map(spark)
         Warehouse(spark, data_dir).write(RAW, "pathogen_mapping", rows)
@@ -53,15 +62,19 @@ def _has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, table_path(spark, data_dir, name)).exists()
 
 
-def _import(spark: SparkSession, data_dir: str, table: str, folder: str) -> None:
+def _import(
+    spark: SparkSession, data_dir: str, table: str, folder: str, before_write: BeforeWrite
+) -> None:
     """Each file's rows replace a folder of their own, and only then is the file noted as seen."""
     warehouse, target = Warehouse(spark, data_dir), Folder(spark, f"{data_dir}/{table}.parquet")
     if target.is_file() or target.names("*.parquet"):
         raise ValueError(f"{target.path} holds rows that no import has stored by run date")
     seen = warehouse.table(RAW, f"imported_{table}")
-    files = list_dated_files(spark, folder)
-    files = materialize(files.join(seen.read(), "version_id", "anti") if seen.exists else files)
-    if files.isEmpty():
+    files, listed = list_dated_files(spark, folder), Observation()
+    files = files.join(seen.read(), "version_id", "anti") if seen.exists else files
+    summary = F.count("*").alias("files"), F.collect_set("run_date").alias("dates")
+    files = materialize(files.observe(listed, *summary))
+    if not listed.get["files"]:
         return
 
     rows = materialize(_READERS[table](files), **SHORT_FILES)
@@ -69,6 +82,7 @@ def _import(spark: SparkSession, data_dir: str, table: str, folder: str) -> None
     if table == "recall_files":
         broken = rows.where(parse_whole(F.col("content"), "array<string>").isNull())
     rejected = lookup_table(broken.selectExpr("source_id", "true AS is_rejected").distinct())
+    before_write(table, sorted(listed.get["dates"]))
     writer = rows.join(rejected, "source_id", "anti").write.partitionBy("run_date", "source_id")
     writer = writer.options(partitionOverwriteMode="dynamic", **SHORT_FILES)
     writer.parquet(target.path, mode="overwrite")
@@ -76,35 +90,51 @@ def _import(spark: SparkSession, data_dir: str, table: str, folder: str) -> None
     noted = files.drop("file").join(rejected, "source_id", "left").fillna(False)
     for file in noted.where("is_rejected").toLocalIterator():
         log.warning("Rejected %s, which is not a valid JSON array", file.path)
-    log.info("Read %d new or changed files for %s", files.count(), table)
+    log.info("Read %d new or changed files for %s", listed.get["files"], table)
     earlier = [seen.read().join(files, "source_id", "anti")] if seen.exists else []
     warehouse.write(RAW, f"imported_{table}", stack(noted, *earlier))
 
 
-def _stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per `feed` and `run_date`, each stored record's `digest` and `length`, and a null one."""
-    recalls, outbreaks = (
-        read_table(spark, data_dir, name)
-        if _has_table(spark, data_dir, name)
-        else local_table(spark, [], FILE_SCHEMA)
-        for name in ("recall_files", "outbreak_files")
-    )
+def _stored_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if _has_table(spark, data_dir, table):
+        return read_table(spark, data_dir, table)
+    return local_table(spark, [], FILE_SCHEMA)
+
+
+def _stored_records(table: str, files: DataFrame, touched: Sequence[date]) -> DataFrame:
+    """Per `feed` and `run_date`, each record's `length`, and its `digest` on the `touched` dates.
 
-    def described(feed: str, files: DataFrame, records: DataFrame) -> DataFrame:
-        columns = records.drop("file_id", "run_date").columns
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)).alias("digest")
-        length = F.length(F.concat_ws("", *columns)).alias("length")
-        rows = records.select("run_date", digest, length)
-        return stack(rows, files.select("run_date").distinct()).withColumn("feed", F.lit(feed))
-
-    return materialize(
-        stack(
-            described("recalls", recalls, recall_records(parse_files(recalls))),
-            described("outbreaks", outbreaks, food_records(split_exports(outbreaks))),
-        )
+    The other records need only be counted. Without a digest, each task sums them up by length.
+    """
+    if table == "recall_files":
+        records = recall_records(parse_files(files))
+    else:
+        records = food_records(split_exports(files))
+    columns = records.drop("file_id", "run_date").columns
+    is_touched = F.col("run_date").isin(*touched)
+    return records.select(
+        F.lit(_FEEDS[table]).alias("feed"),
+        "run_date",
+        is_touched.alias("is_touched"),
+        F.when(is_touched, F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))).alias("digest"),
+        F.length(F.concat_ws("", *columns)).alias("length"),
     )
 
 
+def _report(before: DataFrame, after: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What became of each of the `snapshots`; `before` has the records of touched dates only."""
+    counts = {
+        "records_before": "if(is_touched, rows_before, rows_after)",
+        "records_after": "rows_after",
+        "records_added": "if(is_touched, rows_added, 0)",
+        "records_removed": "rows_removed",
+    }
+    sums = (f"sum({n}) FILTER (WHERE run_date IS NOT NULL) AS {name}" for name, n in counts.items())
+    totals = map(F.expr, (*sums, "sum(length * rows_after) AS text_length"))
+    by_length = count_changes(before, after, "feed", "run_date", "is_touched", "length")
+    return stack(by_length, snapshots).groupBy("feed", "run_date").agg(*totals).fillna(0)
+
+
 def import_landed_snapshots(
     spark: SparkSession,
     data_dir: str,
@@ -112,10 +142,19 @@ def import_landed_snapshots(
     outbreak_files: str | None = None,
 ) -> DataFrame:
     """Import the snapshots below the given folders, and count what that did to each stored one."""
-    before = _stored_records(spark, data_dir)
-    import_files(spark, data_dir, recall_files, outbreak_files)
-    after, snapshot = _stored_records(spark, data_dir), ["feed", "run_date"]
-    changes = count_changes(before.dropna(), after.dropna(), *snapshot)
-    changes = changes.toDF(*(name.replace("rows_", "records_") for name in changes.columns))
-    lengths = after.groupBy(*snapshot).agg(F.sum("length").alias("text_length"))
-    return changes.join(lengths, snapshot, "right").fillna(0)
+    touched, before = dict.fromkeys(_FEEDS, ()), []
+
+    def keep_old_records(table: str, dates: Sequence[date]) -> None:
+        touched[table] = dates
+        files = of_dates(_stored_files(spark, data_dir, table), dates)
+        before.append(materialize(_stored_records(table, files, dates)))
+
+    import_files(spark, data_dir, recall_files, outbreak_files, before_write=keep_old_records)
+    records, snapshots = [], []
+    for table, feed in _FEEDS.items():
+        files = _stored_files(spark, data_dir, table)
+        records.append(_stored_records(table, files, touched[table]))
+        snapshots.append(files.select(F.lit(feed).alias("feed"), "run_date"))
+    after = stack(*records)
+    # The next import may replace the files that the report is counted from.
+    return materialize(_report(stack(after.limit(0), *before), after, stack(*snapshots)))

@@ -5,6 +5,7 @@ import io
 import json
 import os
 import random
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -12,13 +13,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from lagline import queries
+from lagline.jobs import import_files as importing
 from lagline.jobs.import_files import import_files
 from lagline.sinks.warehouse import Warehouse
 from lagline.sources.large_files import read_csv_files, read_json_arrays
 from lagline.sources.tables import read_table
 from tests import awkward
 from tests.brute_force import grouped, parse_json
-from tests.support import Crash, arrow_table, crash, rows_of, settings
+from tests.support import Crash, arrow_table, crash, rows_of, settings, write_tables
 
 # Every file of a few kilobytes is read by several tasks.
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.minPartitionNum": "1"}
@@ -69,7 +71,7 @@ def landed(tmp_path) -> Path:
     return file
 
 
-def snapshot(*statuses: str) -> str:
+def snapshot(*statuses: str | None) -> str:
     return json.dumps([{"status": status} for status in statuses], indent=1)
 
 
@@ -97,6 +99,62 @@ def test_a_file_is_rejected_repaired_corrected_and_then_left_alone(spark, landed
     assert streamed.collect() == [(date(2026, 1, 4), 3)]
 
 
+def land(folder: Path, contents: dict[str, str]) -> str:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+    return str(folder)
+
+
+def test_only_a_corrected_snapshot_is_parsed_twice(spark, tmp_path, monkeypatch):
+    data, (kept, corrected) = str(tmp_path / "data"), awkward.RUN_DATES[:2]
+    lake = land(tmp_path / "lake", {f"{day}/all.json": snapshot("a") for day in (kept, corrected)})
+    import_files(spark, data, lake)
+    land(tmp_path / "lake", {f"{corrected}/all.json": snapshot("a", "bb")})
+    parsed, parse = Counter(), importing.parse_files
+
+    def counted_parse(files):
+        parsed.update(file.run_date for file in files.select("run_date").distinct().collect())
+        return parse(files)
+
+    monkeypatch.setattr(importing, "parse_files", counted_parse)
+    report = queries.import_landed_snapshots(spark, data, lake).drop("feed")
+    assert sorted(report.collect()) == [(kept, 1, 1, 0, 0, 1), (corrected, 1, 2, 1, 0, 3)]
+    assert parsed == {kept: 1, corrected: 2}
+
+
+def test_null_repeated_and_missing_records_are_counted(spark, tmp_path):
+    data, (first, second, third) = str(tmp_path / "data"), awkward.RUN_DATES[:3]
+    header = "Primary Mode,State\n"
+    arrays = {
+        f"{first}/all.json": snapshot(None, None, "", "é😀"),
+        f"{second}/all.json": "[]",
+        f"{third}/east.json": snapshot("a", "a", None),
+        f"{third}/west.json": snapshot("a"),
+    }
+    exports = {f"{day}/all.csv": f"{header}Food,\nFood,NA\nWater,x\n" for day in (first, third)}
+    folders = land(tmp_path / "recalls", arrays), land(tmp_path / "outbreaks", exports)
+    initial = queries.import_landed_snapshots(spark, data, *folders)
+    land(tmp_path / "recalls", {f"{third}/east.json": snapshot("a", ""), f"{second}/all.json": "["})
+    land(tmp_path / "outbreaks", {f"{first}/all.csv": header})
+
+    assert sorted(queries.import_landed_snapshots(spark, data, *folders).collect()) == [
+        ("outbreaks", first, 2, 0, 0, 2, 0),
+        ("outbreaks", third, 2, 2, 0, 0, 8),
+        ("recalls", first, 4, 4, 0, 0, 2),
+        ("recalls", second, 0, 0, 0, 0, 0),
+        ("recalls", third, 4, 3, 1, 2, 2),
+    ]
+    assert [row.records_added for row in sorted(initial.collect())] == [2, 2, 4, 0, 4]
+
+
+def test_stored_files_without_date_or_content_are_reported(spark, tmp_path):
+    day = awkward.RUN_DATES[0]
+    files = [{"file_id": 1, "content": snapshot("abc")}, {"file_id": 1, "run_date": day}]
+    report = queries.import_landed_snapshots(spark, write_tables(tmp_path, recall_files=files))
+    assert {*report.drop("feed").collect()} == {(None, 0, 0, 0, 0, 3), (day, 0, 0, 0, 0, 0)}
+
+
 def test_the_parts_of_a_large_file_are_stored_in_short_files(spark, landed, tmp_path):
     data, lake = tmp_path / "data", str(tmp_path / "lake")
     landed.write_text(snapshot(*map(str, range(80_000))))
