carry_outbreak_ids: stop rereading paired rows and stored ids

Symptom: Each week's pairing table was scanned five times, the first week was paired with an empty table, and all earlier ids were read again for every date.
Evidence: At 10 times sf0.1 the job read 6,278,176 rows in 108 stages to return 469,166.
Fix: Both weeks get their turns in one table, the unpaired rows are set apart once, a first snapshot takes its staged ids as they are, and the greatest id is noted while the ids are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 611 s, shuffle 3.27 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.67 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 168 -> 75 MB; at 6 GB of input CPU 2138 -> 1801 s, shuffle 19.71 -> 15.52 GB, spill 0.00 -> 0.00 GB, read 19.98 -> 9.73 GB, longest task 37 -> 34 s, peak JVM execution memory of a task 218 -> 235 MB; with hot keys, at 1 GB of input CPU 800 -> 638 s, shuffle 3.27 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 75 MB.

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagline.operators.execution import materialize, together
@@ -21,6 +21,7 @@ from lagline.sources.tables import of_dates, read_table, run_dates
 
 _SAME_OUTBREAK = ("outbreak_year", "outbreak_month", "state", "pathogen_raw")
 _REPORT = ("outbreak_id", "report_key", "outbreak_key")
+_INHERITED = ("stable_id", "first_run_date")
 _SCHEMA = (
     "outbreak_id bigint, stable_id bigint, first_run_date date, change string, "
     "report_key binary, outbreak_key binary"
@@ -52,18 +53,42 @@ def _with_turn(rows: DataFrame, *keys: str) -> DataFrame:
     return placed.select(*rows.columns, (F.coalesce("before", F.lit(0)) + within).alias("turn"))
 
 
-def carry_ids(previous: DataFrame, reports: DataFrame, run_date: date, last_id: int) -> DataFrame:
-    """The `keyed_reports` of a run date with inherited ids, or new ones after the last."""
-    inherited = []
-    for key, change in (("report_key", "unchanged"), ("outbreak_key", "revised")):
-        offered = _with_turn(previous, key).select(key, "turn", F.struct("*").alias("old"))
-        paired = materialize(_with_turn(reports, key).join(offered, [key, "turn"], "full"))
-        kept = (*_REPORT, "old.stable_id", "old.first_run_date", f"'{change}' AS change")
-        inherited.append(paired.dropna(subset=["old", "outbreak_id"]).selectExpr(*kept))
-        reports = paired.where("old IS NULL").select(*_REPORT)
-        previous = paired.where("outbreak_id IS NULL").select("old.*").drop("turn")
-    issued = f"{last_id} + turn AS stable_id", f"DATE '{run_date}' AS first_run_date"
-    return stack(*inherited, _with_turn(reports).selectExpr(*_REPORT, *issued, "'new' AS change"))
+def _pair_off(rows: DataFrame, key: str) -> DataFrame:
+    """Pair the rows that are `is_old` with the others, in turn among those with an equal key.
+
+    Of each pair the newer row stays, marked `is_paired` and with what it inherits. Rows without a
+    partner stay as they are.
+    """
+    pair = Window.partitionBy(key, "turn")
+    shared = {name: F.max(name).over(pair) for name in _INHERITED}
+    shared["is_paired"] = F.count("*").over(pair) == 2
+    paired = _with_turn(rows, key, "is_old").withColumns(shared)
+    return materialize(paired.where("NOT (is_old AND is_paired)").drop("turn"))
+
+
+def carry_ids(
+    previous: DataFrame | None, reports: DataFrame, run_date: date, last_id: int
+) -> DataFrame:
+    """The `keyed_reports` of a run date with inherited ids, or new ones after the last.
+
+    Without a `previous` snapshot all reports are new, and their staged ids already count them.
+    """
+
+    def issue(new: DataFrame, place: str) -> DataFrame:
+        issued = f"{last_id} + {place} AS stable_id", f"DATE '{run_date}' AS first_run_date"
+        return new.selectExpr(*_REPORT, *issued, "'new' AS change")
+
+    if previous is None:
+        return issue(reports, "outbreak_id")
+    old = previous.selectExpr(*_REPORT, *_INHERITED, "true AS is_old")
+    equal = _pair_off(stack(old, reports.withColumn("is_old", F.lit(False))), "report_key")
+    # Set apart, the rest can be counted and then paired without reading past all pairs twice.
+    alike = _pair_off(materialize(equal.where("NOT is_paired")), "outbreak_key")
+    inherited = (
+        rows.where("is_paired").selectExpr(*_REPORT, *_INHERITED, f"'{change}' AS change")
+        for rows, change in ((equal, "unchanged"), (alike, "revised"))
+    )
+    return stack(*inherited, issue(_with_turn(alike.where("NOT (is_old OR is_paired)")), "turn"))
 
 
 def carry_outbreak_ids(
@@ -84,12 +109,17 @@ def carry_outbreak_ids(
         records = materialize(food_records(split_exports(of_dates(files, [day]))))
         return keyed_reports(number_outbreaks(records))
 
+    def greatest_stored_id() -> int:
+        return stored.read(_SCHEMA, done).agg(F.max("stable_id")).first()[0] or 0
+
     for day in pending:
-        reports, last_id = together(
-            spark,
-            partial(snapshot, day),
-            lambda: stored.read(_SCHEMA, done).agg(F.max("stable_id")).first()[0] or 0,
-        )
-        stored.write(carry_ids(stored.read(_SCHEMA, done[-1:]), reports, day, last_id), [day])
+        if day == pending[0]:
+            reports, last_id = together(spark, partial(snapshot, day), greatest_stored_id)
+        else:
+            reports = snapshot(day)
+        previous, written = stored.read(_SCHEMA, done[-1:]) if done else None, Observation()
+        ids = carry_ids(previous, reports, day, last_id)
+        stored.write(ids.observe(written, F.max("stable_id").alias("last_id")), [day])
+        last_id = max(last_id, written.get["last_id"] or 0)
         done.append(day)
     return stored.read(_SCHEMA, done).drop("report_key", "outbreak_key")

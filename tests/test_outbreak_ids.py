@@ -1,6 +1,7 @@
-"""Lasting outbreak ids, against a plain walk through the snapshots."""
+"""Lasting outbreak ids, against a plain walk through snapshots that are made up for the tests."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 from itertools import count
 
@@ -8,6 +9,7 @@ import pytest
 
 from lagline import queries
 from lagline.changes import outbreak_ids
+from lagline.sinks.dated import DatedFolders
 from tests import brute_force
 from tests.awkward import RUN_DATES
 from tests.brute_force import grouped
@@ -57,3 +59,54 @@ def test_later_runs_add_to_the_stored_ids(spark, tmp_path, warehouse, monkeypatc
     data_dir = write_tables(tmp_path, outbreak_files=[belated])
     with pytest.raises(ValueError, match="came after ids were issued"):
         queries.carry_outbreak_ids(spark, data_dir, warehouse.root)
+
+
+def weekly_exports(*snapshots: list[str]) -> list[dict]:
+    """One export a week, of reports given as 'year,month,state,etiology,deaths'."""
+    header = "Primary Mode,Year,Month,State,Etiology,Deaths"
+    return [
+        {
+            "file_id": week,
+            "run_date": RUN_DATES[0] + timedelta(weeks=week),
+            "content": "\n".join([header, *(f"Food,{report}" for report in reports)]),
+        }
+        for week, reports in enumerate(snapshots)
+    ]
+
+
+def test_nulls_and_copies_pair_off_and_lapsed_ids_stay_unused(spark, tmp_path, warehouse):
+    bare, full = "2020,,,A,", "2020,3,Ohio,A,1"
+    files = weekly_exports(
+        [],
+        [bare, bare, bare, full, "soon,x,,B,", "2020,3,Ohio,,1", ",3,Ohio,A,1"],
+        [bare, "2020,NA,,A,2", "2020.0,03,Ohio,A,1.0"],
+        [bare, bare, bare, full, "soon,x,,B,"],
+    )
+    queries.carry_outbreak_ids(
+        spark, write_tables(tmp_path / "earlier", outbreak_files=files[:3]), warehouse.root
+    )
+    data_dir = write_tables(tmp_path / "all", outbreak_files=files)
+    for root in (warehouse.root, None):
+        assert_same_rows(queries.carry_outbreak_ids(spark, data_dir, root), plain_ids(data_dir))
+
+
+def test_stored_ids_are_read_for_the_next_week_and_the_result_only(spark, tmp_path, monkeypatch):
+    files = weekly_exports(*[["2020,3,Ohio,A,1"]] * 3)
+    reads, read = Counter(), DatedFolders.read
+
+    def counted_read(folders, schema, dates):
+        reads.update(dates)
+        return read(folders, schema, dates)
+
+    monkeypatch.setattr(DatedFolders, "read", counted_read)
+    queries.carry_outbreak_ids(spark, write_tables(tmp_path, outbreak_files=files))
+    assert [reads[file["run_date"]] for file in files] == [2, 2, 1]
+
+
+@pytest.mark.parametrize(("weeks", "most_scans"), [(1, 2), (2, 11)])
+def test_pairing_scans_few_tables(spark, tmp_path, monkeypatch, capsys, weeks, most_scans):
+    store = outbreak_ids.materialize
+    monkeypatch.setattr(outbreak_ids, "materialize", lambda rows: rows.explain() or store(rows))
+    files = weekly_exports(*[["2020,3,Ohio,A,1"]] * weeks)
+    queries.carry_outbreak_ids(spark, write_tables(tmp_path, outbreak_files=files))
+    assert 0 < capsys.readouterr().out.count("FileScan") <= most_scans
