import_landed_snapshots: count quotes and brackets without decoding

Symptom: Finding where a landed file may be cut took more processor time than parsing its records.
Evidence: At 10 times sf0.1, the stage that counts the quotes and brackets of the first recall import took 48 of the query's 159 CPU seconds, as translate decodes the text and looks up every character for each of five counts.
Fix: The counts now compare byte lengths around replace; they are the same for valid text, and are now also right for bytes that aren't UTF-8, which could get an export cut inside a record.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2606 -> 1677 s, shuffle 2.76 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 10.19 GB, longest task 60 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11476 -> 7460 s, shuffle 16.56 -> 13.86 GB, spill 0.00 -> 0.00 GB, read 66.84 -> 61.11 GB, longest task 76 -> 63 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 2246 -> 1666 s, shuffle 2.76 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 10.19 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -7,6 +7,7 @@ records, and the others are joined to the next. Only those counts pass through a
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def _in_order() -> WindowSpec:
 
 
 def _occurrences(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+    """How often those ASCII characters occur. Unlike `translate`, `replace` decodes no text."""
+    return F.octet_length(text) - F.octet_length(reduce(F.replace, map(F.lit, characters), text))
 
 
 def _joined(place: str, text: str, separator: str = "") -> Column:

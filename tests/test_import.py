@@ -16,6 +16,7 @@ from lagline import queries
 from lagline.jobs import import_files as importing
 from lagline.jobs.import_files import import_files
 from lagline.sinks.warehouse import Warehouse
+from lagline.sources import large_files
 from lagline.sources.large_files import read_csv_files, read_json_arrays
 from lagline.sources.tables import read_table
 from tests import awkward
@@ -64,6 +65,29 @@ def test_a_large_export_is_cut_between_its_records(spark, tmp_path):
     assert [record for rows in tables for record in rows[1:]] == records
 
 
+@pytest.mark.parametrize("read", [read_json_arrays, read_csv_files])
+def test_quotes_and_brackets_are_counted_by_bytes(spark, tmp_path, monkeypatch, capsys, read):
+    store = large_files.materialize
+
+    def explain_and_store(rows, **options):
+        rows.explain("formatted")
+        return store(rows, **options)
+
+    monkeypatch.setattr(large_files, "materialize", explain_and_store)
+    (parts,) = parts_by_file(spark, read, tmp_path, ['[{"é😀": null}, {}]\n'])
+    assert parts[0].startswith('[{"é😀": null}')
+    plans = capsys.readouterr().out
+    assert "octet_length(replace(" in plans and "translate(" not in plans
+
+
+def test_an_export_in_another_encoding_is_cut_between_its_records(spark, tmp_path):
+    path = tmp_path / "latin.csv"
+    path.write_bytes(("A,B\n" + '"jalapeños\nraw",x\n' * 100).encode("latin-1"))
+    parts = read_csv_files(spark, [str(path)], pieces_per_block=5).collect()
+    records = [row for part in parts for row in [*csv.reader(io.StringIO(part.content))][1:]]
+    assert len(parts) > 10 and records == [["jalape\ufffdos\nraw", "x"]] * 100
+
+
 @pytest.fixture
 def landed(tmp_path) -> Path:
     file = tmp_path / "lake" / "2026-01-04" / "all.json"
