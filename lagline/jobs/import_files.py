import_landed_snapshots: total text lengths per snapshot at once

Symptom: The tasks that compare records held more memory than they need, as they kept a subtotal for every record length.
Evidence: At 10 times sf0.1 that stage peaked at 36 MB a task, and sent thousands of subtotals on for a report of six rows.
Fix: count_changes can now total a column over the rows after a change, so the report groups by snapshot alone; its other callers are unaffected.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2606 -> 1677 s, shuffle 2.76 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 10.19 GB, longest task 60 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 11476 -> 7460 s, shuffle 16.56 -> 13.86 GB, spill 0.00 -> 0.00 GB, read 66.84 -> 61.11 GB, longest task 76 -> 63 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 2246 -> 1666 s, shuffle 2.76 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 11.14 -> 10.19 GB, longest task 50 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -130,9 +130,9 @@ def _report(before: DataFrame, after: DataFrame, snapshots: DataFrame) -> DataFr
         "records_removed": "rows_removed",
     }
     sums = (f"sum({n}) FILTER (WHERE run_date IS NOT NULL) AS {name}" for name, n in counts.items())
-    totals = map(F.expr, (*sums, "sum(length * rows_after) AS text_length"))
-    by_length = count_changes(before, after, "feed", "run_date", "is_touched", "length")
-    return stack(by_length, snapshots).groupBy("feed", "run_date").agg(*totals).fillna(0)
+    totals = map(F.expr, (*sums, "sum(text_length) AS text_length"))
+    changes = count_changes(before, after, "feed", "run_date", "is_touched", text_length="length")
+    return stack(changes, snapshots).groupBy("feed", "run_date").agg(*totals).fillna(0)
 
 
 def import_landed_snapshots(

@@ -44,10 +44,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
-def count_changes(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+def count_changes(before: DataFrame, after: DataFrame, *keys: str, **summed: str) -> DataFrame:
     """Per keys, `rows_before`, `rows_after`, and the copies of whole rows added and removed.
 
     Null equals null, and a changed row counts as both. Without keys there is exactly one row.
+    `summed` adds, under each name, the total of a column over the rows after.
     """
     sides = stack(before, after.withColumn("_after", F.lit(True)))
     copies = sides.groupBy(*before.columns).agg(
@@ -58,6 +59,7 @@ def count_changes(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
         "rows_after": "_new",
         "rows_added": "greatest(_new - _old, 0)",
         "rows_removed": "greatest(_old - _new, 0)",
+        **{name: f"_new * {column}" for name, column in summed.items()},
     }
     sums = (F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in totals.items())
     return copies.groupBy(*keys).agg(*sums)

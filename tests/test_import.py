@@ -147,6 +147,19 @@ def test_only_a_corrected_snapshot_is_parsed_twice(spark, tmp_path, monkeypatch)
     assert parsed == {kept: 1, corrected: 2}
 
 
+def test_changes_are_summed_up_to_one_row_per_snapshot(spark, landed, tmp_path, monkeypatch):
+    counted, count_changes = [], importing.count_changes
+
+    def noted_changes(*arguments, **summed):
+        counted.append(count_changes(*arguments, **summed))
+        return counted[-1]
+
+    monkeypatch.setattr(importing, "count_changes", noted_changes)
+    landed.write_text(snapshot("a", "bb", "bb", "ccc"))
+    report = queries.import_landed_snapshots(spark, str(tmp_path / "data"), str(tmp_path / "lake"))
+    assert report.first().text_length == 8 and [rows.count() for rows in counted] == [1]
+
+
 def test_null_repeated_and_missing_records_are_counted(spark, tmp_path):
     data, (first, second, third) = str(tmp_path / "data"), awkward.RUN_DATES[:3]
     header = "Primary Mode,State\n"
